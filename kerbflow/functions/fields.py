@@ -9,12 +9,13 @@ _LONGEST_WITHOUT_ZONE = len("2024-05-14 20:07:00.000")
 
 
 def evaluated_once(value: Column) -> Column:
-    """``value`` as a column that later filters can't pull apart.
+    """``value``, as a projected column that is computed once per row.
 
     Catalyst copies a projected expression into each filter that it pushes down, which would
-    parse a message once per condition. No filter is pushed through the output of a generator.
+    parse a message once per condition. It leaves those alone that depend on the running task,
+    so the value is put behind a test of the partition id that always holds.
     """
-    return F.explode_outer(F.array(value))
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def utf8_text(raw: Column) -> Column:
@@ -29,7 +30,7 @@ def json_object(text: Column) -> Column:
 
 def integer_field(text: Column) -> Column:
     """A 32-bit integer, with surrounding blanks and leading zeros allowed."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return F.when(text.isin("0", "1") | text.rlike(_INTEGER), text.try_cast("int"))
 
 
 def instant_field(text: Column) -> Column:

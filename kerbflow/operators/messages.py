@@ -1,9 +1,13 @@
 """Parsing the JSON values of broker records, without letting a bad one stop the job."""
 
-from pyspark.sql import DataFrame
+from functools import cache, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbflow.functions.fields import evaluated_once, json_object, utf8_text
+from kerbflow.functions.plain_json import leaves, plain_values
 
 _REJECTED = "_rejected_text"
 _JSON_OPTIONS = {
@@ -14,17 +18,41 @@ _JSON_OPTIONS = {
 }
 
 
-def with_message(records: DataFrame, schema: str) -> DataFrame:
-    """Add ``message``: the value read by ``schema``, or null unless it is a whole JSON object.
+def with_message_fields(
+    records: DataFrame, schema: str, optional: tuple[str, ...] = ()
+) -> DataFrame:
+    """Add ``is_object``, and a column ``json_<name>`` for each leaf of the declared ``schema``.
+
+    All leaves are null unless the value is one complete JSON object. ``optional`` names the
+    fields that sound messages may lack; it only affects speed.
+    """
+    decoded = reduce(DataFrame.withColumns, _decoding_steps(schema, optional), records)
+    return decoded.drop("plain", "unusual", "parsed")
+
+
+@cache
+def _decoding_steps(schema: str, optional: tuple[str, ...]) -> list[dict[str, Column]]:
+    """The columns to add, one step after the other.
 
     Spark's parser gives partial results both for a field of the wrong type, which spoils only
     that field, and for some texts that are cut off, which spoils all. A second parse tells the
     two apart. It runs only on the few values that the first one found fault with.
     """
-    text = utf8_text(F.col("record_value"))
-    parsed = F.from_json(text, f"{schema}, {_REJECTED} string", _JSON_OPTIONS)
-    rejected = F.col("message")[_REJECTED]
-    is_whole = rejected.isNull() | json_object(rejected).isNotNull()
-    return records.withColumn("message", evaluated_once(parsed)).withColumn(
-        "message", F.when(is_whole, F.col("message"))
-    )
+    fields = StructType.fromDDL(schema)
+    value, plain, parsed = F.col("record_value"), F.col("plain"), F.col("parsed")
+    is_plain = F.element_at(plain, -1) != ""
+    is_whole = parsed[_REJECTED].isNull() | json_object(parsed[_REJECTED]).isNotNull()
+    values = {
+        f"json_{path[-1]}": F.when(plain[place] != "", plain[place].cast(data_type)).when(
+            F.col("is_object"), reduce(Column.getField, path, parsed)
+        )
+        for place, (path, data_type) in enumerate(leaves(fields).items())
+    }
+    steps = [
+        {"plain": plain_values(value.cast("string"), fields, optional)},
+        {"unusual": F.when(~is_plain, utf8_text(value))},
+        {"parsed": F.from_json("unusual", f"{schema}, {_REJECTED} string", _JSON_OPTIONS)},
+        {"is_object": is_plain | (parsed.isNotNull() & is_whole)},
+        values,
+    ]
+    return [{name: evaluated_once(column) for name, column in step.items()} for step in steps]

@@ -9,21 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.fields import evaluated_once, instant_field, integer_field, utf8_text
-from kerbflow.operators.messages import with_message
+from kerbflow.operators.messages import with_message_fields
 from kerbflow.schemas import SLOT_MESSAGE
 
 
 def decode_readings(records: DataFrame) -> DataFrame:
     """Add the reading, the sending ``gateway`` and ``is_object`` to each record."""
-    message = F.col("message")
-    fields = {
-        "gateway": utf8_text(F.col("record_key")),
-        "is_object": message.isNotNull(),
-        "node_id": message["nodeID"],
-        "occupied": integer_field(message["payload"]["occupied"]),
-        "event_time": instant_field(message["timestamp"]),
-    }
-    return with_message(records, SLOT_MESSAGE).withColumns(fields).drop("message")
+    return with_message_fields(records, SLOT_MESSAGE).select(
+        *records.columns,
+        utf8_text(F.col("record_key")).alias("gateway"),
+        "is_object",
+        F.col("json_nodeID").alias("node_id"),
+        evaluated_once(integer_field(F.col("json_occupied"))).alias("occupied"),
+        evaluated_once(instant_field(F.col("json_timestamp"))).alias("event_time"),
+    )
 
 
 def is_valid() -> Column:
@@ -44,6 +43,4 @@ def valid_readings(records: DataFrame) -> DataFrame:
 
 def timed_readings(records: DataFrame) -> DataFrame:
     """The readings that have an event time, whatever else they hold."""
-    readings = decode_readings(records)
-    stamped = readings.withColumn("event_time", evaluated_once(F.col("event_time")))
-    return stamped.where(F.col("event_time").isNotNull())
+    return decode_readings(records).where(F.col("event_time").isNotNull())

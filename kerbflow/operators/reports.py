@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.fields import evaluated_once, instant_field
 from kerbflow.functions.times import HOUR, span_start
-from kerbflow.operators.messages import with_message
+from kerbflow.operators.messages import with_message_fields
 from kerbflow.operators.ranking import last_per_key
 from kerbflow.schemas import ARRIVAL_ORDER, TOTAL_MESSAGE
 
 REPORT_KEY = ("carpark_id", "report_time")
 
+_TIME_FIELDS = ("event-time", "processing-time")
+
 
 def decode_reports(records: DataFrame) -> DataFrame:
     """Add the report to each record. Its time is the event time, or else the processing time."""
-    message = F.col("message")
-    times = [instant_field(message[name]) for name in ("event-time", "processing-time")]
-    return (
-        with_message(records, TOTAL_MESSAGE)
-        .withColumn("report_time", evaluated_once(F.coalesce(*times)))
-        .withColumns({"carpark_id": message["carparkID"], "occupancy": message["slotOccupancy"]})
-        .drop("message")
+    times = [instant_field(F.col(f"json_{name}")) for name in _TIME_FIELDS]
+    return with_message_fields(records, TOTAL_MESSAGE, optional=_TIME_FIELDS).select(
+        *records.columns,
+        F.col("json_carparkID").alias("carpark_id"),
+        evaluated_once(F.coalesce(*times)).alias("report_time"),
+        F.col("json_slotOccupancy").alias("occupancy"),
     )
 
 
