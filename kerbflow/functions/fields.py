@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _INTEGER = r"^ *[+-]?\d+ *\z"
 _INSTANT = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,3})?(Z|[+-]\d\d:\d\d)?\z"
@@ -13,7 +14,8 @@ def evaluated_once(value: Column) -> Column:
 
     Catalyst copies a projected expression into each filter that it pushes down, which would
     parse a message once per condition. It leaves those alone that depend on the running task,
-    so the value is put behind a test of the partition id that always holds.
+    so the value is put behind a test of the partition id that always holds. Unused columns are
+    still pruned, but a filter that is to reach the scan must be applied before this one.
     """
     return F.when(F.spark_partition_id() >= 0, value)
 
@@ -23,14 +25,19 @@ def utf8_text(raw: Column) -> Column:
     return F.try_validate_utf8(raw.cast("string"))
 
 
-def json_object(text: Column) -> Column:
-    """``text`` as a variant if it is one complete JSON object, else null."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+def json_value(raw: Column) -> Column:
+    """Bytes as a variant, or null unless they are one complete JSON value in UTF-8."""
+    return F.try_parse_json(utf8_text(raw))
 
 
-def integer_field(text: Column) -> Column:
-    """A 32-bit integer, with surrounding blanks and leading zeros allowed."""
-    return F.when(text.isin("0", "1") | text.rlike(_INTEGER), text.try_cast("int"))
+def object_members(value: Column) -> Column:
+    """The fields of a variant by name, or null if it isn't an object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def integer_field(text: Column, data_type: DataType) -> Column:
+    """An integer that fits ``data_type``, with surrounding blanks and leading zeros allowed."""
+    return F.when(text.isin("0", "1") | text.rlike(_INTEGER), text.try_cast(data_type))
 
 
 def instant_field(text: Column) -> Column:

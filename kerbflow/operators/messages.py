@@ -1,58 +1,52 @@
-"""Parsing the JSON values of broker records, without letting a bad one stop the job."""
+"""Parsing the JSON values of broker records, without letting a bad one stop the job.
 
-from functools import cache, reduce
+A value is parsed as a variant and not by ``from_json``, whose partial results don't tell a field
+of the wrong type, which spoils only itself, from a text that was cut off, which spoils all.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from kerbflow.functions.fields import evaluated_once, json_object, utf8_text
-from kerbflow.functions.plain_json import leaves, plain_values
+from kerbflow.functions.fields import evaluated_once, instant_field, integer_field, json_value
 
-_REJECTED = "_rejected_text"
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _REJECTED,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+_MESSAGE = "message"
 
 
-def with_message_fields(
-    records: DataFrame, schema: str, optional: tuple[str, ...] = ()
-) -> DataFrame:
-    """Add ``is_object``, and a column ``json_<name>`` for each leaf of the declared ``schema``.
+def with_message_fields(records: DataFrame, schema: str, quoted_integers: bool) -> DataFrame:
+    """Add each string, integer and timestamp of the declared ``schema`` as a column of its name.
 
-    All leaves are null unless the value is one complete JSON object. ``optional`` names the
-    fields that sound messages may lack; it only affects speed.
+    A field that is missing or unreadable is null on its own. All are null unless the value is one
+    complete JSON object. ``quoted_integers`` says whether an integer may come in a string.
     """
-    decoded = reduce(DataFrame.withColumns, _decoding_steps(schema, optional), records)
-    return decoded.drop("plain", "unusual", "parsed")
-
-
-@cache
-def _decoding_steps(schema: str, optional: tuple[str, ...]) -> list[dict[str, Column]]:
-    """The columns to add, one step after the other.
-
-    Spark's parser gives partial results both for a field of the wrong type, which spoils only
-    that field, and for some texts that are cut off, which spoils all. A second parse tells the
-    two apart. It runs only on the few values that the first one found fault with.
-    """
-    fields = StructType.fromDDL(schema)
-    value, plain, parsed = F.col("record_value"), F.col("plain"), F.col("parsed")
-    is_plain = F.element_at(plain, -1) != ""
-    is_whole = parsed[_REJECTED].isNull() | json_object(parsed[_REJECTED]).isNotNull()
+    fields = _fields_by_path(StructType.fromDDL(schema))
+    texts = {
+        field.name: evaluated_once(F.try_variant_get(_MESSAGE, path, "string"))
+        for path, field in fields.items()
+    }
     values = {
-        f"json_{path[-1]}": F.when(plain[place] != "", plain[place].cast(data_type)).when(
-            F.col("is_object"), reduce(Column.getField, path, parsed)
-        )
-        for place, (path, data_type) in enumerate(leaves(fields).items())
+        field.name: evaluated_once(_converted(field, path, quoted_integers))
+        for path, field in fields.items()
+        if field.dataType != StringType()
     }
-    steps = [
-        {"plain": plain_values(value.cast("string"), fields, optional)},
-        {"unusual": F.when(~is_plain, utf8_text(value))},
-        {"parsed": F.from_json("unusual", f"{schema}, {_REJECTED} string", _JSON_OPTIONS)},
-        {"is_object": is_plain | (parsed.isNotNull() & is_whole)},
-        values,
-    ]
-    return [{name: evaluated_once(column) for name, column in step.items()} for step in steps]
+    parsed = records.withColumn(_MESSAGE, evaluated_once(json_value(F.col("record_value"))))
+    return parsed.withColumns(texts).withColumns(values).drop(_MESSAGE)
+
+
+def _fields_by_path(schema: StructType, parent: str = "$") -> dict[str, StructField]:
+    fields = {}
+    for field in schema:
+        path = f"{parent}['{field.name}']"
+        is_nested = isinstance(field.dataType, StructType)
+        fields |= _fields_by_path(field.dataType, path) if is_nested else {path: field}
+    return fields
+
+
+def _converted(field: StructField, path: str, quoted_integers: bool) -> Column:
+    text = F.col(field.name)
+    if field.dataType == TimestampType():
+        return instant_field(text)
+    # The text of the number 1.0 is "1", so only its type shows that it is no integer.
+    written_as = F.schema_of_variant(F.try_variant_get(_MESSAGE, path, "variant"))
+    allowed = ["BIGINT", "STRING"] if quoted_integers else ["BIGINT"]
+    return F.when(written_as.isin(allowed), integer_field(text, field.dataType))

@@ -8,20 +8,25 @@ Each is null when it can't be read. A reading is *valid* if it has a sensor and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.fields import evaluated_once, instant_field, integer_field, utf8_text
+from kerbflow.functions.fields import utf8_text
 from kerbflow.operators.messages import with_message_fields
 from kerbflow.schemas import SLOT_MESSAGE
 
 
 def decode_readings(records: DataFrame) -> DataFrame:
-    """Add the reading, the sending ``gateway`` and ``is_object`` to each record."""
-    return with_message_fields(records, SLOT_MESSAGE).select(
+    """Add the reading and the sending ``gateway`` to each record.
+
+    Rows of the readings archive have both already and pass unchanged. Whatever takes the records
+    of a lane can therefore be given the archive, and then parses nothing.
+    """
+    if "node_id" in records.columns:
+        return records
+    return with_message_fields(records, SLOT_MESSAGE, quoted_integers=True).select(
         *records.columns,
         utf8_text(F.col("record_key")).alias("gateway"),
-        "is_object",
-        F.col("json_nodeID").alias("node_id"),
-        evaluated_once(integer_field(F.col("json_occupied"))).alias("occupied"),
-        evaluated_once(instant_field(F.col("json_timestamp"))).alias("event_time"),
+        F.col("nodeID").alias("node_id"),
+        "occupied",
+        F.col("timestamp").alias("event_time"),
     )
 
 

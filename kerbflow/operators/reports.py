@@ -8,7 +8,6 @@ later corrects an earlier one for the same car park and time.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.fields import evaluated_once, instant_field
 from kerbflow.functions.times import HOUR, span_start
 from kerbflow.operators.messages import with_message_fields
 from kerbflow.operators.ranking import last_per_key
@@ -16,17 +15,14 @@ from kerbflow.schemas import ARRIVAL_ORDER, TOTAL_MESSAGE
 
 REPORT_KEY = ("carpark_id", "report_time")
 
-_TIME_FIELDS = ("event-time", "processing-time")
-
 
 def decode_reports(records: DataFrame) -> DataFrame:
     """Add the report to each record. Its time is the event time, or else the processing time."""
-    times = [instant_field(F.col(f"json_{name}")) for name in _TIME_FIELDS]
-    return with_message_fields(records, TOTAL_MESSAGE, optional=_TIME_FIELDS).select(
+    return with_message_fields(records, TOTAL_MESSAGE, quoted_integers=False).select(
         *records.columns,
-        F.col("json_carparkID").alias("carpark_id"),
-        evaluated_once(F.coalesce(*times)).alias("report_time"),
-        F.col("json_slotOccupancy").alias("occupancy"),
+        F.col("carparkID").alias("carpark_id"),
+        F.coalesce("event-time", "processing-time").alias("report_time"),
+        F.col("slotOccupancy").alias("occupancy"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.functions.fields import evaluated_once, json_object, utf8_text
+from kerbflow.functions.fields import evaluated_once, json_value, object_members, utf8_text
 from kerbflow.functions.times import HOUR, span_start
 from kerbflow.schemas import SLOT_MESSAGE
 from kerbflow.sources.tables import read_table
@@ -26,9 +26,9 @@ def fields_by_hour(records: DataFrame) -> DataFrame:
     messages = records.select(
         span_start("broker_time", HOUR).alias("hour_start"),
         utf8_text(F.col("record_key")).alias("gateway"),
-        evaluated_once(_as_map(json_object(utf8_text(F.col("record_value"))))).alias("top"),
+        evaluated_once(object_members(json_value(F.col("record_value")))).alias("top"),
     )
-    levels = F.create_map(F.lit(""), "top", F.lit(_PAYLOAD), _as_map(F.col("top")[_PAYLOAD]))
+    levels = F.create_map(F.lit(""), "top", F.lit(_PAYLOAD), object_members(F.col("top")[_PAYLOAD]))
     return (
         messages.select("hour_start", "gateway", F.explode(levels).alias("parent", "fields"))
         .select("hour_start", "gateway", "parent", F.explode("fields").alias("field_name", "value"))
@@ -38,10 +38,6 @@ def fields_by_hour(records: DataFrame) -> DataFrame:
     )
 
 
-def _as_map(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
 def _json_type(value: str) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])

@@ -1,4 +1,4 @@
-"""The stored tables of a data folder, read at once or replayed as streams."""
+"""The stored tables of a data folder."""
 
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kerbflow.operators.reports import complete_reports, hourly_peaks
 from kerbflow.schemas import TABLES
 from kerbflow.session import allow_small_splits
-from kerbflow.sources.topics import FolderSource, Start
 
 LANES = (1, 2, 3)
 
@@ -30,24 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A stored table of broker records as a stream, from its first record on."""
-    return FolderSource(table_path(data_dir, table), Start.EARLIEST).stream(spark)
-
-
-def _union_of_lanes(read: Callable[[str], DataFrame], lanes: Iterable[int]) -> DataFrame:
+def union_of_lanes(read: Callable[[str], DataFrame], lanes: Iterable[int]) -> DataFrame:
+    """What ``read`` gives for the table of each lane, together and with a ``lane`` column."""
     tagged = [read(lane_table(lane)).withColumn("lane", F.lit(lane)) for lane in lanes]
     return reduce(DataFrame.unionByName, tagged)
 
 
 def read_lanes(spark: SparkSession, data_dir: str, lanes: Iterable[int] = LANES) -> DataFrame:
-    """The records of several lanes together, with a ``lane`` column."""
-    return _union_of_lanes(lambda table: read_table(spark, data_dir, table), lanes)
-
-
-def stream_lanes(spark: SparkSession, data_dir: str, lanes: Iterable[int] = LANES) -> DataFrame:
-    """The records of several lanes as one stream, with a ``lane`` column."""
-    return _union_of_lanes(lambda table: stream_table(spark, data_dir, table), lanes)
+    """The stored records of several lanes, with a ``lane`` column."""
+    return union_of_lanes(lambda table: read_table(spark, data_dir, table), lanes)
 
 
 def stored_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

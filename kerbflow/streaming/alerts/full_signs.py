@@ -8,10 +8,10 @@ from kerbflow.functions.times import MINUTE, span_start
 from kerbflow.operators.ranking import last_per_key
 from kerbflow.operators.readings import valid_readings
 from kerbflow.schemas import ARRIVAL_ORDER
-from kerbflow.sources.tables import stream_table
 from kerbflow.sources.zone_file import stored_memberships
-from kerbflow.streaming.runner import BatchwiseJob
-from kerbflow.workspace import cached, run_folder
+from kerbflow.streaming.batchwise import BatchwiseJob
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.workspace import cached
 
 _SWITCH = "zone_id int, minute_start timestamp, sign_on boolean, reporting bigint, taken bigint"
 
@@ -24,8 +24,8 @@ class FullSigns(BatchwiseJob):
     judges it again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, members: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, run: StreamRun, members: DataFrame) -> None:
+        super().__init__(run)
         self.members = members
         self.switches = self.table("switches", _SWITCH)
         self.signs = self.table("signs", f"{_SWITCH}, is_final boolean")
@@ -77,8 +77,10 @@ class FullSigns(BatchwiseJob):
         )
 
 
-def zone_full_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every switch of a zone's sign in all of lane 1."""
-    folder = run_folder(spark, "zone_full_alerts_stream")
-    job = FullSigns(spark, folder, stored_memberships(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "lane1_records"))
+def zone_full_alerts_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Switch each zone's "full" sign on and off from lane 1, and list the switches."""
+    run = StreamRun(spark, data_dir, "zone_full_alerts_stream", deployment)
+    signs = FullSigns(run, stored_memberships(spark, data_dir))
+    return signs.consume(run.records("lane1_records"))

@@ -10,9 +10,9 @@ from kerbflow.operators.readings import valid_readings
 from kerbflow.operators.runs import sensor_sequences
 from kerbflow.operators.sequences import Sequences, running_latest
 from kerbflow.schemas import ARRIVAL_ORDER
-from kerbflow.sources.tables import stream_table
-from kerbflow.streaming.runner import BatchwiseJob
-from kerbflow.workspace import cached, run_folder
+from kerbflow.streaming.batchwise import BatchwiseJob
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.workspace import cached
 
 LONGEST_STAY = timedelta(minutes=90)
 
@@ -24,10 +24,8 @@ class OverstayAlerts(BatchwiseJob):
     reading and the start of the run that this reading belongs to.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, longest_stay: timedelta = LONGEST_STAY
-    ) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, run: StreamRun, longest_stay: timedelta = LONGEST_STAY) -> None:
+        super().__init__(run)
         self.longest_stay = longest_stay
         self.alerts = self.table(
             "alerts", "node_id string, started_at timestamp, alerted_at timestamp, gateway string"
@@ -74,7 +72,9 @@ class OverstayAlerts(BatchwiseJob):
         )
 
 
-def overstay_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for stays of 90 minutes or more in all of lane 1."""
-    job = OverstayAlerts(spark, run_folder(spark, "overstay_alerts_stream"))
-    return job.catch_up(stream_table(spark, data_dir, "lane1_records"))
+def overstay_alerts_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Alert once for each slot of lane 1 that has been taken for 90 minutes without a break."""
+    run = StreamRun(spark, data_dir, "overstay_alerts_stream", deployment)
+    return OverstayAlerts(run).consume(run.records("lane1_records"))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import micros, micros_between, seconds_between, span_number
 from kerbflow.operators.readings import decode_readings
-from kerbflow.sources.tables import stream_table
 from kerbflow.sources.zone_file import stored_memberships
-from kerbflow.streaming.runner import BatchwiseJob
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.batchwise import BatchwiseJob
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
 LONGEST_SILENCE = timedelta(minutes=5)
 
@@ -23,13 +22,9 @@ class SilenceAlerts(BatchwiseJob):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        members: DataFrame,
-        longest_silence: timedelta = LONGEST_SILENCE,
+        self, run: StreamRun, members: DataFrame, longest_silence: timedelta = LONGEST_SILENCE
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(run)
         self.members = members
         self.longest_silence = longest_silence
         self.reports = self.table(
@@ -68,8 +63,10 @@ class SilenceAlerts(BatchwiseJob):
         return self.reports.last_written(["node_id", "last_heard"])
 
 
-def silent_sensor_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of more than five minutes in all of lane 1."""
-    folder = run_folder(spark, "silent_sensor_alerts_stream")
-    job = SilenceAlerts(spark, folder, stored_memberships(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "lane1_records"))
+def silent_sensor_alerts_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Report the mapped sensors of lane 1 that fall silent for more than five minutes."""
+    run = StreamRun(spark, data_dir, "silent_sensor_alerts_stream", deployment)
+    alerts = SilenceAlerts(run, stored_memberships(spark, data_dir))
+    return alerts.consume(run.records("lane1_records"))

@@ -7,9 +7,9 @@ from kerbflow.operators.readings import valid_readings
 from kerbflow.operators.runs import sensor_runs, sensor_sequences
 from kerbflow.operators.sequences import Sequences, running_total
 from kerbflow.schemas import ARRIVAL_ORDER
-from kerbflow.sources.tables import stream_table
-from kerbflow.streaming.runner import BatchwiseJob
-from kerbflow.workspace import cached, run_folder
+from kerbflow.streaming.batchwise import BatchwiseJob
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.workspace import cached
 
 
 class SlotChanges(BatchwiseJob):
@@ -20,8 +20,8 @@ class SlotChanges(BatchwiseJob):
     number of its changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, run: StreamRun) -> None:
+        super().__init__(run)
         self.changes = self.table(
             "changes",
             "node_id string, change_no bigint, kind string, changed_at timestamp, "
@@ -74,7 +74,9 @@ def _numbered_settlings(runs: Sequences, state: DataFrame) -> DataFrame:
     )
 
 
-def slot_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals and departures in all of lane 1."""
-    job = SlotChanges(spark, run_folder(spark, "slot_change_stream"))
-    return job.catch_up(stream_table(spark, data_dir, "lane1_records"))
+def slot_change_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Report the arrivals and departures of lane 1, ignoring single-reading flickers."""
+    run = StreamRun(spark, data_dir, "slot_change_stream", deployment)
+    return SlotChanges(run).consume(run.records("lane1_records"))

@@ -1,6 +1,5 @@
 """Starting and watching streaming queries."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 
@@ -9,9 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow import files
 from kerbflow.session import overridden, runs_on_one_machine
-from kerbflow.sinks.batches import BatchFolders
-from kerbflow.sinks.outputs import Mode, Output, StoredOutput
-from kerbflow.workspace import cached
+from kerbflow.sinks.outputs import Mode, Output
 
 # For state that grows with the sensors: kept off the heap, and saved as changes only.
 LARGE_STATE = {
@@ -96,62 +93,3 @@ def supervise(
                 running.remove(query)
             if running and between_polls:
                 between_polls()
-
-
-def catch_up(
-    rows: DataFrame,
-    output: StoredOutput,
-    checkpoint: str,
-    settings: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Publish all that the stream ``rows`` has to offer now, and read ``output`` back."""
-    supervise([publish(rows, output, checkpoint, settings=settings)])
-    return output.read(rows.sparkSession, rows.schema)
-
-
-class BatchwiseJob(ABC):
-    """A streaming job that applies each batch to tables in its folder.
-
-    Such a job keeps its state in tables too. Spark's own per-key state would hand a hot sensor's
-    share of a batch to a single task, while a batch plan can divide it. Batch ``n`` reads the
-    state that batch ``n - 1`` left and writes each table at most once, so a restart loses and
-    repeats nothing.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-
-    @abstractmethod
-    def decode(self, records: DataFrame) -> DataFrame:
-        """The columns that the job needs from a stream of broker records."""
-
-    def summarise(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Shrink a decoded batch to what ``apply`` needs."""
-        return batch
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one summarised batch. It is cached, so the source is read once."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """What the job has found so far, read from its tables."""
-
-    def table(self, name: str, schema: str) -> BatchFolders:
-        """A table in the job's folder."""
-        return BatchFolders(self.spark, f"{self.folder}/{name}", schema)
-
-    def start(self, records: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        """Start the job on a stream of broker records, or resume it."""
-        writer = self.decode(records).writeStream.foreachBatch(self._process)
-        return start_query(self.spark, writer, f"{self.folder}/checkpoint", trigger)
-
-    def catch_up(self, records: DataFrame) -> DataFrame:
-        """Work off the records that the stream holds now, and give the result."""
-        supervise([self.start(records)])
-        return self.result()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.summarise(batch, batch_id)) as summary:
-            self.apply(summary, batch_id)

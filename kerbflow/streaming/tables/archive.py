@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.functions.times import utc_date
 from kerbflow.operators.readings import decode_readings
 from kerbflow.sinks.outputs import AppendTable
-from kerbflow.sources.tables import stream_lanes
-from kerbflow.streaming.runner import catch_up
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
@@ -25,13 +23,10 @@ def archive_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def archive_table(path: str) -> AppendTable:
-    """The archive at ``path``, divided by lane and date of arrival."""
-    return AppendTable(path, partition_by=("lane", "arrival_date"))
-
-
-def readings_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the three stored lanes, and read the archive back."""
-    folder = run_folder(spark, "readings_archive")
-    rows = archive_rows(stream_lanes(spark, data_dir))
-    return catch_up(rows, archive_table(f"{folder}/readings"), f"{folder}/checkpoint")
+def readings_archive(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Decode the three lanes into one table, divided by lane and date of arrival."""
+    run = StreamRun(spark, data_dir, "readings_archive", deployment)
+    archive = AppendTable(f"{run.folder}/output", partition_by=("lane", "arrival_date"))
+    return run.publish(archive_rows(run.lanes()), archive)

@@ -7,9 +7,8 @@ from kerbflow.functions.times import utc_date
 from kerbflow.operators.reports import REPORT_KEY, decode_reports, is_complete
 from kerbflow.schemas import ARRIVAL_ORDER
 from kerbflow.sinks.upsert import UpsertTable
-from kerbflow.sources.tables import stream_table
-from kerbflow.streaming.runner import BatchwiseJob
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.batchwise import BatchwiseJob
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
 _ARRIVAL = "broker_time timestamp, partition_no int, record_offset bigint"
 _HISTORY = f"carpark_id bigint, report_time timestamp, report_date date, occupancy int, {_ARRIVAL}"
@@ -23,10 +22,10 @@ class FeedHistory(BatchwiseJob):
     report replace nothing and go to ``quarantined`` with their original bytes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, run: StreamRun) -> None:
+        super().__init__(run)
         self.history = UpsertTable(
-            spark, f"{folder}/history", _HISTORY, REPORT_KEY, ARRIVAL_ORDER, "report_date"
+            run.spark, f"{run.folder}/history", _HISTORY, REPORT_KEY, ARRIVAL_ORDER, "report_date"
         )
         self.quarantined = self.table(
             "quarantined", f"{_ARRIVAL}, record_key binary, record_value binary"
@@ -51,7 +50,9 @@ class FeedHistory(BatchwiseJob):
         )
 
 
-def feed_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table after all stored records of the totals feed."""
-    job = FeedHistory(spark, run_folder(spark, "feed_history_store"))
-    return job.catch_up(stream_table(spark, data_dir, "feed_records"))
+def feed_history_store(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Consume the car parks' totals into the long-term table, applying their corrections."""
+    run = StreamRun(spark, data_dir, "feed_history_store", deployment)
+    return FeedHistory(run).consume(run.records("feed_records"))

@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.fields import json_value, object_members
 from kerbflow.operators.readings import decode_readings
-from kerbflow.sources.tables import stream_lanes
-from kerbflow.streaming.runner import BatchwiseJob
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.batchwise import BatchwiseJob
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
 _ORIGIN = "lane int, partition_no int, record_offset bigint, broker_time timestamp, gateway string"
 
 
 def rejection_reason() -> Column:
     """The first check that a reading fails, or null if it passes them all."""
+    # Only the few values that name no sensor are parsed a second time.
+    is_object = object_members(json_value(F.col("record_value"))).isNotNull()
     return (
         F.when(F.col("value_bytes") == 0, "empty")
-        .when(~F.col("is_object"), "not_object")
-        .when(F.col("node_id").isNull(), "no_node")
+        .when(F.col("node_id").isNull(), F.when(is_object, "no_node").otherwise("not_object"))
         .when(F.col("occupied").isNull(), "no_occupied")
         .when(~F.col("occupied").isin(0, 1), "fault_code")
         .when(F.col("event_time").isNull(), "no_time")
@@ -30,8 +31,8 @@ class MessageQuarantine(BatchwiseJob):
     their original bytes, so that they can be read again once the cause is known.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, run: StreamRun) -> None:
+        super().__init__(run)
         self.accepted = self.table(
             "accepted", f"{_ORIGIN}, node_id string, occupied int, event_time timestamp"
         )
@@ -57,7 +58,9 @@ class MessageQuarantine(BatchwiseJob):
         return self.quarantined.rows().drop("broker_time", "record_value")
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the three stored lanes, and list the records that were set aside."""
-    job = MessageQuarantine(spark, run_folder(spark, "message_quarantine"))
-    return job.catch_up(stream_lanes(spark, data_dir))
+def message_quarantine(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Validate the three lanes, and list the records that were set aside with their reasons."""
+    run = StreamRun(spark, data_dir, "message_quarantine", deployment)
+    return MessageQuarantine(run).consume(run.lanes())

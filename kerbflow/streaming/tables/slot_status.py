@@ -8,9 +8,8 @@ from kerbflow.operators.ranking import last_per_key
 from kerbflow.operators.readings import is_valid, timed_readings
 from kerbflow.schemas import ARRIVAL_ORDER
 from kerbflow.sinks.upsert import UpsertTable
-from kerbflow.sources.tables import stream_table
-from kerbflow.streaming.runner import BatchwiseJob
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.batchwise import BatchwiseJob
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
 # A stamp further ahead than this is ignored, or one wrong clock would freeze a slot for years.
 CLOCK_TOLERANCE = MINUTE
@@ -25,9 +24,10 @@ _NEWEST_LAST = ("event_time", *ARRIVAL_ORDER)
 class SlotStatus(BatchwiseJob):
     """Keeps each sensor's valid reading with the newest stamp, in whatever order they come."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.status = UpsertTable(spark, f"{folder}/status", _STATUS, ["node_id"], _NEWEST_LAST)
+    def __init__(self, run: StreamRun) -> None:
+        super().__init__(run)
+        path = f"{run.folder}/status"
+        self.status = UpsertTable(run.spark, path, _STATUS, ["node_id"], _NEWEST_LAST)
 
     def decode(self, records: DataFrame) -> DataFrame:
         is_plausible = F.col("event_time") <= shifted("broker_time", CLOCK_TOLERANCE)
@@ -44,7 +44,9 @@ class SlotStatus(BatchwiseJob):
         return self.status.read().drop("partition_no", "record_offset")
 
 
-def slot_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status table after all of lane 1."""
-    job = SlotStatus(spark, run_folder(spark, "slot_status_upsert"))
-    return job.catch_up(stream_table(spark, data_dir, "lane1_records"))
+def slot_status_upsert(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Keep a table of every slot's current state up to date from lane 1."""
+    run = StreamRun(spark, data_dir, "slot_status_upsert", deployment)
+    return SlotStatus(run).consume(run.records("lane1_records"))

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import MINUTE, interval_text, span_start
 from kerbflow.operators.readings import is_valid, timed_readings
 from kerbflow.operators.totals import DEFAULT_LATENESS, WATERMARK_TIME, watermarked
-from kerbflow.sinks.outputs import AppendTable
-from kerbflow.sources.tables import stream_table
-from kerbflow.streaming.runner import LARGE_STATE, catch_up
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.streaming.runner import LARGE_STATE
 
 
 def deduplicated_minute_totals(
@@ -32,8 +30,9 @@ def deduplicated_minute_totals(
     )
 
 
-def dedup_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final totals per minute of lane 3. Minutes that the watermark hasn't passed are absent."""
-    folder = run_folder(spark, "dedup_totals_stream")
-    totals = deduplicated_minute_totals(stream_table(spark, data_dir, "lane3_records"))
-    return catch_up(totals, AppendTable(f"{folder}/totals"), f"{folder}/checkpoint", LARGE_STATE)
+def dedup_totals_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Publish lane 3's final totals per minute without repeats. Open minutes are absent."""
+    run = StreamRun(spark, data_dir, "dedup_totals_stream", deployment)
+    return run.append(deduplicated_minute_totals(run.records("lane3_records")), LARGE_STATE)

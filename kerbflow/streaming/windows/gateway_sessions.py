@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import interval_text
 from kerbflow.operators.readings import decode_readings, is_valid
 from kerbflow.operators.totals import DEFAULT_LATENESS
-from kerbflow.sinks.outputs import AppendTable
-from kerbflow.sources.tables import stream_table
-from kerbflow.streaming.runner import LARGE_STATE, catch_up
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.streaming.runner import LARGE_STATE
 
 # Tasks merge their own records into sessions first, so a flooding gateway shuffles few rows.
 SESSION_SETTINGS = {
@@ -52,15 +50,10 @@ def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select("value.gateway", *measures)
 
 
-def catch_up_sessions(records: DataFrame, folder: str) -> DataFrame:
-    """Append the sessions that have ended to a table, and give them along with the open ones."""
-    checkpoint = f"{folder}/checkpoint"
-    output = AppendTable(f"{folder}/sessions")
-    ended = catch_up(gateway_sessions(records), output, checkpoint, SESSION_SETTINGS)
-    return ended.unionByName(open_sessions(records.sparkSession, checkpoint))
-
-
-def gateway_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sessions in lane 1."""
-    records = stream_table(spark, data_dir, "lane1_records")
-    return catch_up_sessions(records, run_folder(spark, "gateway_sessions_stream"))
+def gateway_sessions_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Store the gateways' sessions in lane 1 as they end, and list them with the open ones."""
+    run = StreamRun(spark, data_dir, "gateway_sessions_stream", deployment)
+    ended = run.append(gateway_sessions(run.records("lane1_records")), SESSION_SETTINGS)
+    return ended.unionByName(open_sessions(spark, run.checkpoint))

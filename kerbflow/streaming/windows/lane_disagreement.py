@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import interval_text, micros, shifted, span_number
 from kerbflow.operators.readings import is_valid, timed_readings
 from kerbflow.operators.totals import WATERMARK_TIME, watermarked
-from kerbflow.sinks.outputs import AppendTable
-from kerbflow.sources.tables import stream_table
-from kerbflow.streaming.runner import LARGE_STATE, catch_up
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.streaming.runner import LARGE_STATE
 
 # One store per partition for both sides of the join, in place of four.
 JOIN_SETTINGS = {**LARGE_STATE, "spark.sql.streaming.join.stateFormatVersion": "3"}
@@ -62,9 +60,10 @@ def _side(records: DataFrame, lane: str, lateness: timedelta) -> DataFrame:
     )
 
 
-def lane_disagreement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disagreements between all of lanes 2 and 3."""
-    folder = run_folder(spark, "lane_disagreement_stream")
-    lanes = [stream_table(spark, data_dir, table) for table in ("lane2_records", "lane3_records")]
-    output = AppendTable(f"{folder}/pairs")
-    return catch_up(disagreements(*lanes), output, f"{folder}/checkpoint", JOIN_SETTINGS)
+def lane_disagreement_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Match lanes 2 and 3 as they stream, and report the readings on which they disagree."""
+    run = StreamRun(spark, data_dir, "lane_disagreement_stream", deployment)
+    pairs = disagreements(run.records("lane2_records"), run.records("lane3_records"))
+    return run.append(pairs, JOIN_SETTINGS)

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import interval_text, span_start
 from kerbflow.operators.readings import valid_readings
 from kerbflow.operators.totals import DEFAULT_LATENESS, zone_tallies
-from kerbflow.sinks.outputs import ChangeLog
-from kerbflow.sources.tables import stream_table
 from kerbflow.sources.zone_file import stored_memberships
-from kerbflow.streaming.runner import LARGE_STATE, catch_up
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.streaming.runner import LARGE_STATE
 
 
 def sliding_zone_shares(
@@ -42,10 +40,10 @@ def sliding_zone_shares(
     )
 
 
-def zone_sliding_occupancy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last published share of each zone and 15-minute window of lane 1, open ones included."""
-    folder = run_folder(spark, "zone_sliding_occupancy_stream")
-    records = stream_table(spark, data_dir, "lane1_records")
-    shares = sliding_zone_shares(records, stored_memberships(spark, data_dir))
-    output = ChangeLog(f"{folder}/shares", ["zone_id", "window_start"])
-    return catch_up(shares, output, f"{folder}/checkpoint", LARGE_STATE)
+def zone_sliding_occupancy_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Publish each zone's share of taken readings over 15 minutes of lane 1, every five."""
+    run = StreamRun(spark, data_dir, "zone_sliding_occupancy_stream", deployment)
+    shares = sliding_zone_shares(run.records("lane1_records"), stored_memberships(spark, data_dir))
+    return run.update(shares, ["zone_id", "window_start"], LARGE_STATE)
