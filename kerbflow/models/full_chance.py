@@ -21,9 +21,8 @@ from kerbflow.models.features import (
 )
 from kerbflow.operators.lookup import lookup
 from kerbflow.operators.reports import REPORT_KEY, complete_reports, hourly_peaks, with_capacity
-from kerbflow.sinks.outputs import AppendTable
-from kerbflow.sources.tables import read_table, stream_table
-from kerbflow.streaming.runner import catch_up
+from kerbflow.sources.tables import read_table
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.workspace import checkpointed, run_folder
 
 SCORED_PERIOD = timedelta(days=7)
@@ -111,22 +110,25 @@ def next_hour_outcomes(reports: DataFrame, carparks: DataFrame) -> DataFrame:
     )
 
 
-def full_carpark_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_carpark_scoring_stream(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
     """Train on all but the feed's last week, then score that week as a stream with the saved model.
 
     What really happened is added to the stored scores afterwards, as ``was_full``.
     """
-    folder = run_folder(spark, "full_carpark_scoring_stream")
+    run = StreamRun(spark, data_dir, "full_carpark_scoring_stream", deployment)
+    model_folder = run_folder(spark, "full_chance_model")
     records = read_table(spark, data_dir, "feed_records")
     carparks = read_table(spark, data_dir, "carparks")
     newest = records.agg(F.max(F.unix_micros("broker_time"))).first()[0] or 0
     is_past = F.col("broker_time") < F.timestamp_micros(F.lit(newest - micros(SCORED_PERIOD)))
     reports = checkpointed(complete_reports(records))
-    FullChanceModel.train(reports.where(is_past), carparks).save(f"{folder}/model")
+    FullChanceModel.train(reports.where(is_past), carparks).save(model_folder)
 
-    incoming = complete_reports(stream_table(spark, data_dir, "feed_records").where(~is_past))
-    scores = FullChanceModel.load(spark, f"{folder}/model").score(incoming, carparks)
-    published = catch_up(scores, AppendTable(f"{folder}/scores"), f"{folder}/checkpoint")
+    incoming = complete_reports(run.records("feed_records").where(~is_past))
+    scores = FullChanceModel.load(spark, model_folder).score(incoming, carparks)
+    published = run.append(scores)
     return (
         published.withColumn("hour_start", span_start("report_time", HOUR))
         .join(next_hour_outcomes(reports, carparks), ["carpark_id", "hour_start"], "left")

@@ -15,13 +15,11 @@ from kerbflow.sources.zone_file import (
     stored_memberships,
     unpack_zone_file,
 )
-from kerbflow.workspace import run_folder
 
 
 def zone_map_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone file as the feeds read it: one typed row per line, with bad fields as nulls."""
-    path = unpack_zone_file(spark, data_dir, run_folder(spark, "zone_map_load"))
-    return read_zone_file(spark, path)
+    return read_zone_file(spark, unpack_zone_file(spark, data_dir))
 
 
 def flawed_sensors(entries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from kerbflow.functions.fields import evaluated_once
 from kerbflow.operators.zones import memberships
 from kerbflow.schemas import ZONE_ENTRY
 from kerbflow.sources.tables import read_table
+from kerbflow.workspace import run_folder
 
 # Blanks are part of an id, and a backslash is an ordinary character.
 _CSV_OPTIONS = {
@@ -64,8 +65,8 @@ def stored_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     return memberships(stored_entries(spark, data_dir))
 
 
-def unpack_zone_file(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Write a data folder's map lines, unchanged, as a zone file in ``folder``; give its path."""
-    path = f"{folder}/zones.csv"
+def unpack_zone_file(spark: SparkSession, data_dir: str) -> str:
+    """Write a data folder's map lines, unchanged, as a new zone file, and give its path."""
+    path = run_folder(spark, "zone_file")
     read_table(spark, data_dir, "zone_map_lines").write.text(path)
     return path

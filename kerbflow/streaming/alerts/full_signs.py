@@ -8,7 +8,6 @@ from kerbflow.functions.times import MINUTE, span_start
 from kerbflow.operators.ranking import last_per_key
 from kerbflow.operators.readings import valid_readings
 from kerbflow.schemas import ARRIVAL_ORDER
-from kerbflow.sources.zone_file import stored_memberships
 from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.workspace import cached
@@ -82,5 +81,5 @@ def zone_full_alerts_stream(
 ) -> DataFrame:
     """Switch each zone's "full" sign on and off from lane 1, and list the switches."""
     run = StreamRun(spark, data_dir, "zone_full_alerts_stream", deployment)
-    signs = FullSigns(run, stored_memberships(spark, data_dir))
+    signs = FullSigns(run, run.zone_members())
     return signs.consume(run.records("lane1_records"))

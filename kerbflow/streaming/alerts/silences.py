@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import micros, micros_between, seconds_between, span_number
 from kerbflow.operators.readings import decode_readings
-from kerbflow.sources.zone_file import stored_memberships
 from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
@@ -68,5 +67,5 @@ def silent_sensor_alerts_stream(
 ) -> DataFrame:
     """Report the mapped sensors of lane 1 that fall silent for more than five minutes."""
     run = StreamRun(spark, data_dir, "silent_sensor_alerts_stream", deployment)
-    alerts = SilenceAlerts(run, stored_memberships(spark, data_dir))
+    alerts = SilenceAlerts(run, run.zone_members())
     return alerts.consume(run.records("lane1_records"))

@@ -5,9 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.operators.zones import memberships
 from kerbflow.sinks.outputs import AppendTable, ChangeLog, StoredOutput
 from kerbflow.sources.tables import LANES, table_path, union_of_lanes
 from kerbflow.sources.topics import Start, open_source
+from kerbflow.sources.zone_file import read_zone_file, stored_entries
 from kerbflow.streaming.runner import publish, supervise
 from kerbflow.workspace import run_folder
 
@@ -22,6 +24,7 @@ class Deployment:
         trigger: An interval such as ``"1 minute"`` runs the job live until it is stopped. Without
             one it works off what its sources hold now and ends.
         addresses: By table name, a ``kafka://`` topic or folder to read in place of that table.
+        zone_file: A CSV file to read in place of the data folder's zone map.
         start: Where each source is entered on the first start.
         batch_cap: The most records (Kafka) or files (folder) that a batch takes from a source.
     """
@@ -29,6 +32,7 @@ class Deployment:
     folder: str | None = None
     trigger: str | None = None
     addresses: Mapping[str, str] = field(default_factory=dict)
+    zone_file: str | None = None
     start: Start = Start.EARLIEST
     batch_cap: int | None = None
 
@@ -58,6 +62,16 @@ class StreamRun:
         """The records of several lanes as one stream, with a ``lane`` column."""
         return union_of_lanes(self.records, lanes)
 
+    def zone_entries(self) -> DataFrame:
+        """The entries of the zone map."""
+        if self.deployment.zone_file:
+            return read_zone_file(self.spark, self.deployment.zone_file)
+        return stored_entries(self.spark, self.data_dir)
+
+    def zone_members(self) -> DataFrame:
+        """The memberships of the zone map."""
+        return memberships(self.zone_entries())
+
     def append(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
         """Store each of the stream's rows once, when it is final, and read them back."""
         return self.publish(rows, AppendTable(f"{self.folder}/output"), settings)

@@ -15,7 +15,7 @@ from kerbflow.functions.times import MINUTE
 from kerbflow.operators.readings import timed_readings
 from kerbflow.operators.totals import Clock, as_int, carpark_totals, clocked_readings, zone_totals
 from kerbflow.operators.zones import edited_entries
-from kerbflow.sinks.outputs import AppendTable, ChangeLog
+from kerbflow.sinks.outputs import ChangeLog
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.topics import FolderSource, Start
 from kerbflow.sources.zone_file import (
@@ -25,8 +25,8 @@ from kerbflow.sources.zone_file import (
     stored_entries,
     unpack_zone_file,
 )
-from kerbflow.streaming.runner import LARGE_STATE, catch_up, publish
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.deployment import TRIAL, StreamRun
+from kerbflow.streaming.runner import LARGE_STATE, publish
 
 _FEWEST_CATCHUP_BATCHES = 3
 
@@ -53,14 +53,13 @@ def event_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Open totals and the watermark carry over. ``published_in`` tells which run released a total.
     """
-    folder = run_folder(spark, "event_feed_restart")
+    run = StreamRun(spark, data_dir, "event_feed_restart", TRIAL)
     halves = _halves(read_table(spark, data_dir, "lane2_records"))
-    source = FolderSource(f"{folder}/lane", Start.EARLIEST)
-    output = AppendTable(f"{folder}/totals")
-    for run, delivery in enumerate([halves.early, halves.late], start=1):
+    source = FolderSource(f"{run.folder}/lane", Start.EARLIEST)
+    for number, delivery in enumerate([halves.early, halves.late], start=1):
         _deliver(delivery, source)
-        totals = _instant_totals(source.stream(spark)).withColumn("published_in", F.lit(run))
-        published = catch_up(totals, output, f"{folder}/checkpoint")
+        totals = _instant_totals(source.stream(spark))
+        published = run.append(totals.withColumn("published_in", F.lit(number)))
     return published
 
 
@@ -71,14 +70,13 @@ def feed_start_at_newest(
 
     By default that backlog is skipped and doesn't even move the watermark.
     """
-    folder = run_folder(spark, "feed_start_at_newest")
+    run = StreamRun(spark, data_dir, "feed_start_at_newest", TRIAL)
     halves = _halves(read_table(spark, data_dir, "lane3_records"))
-    source = FolderSource(f"{folder}/lane", start)
-    checkpoint = f"{folder}/checkpoint"
+    source = FolderSource(f"{run.folder}/lane", start)
     _deliver(halves.early, source)
-    totals = _instant_totals(source.stream(spark, checkpoint))
+    totals = _instant_totals(source.stream(spark, run.checkpoint))
     _deliver(halves.late, source)
-    return catch_up(totals, AppendTable(f"{folder}/totals"), checkpoint)
+    return run.append(totals)
 
 
 def zone_feed_map_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,21 +84,21 @@ def zone_feed_map_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Later readings count in their new zones and earlier totals stand.
     """
-    folder = run_folder(spark, "zone_feed_map_reload")
+    run = StreamRun(spark, data_dir, "zone_feed_map_reload", TRIAL)
     halves = _halves(read_table(spark, data_dir, "lane1_records"))
     edits = read_table(spark, data_dir, "zone_map_edits").where(F.col("edited_at") <= halves.cut)
     new_lines = lines_from_entries(edited_entries(stored_entries(spark, data_dir), edits))
 
-    own_zone_file = unpack_zone_file(spark, data_dir, folder)
+    own_zone_file = unpack_zone_file(spark, data_dir)
     entries = read_zone_file(spark, own_zone_file)
-    source = FolderSource(f"{folder}/lane", Start.EARLIEST)
+    source = FolderSource(f"{run.folder}/lane", Start.EARLIEST)
     _deliver(halves.early, source)
     # The running feed may catch the files of a delivery in any order, and none is to be late.
     readings = clocked_readings(source.stream(spark))
     totals = zone_totals(readings, entries, "processing_time", halves.duration + 2 * MINUTE)
     rows = totals.select("processing_time", "zone_id", as_int("zone_occupancy"))
-    output = ChangeLog(f"{folder}/totals", ["processing_time", "zone_id"])
-    query = publish(rows, output, f"{folder}/checkpoint", "0 seconds", LARGE_STATE)
+    output = ChangeLog(f"{run.folder}/output", ["processing_time", "zone_id"])
+    query = publish(rows, output, run.checkpoint, "0 seconds", LARGE_STATE)
     try:
         query.processAllAvailable()
         new_lines.write.mode("overwrite").text(own_zone_file)
@@ -120,17 +118,16 @@ def rate_capped_catchup(
     The cap defaults to a third of the backlog. A folder source counts files, so the backlog is
     laid out in files of bounded length, of which a batch takes as many as fit the cap.
     """
-    folder = run_folder(spark, "rate_capped_catchup")
+    run = StreamRun(spark, data_dir, "rate_capped_catchup", TRIAL)
     records = read_table(spark, data_dir, "lane1_records")
     cap = records_per_batch or max(1, records.count() // _FEWEST_CATCHUP_BATCHES)
     files_per_batch = min(cap, 2 * spark.sparkContext.defaultParallelism)
-    source = FolderSource(f"{folder}/lane", Start.EARLIEST, files_per_batch)
+    source = FolderSource(f"{run.folder}/lane", Start.EARLIEST, files_per_batch)
     _deliver(records, source, records_per_file=cap // files_per_batch)
 
     readings = clocked_readings(source.stream(spark), Clock.WALL)
     totals = zone_totals(readings, stored_entries(spark, data_dir), "processing_time")
-    output = ChangeLog(f"{folder}/totals", ["processing_time", "zone_id"])
-    published = catch_up(totals, output, f"{folder}/checkpoint", LARGE_STATE)
+    published = run.update(totals, ["processing_time", "zone_id"], LARGE_STATE)
     return published.groupBy("zone_id").agg(
         F.sum("pair_count").alias("pair_count"),
         F.sum("zone_occupancy").alias("occupancy_sum"),

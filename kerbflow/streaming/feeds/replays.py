@@ -1,4 +1,4 @@
-"""The feeds run over the stored lanes of a data folder, with their outputs read back."""
+"""Each feed as a job of its own, and the whole application, run over a data folder's lanes."""
 
 from functools import reduce
 
@@ -8,47 +8,96 @@ from pyspark.sql import functions as F
 from kerbflow.operators.lookup import lookup
 from kerbflow.operators.readings import named_readings, timed_readings
 from kerbflow.operators.totals import Clock, as_int, carpark_totals, clocked_readings, zone_totals
-from kerbflow.sinks.outputs import AppendTable, ChangeLog
-from kerbflow.sources.tables import LANES, lane_table, stream_table, table_path
-from kerbflow.sources.zone_file import read_zone_file, stored_entries, unpack_zone_file
+from kerbflow.sinks.outputs import ChangeLog
+from kerbflow.sources.tables import LANES, lane_table, table_path
+from kerbflow.sources.zone_file import read_zone_file, unpack_zone_file
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.app import OccupancyApp
 from kerbflow.streaming.feeds.config import FEED_ROUTES, parse_arguments
-from kerbflow.streaming.runner import LARGE_STATE, TINY_STATE, catch_up, supervise
+from kerbflow.streaming.runner import LARGE_STATE, TINY_STATE, supervise
 from kerbflow.workspace import run_folder
 
 
-def zone_display_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last record published for each zone and minute of lane 1."""
-    folder = run_folder(spark, "zone_display_feed")
-    entries = read_zone_file(spark, unpack_zone_file(spark, data_dir, folder))
-    records = views.zone_records(stream_table(spark, data_dir, "lane1_records"), entries)
-    output = ChangeLog(f"{folder}/records", views.RECORD_KEY)
-    return catch_up(records, output, f"{folder}/checkpoint", LARGE_STATE).select("key", "value")
+def zone_display_feed(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Publish each zone's total per minute of lane 1, and list the last record of each."""
+    run = StreamRun(spark, data_dir, "zone_display_feed", deployment)
+    entries = read_zone_file(spark, deployment.zone_file or unpack_zone_file(spark, data_dir))
+    records = views.zone_records(run.records("lane1_records"), entries)
+    return run.update(records, views.RECORD_KEY, LARGE_STATE).select("key", "value")
 
 
 def led_display_feed(
-    spark: SparkSession, data_dir: str, board_id: str = views.DEFAULT_BOARD_ID
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment = TRIAL,
+    board_id: str = views.DEFAULT_BOARD_ID,
 ) -> DataFrame:
-    """The last line sent to the LED board for each minute of lane 1."""
-    folder = run_folder(spark, "led_display_feed")
-    records = views.board_records(stream_table(spark, data_dir, "lane1_records"), board_id)
-    output = ChangeLog(f"{folder}/records", views.RECORD_KEY)
-    published = catch_up(records, output, f"{folder}/checkpoint", TINY_STATE)
+    """Send the LED board the total per minute of lane 1, and list the last line of each."""
+    run = StreamRun(spark, data_dir, "led_display_feed", deployment)
+    records = views.board_records(run.records("lane1_records"), board_id)
+    published = run.update(records, views.RECORD_KEY, TINY_STATE)
     return published.select(F.col("total_time").alias("processing_time"), "key", "value")
 
 
-def carpark_total_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final total of each minute of lane 1. The newest minute is still open, so it is absent."""
-    folder = run_folder(spark, "carpark_total_feed")
-    records = views.minute_total_records(stream_table(spark, data_dir, "lane1_records"))
-    output = AppendTable(f"{folder}/records")
-    return catch_up(records, output, f"{folder}/checkpoint", TINY_STATE).select("key", "value")
+def carpark_total_feed(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Publish the final total of each minute of lane 1. The newest is still open, so absent."""
+    run = StreamRun(spark, data_dir, "carpark_total_feed", deployment)
+    records = views.minute_total_records(run.records("lane1_records"))
+    return run.append(records, TINY_STATE).select("key", "value")
+
+
+def batch_totals(records: DataFrame) -> DataFrame:
+    """The car park's total of each batch, stamped with the batch's wall clock."""
+    return carpark_totals(clocked_readings(records, Clock.WALL), "processing_time")
+
+
+def console_total_monitor(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Show each batch's total of lane 1 on the console, and sum up the lines shown."""
+    run = StreamRun(spark, data_dir, "console_total_monitor", deployment)
+    output = ChangeLog(f"{run.folder}/output", ["processing_time"], echo=True)
+    lines = run.publish(batch_totals(run.records("lane1_records")), output, TINY_STATE)
+    return lines.groupBy("carpark_id").agg(
+        F.sum("slot_occupancy").alias("slot_occupancy"),
+        F.count("*").alias("batch_count"),
+        F.max("processing_time").alias("last_processing_time"),
+    )
+
+
+def zone_totals_by_event_time(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Publish the final total of each zone per message instant of lane 2."""
+    run = StreamRun(spark, data_dir, "zone_totals_by_event_time", deployment)
+    readings = timed_readings(run.records("lane2_records"))
+    totals = zone_totals(readings, run.zone_entries(), "event_time")
+    return run.append(totals.select("event_time", "zone_id", as_int("zone_occupancy")), LARGE_STATE)
+
+
+def zoned_readings(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each reading once for every map entry of its sensor. Unmapped sensors give no row."""
+    return lookup(named_readings(records), entries, ["node_id"]).select(
+        "partition_no", "record_offset", "broker_time", "node_id", "occupied", "zone_id"
+    )
+
+
+def readings_with_zone(
+    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+) -> DataFrame:
+    """Tag the readings of lane 1 with their zones, for consumers that need single slots."""
+    run = StreamRun(spark, data_dir, "readings_with_zone", deployment)
+    return run.append(zoned_readings(run.records("lane1_records"), run.zone_entries()))
 
 
 def event_time_total_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final totals per message instant of lanes 2 and 3, from two independent queries."""
-    app = _stored_app(spark, data_dir, run_folder(spark, "event_time_total_feeds"))
+    """Publish the final totals per message instant of lanes 2 and 3, as two independent feeds."""
+    app = _stored_app(spark, data_dir, "event_time_total_feeds")
     fast_feeds = [feed for feed in app.feeds() if feed.lane != 1]
     supervise(map(app.start, fast_feeds))
     published = [
@@ -60,7 +109,7 @@ def event_time_total_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application, and list the total in each record of its five feeds."""
-    app = _run_stored_app(spark, data_dir, run_folder(spark, "occupancy_app"))
+    app = _run_stored_app(spark, data_dir, "occupancy_app")
     published = [app.published(feed).withColumn("feed", F.lit(feed.name)) for feed in app.feeds()]
     return reduce(DataFrame.unionByName, published).select(
         "feed", "key", "total_time", views.published_total().alias("total")
@@ -68,21 +117,23 @@ def occupancy_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_topic_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the application delivers to each topic of the two clusters.
+    """Run the whole application, and list the records that reach each topic of the two clusters.
 
     Here a cluster is a folder with one folder per topic. Giving ``kafka://`` addresses to the
     same application sends the same records along the same routes to brokers.
     """
-    app = _run_stored_app(spark, data_dir, run_folder(spark, "broker_topic_delivery"))
+    app = _run_stored_app(spark, data_dir, "broker_topic_delivery")
+    record = ("total_time", "key", "value")
     delivered = [
-        app.published(feed).select(*map(F.lit, FEED_ROUTES[feed.name]), "total_time", "key", "value")
+        app.published(feed).select(*map(F.lit, FEED_ROUTES[feed.name]), *record)
         for feed in app.feeds()
     ]
-    return reduce(DataFrame.union, delivered).toDF("cluster", "topic", "total_time", "key", "value")
+    return reduce(DataFrame.union, delivered).toDF("cluster", "topic", *record)
 
 
-def _stored_app(spark: SparkSession, data_dir: str, folder: str, *options: str) -> OccupancyApp:
+def _stored_app(spark: SparkSession, data_dir: str, job: str, *options: str) -> OccupancyApp:
     """The application, set up by its command line to catch up with the stored lanes."""
+    folder = run_folder(spark, job)
     lanes = [f"--lane{lane}={table_path(data_dir, lane_table(lane))}" for lane in LANES]
     places = [
         f"--local-cluster={folder}/local",
@@ -93,50 +144,7 @@ def _stored_app(spark: SparkSession, data_dir: str, folder: str, *options: str)
     return OccupancyApp(spark, parse_arguments([*timing, *lanes, *places, *options]))
 
 
-def _run_stored_app(spark: SparkSession, data_dir: str, folder: str) -> OccupancyApp:
-    zone_file = unpack_zone_file(spark, data_dir, folder)
-    app = _stored_app(spark, data_dir, folder, f"--zone-file={zone_file}")
+def _run_stored_app(spark: SparkSession, data_dir: str, job: str) -> OccupancyApp:
+    app = _stored_app(spark, data_dir, job, f"--zone-file={unpack_zone_file(spark, data_dir)}")
     app.run()
     return app
-
-
-def batch_totals(records: DataFrame) -> DataFrame:
-    """The car park's total of each batch, stamped with the batch's wall clock."""
-    return carpark_totals(clocked_readings(records, Clock.WALL), "processing_time")
-
-
-def console_total_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each batch's total of lane 1 on the console, and sum up the lines shown."""
-    folder = run_folder(spark, "console_total_monitor")
-    totals = batch_totals(stream_table(spark, data_dir, "lane1_records"))
-    output = ChangeLog(f"{folder}/lines", ["processing_time"], echo=True)
-    lines = catch_up(totals, output, f"{folder}/checkpoint", TINY_STATE)
-    return lines.groupBy("carpark_id").agg(
-        F.sum("slot_occupancy").alias("slot_occupancy"),
-        F.count("*").alias("batch_count"),
-        F.max("processing_time").alias("last_processing_time"),
-    )
-
-
-def zone_totals_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final total of each zone per message instant of lane 2."""
-    folder = run_folder(spark, "zone_totals_by_event_time")
-    readings = timed_readings(stream_table(spark, data_dir, "lane2_records"))
-    totals = zone_totals(readings, stored_entries(spark, data_dir), "event_time")
-    rows = totals.select("event_time", "zone_id", as_int("zone_occupancy"))
-    return catch_up(rows, AppendTable(f"{folder}/totals"), f"{folder}/checkpoint", LARGE_STATE)
-
-
-def zoned_readings(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each reading once for every map entry of its sensor. Unmapped sensors give no row."""
-    return lookup(named_readings(records), entries, ["node_id"]).select(
-        "partition_no", "record_offset", "broker_time", "node_id", "occupied", "zone_id"
-    )
-
-
-def readings_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of lane 1, tagged with their zones for consumers that need single slots."""
-    folder = run_folder(spark, "readings_with_zone")
-    records = stream_table(spark, data_dir, "lane1_records")
-    rows = zoned_readings(records, stored_entries(spark, data_dir))
-    return catch_up(rows, AppendTable(f"{folder}/readings"), f"{folder}/checkpoint")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import interval_text, span_start
 from kerbflow.operators.readings import valid_readings
 from kerbflow.operators.totals import DEFAULT_LATENESS, zone_tallies
-from kerbflow.sources.zone_file import stored_memberships
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.runner import LARGE_STATE
 
@@ -45,5 +44,5 @@ def zone_sliding_occupancy_stream(
 ) -> DataFrame:
     """Publish each zone's share of taken readings over 15 minutes of lane 1, every five."""
     run = StreamRun(spark, data_dir, "zone_sliding_occupancy_stream", deployment)
-    shares = sliding_zone_shares(run.records("lane1_records"), stored_memberships(spark, data_dir))
+    shares = sliding_zone_shares(run.records("lane1_records"), run.zone_members())
     return run.update(shares, ["zone_id", "window_start"], LARGE_STATE)
