@@ -20,10 +20,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def _statuses(spark: SparkSession, pattern: str) -> list:
+    system, location = _locate(spark, pattern)
+    return list(system.globStatus(location) or [])
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted, fully qualified paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+
+
+def fingerprint(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int]]:
+    """The name, size and time of a file, or of each data file in a folder. Empty without any."""
+    statuses = _statuses(spark, path if is_file(spark, path) else f"{path}/[!_.]*")
+    return frozenset(
+        (status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in statuses
+    )
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -1,34 +1,32 @@
-"""Every job by name, and a command line that runs one over a data folder.
+"""Every job by name. A job takes a session and a data folder, and returns a DataFrame."""
 
-``python -m kerbflow.jobs parking_stays DATA_DIR --output PATH``
-"""
-
-import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.models import full_chance, peak_forecast, profile_clusters, sensor_faults
-from kerbflow.plans.carparks import demand, neighbours, series
+from kerbflow.plans.carparks import demand, feed_health, neighbours, series
 from kerbflow.plans.quality import (
     clocks,
     field_drift,
     lateness,
     offsets,
+    outages,
+    partitions,
     repeats,
     sensor_health,
     sketches,
 )
 from kerbflow.plans.slots import availability, outlook, stays, usage
 from kerbflow.plans.zones import areas, assignments, audits, stored_map
-from kerbflow.session import build_session
 from kerbflow.streaming.alerts import full_signs, overstays, silences, slot_changes
-from kerbflow.streaming.feeds import rehearsals, replays
-from kerbflow.streaming.tables import archive, feed_history, quarantine, slot_status
+from kerbflow.streaming.feeds import backfill, rehearsals, replays, single
+from kerbflow.streaming.tables import archive, feed_history, quarantine, slot_status, vacancies
 from kerbflow.streaming.windows import (
     dedup_totals,
     gateway_sessions,
     lane_disagreement,
+    restamped_totals,
     sliding_occupancy,
 )
 
@@ -37,28 +35,32 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
-        replays.zone_display_feed,
-        replays.led_display_feed,
-        replays.carpark_total_feed,
+        single.zone_display_feed,
+        single.led_display_feed,
+        single.carpark_total_feed,
         replays.event_time_total_feeds,
         replays.occupancy_app,
         replays.broker_topic_delivery,
-        replays.console_total_monitor,
-        replays.readings_with_zone,
-        replays.zone_totals_by_event_time,
+        single.console_total_monitor,
+        single.readings_with_zone,
+        single.zone_totals_by_event_time,
         rehearsals.event_feed_restart,
         rehearsals.zone_feed_map_reload,
         rehearsals.feed_start_at_newest,
         rehearsals.rate_capped_catchup,
+        backfill.total_feed_backfill,
         archive.readings_archive,
+        archive.archive_compaction,
         quarantine.message_quarantine,
         slot_status.slot_status_upsert,
+        vacancies.zone_vacancies_stream,
         feed_history.feed_history_store,
         slot_changes.slot_change_stream,
         overstays.overstay_alerts_stream,
         silences.silent_sensor_alerts_stream,
         full_signs.zone_full_alerts_stream,
         dedup_totals.dedup_totals_stream,
+        restamped_totals.restamped_totals_stream,
         gateway_sessions.gateway_sessions_stream,
         sliding_occupancy.zone_sliding_occupancy_stream,
         lane_disagreement.lane_disagreement_stream,
@@ -75,9 +77,11 @@ JOBS: dict[str, Job] = {
         lateness.late_total_corrections,
         lateness.watermark_delay_sweep,
         offsets.offset_gap_audit,
+        partitions.broker_partition_load,
         field_drift.message_field_drift,
         sensor_health.sensor_health_report,
         clocks.gateway_clock_report,
+        outages.gateway_outage_impact,
         sketches.active_sensors_approx,
         sketches.delivery_delay_quantiles,
         sketches.chatty_sensors_approx,
@@ -86,11 +90,13 @@ JOBS: dict[str, Job] = {
         stays.stay_survival_curve,
         usage.zone_turnover_hourly,
         usage.zone_utilisation_hourly,
+        usage.zone_refill_hourly,
         usage.busiest_slots_per_zone,
         outlook.zone_occupancy_outlook,
         demand.occupancy_rollup,
         demand.carpark_weekly_profile,
         demand.carpark_full_episodes,
+        feed_health.carpark_feed_health,
         series.history_gap_fill,
         series.occupancy_anomalies,
         series.seasonal_smoothing_forecast,
@@ -102,28 +108,3 @@ JOBS: dict[str, Job] = {
         sensor_faults.sensor_fault_classifier,
     )
 }
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result as Parquet or show the first rows."""
-    summaries = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()]
-    parser = argparse.ArgumentParser(
-        prog="kerbflow-job",
-        description="Run one job over the stored tables of a data folder.",
-        epilog="jobs:\n" + "\n".join(summaries).replace("%", " percent"),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
-    parser.add_argument("data_dir", help="folder with one <table>.parquet per table")
-    parser.add_argument("--output", help="new folder for the result; without it, rows are shown")
-    given = parser.parse_args(arguments)
-
-    result = JOBS[given.job](build_session(f"kerbflow-{given.job}"), given.data_dir)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=False)
-
-
-if __name__ == "__main__":
-    main()

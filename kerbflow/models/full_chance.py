@@ -5,30 +5,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import files
 from kerbflow.functions.levels import is_full
 from kerbflow.functions.times import HOUR, micros, shifted, span_start
-from kerbflow.models.features import (
-    UNKNOWN_CHANCE,
-    capped_fill,
-    day_slot,
-    feature_vector,
-    positive_chance,
-)
+from kerbflow.models.features import UNKNOWN_CHANCE, capped_fill, day_slot, feature_vector
 from kerbflow.operators.lookup import lookup
 from kerbflow.operators.reports import REPORT_KEY, complete_reports, hourly_peaks, with_capacity
 from kerbflow.sources.tables import read_table
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
-from kerbflow.workspace import checkpointed, run_folder
+from kerbflow.workspace import checkpointed
 
 SCORED_PERIOD = timedelta(days=7)
 
 _HABIT_KEY = ("carpark_id", "slot")
 _HABITS = "carpark_id bigint, slot int, usual_fill double, usual_next_fill double"
+_FEATURES = ("fill", "usual_fill", "usual_next_fill")
+# All features lie between 0 and 1. For training they are rounded to this many steps.
+_GRID_STEPS = 40
 
 
 @dataclass(frozen=True)
@@ -36,19 +33,23 @@ class FullChanceModel:
     """A logistic regression on a report's fill and on its car park's ``habits``.
 
     The habits are the usual fill of a report at that time of day and the usual peak of the hour
-    after. There is no ``classifier`` if there was nothing to learn from.
+    after. There is no ``regression`` if there was nothing to learn from.
     """
 
     habits: DataFrame
-    classifier: LogisticRegressionModel | None
+    regression: GeneralizedLinearRegressionModel | None
 
     @classmethod
     def train(cls, reports: DataFrame, carparks: DataFrame) -> FullChanceModel:
-        """Learn from complete reports. Equal ones within an hour become one weighted example."""
+        """Learn from complete reports.
+
+        The examples are pooled in a grid of their features, whose size is fixed. The optimiser
+        iterates over the grid, so the history is passed over twice however long it takes to fit.
+        """
         hour_start = span_start("report_time", HOUR).alias("hour_start")
         examples = checkpointed(
-            reports.groupBy("carpark_id", hour_start, "occupancy")
-            .agg(F.count("*").alias("weight"))
+            reports.select("carpark_id", hour_start, "occupancy")
+            .distinct()
             .join(next_hour_outcomes(reports, carparks), ["carpark_id", "hour_start"])
             .withColumns({"slot": day_slot("hour_start"), "fill": capped_fill("occupancy")})
         )
@@ -59,26 +60,29 @@ class FullChanceModel:
         )
         if habits.isEmpty():
             return cls(habits, None)
-        labelled = _with_features(examples.join(habits, list(_HABIT_KEY))).withColumn(
-            "label", F.col("was_full").cast("double")
+        cell = [(F.rint(F.col(name) * _GRID_STEPS) / _GRID_STEPS).alias(name) for name in _FEATURES]
+        grid = checkpointed(
+            examples.join(habits, list(_HABIT_KEY))
+            .groupBy(*cell)
+            .agg(F.avg(F.col("was_full").cast("int")).alias("label"), F.count("*").alias("weight"))
         )
-        regression = LogisticRegression(
-            family="binomial", weightCol="weight", regParam=1e-5, tol=1e-4, maxIter=40
+        logistic = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=1e-5, tol=1e-2, maxIter=15
         )
-        return cls(habits, regression.fit(labelled))
+        return cls(habits, logistic.fit(_with_features(grid)))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.habits.write.parquet(f"{path}/habits")
-        if self.classifier:
-            self.classifier.save(f"{path}/classifier")
+        if self.regression:
+            self.regression.save(f"{path}/regression")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FullChanceModel:
         """Read a saved model."""
         habits = spark.read.schema(_HABITS).parquet(f"{path}/habits")
-        saved = files.matching(spark, f"{path}/classifier")
-        return cls(habits, LogisticRegressionModel.load(saved[0]) if saved else None)
+        saved = files.matching(spark, f"{path}/regression")
+        return cls(habits, GeneralizedLinearRegressionModel.load(saved[0]) if saved else None)
 
     def score(self, reports: DataFrame, carparks: DataFrame) -> DataFrame:
         """The ``full_chance`` of each complete report of a car park with slots, streamed or not."""
@@ -86,21 +90,24 @@ class FullChanceModel:
         rows = lookup(reports, capacities, ["carpark_id"]).withColumns(
             {"slot": day_slot("report_time"), "fill": capped_fill("occupancy")}
         )
-        chance = F.lit(UNKNOWN_CHANCE)
-        if self.classifier:
+        if self.regression:
             with_habits = lookup(rows, self.habits, _HABIT_KEY, how="left")
-            rows, chance = self.classifier.transform(_with_features(with_habits)), positive_chance()
-        return rows.select("partition_no", "record_offset", *REPORT_KEY, chance.alias("full_chance"))
+            scored = self.regression.transform(_with_features(with_habits))
+        else:
+            scored = rows.withColumn("prediction", F.lit(UNKNOWN_CHANCE))
+        return scored.select(
+            "partition_no", "record_offset", *REPORT_KEY, F.col("prediction").alias("full_chance")
+        )
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Add ``features``. A car park without habits is expected to stay as full as it is."""
-    usual = [F.coalesce(habit, "fill") for habit in ("usual_fill", "usual_next_fill")]
-    return rows.withColumn("features", feature_vector(F.col("fill"), *usual))
+    features = [F.coalesce(name, "fill") for name in _FEATURES]
+    return rows.withColumn("features", feature_vector(*features))
 
 
 def next_hour_outcomes(reports: DataFrame, carparks: DataFrame) -> DataFrame:
-    """Per car park and ``hour_start``, the hour after it: its ``next_fill`` and if it ``was_full``."""
+    """Per car park and ``hour_start``: the next hour's ``next_fill``, and if it ``was_full``."""
     return with_capacity(hourly_peaks(reports), carparks).select(
         "carpark_id",
         shifted("hour_start", -HOUR).alias("hour_start"),
@@ -110,27 +117,37 @@ def next_hour_outcomes(reports: DataFrame, carparks: DataFrame) -> DataFrame:
     )
 
 
-def full_carpark_scoring_stream(
-    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+def score_feed(
+    spark: SparkSession, data_dir: str, model_folder: str, deployment: Deployment = TRIAL
 ) -> DataFrame:
-    """Train on all but the feed's last week, then score that week as a stream with the saved model.
+    """Score the totals feed with a saved model, appending each score once to the job's output."""
+    run = StreamRun(spark, data_dir, "score_feed", deployment)
+    return _scores(run, run.records("feed_records"), model_folder)
+
+
+def full_carpark_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all but the feed's last week, then stream that week through the saved model.
 
     What really happened is added to the stored scores afterwards, as ``was_full``.
     """
-    run = StreamRun(spark, data_dir, "full_carpark_scoring_stream", deployment)
-    model_folder = run_folder(spark, "full_chance_model")
+    run = StreamRun(spark, data_dir, "full_carpark_scoring_stream", TRIAL)
     records = read_table(spark, data_dir, "feed_records")
     carparks = read_table(spark, data_dir, "carparks")
     newest = records.agg(F.max(F.unix_micros("broker_time"))).first()[0] or 0
     is_past = F.col("broker_time") < F.timestamp_micros(F.lit(newest - micros(SCORED_PERIOD)))
     reports = checkpointed(complete_reports(records))
+    model_folder = f"{run.folder}/model"
     FullChanceModel.train(reports.where(is_past), carparks).save(model_folder)
 
-    incoming = complete_reports(run.records("feed_records").where(~is_past))
-    scores = FullChanceModel.load(spark, model_folder).score(incoming, carparks)
-    published = run.append(scores)
+    scores = _scores(run, run.records("feed_records").where(~is_past), model_folder)
     return (
-        published.withColumn("hour_start", span_start("report_time", HOUR))
+        scores.withColumn("hour_start", span_start("report_time", HOUR))
         .join(next_hour_outcomes(reports, carparks), ["carpark_id", "hour_start"], "left")
-        .select(*published.columns, "was_full")
+        .select(*scores.columns, "was_full")
     )
+
+
+def _scores(run: StreamRun, records: DataFrame, model_folder: str) -> DataFrame:
+    model = FullChanceModel.load(run.spark, model_folder)
+    carparks = read_table(run.spark, run.data_dir, "carparks")
+    return run.append(model.score(complete_reports(records), carparks))

@@ -25,7 +25,8 @@ def held_out_predictions(peaks: DataFrame, carparks: DataFrame, test_days: int =
     day = span_number("hour_start", DAY)
     last_day = series.agg(F.max(day)).first()[0] or 0
     examples = checkpointed(_examples(series.withColumn("is_test", day > last_day - test_days)))
-    examples = examples.withColumn("features", feature_vector(examples.usual_step, examples.surprise))
+    features = feature_vector(F.col("usual_step"), F.col("surprise"))
+    examples = examples.withColumn("features", features)
     training, test = examples.where(~F.col("is_test")), examples.where("is_test")
 
     if training.where(F.col("usual_step") != 0).isEmpty():
@@ -44,12 +45,13 @@ def _examples(series: DataFrame) -> DataFrame:
     """Each hour that directly follows one with a peak, with the features and the label ``step``."""
     same_slot = Window.partitionBy("carpark_id", day_slot("hour_start"))
     in_time = Window.partitionBy("carpark_id").orderBy("hour_start")
+    row_before = F.lag(F.struct("hour_start", "peak", "fill", "usual")).over(in_time)
     previous = F.col("previous")
     return (
         series.repartition("carpark_id")
         .withColumn("fill", capped_fill("peak"))
         .withColumn("usual", F.median(F.when(~F.col("is_test"), F.col("fill"))).over(same_slot))
-        .withColumn("previous", F.lag(F.struct("hour_start", "peak", "fill", "usual")).over(in_time))
+        .withColumn("previous", row_before)
         .where(shifted(previous["hour_start"], HOUR) == F.col("hour_start"))
         .select(
             "carpark_id",

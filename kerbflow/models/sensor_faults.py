@@ -37,9 +37,8 @@ def _symptoms() -> Column:
 
 def fault_scores(health: DataFrame, checks: DataFrame, seed: int = 1) -> DataFrame:
     """Score every sensor in ``health`` with a random forest that sees only the train verdicts."""
-    sensors = checkpointed(
-        health.join(deciding_verdicts(checks), "node_id", "left").fillna({"data_split": "unchecked"})
-    ).withColumn("features", _symptoms())
+    checked = checkpointed(health.join(deciding_verdicts(checks), "node_id", "left"))
+    sensors = checked.fillna({"data_split": "unchecked"}).withColumn("features", _symptoms())
     training = sensors.where(F.col("data_split") == "train")
     score = F.lit(UNKNOWN_CHANCE)
     if training.agg(F.some("faulty") & ~F.every("faulty")).first()[0]:

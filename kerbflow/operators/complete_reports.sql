@@ -26,9 +26,11 @@ fields AS (
 reports AS (
     SELECT
         partition_no, record_offset, broker_time,
-        CASE WHEN regexp_full_match(id_text, '-?\d+') THEN try_cast(id_text AS BIGINT) END AS carpark_id,
+        CASE WHEN regexp_full_match(id_text, '-?\d+') THEN try_cast(id_text AS BIGINT) END
+            AS carpark_id,
         coalesce(stamps[1], stamps[2]) AS report_time,
-        CASE WHEN regexp_full_match(total_text, '-?\d+') THEN try_cast(total_text AS INTEGER) END AS occupancy
+        CASE WHEN regexp_full_match(total_text, '-?\d+') THEN try_cast(total_text AS INTEGER) END
+            AS occupancy
     FROM fields
 )
 SELECT * FROM reports WHERE carpark_id IS NOT NULL AND report_time IS NOT NULL AND occupancy >= 0

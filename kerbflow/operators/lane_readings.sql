@@ -23,7 +23,8 @@ fields AS (
 )
 SELECT
     lane, partition_no, record_offset, record_value, broker_time, gateway, message, node_id,
-    CASE WHEN regexp_full_match(flag, ' *[+-]?\d+ *') THEN try_cast(flag AS INTEGER) END AS occupied,
+    CASE WHEN regexp_full_match(flag, ' *[+-]?\d+ *') THEN try_cast(flag AS INTEGER) END
+        AS occupied,
     CASE
         WHEN regexp_full_match(
             stamp, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,3})?(Z|[+-]\d\d:\d\d)?'

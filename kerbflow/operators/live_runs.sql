@@ -2,7 +2,8 @@
 WITH marked AS (
     SELECT
         node_id, occupied, broker_time, arrival,
-        occupied IS DISTINCT FROM lag(occupied) OVER (PARTITION BY node_id ORDER BY arrival) AS opens
+        occupied IS DISTINCT FROM lag(occupied) OVER (PARTITION BY node_id ORDER BY arrival)
+            AS opens
     FROM lane_readings
     WHERE lane = 1 AND is_valid
 ),

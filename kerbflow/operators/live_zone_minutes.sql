@@ -1,6 +1,8 @@
--- Per zone and clock minute of lane 1: the members that report, and those whose last word is "taken".
+-- Per zone and clock minute of lane 1: the members that report, and those that last said "taken".
 WITH last_words AS (
-    SELECT node_id, date_trunc('minute', broker_time) AS minute_start, arg_max(occupied, arrival) AS flag
+    SELECT
+        node_id, date_trunc('minute', broker_time) AS minute_start,
+        arg_max(occupied, arrival) AS flag
     FROM lane_readings
     WHERE lane = 1 AND is_valid
     GROUP BY ALL

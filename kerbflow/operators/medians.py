@@ -9,11 +9,11 @@ _BAND_WIDTH = 1_000_000
 
 
 def exact_medians(tallies: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """Each key's ``median``, from one row per key and integer ``value`` with its count.
+    """Each key's ``median``, from rows that each count ``weight`` copies of an integer ``value``.
 
     Spark's own median gathers all of a group's values in one task. Here the values are first
-    counted in bands, and only the one or two bands that hold the middle are sorted. ``tallies``
-    is read twice. A null key is a key like any other.
+    counted in bands, and only the distinct values of the one or two bands that hold the middle
+    are sorted. ``tallies`` is read twice. A null key is a key like any other.
     """
     banded = tallies.select(
         F.struct(key).alias("group"),
@@ -21,10 +21,17 @@ def exact_medians(tallies: DataFrame, key: str, value: str, weight: str) -> Data
         F.col(value).alias("value"),
         F.col(weight).alias("weight"),
     )
-    bands = banded.groupBy("group", "band").agg(F.sum("weight").alias("weight"))
     total = F.sum("weight").over(Window.partitionBy("group"))
-    middle_bands = _middle(bands.withColumns({"total": total, "before": F.lit(0)}), ["group"], "band")
-    candidates = banded.join(middle_bands.drop("weight"), ["group", "band"])
+    bands = (
+        banded.groupBy("group", "band")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"total": total, "before": F.lit(0)})
+    )
+    candidates = (
+        banded.join(_middle(bands, ["group"], "band").drop("weight"), ["group", "band"])
+        .groupBy("group", "band", "total", "before", "value")
+        .agg(F.sum("weight").alias("weight"))
+    )
     middle_values = _middle(candidates, ["group", "band"], "value")
     medians = middle_values.groupBy("group").agg(F.avg("value").alias("median"))
     return medians.select("group.*", "median")

@@ -46,7 +46,9 @@ def _converted(field: StructField, path: str, quoted_integers: bool) -> Column:
     text = F.col(field.name)
     if field.dataType == TimestampType():
         return instant_field(text)
-    # The text of the number 1.0 is "1", so only its type shows that it is no integer.
+    # A cast would take 1.0 and true for 1, so the type that the value was written in decides.
     written_as = F.schema_of_variant(F.try_variant_get(_MESSAGE, path, "variant"))
-    allowed = ["BIGINT", "STRING"] if quoted_integers else ["BIGINT"]
-    return F.when(written_as.isin(allowed), integer_field(text, field.dataType))
+    if quoted_integers:
+        return F.when(written_as.isin("BIGINT", "STRING"), integer_field(text, field.dataType))
+    number = F.try_variant_get(_MESSAGE, path, "bigint")
+    return F.when(written_as == "BIGINT", number.try_cast(field.dataType))

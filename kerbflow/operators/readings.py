@@ -5,6 +5,8 @@ Every record of a lane gives exactly one *reading*: ``node_id`` (the sensor), ``
 Each is null when it can't be read. A reading is *valid* if it has a sensor and is 0 or 1.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ from kerbflow.functions.fields import utf8_text
 from kerbflow.operators.messages import with_message_fields
 from kerbflow.schemas import SLOT_MESSAGE
 
+# How far a stamp may lie ahead of its arrival and still be believed.
+CLOCK_TOLERANCE = timedelta(minutes=1)
+
+# How long a reading is believed when no further one follows.
+READING_LIFETIME = timedelta(minutes=5)
+
+# A gateway sends every minute, so a longer pause than this is an outage.
+LONGEST_GATEWAY_PAUSE = timedelta(seconds=90)
+
 
 def decode_readings(records: DataFrame) -> DataFrame:
     """Add the reading and the sending ``gateway`` to each record.

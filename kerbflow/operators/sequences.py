@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 ROWS_PER_SLICE = "spark.kerbflow.rowsPerSlice"
 SLICE = "slice_no"
 
-_DEFAULT_ROWS_PER_SLICE = 1_000_000
+# Well below a task's share, so that slices which hash to the same partition do no harm.
+_DEFAULT_ROWS_PER_SLICE = 100_000
+# An input that would fill no more slices than this is small enough for one task, and isn't probed.
+_FEWEST_SLICES = 8
 # Slices grow rather than pass this number, which bounds the cut points that are broadcast.
 _MOST_SLICES = 200_000
 _PROBES_PER_SLICE = 32
@@ -71,6 +74,11 @@ class Sequences:
             seeds = seeds.withColumn(SLICE, F.lit(0))
         return replace(self, rows=self.rows.unionByName(seeds, allowMissingColumns=True))
 
+    def per_slice(self) -> Sequences:
+        """Each slice as a sequence of its own. A key that is in one piece is its slice 0."""
+        rows = self.rows if self.sliced else self.rows.withColumn(SLICE, F.lit(0))
+        return Sequences(rows, (*self.keys, SLICE), self.order)
+
     def with_neighbours(self, *columns: str) -> Sequences:
         """Add ``previous`` and ``next``: structs of ``columns``, null at the ends of a key."""
         values = F.struct(*columns)
@@ -120,7 +128,7 @@ class Sequences:
         order = tuple(order or self.order)
         if not self.sliced:
             return Sequences(step(self), self.keys, order)
-        remainder = step(Sequences(self.rows, (*self.keys, SLICE), self.order))
+        remainder = step(self.per_slice())
         return Sequences(step(Sequences(remainder, self.keys, order, True)), self.keys, order, True)
 
     def _within_slice(self) -> WindowSpec:
@@ -158,7 +166,7 @@ def sliced_where_hot(
     wanted = int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
     slice_rows = max(wanted, total // _MOST_SLICES, _PROBES_PER_SLICE)
     whole = Sequences(rows, (key,), tuple(order))
-    if total <= slice_rows:
+    if total <= _FEWEST_SLICES * slice_rows:
         return whole
 
     fraction = _PROBES_PER_SLICE / slice_rows

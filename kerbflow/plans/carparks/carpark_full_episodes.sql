@@ -1,12 +1,14 @@
 WITH marked AS (
-    SELECT *, hour_start - lag(hour_start) OVER (PARTITION BY carpark_id ORDER BY hour_start) AS pause
+    SELECT
+        *, hour_start - lag(hour_start) OVER (PARTITION BY carpark_id ORDER BY hour_start) AS pause
     FROM registered_peaks
     WHERE is_full
 ),
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (pause > INTERVAL 1 HOUR) OVER (PARTITION BY carpark_id ORDER BY hour_start) AS episode
+        count(*) FILTER (pause > INTERVAL 1 HOUR) OVER (PARTITION BY carpark_id ORDER BY hour_start)
+            AS episode
     FROM marked
 ),
 episodes AS (

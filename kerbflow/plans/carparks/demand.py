@@ -31,7 +31,8 @@ def daily_rollup(peaks: DataFrame, carparks: DataFrame) -> DataFrame:
             F.sum("peak").alias("demand"),
             F.sum("capacity").alias("capacity"),
         )
-        .groupBy("group_level", utc_date("hour_start").alias("report_date"), "district", "carpark_id")
+        .withColumn("report_date", utc_date("hour_start"))
+        .groupBy("group_level", "report_date", "district", "carpark_id")
         .agg(
             F.sum("peaks").alias("carpark_hours"),
             (F.sum("demand") / F.sum("capacity")).alias("utilisation"),

@@ -1,5 +1,7 @@
 WITH hours AS (
-    SELECT carpark_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+    SELECT
+        carpark_id,
+        unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
     FROM hourly_peaks
     GROUP BY carpark_id
 ),
@@ -16,6 +18,8 @@ bracketed AS (
 )
 SELECT
     carpark_id, hour_start,
-    CASE WHEN step = 0 THEN low WHEN distance <= 7 THEN low + (high - low) * step / distance END AS occupancy,
-    CASE WHEN step = 0 THEN 'reported' WHEN distance <= 7 THEN 'interpolated' ELSE 'missing' END AS origin
+    CASE WHEN step = 0 THEN low WHEN distance <= 7 THEN low + (high - low) * step / distance END
+        AS occupancy,
+    CASE WHEN step = 0 THEN 'reported' WHEN distance <= 7 THEN 'interpolated' ELSE 'missing' END
+        AS origin
 FROM bracketed

@@ -77,6 +77,7 @@ def neighbour_correlations(
     )
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    correlation = F.when(varies, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)))
     return (
         within_radius(days, days, radius_m, ["day"])
         .where(F.col("here.carpark_id") < F.col("there.carpark_id"))
@@ -92,7 +93,7 @@ def neighbour_correlations(
         .groupBy("carpark_a", "carpark_b", "distance_m")
         .agg(
             F.count("*").alias("shared_hours"),
-            F.when(varies, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
+            correlation.alias("correlation"),
         )
         .where(F.col("shared_hours") >= fewest_hours)
     )

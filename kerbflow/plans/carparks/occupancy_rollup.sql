@@ -1,5 +1,7 @@
 WITH grouped AS (
-    SELECT 'carpark' AS group_level, district, carpark_id, hour_start, peak, capacity FROM registered_peaks
+    SELECT
+        'carpark' AS group_level, district, carpark_id, hour_start, peak,
+        capacity FROM registered_peaks
     UNION ALL SELECT 'district', district, NULL, hour_start, peak, capacity FROM registered_peaks
     UNION ALL SELECT 'all', NULL, NULL, hour_start, peak, capacity FROM registered_peaks
 ),

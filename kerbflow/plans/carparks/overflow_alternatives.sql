@@ -4,7 +4,8 @@ WITH candidates AS (
     WHERE 10::BIGINT * peak <= 7::BIGINT * capacity
 )
 SELECT
-    carpark_id, hour_start, count(other_id) OVER (PARTITION BY carpark_id, hour_start) AS candidate_count,
+    carpark_id, hour_start,
+    count(other_id) OVER (PARTITION BY carpark_id, hour_start) AS candidate_count,
     other_id AS alternative_id, distance_m, free_slots
 FROM registered_peaks LEFT JOIN candidates USING (carpark_id, hour_start)
 WHERE is_full AND isfinite(east_m) AND isfinite(north_m)

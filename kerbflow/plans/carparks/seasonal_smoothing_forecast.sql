@@ -6,14 +6,20 @@ WITH RECURSIVE numbered AS (
     FROM hourly_peaks
 ),
 smoothed (carpark_id, used, level, terms) AS (
-    SELECT carpark_id, 0::BIGINT, peak::DOUBLE, [0::DOUBLE FOR h IN range(24)] FROM numbered WHERE peak_no = 1
+    SELECT
+        carpark_id, 0::BIGINT, peak::DOUBLE,
+        [0::DOUBLE FOR h IN range(24)] FROM numbered WHERE peak_no = 1
     UNION ALL
     SELECT
         carpark_id, peak_no, level + 0.05::DOUBLE * error,
-        [if(h = hour(hour_start), terms[h + 1] + 0.3::DOUBLE * error, terms[h + 1]) FOR h IN range(24)]
+        [
+            if(h = hour(hour_start), terms[h + 1] + 0.3::DOUBLE * error, terms[h + 1])
+            FOR h IN range(24)
+        ]
     FROM (
         SELECT numbered.*, level, terms, peak - level - terms[hour(hour_start) + 1] AS error
-        FROM smoothed JOIN numbered ON smoothed.carpark_id = numbered.carpark_id AND peak_no = used + 1
+        FROM smoothed
+        JOIN numbered ON smoothed.carpark_id = numbered.carpark_id AND peak_no = used + 1
     )
 ),
 ahead AS (
@@ -21,5 +27,7 @@ ahead AS (
     FROM smoothed JOIN numbered ON smoothed.carpark_id = numbered.carpark_id AND peak_no = used
     WHERE used = peak_count
 )
-SELECT carpark_id, hour_start, greatest(level + terms[hour(hour_start) + 1], 0) AS forecast, used AS peaks_used
+SELECT
+    carpark_id, hour_start, greatest(level + terms[hour(hour_start) + 1], 0) AS forecast,
+    used AS peaks_used
 FROM ahead

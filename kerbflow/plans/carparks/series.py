@@ -30,12 +30,9 @@ def regular_series(peaks: DataFrame, longest_gap_hours: int = 6) -> DataFrame:
     on_line = F.col("peak") + F.col("rise").cast("double") * step / distance
     return (
         peaks.withColumn("hour_no", span_number("hour_start", HOUR))
-        .withColumns(
-            {
-                "distance": F.coalesce(F.lead("hour_no").over(in_time) - F.col("hour_no"), F.lit(1)),
-                "rise": F.coalesce(F.lead("peak").over(in_time) - F.col("peak"), F.lit(0)),
-            }
-        )
+        .withColumn("distance", F.lead("hour_no").over(in_time) - F.col("hour_no"))
+        .withColumn("rise", F.lead("peak").over(in_time) - F.col("peak"))
+        .fillna({"distance": 1, "rise": 0})
         .withColumn("block", F.explode(F.sequence(F.lit(0), distance - 1, F.lit(_HOURS_PER_BLOCK))))
         .withColumn("block_end", F.least(F.col("block") + _HOURS_PER_BLOCK, distance) - 1)
         .withColumn("step", F.explode(F.sequence("block", "block_end")))
@@ -102,11 +99,11 @@ def smoothed_forecasts(
 
     def learn(state: Column, point: Column) -> Column:
         error = point["peak"] - state["level"] - state["terms"][point["hour"]]
-        terms = F.transform(
-            state["terms"],
-            lambda term, hour: F.when(hour == point["hour"], term + season_gain * error).otherwise(term),
-        )
-        return model(state["level"] + level_gain * error, terms)
+
+        def updated(term: Column, hour: Column) -> Column:
+            return F.when(hour == point["hour"], term + season_gain * error).otherwise(term)
+
+        return model(state["level"] + level_gain * error, F.transform(state["terms"], updated))
 
     point = F.struct("hour_start", hour_of_day("hour_start").alias("hour"), "peak")
     series = F.col("series")

@@ -1,16 +1,18 @@
 """Gateways whose clocks are off or whose messages come out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MINUTE, SECOND, micros, micros_between, span_start
 from kerbflow.operators.medians import exact_medians
 from kerbflow.operators.readings import timed_readings
-from kerbflow.operators.sequences import sliced_where_hot
+from kerbflow.operators.sequences import SLICE, sliced_where_hot
 from kerbflow.schemas import ARRIVAL_ORDER
 from kerbflow.sources.tables import read_table
 from kerbflow.workspace import checkpointed
 
+_COUNTS = ("reading_count", "ahead_count", "off_minute_count", "step_back_count")
+
 
 def clock_profiles(records: DataFrame) -> DataFrame:
     """Per gateway: the median delay from stamp to arrival, and how many stamps look wrong.
@@ -18,24 +20,18 @@ def clock_profiles(records: DataFrame) -> DataFrame:
     Stamps are counted that lie after their arrival, off the whole minute, or before the stamp of
     the gateway's previous reading. Records without a gateway form one group.
     """
-    stamp = F.col("event_time")
-    tallies = checkpointed(
-        sliced_where_hot([records], timed_readings, "gateway", ARRIVAL_ORDER)
-        .with_neighbours("event_time")
-        .rows.groupBy("gateway", micros_between(stamp, "broker_time").alias("delay"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(stamp != span_start(stamp, MINUTE)).alias("off_minute"),
-            F.count_if(stamp < F.col("previous.event_time")).alias("step_backs"),
-        )
+    tallies = checkpointed(_delay_tallies(records))
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    stamp_before = F.lag("last_stamp").over(Window.partitionBy("gateway").orderBy(SLICE))
+    step_back_at_cut = F.zeroifnull((F.col("first_stamp") < stamp_before).cast("int"))
+    counts = (
+        tallies.groupBy("gateway", SLICE)
+        .agg(*sums, *[F.max(end).alias(end) for end in ("first_stamp", "last_stamp")])
+        .withColumn("step_back_count", F.col("step_back_count") + step_back_at_cut)
+        .groupBy("gateway")
+        .agg(*sums)
     )
-    counts = tallies.groupBy("gateway").agg(
-        F.sum("readings").alias("reading_count"),
-        F.sum(F.when(F.col("delay") < 0, F.col("readings")).otherwise(0)).alias("ahead_count"),
-        F.sum("off_minute").alias("off_minute_count"),
-        F.sum("step_backs").alias("step_back_count"),
-    )
-    medians = exact_medians(tallies, "gateway", "delay", "readings").toDF("sender", "median")
+    medians = exact_medians(tallies, "gateway", "delay", "reading_count").toDF("sender", "median")
     return counts.join(medians, F.col("gateway").eqNullSafe(F.col("sender"))).select(
         "gateway",
         "reading_count",
@@ -46,6 +42,25 @@ def clock_profiles(records: DataFrame) -> DataFrame:
     )
 
 
+def _delay_tallies(records: DataFrame) -> DataFrame:
+    """The counts per slice of a gateway and ``delay``, with the stamps at the slice's two ends."""
+    stamp = F.col("event_time")
+    return (
+        sliced_where_hot([records], timed_readings, "gateway", ARRIVAL_ORDER)
+        .per_slice()
+        .with_neighbours("event_time")
+        .rows.groupBy("gateway", SLICE, micros_between(stamp, "broker_time").alias("delay"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(stamp > F.col("broker_time")).alias("ahead_count"),
+            F.count_if(stamp != span_start(stamp, MINUTE)).alias("off_minute_count"),
+            F.count_if(stamp < F.col("previous.event_time")).alias("step_back_count"),
+            F.max(F.when(F.col("previous").isNull(), stamp)).alias("first_stamp"),
+            F.max(F.when(F.col("next").isNull(), stamp)).alias("last_stamp"),
+        )
+    )
+
+
 def gateway_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clock profile of each gateway of lane 1. Totals per exact instant depend on it."""
     return clock_profiles(read_table(spark, data_dir, "lane1_records"))

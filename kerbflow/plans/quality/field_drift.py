@@ -22,7 +22,7 @@ _JSON_TYPES = {
 
 
 def fields_by_hour(records: DataFrame) -> DataFrame:
-    """Per hour, the messages and gateways with each field and type, at the top or in the payload."""
+    """Per hour, the messages and gateways with each field and type, top-level or in the payload."""
     messages = records.select(
         span_start("broker_time", HOUR).alias("hour_start"),
         utf8_text(F.col("record_key")).alias("gateway"),
@@ -33,7 +33,10 @@ def fields_by_hour(records: DataFrame) -> DataFrame:
         messages.select("hour_start", "gateway", F.explode(levels).alias("parent", "fields"))
         .select("hour_start", "gateway", "parent", F.explode("fields").alias("field_name", "value"))
         .groupBy("hour_start", "parent", "field_name", _json_type("value").alias("json_type"))
-        .agg(F.count("*").alias("message_count"), F.count_distinct("gateway").alias("gateway_count"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_distinct("gateway").alias("gateway_count"),
+        )
         .withColumn("declared", _is_declared())
     )
 

@@ -63,7 +63,7 @@ def losses_by_delay(
     triggers: Mapping[int, timedelta] = FAST_LANE_TRIGGERS,
     delays_ms: Sequence[int] = CANDIDATE_DELAYS_MS,
 ) -> DataFrame:
-    """For each lane and allowed lateness, the readings that would be lost. Empty lanes show zeros."""
+    """Per lane and allowed lateness, the readings that would be lost. Empty lanes show zeros."""
     lanes = records.sparkSession.range(1).select(F.explode(F.lit(list(triggers))).alias("lane"))
     is_late = _is_late(F.col("delay_ms"))
     return (
@@ -97,11 +97,13 @@ class InstantTotals:
             "event_time timestamp, event_date date, reading_count bigint, late_count bigint, "
             "on_time_total bigint, total bigint"
         )
-        self.table = UpsertTable(spark, path, schema, ["event_time"], ["reading_count"], "event_date")
+        self.table = UpsertTable(
+            spark, path, schema, ["event_time"], order=["reading_count"], date_column="event_date"
+        )
         self.is_late = _is_late(delay_ms)
 
     def store_on_time(self, lags: DataFrame) -> None:
-        """Store the totals as the live feed published them, given the ``batch_lags`` of its lane."""
+        """Store the totals as the live feed published them, given its lane's ``batch_lags``."""
         self.table.merge(self._totals(lags.where(~self.is_late)))
 
     def correct(self, lags: DataFrame) -> None:

@@ -24,6 +24,7 @@ SELECT
     END AS json_type,
     count(*) AS message_count,
     count(DISTINCT gateway) AS gateway_count,
-    if(parent = '', field_name IN ('timestamp', 'nodeID', 'payload'), field_name = 'occupied') AS declared
+    if(parent = '', field_name IN ('timestamp', 'nodeID', 'payload'), field_name = 'occupied')
+        AS declared
 FROM fields
 GROUP BY ALL

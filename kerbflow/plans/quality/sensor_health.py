@@ -29,7 +29,7 @@ def sensor_health(records: DataFrame) -> DataFrame:
 
 
 def _traffic(readings: DataFrame) -> DataFrame:
-    """Message counts. An hour's minutes are the bits of one number, so that tasks can merge them."""
+    """Message counts. An hour's minutes are the bits of one number, so tasks can merge them."""
     minute = F.pmod(span_number("broker_time", MINUTE), F.lit(60)).cast("int")
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
     measures = {
@@ -53,7 +53,8 @@ def _steadiness(runs: DataFrame) -> DataFrame:
         F.struct(shifted("first_at", FLAPPING_SPAN).alias("at"), (-change).alias("step")),
     )
     instants = (
-        runs.select("node_id", seconds_between("first_at", "last_at").alias("steady"), F.inline(steps))
+        runs.withColumn("steady", seconds_between("first_at", "last_at"))
+        .select("node_id", "steady", F.inline(steps))
         .groupBy("node_id", "at")
         .agg(
             F.sum("step").alias("step"),

@@ -6,7 +6,8 @@ WITH slots AS (
 )
 SELECT
     zone_id,
-    (row_number() OVER (PARTITION BY zone_id ORDER BY arrivals DESC, node_id))::INTEGER AS slot_rank,
+    (row_number() OVER (PARTITION BY zone_id ORDER BY arrivals DESC, node_id))::INTEGER
+        AS slot_rank,
     node_id, arrivals, arrivals / sum(arrivals) OVER (PARTITION BY zone_id) AS arrival_share
 FROM slots
 QUALIFY slot_rank <= 3

@@ -16,7 +16,7 @@ def zone_moves(records: DataFrame, members: DataFrame) -> DataFrame:
     """
     in_time = Window.partitionBy("zone_id").orderBy("minute_no")
     is_followed = (F.lead("minute_no").over(in_time) - F.col("minute_no")).eqNullSafe(1)
-    taken_next = F.when(is_followed, F.lead("taken_now").over(in_time)).otherwise(F.col("taken_now"))
+    taken_next = F.coalesce(F.when(is_followed, F.lead("taken_now").over(in_time)), "taken_now")
     return (
         last_reading_per_minute(sensor_sequences(records))
         .join(members, "node_id")
@@ -36,10 +36,11 @@ def markov_outlook(moves: DataFrame, minutes_ahead: int = 15) -> DataFrame:
     whatever its traffic, so it fits in one row and all steps are taken without a shuffle.
     """
     # Every state is the target of some move once it has one to itself, so ranks are positions.
+    move = F.struct("taken_next", "weight")
     stay = F.struct(F.col("taken_now").alias("taken_next"), F.lit(0).cast("bigint").alias("weight"))
     place = F.dense_rank().over(Window.partitionBy("zone_id").orderBy("taken_next")) - 1
     chains = (
-        moves.select("zone_id", "taken_now", F.inline(F.array(F.struct("taken_next", "weight"), stay)))
+        moves.select("zone_id", "taken_now", F.inline(F.array(move, stay)))
         .withColumn("place", place)
         .groupBy("zone_id", "taken_now")
         .agg(

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import MINUTE, SECOND, floor_div, micros, micros_between, seconds_between
+from kerbflow.functions.times import (
+    MINUTE,
+    SECOND,
+    floor_div,
+    micros,
+    micros_between,
+    seconds_between,
+)
 from kerbflow.operators.runs import is_arrival, sensor_runs, sensor_sequences
 from kerbflow.operators.sequences import running_total, sliced_by
 from kerbflow.sources.tables import read_table

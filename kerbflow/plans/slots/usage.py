@@ -13,16 +13,15 @@ from kerbflow.functions.times import (
     numbered_span_start,
     shifted,
     span_number,
+    span_start,
 )
+from kerbflow.operators.readings import READING_LIFETIME
 from kerbflow.operators.runs import is_arrival, is_departure, sensor_runs, sensor_sequences
 from kerbflow.operators.zones import member_counts
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.zone_file import stored_memberships
 from kerbflow.workspace import checkpointed
 
-# How long a reading is believed when no further one follows.
-READING_LIFETIME = timedelta(minutes=5)
-
 
 def _in_each_hour(runs: DataFrame, end: str) -> DataFrame:
     """Each run once for every clock hour from its ``first_at`` to ``end``, with ``hour_start``."""
@@ -97,6 +96,34 @@ def zone_utilisation_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_utilisation(records, stored_memberships(spark, data_dir))
 
 
+def hourly_refills(
+    records: DataFrame, members: DataFrame, quick: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """Per zone and hour of departure: how many freed slots were taken again, and how soon.
+
+    A zone that is always full may be in just enough demand or in far too much. How long a freed
+    slot waits for the next car tells the two apart.
+    """
+    wait = micros_between("first_at", "next_at")
+    freed = sensor_runs(sensor_sequences(records)).rows.where(is_departure())
+    sums = _summed_by_zone_hour(
+        freed.withColumn("hour_start", span_start("first_at", HOUR)),
+        members,
+        departures=F.lit(1),
+        refills=wait.isNotNull(),
+        quick_refills=(wait <= micros(quick)).eqNullSafe(True),
+        waited=wait,
+    )
+    mean_wait = F.try_divide("waited", "refills") / micros(SECOND)
+    return sums.withColumn("mean_wait_seconds", mean_wait).drop("waited")
+
+
+def zone_refill_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each zone's freed slots are taken again in each hour of lane 1."""
+    records = read_table(spark, data_dir, "lane1_records")
+    return hourly_refills(records, stored_memberships(spark, data_dir))
+
+
 def busiest_slots(records: DataFrame, members: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` members of each zone by arrivals, ties going to the least id.
 

@@ -1,7 +1,8 @@
 WITH grid AS (
     SELECT
         node_id, zone_id,
-        unnest((SELECT list(DISTINCT processing_time) FROM lane_readings WHERE lane = 1)) AS processing_time
+        unnest((SELECT list(DISTINCT processing_time) FROM lane_readings WHERE lane = 1))
+            AS processing_time
     FROM zone_members
 ),
 words AS (
@@ -11,7 +12,9 @@ words AS (
     GROUP BY ALL
 ),
 states AS (
-    SELECT processing_time, zone_id, if(broker_time >= processing_time - INTERVAL 5 MINUTES, flag, NULL) AS state
+    SELECT
+        processing_time, zone_id,
+        if(broker_time >= processing_time - INTERVAL 5 MINUTES, flag, NULL) AS state
     FROM grid ASOF LEFT JOIN words ON grid.node_id = words.node_id AND processing_time > broker_time
 )
 SELECT

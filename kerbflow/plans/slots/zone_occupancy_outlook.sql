@@ -8,10 +8,12 @@ chain AS (
     SELECT
         zone_id, here, coalesce(there, here) AS there,
         coalesce(seen / sum(seen) OVER (PARTITION BY zone_id, here), 1) AS chance
-    FROM (SELECT DISTINCT zone_id, taken AS here FROM live_zone_minutes) LEFT JOIN pairs USING (zone_id, here)
+    FROM (SELECT DISTINCT zone_id, taken AS here FROM live_zone_minutes)
+    LEFT JOIN pairs USING (zone_id, here)
 ),
 ahead (moves, zone_id, state, mean, room) AS (
-    SELECT DISTINCT 0, zone_id, here, here::DOUBLE, (here < max(here) OVER (PARTITION BY zone_id))::DOUBLE
+    SELECT DISTINCT
+        0, zone_id, here, here::DOUBLE, (here < max(here) OVER (PARTITION BY zone_id))::DOUBLE
     FROM chain
     UNION ALL
     SELECT moves + 1, chain.zone_id, here, sum(chance * mean), sum(chance * room)

@@ -7,7 +7,8 @@ WITH steps AS (
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY zone_id) AS member_count FROM zone_members)
 SELECT
-    zone_id, hour_start, count(*) FILTER (step = 1) AS arrivals, count(*) FILTER (step = -1) AS departures,
+    zone_id, hour_start, count(*) FILTER (step = 1) AS arrivals,
+    count(*) FILTER (step = -1) AS departures,
     member_count, arrivals / member_count AS turnover
 FROM steps JOIN sized USING (node_id)
 GROUP BY zone_id, hour_start, member_count

@@ -12,12 +12,17 @@ pieces AS (
     SELECT
         *,
         date_diff(
-            'microsecond', greatest(held_from, hour_start), least(held_until, hour_start + INTERVAL 1 HOUR)
+            'microsecond', greatest(held_from, hour_start),
+            least(held_until, hour_start + INTERVAL 1 HOUR)
         ) AS held
-    FROM (SELECT *, date_trunc('hour', held_from) + to_hours(unnest([0, 1])) AS hour_start FROM holds)
+    FROM (
+        SELECT *, date_trunc('hour', held_from) + to_hours(unnest([0, 1])) AS hour_start
+        FROM holds
+    )
 )
 SELECT
-    zone_id, hour_start, sum(held) / 1e6 AS known_seconds, sum(held * occupied) / 1e6 AS taken_seconds,
+    zone_id, hour_start, sum(held) / 1e6 AS known_seconds,
+    sum(held * occupied) / 1e6 AS taken_seconds,
     sum(held * occupied) / sum(held) AS utilisation
 FROM pieces JOIN zone_members USING (node_id)
 WHERE held > 0

@@ -77,7 +77,10 @@ def totals_as_of(records: DataFrame, members: DataFrame, edits: DataFrame) -> Da
         .withColumn("zone_id", F.coalesce("member_zone", "edit.zone_id"))
         .where(F.col("zone_id").isNotNull())
         .groupBy("processing_time", "zone_id")
-        .agg(F.sum("reading_count").alias("reading_count"), F.sum("occupied").alias("zone_occupancy"))
+        .agg(
+            F.sum("reading_count").alias("reading_count"),
+            F.sum("occupied").alias("zone_occupancy"),
+        )
     )
 
 

@@ -7,8 +7,10 @@ WITH heard AS (
 sensors AS (
     SELECT
         *,
-        translate(trim(node_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain_id
-    FROM heard FULL JOIN (SELECT DISTINCT node_id, true AS is_mapped FROM zone_members) USING (node_id)
+        translate(trim(node_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS plain_id
+    FROM heard
+    FULL JOIN (SELECT DISTINCT node_id, true AS is_mapped FROM zone_members) USING (node_id)
 )
 SELECT
     node_id,

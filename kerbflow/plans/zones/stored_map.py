@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.zones import last_edits, sensor_edits
-from kerbflow.sinks.batches import BatchFolders
+from kerbflow.sinks.batches import Snapshots
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.zone_file import lines_from_entries, stored_memberships
 from kerbflow.workspace import run_folder
@@ -19,7 +19,7 @@ class StoredZoneMap:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "node_id string, zone_id int, edited_at timestamp, edit_id bigint"
-        self._versions = BatchFolders(spark, path, schema)
+        self._versions = Snapshots(spark, path, schema)
 
     def load(self, members: DataFrame) -> None:
         """Start the table from the memberships of a zone file, unless it was started before."""
@@ -34,7 +34,7 @@ class StoredZoneMap:
         is_edited = F.col("edit_id").isNotNull()
         deciding = last_edits(stored.where(is_edited).unionByName(sensor_edits(edits)))
         untouched = stored.where(~is_edited).join(deciding, "node_id", "left_anti")
-        self._versions.write_snapshot(untouched.unionByName(deciding))
+        self._versions.write(untouched.unionByName(deciding))
 
     def read(self) -> DataFrame:
         """The present memberships, with ``edit_id`` null where the zone file still decides."""
@@ -42,7 +42,7 @@ class StoredZoneMap:
         return present.select("node_id", "zone_id", "edit_id")
 
     def export(self, path: str) -> None:
-        """Write the map as a new zone file for the feeds."""
+        """Write the map as a new zone file for the feeds. They read an empty id there as none."""
         lines_from_entries(self.read()).write.text(path)
 
 

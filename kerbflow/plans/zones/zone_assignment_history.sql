@@ -13,12 +13,17 @@ pieces AS (
     GROUP BY node_id, zone_members.zone_id
 ),
 marked AS (
-    SELECT *, begins <> lag(ends) OVER (PARTITION BY node_id, zone_id ORDER BY begins NULLS FIRST) AS returns
+    SELECT
+        *, begins <> lag(ends) OVER (PARTITION BY node_id, zone_id ORDER BY begins NULLS FIRST)
+            AS returns
     FROM pieces
     WHERE zone_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (returns) OVER (PARTITION BY node_id, zone_id ORDER BY begins NULLS FIRST) AS span_no
+    SELECT
+        *,
+        count(*) FILTER (returns)
+            OVER (PARTITION BY node_id, zone_id ORDER BY begins NULLS FIRST) AS span_no
     FROM marked
 )
 SELECT

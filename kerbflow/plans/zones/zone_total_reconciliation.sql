@@ -1,7 +1,8 @@
 WITH listed AS (
     SELECT processing_time, coalesce(occupied, 0) AS flag, coalesce(entry_count, 0) AS k
     FROM lane_readings
-    LEFT JOIN (SELECT node_id, count(*) AS entry_count FROM zone_entries GROUP BY ALL) USING (node_id)
+    LEFT JOIN (SELECT node_id, count(*) AS entry_count FROM zone_entries GROUP BY ALL)
+        USING (node_id)
     WHERE lane = 1
 )
 SELECT

@@ -1,7 +1,8 @@
-"""A Parquet table that is written one numbered batch at a time, each at most once."""
+"""Parquet tables that are written one numbered batch at a time, each at most once."""
 
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,84 +11,137 @@ from pyspark.sql.types import LongType, StructField, StructType
 from kerbflow import files
 from kerbflow.operators.ranking import last_per_key
 
-BATCH_ID = "batch_id"
+# For how many more batches a replaced snapshot is kept.
+DEFAULT_GRACE = 10
 
+_BATCH_ID = "batch_id"
 _MARKER = "_SUCCESS"
 
 
-class BatchFolders:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a table holds before its first batch. The limit lets the optimiser drop the branch."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+class _BatchFolders:
     """Folders ``<path>/batch_id=<n>/attempt=<random>``, of which the finished ones count.
 
     Spark hands a batch to ``foreachBatch`` again after a failure. An attempt only counts once
     Spark has marked its folder as complete, and a batch that has such a folder isn't written
     again. Nothing is overwritten, so a crash at any point leaves the earlier batches whole.
-
-    The batches can be read together, as a log, or singly, as snapshots of a job's state.
+    A table has one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        partition_by: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
-        self._written_here: dict[int, str] = {}
 
     def committed(self, batch_id: int | str = "*") -> dict[int, str]:
-        """The folder of each complete batch, or of just the one asked for."""
-        markers = files.matching(self.spark, f"{self.path}/{BATCH_ID}={batch_id}/*/{_MARKER}")
+        """The folder of each complete batch, or of just the one asked for, oldest first."""
+        markers = files.matching(self.spark, f"{self._batch_folder(batch_id)}/*/{_MARKER}")
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(re.findall(rf"/{BATCH_ID}=(\d+)/", folder)[-1]): folder for folder in folders}
+        numbers = [int(re.findall(rf"/{_BATCH_ID}=(\d+)/", folder)[-1]) for folder in folders]
+        return dict(sorted(zip(numbers, folders, strict=True)))
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store a batch unless it is there already. Without an id, it follows the newest."""
-        if batch_id is None:
-            batch_id = max(self.committed(), default=-1) + 1
-        elif self.committed(batch_id):
-            return
-        folder = f"{self.path}/{BATCH_ID}={batch_id}/attempt=a{uuid.uuid4().hex[:12]}"
+    def _batch_folder(self, batch_id: int | str) -> str:
+        return f"{self.path}/{_BATCH_ID}={batch_id}"
+
+    def _write_attempt(self, rows: DataFrame, batch_id: int, partition_by: str | None) -> str:
+        folder = f"{self._batch_folder(batch_id)}/attempt=a{uuid.uuid4().hex[:12]}"
         writer = rows.select(*self.schema.names).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=self.partition_by)
-        self._written_here[batch_id] = folder
+        writer.parquet(folder, partitionBy=partition_by)
+        return folder
 
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all complete batches, or of some of their folders, with ``batch_id``."""
-        paths = list(self.committed().values() if folders is None else folders)
-        schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = list(folders)
+        schema = StructType([*self.schema, StructField(_BATCH_ID, LongType())])
         if not paths:
-            # The limit tells the optimiser that nothing is there, and it drops the branch.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def rows(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self.read().drop(BATCH_ID)
+
+class BatchLog(_BatchFolders):
+    """A table to which each batch adds its rows."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch unless it is there already."""
+        if not self.committed(batch_id):
+            self._write_attempt(rows, batch_id, partition_by=None)
+
+    def rows(self, batch_id: int | str = "*") -> DataFrame:
+        """The rows of all complete batches, or of one."""
+        return self._read(self.committed(batch_id).values()).drop(_BATCH_ID)
 
     def last_written(self, key: Sequence[str]) -> DataFrame:
-        """Each ``key`` with its row from the newest batch that has one. Batches hold a key once."""
+        """Each ``key`` with its row from the newest batch that has one. A batch has a key once."""
         folders = self.committed().values()
-        rows = self.read(folders)
-        return (last_per_key(rows, key, [BATCH_ID]) if len(folders) > 1 else rows).drop(BATCH_ID)
+        rows = self._read(folders)
+        return (last_per_key(rows, key, [_BATCH_ID]) if len(folders) > 1 else rows).drop(_BATCH_ID)
 
-    def newest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest complete batch, or of the newest with an id below ``before``."""
-        batches = sorted(self.committed().items())
-        folders = [folder for number, folder in batches if before is None or number < before]
-        return self.read(folders[-1:]).drop(BATCH_ID)
 
-    def write_snapshot(self, rows: DataFrame, batch_id: int | None = None, keep: int = 10) -> None:
-        """Store a batch that supersedes the earlier ones, and clear old snapshots away.
+class Snapshots(_BatchFolders):
+    """A table that each batch replaces: as a whole, or in the partitions that the batch holds.
+
+    What was replaced stays for ``grace`` more batches, for readers that are still at work. Then
+    it is removed, but only if this very object wrote it. Whatever an earlier run left is kept.
+    """
 
-        Only folders that this very object wrote are removed. The last ``keep`` of them stay for
-        readers that are still at work, and so does everything left by an earlier run.
-        """
-        self.write(rows, batch_id)
-        for number in sorted(self._written_here)[:-keep]:
-            files.remove_folder(self.spark, self._written_here.pop(number))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: str | None = None,
+        grace: int = DEFAULT_GRACE,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
+        self.grace = grace
+        self._own: dict[str, dict[str, str]] = {}
+        self._replaced: deque[list[str]] = deque()
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store a batch unless it is there already. Without an id, it follows the newest."""
+        if batch_id is None:
+            batch_id = max(self.committed(), default=-1) + 1
+        elif self.committed(batch_id):
+            return
+        batch_folder = self._batch_folder(batch_id)
+        is_first_attempt = not files.matching(self.spark, batch_folder)
+        attempt = self._write_attempt(rows, batch_id, self.partition_by)
+        partitions = {path.rpartition("/")[2]: path for path in self._partitions(attempt)}
+        self._retire(partitions.keys())
+        self._own[batch_folder if is_first_attempt else attempt] = partitions
+
+    def newest(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as the batches with ids below ``before`` left it."""
+        batches = self.committed().items()
+        folders = [folder for number, folder in batches if before is None or number < before]
+        if not self.partition_by:
+            return self._read(folders[-1:]).drop(_BATCH_ID)
+        age = {folder: place for place, folder in enumerate(folders)}
+        found = [path.rsplit("/", 1) for path in self._partitions(f"{self.path}/*/*")]
+        complete = sorted((age[folder], name) for folder, name in found if folder in age)
+        current = {name: f"{folders[place]}/{name}" for place, name in complete}
+        return self._read(current.values()).drop(_BATCH_ID)
+
+    def _partitions(self, folder: str) -> list[str]:
+        if not self.partition_by:
+            return []
+        return files.matching(self.spark, f"{folder}/{self.partition_by}=*")
+
+    def _retire(self, rewritten: Iterable[str]) -> None:
+        """Note which of its own folders a new batch replaces, and remove those that are due."""
+        replaced = []
+        for folder, partitions in list(self._own.items()):
+            replaced += [partitions.pop(name) for name in rewritten if name in partitions]
+            if not partitions:
+                replaced.append(folder)
+                del self._own[folder]
+        self._replaced.append(replaced)
+        if len(self._replaced) > self.grace:
+            for folder in self._replaced.popleft():
+                files.remove_folder(self.spark, folder)

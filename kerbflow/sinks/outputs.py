@@ -6,14 +6,18 @@ from enum import StrEnum
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from kerbflow.sinks.batches import BATCH_ID, BatchFolders
+from kerbflow import files
+from kerbflow.sinks.batches import BatchLog, no_rows
 from kerbflow.sources.topics import KAFKA_PREFIX, split_kafka_address
 
 CONSOLE_ADDRESS = "console"
 
+_KAFKA_RECORD = ("key", "value")
+
 
 class Mode(StrEnum):
     """Whether a row is published once, when final, or each time that it changes."""
@@ -33,7 +37,13 @@ class KafkaOutput:
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of ``rows`` to the topic."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
-        return rows.select("key", "value").writeStream.format("kafka").options(**options)
+        return rows.select(*_KAFKA_RECORD).writeStream.format("kafka").options(**options)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All records that the topic retains. Of ``schema``, they have only key and value."""
+        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic}
+        records = spark.read.format("kafka").options(**options).load()
+        return records.select(*[F.col(name).cast(schema[name].dataType) for name in _KAFKA_RECORD])
 
 
 @dataclass(frozen=True)
@@ -61,7 +71,9 @@ class AppendTable:
         return writer.partitionBy(*self.partition_by)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All published rows."""
+        """All published rows. There are none before the stream's first start."""
+        if not files.matching(spark, self.path):
+            return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
 
@@ -79,7 +91,7 @@ class ChangeLog:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of ``rows`` to the log."""
-        log = BatchFolders(rows.sparkSession, self.path, rows.schema)
+        log = BatchLog(rows.sparkSession, self.path, rows.schema)
 
         def store(batch: DataFrame, batch_id: int) -> None:
             if log.committed(batch_id):
@@ -88,13 +100,13 @@ class ChangeLog:
                 return
             log.write(batch, batch_id)
             if self.echo:
-                log.read(log.committed(batch_id).values()).drop(BATCH_ID).show(truncate=False)
+                log.rows(batch_id).show(truncate=False)
 
         return rows.writeStream.foreachBatch(store)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Each row as it was last published."""
-        return BatchFolders(spark, self.path, schema).last_written(self.key)
+        return BatchLog(spark, self.path, schema).last_written(self.key)
 
 
 StoredOutput = AppendTable | ChangeLog

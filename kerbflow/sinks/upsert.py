@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow import files
 from kerbflow.operators.ranking import last_per_key
-from kerbflow.sinks.batches import BATCH_ID, BatchFolders
+from kerbflow.sinks.batches import DEFAULT_GRACE, Snapshots
 
 
 class UpsertTable:
@@ -26,31 +25,24 @@ class UpsertTable:
         key: Sequence[str],
         order: Sequence[str],
         date_column: str | None = None,
+        grace: int = DEFAULT_GRACE,
     ) -> None:
         self.key = key
         self.order = order
         self.date_column = date_column
-        self._versions = BatchFolders(spark, path, schema, date_column)
+        self._versions = Snapshots(spark, path, schema, date_column, grace)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Upsert ``rows``. A stream passes its batch id, and a repeated batch is skipped."""
         rows = rows.select(*self._versions.schema.names)
         merged = last_per_key(rows.unionByName(self._touched_by(rows)), self.key, self.order)
         if self.date_column:
-            self._versions.write(merged.hint("rebalance", self.date_column), batch_id)
-        else:
-            self._versions.write_snapshot(merged, batch_id)
+            merged = merged.hint("rebalance", self.date_column)
+        self._versions.write(merged, batch_id)
 
     def read(self) -> DataFrame:
-        """The table as it is now: for each date, the rows of the last merge that touched it."""
-        if not self.date_column:
-            return self._versions.newest()
-        versions = {folder: number for number, folder in self._versions.committed().items()}
-        pattern = f"{self._versions.path}/*/*/{self.date_column}=*"
-        parts = [path.rsplit("/", 1) for path in files.matching(self._versions.spark, pattern)]
-        complete = sorted((versions[f], date, f) for f, date in parts if f in versions)
-        newest = {date: f"{folder}/{date}" for _, date, folder in complete}
-        return self._versions.read(newest.values()).drop(BATCH_ID)
+        """The table as it is now."""
+        return self._versions.newest()
 
     def _touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows that a merge of ``rows`` has to rewrite."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbflow import files
 from kerbflow.schemas import BROKER_RECORD
 from kerbflow.session import allow_small_splits
-from kerbflow.sinks.batches import BatchFolders
+from kerbflow.sinks.batches import Snapshots
 
 KAFKA_PREFIX = "kafka://"
 
@@ -104,7 +104,7 @@ class FolderSource:
         Spark tests it on the file listing, so the backlog is never opened. The backlog's newest
         files are noted beside the checkpoint; a restart finds the note and skips nothing more.
         """
-        note = BatchFolders(spark, f"{checkpoint}/backlog", "modified bigint, name string")
+        note = Snapshots(spark, f"{checkpoint}/backlog", "modified bigint, name string")
         if not note.committed():
             listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
             backlog = listing.load(self.path).select(

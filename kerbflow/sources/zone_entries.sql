@@ -8,5 +8,6 @@ WITH fields AS (
 )
 SELECT
     nullif(node_text, '') AS node_id,
-    CASE WHEN regexp_full_match(zone_text, '[+-]?\d+') THEN try_cast(zone_text AS INTEGER) END AS zone_id
+    CASE WHEN regexp_full_match(zone_text, '[+-]?\d+') THEN try_cast(zone_text AS INTEGER) END
+        AS zone_id
 FROM fields

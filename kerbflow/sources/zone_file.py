@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow import files
 from kerbflow.functions.fields import evaluated_once
+from kerbflow.operators.lookup import fits_broadcast
 from kerbflow.operators.zones import memberships
 from kerbflow.schemas import ZONE_ENTRY
 from kerbflow.sources.tables import read_table
@@ -30,18 +32,42 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ZONE_ENTRY).options(**_CSV_OPTIONS).csv(path)
 
 
-def refresh_zone_file(entries: DataFrame) -> None:
-    """Make the streams that join ``entries`` see a rewritten zone file from their next batch on.
+class WatchedZoneFile:
+    """A zone file that may be replaced while running streams join its ``entries``.
 
-    A stream reads its static side anew in each batch, but from a file list made once.
+    A stream reads its static side anew in each batch, but from a file list and by a kind of join
+    that were both chosen when it started.
     """
-    catalog = entries.sparkSession.catalog
-    view = f"zone_file_{uuid.uuid4().hex}"
-    entries.createTempView(view)
-    try:
-        catalog.refreshTable(view)
-    finally:
-        catalog.dropTempView(view)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._fingerprint = files.fingerprint(spark, path)
+        self.entries = read_zone_file(spark, path)
+
+    def follow(self) -> bool:
+        """Let the streams see a new file from their next batch on. Says whether they can go on.
+
+        They can't if the new map is too large to broadcast; then they must be planned again.
+        """
+        fingerprint = files.fingerprint(self.spark, self.path)
+        if not fingerprint or fingerprint == self._fingerprint:
+            return True
+        self._fingerprint = fingerprint
+        rewritten = read_zone_file(self.spark, self.path)
+        if not fits_broadcast(rewritten):
+            self.entries = rewritten
+            return False
+        self._list_files_again()
+        return True
+
+    def _list_files_again(self) -> None:
+        view = f"zone_file_{uuid.uuid4().hex}"
+        self.entries.createTempView(view)
+        try:
+            self.spark.catalog.refreshTable(view)
+        finally:
+            self.spark.catalog.dropTempView(view)
 
 
 def entries_from_lines(lines: DataFrame) -> DataFrame:

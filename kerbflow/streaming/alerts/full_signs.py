@@ -26,9 +26,9 @@ class FullSigns(BatchwiseJob):
     def __init__(self, run: StreamRun, members: DataFrame) -> None:
         super().__init__(run)
         self.members = members
-        self.switches = self.table("switches", _SWITCH)
-        self.signs = self.table("signs", f"{_SWITCH}, is_final boolean")
-        self.open_minute = self.table(
+        self.switches = self.log("switches", _SWITCH)
+        self.signs = self.snapshots("signs", f"{_SWITCH}, is_final boolean")
+        self.open_minute = self.snapshots(
             "open_minute",
             "node_id string, minute_start timestamp, occupied int, broker_time timestamp, "
             "partition_no int, record_offset bigint",
@@ -57,8 +57,8 @@ class FullSigns(BatchwiseJob):
         )
         with cached(switches):
             self.switches.write(switches.where(F.col("is_new") & F.col("is_final")), batch_id)
-            self.signs.write_snapshot(switches.where(~F.col("is_superseded")), batch_id)
-        self.open_minute.write_snapshot(batch.where(~is_final), batch_id)
+            self.signs.write(switches.where(~F.col("is_superseded")), batch_id)
+        self.open_minute.write(batch.where(~is_final), batch_id)
 
     def result(self) -> DataFrame:
         """All final switches, and the provisional ones of the newest minute."""

@@ -1,5 +1,7 @@
 WITH counted AS (
-    SELECT *, count(*) FILTER (occupied = 0) OVER (PARTITION BY node_id ORDER BY arrival) AS frees_so_far
+    SELECT
+        *, count(*) FILTER (occupied = 0) OVER (PARTITION BY node_id ORDER BY arrival)
+            AS frees_so_far
     FROM lane_readings
     WHERE lane = 1 AND is_valid
 ),

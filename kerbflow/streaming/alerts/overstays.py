@@ -27,10 +27,10 @@ class OverstayAlerts(BatchwiseJob):
     def __init__(self, run: StreamRun, longest_stay: timedelta = LONGEST_STAY) -> None:
         super().__init__(run)
         self.longest_stay = longest_stay
-        self.alerts = self.table(
+        self.alerts = self.log(
             "alerts", "node_id string, started_at timestamp, alerted_at timestamp, gateway string"
         )
-        self.state = self.table(
+        self.state = self.snapshots(
             "state", "node_id string, occupied int, broker_time timestamp, carried_start timestamp"
         )
 
@@ -44,7 +44,7 @@ class OverstayAlerts(BatchwiseJob):
             alerts = telling.where("raises_alert").withColumnRenamed("broker_time", "alerted_at")
             last = telling.where(F.col("next").isNull())
             self.alerts.write(alerts, batch_id)
-            self.state.write_snapshot(last.withColumn("carried_start", last.started_at), batch_id)
+            self.state.write(last.withColumn("carried_start", last.started_at), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.rows()

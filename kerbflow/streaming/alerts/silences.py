@@ -26,20 +26,24 @@ class SilenceAlerts(BatchwiseJob):
         super().__init__(run)
         self.members = members
         self.longest_silence = longest_silence
-        self.reports = self.table(
+        self.reports = self.log(
             "reports",
             "node_id string, last_heard timestamp, heard_again timestamp, silent_seconds double",
         )
-        self.state = self.table("state", "node_id string, last_heard timestamp")
+        self.state = self.snapshots("state", "node_id string, last_heard timestamp")
 
     def decode(self, records: DataFrame) -> DataFrame:
         return decode_readings(records).select("node_id", "broker_time")
 
     def summarise(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row per sensor and span too short to hold a silence, however much it sends."""
-        span = span_number("broker_time", self.longest_silence).alias("span")
-        heard = [F.min("broker_time").alias("first_heard"), F.max("broker_time").alias("last_heard")]
-        return batch.groupBy("node_id", span).agg(*heard).drop("span")
+        return (
+            batch.groupBy("node_id", span_number("broker_time", self.longest_silence).alias("span"))
+            .agg(
+                F.min("broker_time").alias("first_heard"), F.max("broker_time").alias("last_heard")
+            )
+            .drop("span")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.newest(before=batch_id)
@@ -55,7 +59,7 @@ class SilenceAlerts(BatchwiseJob):
         )
         last_heard = spans.groupBy("node_id").agg(F.max("last_heard").alias("last_heard"))
         self.reports.write(silences, batch_id)
-        self.state.write_snapshot(last_heard, batch_id)
+        self.state.write(last_heard, batch_id)
 
     def result(self) -> DataFrame:
         """Each silence as last reported. ``heard_again`` is null while it lasts."""

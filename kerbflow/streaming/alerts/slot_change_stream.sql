@@ -1,5 +1,7 @@
 WITH confirmations AS (
-    SELECT node_id, occupied, arrival, lag(broker_time) OVER sensor AS changed_at, broker_time AS confirmed_at
+    SELECT
+        node_id, occupied, arrival, lag(broker_time) OVER sensor AS changed_at,
+        broker_time AS confirmed_at
     FROM lane_readings
     WHERE lane = 1 AND is_valid
     WINDOW sensor AS (PARTITION BY node_id ORDER BY arrival)

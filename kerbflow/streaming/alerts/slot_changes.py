@@ -22,12 +22,12 @@ class SlotChanges(BatchwiseJob):
 
     def __init__(self, run: StreamRun) -> None:
         super().__init__(run)
-        self.changes = self.table(
+        self.changes = self.log(
             "changes",
             "node_id string, change_no bigint, kind string, changed_at timestamp, "
             "confirmed_at timestamp",
         )
-        self.state = self.table(
+        self.state = self.snapshots(
             "state",
             "node_id string, occupied int, first_at timestamp, second_at timestamp, "
             "last_at timestamp, reading_count bigint, settled int, change_no bigint",
@@ -53,7 +53,7 @@ class SlotChanges(BatchwiseJob):
             )
             open_runs = runs.rows.where(F.col("next_at").isNull())
             self.changes.write(changes, batch_id)
-            self.state.write_snapshot(open_runs.join(settled, "node_id", "left"), batch_id)
+            self.state.write(open_runs.join(settled, "node_id", "left"), batch_id)
 
     def result(self) -> DataFrame:
         return self.changes.rows()
@@ -65,11 +65,12 @@ def _numbered_settlings(runs: Sequences, state: DataFrame) -> DataFrame:
         "node_id", F.col("settled").alias("occupied"), F.col("change_no").alias("earlier_changes")
     )
     is_change = (F.col("occupied") != F.col("previous.occupied")).cast("bigint")
+    change_no = running_total(F.coalesce("earlier_changes", is_change, F.lit(0)))
     return (
         runs.transform(lambda rows: rows.where(F.col("reading_count") >= 2))
         .preceded_by(earlier)
         .with_neighbours("occupied")
-        .with_running({"change_no": running_total(F.coalesce("earlier_changes", is_change, F.lit(0)))})
+        .with_running({"change_no": change_no})
         .rows
     )
 

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
-from kerbflow.sinks.batches import BatchFolders
+from kerbflow.sinks.batches import BatchLog, Snapshots
 from kerbflow.streaming.deployment import StreamRun
 from kerbflow.streaming.runner import start_query, supervise
 from kerbflow.workspace import cached
@@ -37,9 +37,13 @@ class BatchwiseJob(ABC):
     def result(self) -> DataFrame:
         """What the job has found so far, read from its tables."""
 
-    def table(self, name: str, schema: str) -> BatchFolders:
-        """A table in the job's folder."""
-        return BatchFolders(self.run.spark, f"{self.run.folder}/{name}", schema)
+    def log(self, name: str, schema: str) -> BatchLog:
+        """A table in the job's folder to which each batch adds its findings."""
+        return BatchLog(self.run.spark, f"{self.run.folder}/{name}", schema)
+
+    def snapshots(self, name: str, schema: str) -> Snapshots:
+        """A table in the job's folder that holds state from one batch to the next."""
+        return Snapshots(self.run.spark, f"{self.run.folder}/{name}", schema)
 
     def consume(self, records: DataFrame) -> DataFrame:
         """Run the job on a stream of broker records until it ends, and give the result."""

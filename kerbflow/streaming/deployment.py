@@ -1,7 +1,7 @@
 """How a streaming job is run: as a trial over stored tables, or for good on live topics."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,8 @@ from kerbflow.sources.zone_file import read_zone_file, stored_entries
 from kerbflow.streaming.runner import publish, supervise
 from kerbflow.workspace import run_folder
 
+LIVE_TRIGGER = "1 minute"
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -40,6 +42,11 @@ class Deployment:
 TRIAL = Deployment()
 
 
+def live(folder: str, **choices: object) -> Deployment:
+    """A deployment that by default starts at the newest input and triggers every minute."""
+    return replace(Deployment(folder, LIVE_TRIGGER, start=Start.NEWEST), **choices)
+
+
 class StreamRun:
     """One run of the streaming job ``name``: the streams that it reads and where it writes."""
 
@@ -51,11 +58,15 @@ class StreamRun:
         self.deployment = deployment
         self.folder = deployment.folder or run_folder(spark, name)
         self.checkpoint = f"{self.folder}/checkpoint"
+        self.output_path = f"{self.folder}/output"
+
+    def address(self, table: str) -> str:
+        """The topic or folder that stands for a table."""
+        return self.deployment.addresses.get(table) or table_path(self.data_dir, table)
 
     def records(self, table: str) -> DataFrame:
         """The stream of broker records that stands for a table."""
-        address = self.deployment.addresses.get(table) or table_path(self.data_dir, table)
-        source = open_source(address, self.deployment.start, self.deployment.batch_cap)
+        source = open_source(self.address(table), self.deployment.start, self.deployment.batch_cap)
         return source.stream(self.spark, f"{self.checkpoint}/{table}")
 
     def lanes(self, lanes: Sequence[int] = LANES) -> DataFrame:
@@ -74,13 +85,13 @@ class StreamRun:
 
     def append(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
         """Store each of the stream's rows once, when it is final, and read them back."""
-        return self.publish(rows, AppendTable(f"{self.folder}/output"), settings)
+        return self.publish(rows, AppendTable(self.output_path), settings)
 
     def update(
         self, rows: DataFrame, key: Sequence[str], settings: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Store the stream's rows as they change, and read back the last one of each ``key``."""
-        return self.publish(rows, ChangeLog(f"{self.folder}/output", key), settings)
+        return self.publish(rows, ChangeLog(self.output_path, key), settings)
 
     def publish(
         self, rows: DataFrame, output: StoredOutput, settings: Mapping[str, str] | None = None

@@ -1,5 +1,6 @@
 """The application: three lanes and the zone file in, five feeds out at the same time."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -11,12 +12,15 @@ from pyspark.sql.types import StructType
 from kerbflow.session import build_session
 from kerbflow.sinks.outputs import Mode, Output, open_output
 from kerbflow.sources.topics import open_source
-from kerbflow.sources.zone_file import read_zone_file, refresh_zone_file
+from kerbflow.sources.zone_file import WatchedZoneFile
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.config import AppConfig, parse_arguments
-from kerbflow.streaming.runner import LARGE_STATE, TINY_STATE, publish, supervise
+from kerbflow.streaming.progress import log_progress
+from kerbflow.streaming.runner import LARGE_STATE, SMALL_STATE, publish, supervise
 from kerbflow.workspace import shared_folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -24,7 +28,7 @@ class Feed:
 
     name: str
     lane: int
-    view: Callable[[DataFrame], DataFrame]
+    view: Callable[[DataFrame], views.View]
     mode: Mode
     settings: Mapping[str, str] = field(default_factory=dict)
 
@@ -40,32 +44,32 @@ class OccupancyApp:
         )
 
     @cached_property
-    def entries(self) -> DataFrame:
+    def zone_file(self) -> WatchedZoneFile:
         """The zone map. It is opened only once the zone feed needs it."""
-        return read_zone_file(self.spark, self.config.zone_file)
+        return WatchedZoneFile(self.spark, self.config.zone_file)
 
     def feeds(self) -> list[Feed]:
         """Displays get each total as it changes; the long-term store gets it once, when final."""
         config = self.config
         display = {"clock": config.clock, "lateness": config.lateness}
 
-        def zones(records: DataFrame) -> DataFrame:
-            return views.zone_records(records, self.entries, **display)
+        def zones(records: DataFrame) -> views.View:
+            return views.zone_view(records, self.zone_file.entries, **display)
 
-        board = partial(views.board_records, board_id=config.board_id, **display)
+        board = partial(views.board_view, board_id=config.board_id, **display)
         minutes = partial(
-            views.minute_total_records,
+            views.minute_total_view,
             carpark_id=config.carpark_id,
             clock=config.clock,
             lateness=max(config.lateness, views.FINAL_TOTAL_LATENESS),
         )
         instants = partial(
-            views.instant_total_records, carpark_id=config.carpark_id, lateness=config.lateness
+            views.instant_total_view, carpark_id=config.carpark_id, lateness=config.lateness
         )
         return [
             Feed("zone_display", 1, zones, Mode.UPDATE, LARGE_STATE),
-            Feed("led_display", 1, board, Mode.UPDATE, TINY_STATE),
-            Feed("total_1", 1, minutes, Mode.APPEND, TINY_STATE),
+            Feed("led_display", 1, board, Mode.UPDATE, SMALL_STATE),
+            Feed("total_1", 1, minutes, Mode.APPEND, SMALL_STATE),
             Feed("total_2", 2, instants, Mode.APPEND),
             Feed("total_3", 3, instants, Mode.APPEND),
         ]
@@ -75,30 +79,32 @@ class OccupancyApp:
         return open_output(self.config.outputs[feed.name], feed.mode, views.RECORD_KEY)
 
     def published(self, feed: Feed) -> DataFrame:
-        """The records of a feed whose output is a folder, as last published."""
+        """The records of a feed, read back from its folder or topic."""
         return self.output(feed).read(self.spark, StructType.fromDDL(views.RECORD_SCHEMA))
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Start one feed, or resume it, and print the schema of its records."""
+        """Start one feed, or resume it, and print the schema of what it publishes."""
         config = self.config
         checkpoint = f"{self.checkpoint_root}/{feed.name}"
         source = open_source(config.lanes[feed.lane], config.start, config.batch_cap)
-        records = feed.view(source.stream(self.spark, checkpoint))
+        view = feed.view(source.stream(self.spark, checkpoint))
         print(f"Schema of {feed.name}:")
-        records.printSchema()
+        view.rows().printSchema()
         trigger = None if config.catch_up else config.triggers[feed.lane]
-        return publish(records, self.output(feed), checkpoint, trigger, feed.settings)
+        return publish(view.records(), self.output(feed), checkpoint, trigger, feed.settings)
 
     def run(self) -> None:
         """Run all feeds until they end. The failure of any stops the rest and is raised.
 
-        While they run live, a rewritten zone file is picked up within about a second.
+        While they run, a replaced zone file is picked up within about a second.
         """
-        reload_zones = None if self.config.catch_up else partial(refresh_zone_file, self.entries)
-        supervise(map(self.start, self.feeds()), reload_zones)
+        while not supervise(map(self.start, self.feeds()), self.zone_file.follow):
+            _log.info("The new zone map is too large to broadcast. Resuming with a shuffle join.")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """The command line entry point."""
     config = parse_arguments(arguments)
-    OccupancyApp(build_session(f"kerbflow-carpark-{config.carpark_id}"), config).run()
+    spark = build_session(f"kerbflow-carpark-{config.carpark_id}")
+    log_progress(spark)
+    OccupancyApp(spark, config).run()

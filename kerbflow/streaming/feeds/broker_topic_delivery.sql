@@ -1,4 +1,4 @@
-SELECT cluster, topic, total_time, key, value
+SELECT cluster, topic, key, value
 FROM published_records JOIN (
     VALUES
         ('zone_display', 'local', 'zone-display'),

@@ -9,9 +9,10 @@ from typing import NoReturn
 
 from kerbflow.operators.totals import DEFAULT_CARPARK_ID, DEFAULT_LATENESS, Clock
 from kerbflow.sources.topics import Start
+from kerbflow.streaming.deployment import LIVE_TRIGGER
 from kerbflow.streaming.feeds.views import DEFAULT_BOARD_ID
 
-LIVE_TRIGGER = "1 minute"
+CLUSTERS = ("local", "analytics")
 
 # All lanes come from the local cluster, which is the one that the gateways publish to.
 LANE_TOPICS = {1: "bay-readings-1", 2: "bay-readings-2", 3: "bay-readings-3"}
@@ -56,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = _Parser(
         prog="kerbflow",
         description="Publish a car park's occupancy feeds from its three lanes of slot messages.",
-        epilog="An ADDRESS is kafka://host:port/topic or a folder; an output may also be 'console'.",
+        epilog="An ADDRESS is kafka://host:port/topic or a folder. An output may be 'console'.",
         fromfile_prefix_chars="@",
     )
     add = parser.add_argument
@@ -65,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--lane1-trigger", default=LIVE_TRIGGER, help="default: %(default)s")
     add("--zone-file", default="zones.csv", help="CSV map from sensors to zones")
     add("--checkpoint-root", help="default: a folder under spark.checkpoint.dir")
-    for cluster in ("local", "analytics"):
+    for cluster in CLUSTERS:
         add(
             f"--{cluster}-cluster",
             default="kafka://localhost:9092",

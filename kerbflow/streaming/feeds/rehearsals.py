@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kerbflow.functions.times import MINUTE
 from kerbflow.operators.readings import timed_readings
@@ -19,9 +21,8 @@ from kerbflow.sinks.outputs import ChangeLog
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.topics import FolderSource, Start
 from kerbflow.sources.zone_file import (
+    WatchedZoneFile,
     lines_from_entries,
-    read_zone_file,
-    refresh_zone_file,
     stored_entries,
     unpack_zone_file,
 )
@@ -29,6 +30,7 @@ from kerbflow.streaming.deployment import TRIAL, StreamRun
 from kerbflow.streaming.runner import LARGE_STATE, publish
 
 _FEWEST_CATCHUP_BATCHES = 3
+_ZONE_TOTAL = "processing_time timestamp, zone_id int, zone_occupancy int"
 
 
 class _Halves(NamedTuple):
@@ -89,25 +91,31 @@ def zone_feed_map_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = read_table(spark, data_dir, "zone_map_edits").where(F.col("edited_at") <= halves.cut)
     new_lines = lines_from_entries(edited_entries(stored_entries(spark, data_dir), edits))
 
-    own_zone_file = unpack_zone_file(spark, data_dir)
-    entries = read_zone_file(spark, own_zone_file)
+    own_zone_file = WatchedZoneFile(spark, unpack_zone_file(spark, data_dir))
     source = FolderSource(f"{run.folder}/lane", Start.EARLIEST)
-    _deliver(halves.early, source)
+    output = ChangeLog(run.output_path, ["processing_time", "zone_id"])
     # The running feed may catch the files of a delivery in any order, and none is to be late.
-    readings = clocked_readings(source.stream(spark))
-    totals = zone_totals(readings, entries, "processing_time", halves.duration + 2 * MINUTE)
-    rows = totals.select("processing_time", "zone_id", as_int("zone_occupancy"))
-    output = ChangeLog(f"{run.folder}/output", ["processing_time", "zone_id"])
-    query = publish(rows, output, run.checkpoint, "0 seconds", LARGE_STATE)
+    lateness = halves.duration + 2 * MINUTE
+
+    def start_feed() -> StreamingQuery:
+        readings = clocked_readings(source.stream(spark))
+        totals = zone_totals(readings, own_zone_file.entries, "processing_time", lateness)
+        rows = totals.select("processing_time", "zone_id", as_int("zone_occupancy"))
+        return publish(rows, output, run.checkpoint, "0 seconds", LARGE_STATE)
+
+    _deliver(halves.early, source)
+    feed = start_feed()
     try:
-        query.processAllAvailable()
-        new_lines.write.mode("overwrite").text(own_zone_file)
-        refresh_zone_file(entries)
+        feed.processAllAvailable()
+        new_lines.write.mode("overwrite").text(own_zone_file.path)
+        if not own_zone_file.follow():
+            feed.stop()
+            feed = start_feed()
         _deliver(halves.late, source)
-        query.processAllAvailable()
+        feed.processAllAvailable()
     finally:
-        query.stop()
-    return output.read(spark, rows.schema)
+        feed.stop()
+    return output.read(spark, StructType.fromDDL(_ZONE_TOTAL))
 
 
 def rate_capped_catchup(

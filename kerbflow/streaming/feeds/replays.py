@@ -1,103 +1,31 @@
-"""Each feed as a job of its own, and the whole application, run over a data folder's lanes."""
+"""The application's feeds run side by side over a data folder, with their outputs read back."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.lookup import lookup
-from kerbflow.operators.readings import named_readings, timed_readings
-from kerbflow.operators.totals import Clock, as_int, carpark_totals, clocked_readings, zone_totals
-from kerbflow.sinks.outputs import ChangeLog
-from kerbflow.sources.tables import LANES, lane_table, table_path
-from kerbflow.sources.zone_file import read_zone_file, unpack_zone_file
+from kerbflow.sources.tables import LANES, lane_table
+from kerbflow.sources.zone_file import unpack_zone_file
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.app import OccupancyApp
-from kerbflow.streaming.feeds.config import FEED_ROUTES, parse_arguments
-from kerbflow.streaming.runner import LARGE_STATE, TINY_STATE, supervise
-from kerbflow.workspace import run_folder
+from kerbflow.streaming.feeds.config import CLUSTERS, FEED_ROUTES, parse_arguments
+from kerbflow.streaming.runner import supervise
 
-
-def zone_display_feed(
-    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
-) -> DataFrame:
-    """Publish each zone's total per minute of lane 1, and list the last record of each."""
-    run = StreamRun(spark, data_dir, "zone_display_feed", deployment)
-    entries = read_zone_file(spark, deployment.zone_file or unpack_zone_file(spark, data_dir))
-    records = views.zone_records(run.records("lane1_records"), entries)
-    return run.update(records, views.RECORD_KEY, LARGE_STATE).select("key", "value")
+# The trigger intervals of lanes 2 and 3, which send five and ten times as fast as the live lane.
+FAST_TRIGGERS = ("12 seconds", "6 seconds")
 
 
-def led_display_feed(
+def event_time_total_feeds(
     spark: SparkSession,
     data_dir: str,
     deployment: Deployment = TRIAL,
-    board_id: str = views.DEFAULT_BOARD_ID,
-) -> DataFrame:
-    """Send the LED board the total per minute of lane 1, and list the last line of each."""
-    run = StreamRun(spark, data_dir, "led_display_feed", deployment)
-    records = views.board_records(run.records("lane1_records"), board_id)
-    published = run.update(records, views.RECORD_KEY, TINY_STATE)
-    return published.select(F.col("total_time").alias("processing_time"), "key", "value")
-
-
-def carpark_total_feed(
-    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
-) -> DataFrame:
-    """Publish the final total of each minute of lane 1. The newest is still open, so absent."""
-    run = StreamRun(spark, data_dir, "carpark_total_feed", deployment)
-    records = views.minute_total_records(run.records("lane1_records"))
-    return run.append(records, TINY_STATE).select("key", "value")
-
-
-def batch_totals(records: DataFrame) -> DataFrame:
-    """The car park's total of each batch, stamped with the batch's wall clock."""
-    return carpark_totals(clocked_readings(records, Clock.WALL), "processing_time")
-
-
-def console_total_monitor(
-    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
-) -> DataFrame:
-    """Show each batch's total of lane 1 on the console, and sum up the lines shown."""
-    run = StreamRun(spark, data_dir, "console_total_monitor", deployment)
-    output = ChangeLog(f"{run.folder}/output", ["processing_time"], echo=True)
-    lines = run.publish(batch_totals(run.records("lane1_records")), output, TINY_STATE)
-    return lines.groupBy("carpark_id").agg(
-        F.sum("slot_occupancy").alias("slot_occupancy"),
-        F.count("*").alias("batch_count"),
-        F.max("processing_time").alias("last_processing_time"),
-    )
-
-
-def zone_totals_by_event_time(
-    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
-) -> DataFrame:
-    """Publish the final total of each zone per message instant of lane 2."""
-    run = StreamRun(spark, data_dir, "zone_totals_by_event_time", deployment)
-    readings = timed_readings(run.records("lane2_records"))
-    totals = zone_totals(readings, run.zone_entries(), "event_time")
-    return run.append(totals.select("event_time", "zone_id", as_int("zone_occupancy")), LARGE_STATE)
-
-
-def zoned_readings(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each reading once for every map entry of its sensor. Unmapped sensors give no row."""
-    return lookup(named_readings(records), entries, ["node_id"]).select(
-        "partition_no", "record_offset", "broker_time", "node_id", "occupied", "zone_id"
-    )
-
-
-def readings_with_zone(
-    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+    fast_triggers: tuple[str, str] = FAST_TRIGGERS,
 ) -> DataFrame:
-    """Tag the readings of lane 1 with their zones, for consumers that need single slots."""
-    run = StreamRun(spark, data_dir, "readings_with_zone", deployment)
-    return run.append(zoned_readings(run.records("lane1_records"), run.zone_entries()))
-
-
-def event_time_total_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the final totals per message instant of lanes 2 and 3, as two independent feeds."""
-    app = _stored_app(spark, data_dir, "event_time_total_feeds")
+    app = _app(StreamRun(spark, data_dir, "event_time_total_feeds", deployment), fast_triggers)
     fast_feeds = [feed for feed in app.feeds() if feed.lane != 1]
     supervise(map(app.start, fast_feeds))
     published = [
@@ -107,44 +35,62 @@ def event_time_total_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, published)
 
 
-def occupancy_app(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_app(
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment = TRIAL,
+    fast_triggers: tuple[str, str] = FAST_TRIGGERS,
+) -> DataFrame:
     """Run the whole application, and list the total in each record of its five feeds."""
-    app = _run_stored_app(spark, data_dir, "occupancy_app")
+    run = StreamRun(spark, data_dir, "occupancy_app", deployment)
+    app = _app(run, fast_triggers, deployment.zone_file or unpack_zone_file(spark, data_dir))
+    app.run()
     published = [app.published(feed).withColumn("feed", F.lit(feed.name)) for feed in app.feeds()]
     return reduce(DataFrame.unionByName, published).select(
         "feed", "key", "total_time", views.published_total().alias("total")
     )
 
 
-def broker_topic_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_topic_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment = TRIAL,
+    clusters: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Run the whole application, and list the records that reach each topic of the two clusters.
 
-    Here a cluster is a folder with one folder per topic. Giving ``kafka://`` addresses to the
-    same application sends the same records along the same routes to brokers.
+    ``clusters`` gives the ``kafka://host:port`` of "local" and "analytics". For a cluster that
+    isn't given, a folder with one folder per topic stands in, so the routes can be tried out
+    without a broker.
     """
-    app = _run_stored_app(spark, data_dir, "broker_topic_delivery")
-    record = ("total_time", "key", "value")
+    run = StreamRun(spark, data_dir, "broker_topic_delivery", deployment)
+    zone_file = deployment.zone_file or unpack_zone_file(spark, data_dir)
+    app = _app(run, FAST_TRIGGERS, zone_file, clusters)
+    app.run()
     delivered = [
-        app.published(feed).select(*map(F.lit, FEED_ROUTES[feed.name]), *record)
+        app.published(feed).select(*map(F.lit, FEED_ROUTES[feed.name]), "key", "value")
         for feed in app.feeds()
     ]
-    return reduce(DataFrame.union, delivered).toDF("cluster", "topic", *record)
-
-
-def _stored_app(spark: SparkSession, data_dir: str, job: str, *options: str) -> OccupancyApp:
-    """The application, set up by its command line to catch up with the stored lanes."""
-    folder = run_folder(spark, job)
-    lanes = [f"--lane{lane}={table_path(data_dir, lane_table(lane))}" for lane in LANES]
-    places = [
-        f"--local-cluster={folder}/local",
-        f"--analytics-cluster={folder}/analytics",
-        f"--checkpoint-root={folder}/checkpoints",
-    ]
-    timing = ["12 seconds", "6 seconds", "--start=earliest", "--catch-up"]
-    return OccupancyApp(spark, parse_arguments([*timing, *lanes, *places, *options]))
-
-
-def _run_stored_app(spark: SparkSession, data_dir: str, job: str) -> OccupancyApp:
-    app = _stored_app(spark, data_dir, job, f"--zone-file={unpack_zone_file(spark, data_dir)}")
-    app.run()
-    return app
+    return reduce(DataFrame.union, delivered).toDF("cluster", "topic", "key", "value")
+
+
+def _app(
+    run: StreamRun,
+    fast_triggers: tuple[str, str],
+    zone_file: str | None = None,
+    clusters: Mapping[str, str] | None = None,
+) -> OccupancyApp:
+    """The application, set up by the command line that matches the run's deployment."""
+    deployment = run.deployment
+    clusters = {**{name: f"{run.folder}/{name}" for name in CLUSTERS}, **(clusters or {})}
+    options = {
+        **{f"lane{lane}": run.address(lane_table(lane)) for lane in LANES},
+        **{f"{name}-cluster": address for name, address in clusters.items()},
+        "zone-file": zone_file,
+        "checkpoint-root": run.checkpoint,
+        "start": deployment.start,
+        "batch-cap": deployment.batch_cap,
+    }
+    given = [f"--{name}={value}" for name, value in options.items() if value]
+    timing = f"--lane1-trigger={deployment.trigger}" if deployment.trigger else "--catch-up"
+    return OccupancyApp(run.spark, parse_arguments([*fast_triggers, timing, *given]))

@@ -5,6 +5,7 @@ only the first two. The views work on stored records just as on streams.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -31,21 +32,34 @@ RECORD_SCHEMA = "key string, value string, total_time timestamp"
 RECORD_KEY = ("key", "total_time")
 
 
-def keyed_records(totals: DataFrame, key: str, time: str, fields: Mapping[str, Column]) -> DataFrame:
-    """Records whose value holds ``fields`` as JSON, keyed by the field named ``key``."""
-    return totals.select(
-        fields[key].cast("string").alias("key"),
-        json_record(fields).alias("value"),
-        F.col(time).alias("total_time"),
-    )
+@dataclass(frozen=True)
+class View:
+    """Totals, and the ``fields`` by which consumers know them. One of the fields is the ``key``."""
+
+    totals: DataFrame
+    time_column: str
+    key: str
+    fields: Mapping[str, Column]
+
+    def rows(self) -> DataFrame:
+        """The fields as typed columns."""
+        return self.totals.select(*[value.alias(name) for name, value in self.fields.items()])
+
+    def records(self) -> DataFrame:
+        """The fields as keyed JSON records."""
+        return self.totals.select(
+            self.fields[self.key].cast("string").alias("key"),
+            json_record(self.fields).alias("value"),
+            F.col(self.time_column).alias("total_time"),
+        )
 
 
-def zone_records(
+def zone_view(
     records: DataFrame,
     entries: DataFrame,
     clock: Clock = Clock.ARRIVAL,
     lateness: timedelta = DEFAULT_LATENESS,
-) -> DataFrame:
+) -> View:
     """Each zone's total per processing time, for the zone displays."""
     totals = zone_totals(clocked_readings(records, clock), entries, "processing_time", lateness)
     fields = {
@@ -53,50 +67,50 @@ def zone_records(
         "zoneID": F.col("zone_id"),
         "zoneOccupancy": F.col("zone_occupancy"),
     }
-    return keyed_records(totals, "zoneID", "processing_time", fields)
+    return View(totals, "processing_time", "zoneID", fields)
 
 
-def board_records(
+def board_view(
     records: DataFrame,
     board_id: str = DEFAULT_BOARD_ID,
     clock: Clock = Clock.ARRIVAL,
     lateness: timedelta = DEFAULT_LATENESS,
-) -> DataFrame:
+) -> View:
     """The car park's total per processing time, as a line of text for the LED board."""
     totals = carpark_totals(clocked_readings(records, clock), "processing_time", lateness)
     fields = {"nodeID": F.lit(board_id), "text": board_line(F.col("slot_occupancy"))}
-    return keyed_records(totals, "nodeID", "processing_time", fields)
+    return View(totals, "processing_time", "nodeID", fields)
 
 
-def minute_total_records(
+def minute_total_view(
     records: DataFrame,
     carpark_id: int = DEFAULT_CARPARK_ID,
     clock: Clock = Clock.ARRIVAL,
     lateness: timedelta = FINAL_TOTAL_LATENESS,
-) -> DataFrame:
+) -> View:
     """The car park's total per processing time, for the long-term store."""
     readings = clocked_readings(records, clock)
     totals = carpark_totals(readings, "processing_time", lateness, carpark_id)
-    return _total_records(totals, "processing_time", "processing-time")
+    return _total_view(totals, "processing_time", "processing-time")
 
 
-def instant_total_records(
+def instant_total_view(
     records: DataFrame,
     carpark_id: int = DEFAULT_CARPARK_ID,
     lateness: timedelta = DEFAULT_LATENESS,
-) -> DataFrame:
+) -> View:
     """The car park's total per exact event time, for the long-term store."""
     totals = carpark_totals(timed_readings(records), "event_time", lateness, carpark_id)
-    return _total_records(totals, "event_time", "event-time")
+    return _total_view(totals, "event_time", "event-time")
 
 
-def _total_records(totals: DataFrame, time: str, time_field: str) -> DataFrame:
+def _total_view(totals: DataFrame, time_column: str, time_field: str) -> View:
     fields = {
         "carparkID": F.col("carpark_id"),
-        time_field: F.col(time),
+        time_field: F.col(time_column),
         "slotOccupancy": F.col("slot_occupancy"),
     }
-    return keyed_records(totals, "carparkID", time, fields)
+    return View(totals, time_column, "carparkID", fields)
 
 
 def published_total() -> Column:

@@ -18,8 +18,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# For state of a few rows, such as one total per minute, whatever the size of the cluster.
-TINY_STATE = {"spark.sql.shuffle.partitions": "1"}
+# For state of one row per minute. Tasks shuffle only their partial totals to it, and each further
+# partition would only add an empty state file to every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 _POLL_SECONDS = 1
 
@@ -75,21 +76,22 @@ def publish(
 
 
 def supervise(
-    queries: Iterable[StreamingQuery], between_polls: Callable[[], None] | None = None
-) -> None:
+    queries: Iterable[StreamingQuery], may_go_on: Callable[[], bool] = lambda: True
+) -> bool:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 
     ``queries`` may start them as it is iterated; a failure to start is treated alike.
+    ``may_go_on`` is asked about every second. If it says no, all are stopped and the result is
+    false.
     """
     with ExitStack() as started:
         running = []
         for query in queries:
             started.callback(query.stop)
             running.append(query)
-        while running:
+        while running and may_go_on():
             running[0].awaitTermination(_POLL_SECONDS)
             for query in [query for query in running if not query.isActive]:
                 query.awaitTermination()
                 running.remove(query)
-            if running and between_polls:
-                between_polls()
+        return not running

@@ -1,11 +1,16 @@
 """The archive: every message of every lane as a typed row, so that later jobs needn't parse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.functions.times import utc_date
 from kerbflow.operators.readings import decode_readings
+from kerbflow.schemas import ARRIVAL_ORDER
 from kerbflow.sinks.outputs import AppendTable
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.workspace import run_folder, stored_as_table
+
+ARCHIVE_PARTITIONS = ("lane", "arrival_date")
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
@@ -28,5 +33,28 @@ def readings_archive(
 ) -> DataFrame:
     """Decode the three lanes into one table, divided by lane and date of arrival."""
     run = StreamRun(spark, data_dir, "readings_archive", deployment)
-    archive = AppendTable(f"{run.folder}/output", partition_by=("lane", "arrival_date"))
+    archive = AppendTable(run.output_path, ARCHIVE_PARTITIONS)
     return run.publish(archive_rows(run.lanes()), archive)
+
+
+def compacted(archive: DataFrame, path: str) -> DataFrame:
+    """Copy archive rows, such as those of a finished day, to a new table of few and sorted files.
+
+    The stream leaves a file per task and trigger. Here each file covers one range of sensors, so
+    a search for a sensor skips the others by their statistics. The ranges also take in the order
+    of arrival, which spreads a flooding sensor over as many files as it needs.
+    """
+    order = (*ARCHIVE_PARTITIONS, "node_id", *ARRIVAL_ORDER)
+    in_order = archive.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored_as_table(in_order, path, ARCHIVE_PARTITIONS)
+
+
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the lanes, compact the archive, and list what the copy holds per lane and date."""
+    copy = compacted(readings_archive(spark, data_dir), run_folder(spark, "archive_compaction"))
+    return copy.groupBy(*ARCHIVE_PARTITIONS).agg(
+        F.count("*").alias("record_count"),
+        F.count_distinct("node_id").alias("sensor_count"),
+        F.min("broker_time").alias("first_at"),
+        F.max("broker_time").alias("last_at"),
+    )

@@ -27,7 +27,7 @@ class FeedHistory(BatchwiseJob):
         self.history = UpsertTable(
             run.spark, f"{run.folder}/history", _HISTORY, REPORT_KEY, ARRIVAL_ORDER, "report_date"
         )
-        self.quarantined = self.table(
+        self.quarantined = self.log(
             "quarantined", f"{_ARRIVAL}, record_key binary, record_value binary"
         )
 

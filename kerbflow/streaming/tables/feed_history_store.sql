@@ -1,4 +1,5 @@
-SELECT carpark_id, report_time, report_time::DATE AS report_date, occupancy, broker_time AS received_at
+SELECT
+    carpark_id, report_time, report_time::DATE AS report_date, occupancy, broker_time AS received_at
 FROM complete_reports
 QUALIFY 1 = row_number() OVER (
     PARTITION BY carpark_id, report_time

@@ -33,10 +33,10 @@ class MessageQuarantine(BatchwiseJob):
 
     def __init__(self, run: StreamRun) -> None:
         super().__init__(run)
-        self.accepted = self.table(
+        self.accepted = self.log(
             "accepted", f"{_ORIGIN}, node_id string, occupied int, event_time timestamp"
         )
-        self.quarantined = self.table(
+        self.quarantined = self.log(
             "quarantined", f"{_ORIGIN}, reason string, value_bytes int, record_value binary"
         )
 

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import MINUTE, shifted
+from kerbflow.functions.times import shifted
 from kerbflow.operators.ranking import last_per_key
-from kerbflow.operators.readings import is_valid, timed_readings
+from kerbflow.operators.readings import CLOCK_TOLERANCE, is_valid, timed_readings
 from kerbflow.schemas import ARRIVAL_ORDER
 from kerbflow.sinks.upsert import UpsertTable
 from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
-# A stamp further ahead than this is ignored, or one wrong clock would freeze a slot for years.
-CLOCK_TOLERANCE = MINUTE
-
 _STATUS = (
     "node_id string, occupied int, event_time timestamp, broker_time timestamp, gateway string, "
     "partition_no int, record_offset bigint"
@@ -22,7 +19,10 @@ _NEWEST_LAST = ("event_time", *ARRIVAL_ORDER)
 
 
 class SlotStatus(BatchwiseJob):
-    """Keeps each sensor's valid reading with the newest stamp, in whatever order they come."""
+    """Keeps each sensor's valid reading with the newest stamp, in whatever order they come.
+
+    A stamp too far ahead of its arrival is ignored, or one wrong clock would freeze a slot.
+    """
 
     def __init__(self, run: StreamRun) -> None:
         super().__init__(run)

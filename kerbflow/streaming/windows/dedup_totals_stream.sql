@@ -7,5 +7,6 @@ SELECT
     date_trunc('minute', event_time) AS minute_start, count(*) AS reading_count,
     sum(occupied)::BIGINT AS slot_occupancy
 FROM once
-WHERE minute_start + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM once) - INTERVAL 10 MILLISECONDS
+WHERE minute_start + INTERVAL 1 MINUTE
+    <= (SELECT max(event_time) FROM once) - INTERVAL 10 MILLISECONDS
 GROUP BY ALL

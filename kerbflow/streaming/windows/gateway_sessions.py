@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import interval_text
-from kerbflow.operators.readings import decode_readings, is_valid
+from kerbflow.operators.readings import LONGEST_GATEWAY_PAUSE, decode_readings, is_valid
 from kerbflow.operators.totals import DEFAULT_LATENESS
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.runner import LARGE_STATE
@@ -23,7 +23,7 @@ _BUFFERS = {"first_at": "min", "last_at": "max", "record_count": "count", "valid
 
 def gateway_sessions(
     records: DataFrame,
-    longest_pause: timedelta = timedelta(seconds=90),
+    longest_pause: timedelta = LONGEST_GATEWAY_PAUSE,
     lateness: timedelta = DEFAULT_LATENESS,
 ) -> DataFrame:
     """The sessions of each gateway by broker time. Only a pause beyond the longest ends one."""

@@ -6,7 +6,8 @@ WITH paused AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (pause > INTERVAL 90 SECONDS) OVER (PARTITION BY gateway ORDER BY arrival) AS session_no
+        count(*) FILTER (pause > INTERVAL 90 SECONDS) OVER (PARTITION BY gateway ORDER BY arrival)
+            AS session_no
     FROM paused
 )
 SELECT

@@ -1,7 +1,8 @@
 WITH windowed AS (
     SELECT
         zone_id, occupied,
-        time_bucket(INTERVAL 5 MINUTES, broker_time) - to_minutes(unnest([0, 5, 10])) AS window_start
+        time_bucket(INTERVAL 5 MINUTES, broker_time) - to_minutes(unnest([0, 5, 10]))
+            AS window_start
     FROM lane_readings JOIN zone_members USING (node_id)
     WHERE lane = 1 AND is_valid
 )
