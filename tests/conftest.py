@@ -41,6 +41,12 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root: Path) -> str:
+    """Enough sensors to fill a sketch, and enough verdicts to judge a model."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

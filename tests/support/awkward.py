@@ -109,7 +109,9 @@ def _slot_message(rng: Random, sensor: str | int, flag: int, minute: float) -> b
     message = {
         "timestamp": rng.choice(_BAD_STAMPS) if rng.random() < 0.05 else stamp,
         "nodeID": sensor,
-        "payload": {"occupied": rng.choice(_BAD_FLAGS if rng.random() < 0.05 else [flag, f"{flag}"])},
+        "payload": {
+            "occupied": rng.choice(_BAD_FLAGS if rng.random() < 0.05 else [flag, f"{flag}"])
+        },
     }
     layout = rng.choice([{"separators": ",:"}, {"ensure_ascii": False}, {"indent": 1}])
     return json.dumps(message, **layout).encode()
@@ -130,7 +132,8 @@ def _totals_feed(rng: Random) -> list[Record]:
         while hour < 0:
             usual = 4 if carpark == 4 else round(6 + 4 * math.sin(carpark + hour * math.pi / 12))
             for _ in range(6 if carpark == 1 else rng.choice([1, 1, 2])):
-                time = at(rng.choice([0, 0, 30]), hours=hour, milliseconds=rng.choice([0] * 9 + [-1]))
+                minute = rng.choice([0, 0, 30])
+                time = at(minute, hours=hour, milliseconds=rng.choice([0] * 9 + [-1]))
                 factor = 1 if carpark == 4 else rng.choice([1] * 30 + [0, 3, -1])
                 message = {
                     "carparkID": carpark,
@@ -139,7 +142,9 @@ def _totals_feed(rng: Random) -> list[Record]:
                 }
                 value = json.dumps(message).encode()
                 arrival = at(hours=hour + rng.choice([1, 1, 1, 50]))
-                sent.append((arrival, b"1", rng.choice(_BAD_VALUES) if rng.random() < 0.02 else value))
+                if rng.random() < 0.02:
+                    value = rng.choice(_BAD_VALUES)
+                sent.append((arrival, b"1", value))
             hour += rng.choice([1] * 60 + [2, 7, 8])
     return _as_records(rng, sent)
 
@@ -158,8 +163,9 @@ def _as_records(rng: Random, sent: list[tuple]) -> list[Record]:
 
 def _edits(rng: Random) -> list[tuple]:
     sensors = [None, "a", "b", "c", "stray", "new", "", "x,y", 'q"', " a", *[HOT_SENSOR] * 12]
+    zones = [None, 1, 2, 6]
     edits = [
-        (edit_id, at(10 * rng.randrange(25)), rng.choice(sensors), rng.choice([None, 1, 2, 6]), None)
+        (edit_id, at(10 * rng.randrange(25)), rng.choice(sensors), rng.choice(zones), None)
         for edit_id in rng.sample(range(1000), 90)
     ]
     return edits + edits[:10]
@@ -167,7 +173,8 @@ def _edits(rng: Random) -> list[tuple]:
 
 def _checks(rng: Random) -> list[tuple]:
     sensors = [None, "quiet", HOT_SENSOR, *map(str, _SENSORS[1:])]
+    verdicts = [None, True, False]
     return [
-        (check_id, rng.choice(sensors), at(days=rng.randrange(2)), rng.choice([None, True, False]), "")
+        (check_id, rng.choice(sensors), at(days=rng.randrange(2)), rng.choice(verdicts), "")
         for check_id in range(-10, 40)
     ]

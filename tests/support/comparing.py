@@ -10,12 +10,12 @@ from kerbflow.sql_specs import spec_sql
 
 
 def run_sql(data_dir: str, statement: str, *uses: str) -> pa.Table:
-    """The result of a statement over a data folder and the library's statements that it ``uses``."""
+    """The result of a statement over a data folder and the library's statements it ``uses``."""
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         for name in uses:
-            database.sql(spec_sql(name)).create(name)
+            database.sql(spec_sql(name)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.lookup import BROADCAST_BYTES
 from kerbflow.operators.sequences import ROWS_PER_SLICE
@@ -28,6 +28,11 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    return rows._jdf.queryExecution().simpleString()
+
+
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
     """Call ``run`` with the parameters of each selected test that uses the requesting fixture.

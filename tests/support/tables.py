@@ -53,7 +53,9 @@ def record(value: str | bytes | None, arrival: datetime = START) -> Record:
     return Record(next(_offsets), 0, "topic", arrival, 1, b"gateway", raw)
 
 
-def reading(node: str, occupied: object, stamp: datetime, arrival: datetime | None = None) -> Record:
+def reading(
+    node: str, occupied: object, stamp: datetime, arrival: datetime | None = None
+) -> Record:
     """A slot message. It arrives at the time of its stamp unless told otherwise."""
     message = {
         "timestamp": stamp.isoformat(timespec="milliseconds"),

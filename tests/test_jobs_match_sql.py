@@ -1,11 +1,15 @@
 """Every job with an exact result gives the rows of the plain SQL statement beside it."""
 
+from random import Random
+
 import pytest
 
 from kerbflow.jobs import JOBS
 from kerbflow.sql_specs import has_spec
+from tests.support.awkward import HOT_SENSOR, awkward_tables
 from tests.support.comparing import assert_same, expected
 from tests.support.sessions import AS_IF_HUGE, session_with, side_by_side
+from tests.support.tables import at, write_tables
 
 EXACT_JOBS = [name for name in JOBS if has_spec(name)]
 
@@ -33,3 +37,15 @@ def test_job_gives_the_rows_of_its_statement(request, results, job, case):
     actual, wanted = results[request.node.name].result()
     assert_same(actual, wanted)
     assert len(wanted) > 0 or case == "empty", f"the tables give {job} nothing to find"
+
+
+@pytest.mark.parametrize("job", ["zone_assignment_history", "zone_totals_as_of"])
+def test_a_sensor_with_most_of_the_edits_keeps_its_history(spark, tmp_path, job):
+    rng = Random(6)
+    write_tables(tmp_path, **awkward_tables())
+    edits = [
+        (edit_id, at(rng.randrange(900) / 4), HOT_SENSOR, rng.choice([None, 1, 1, 1, 2]), None)
+        for edit_id in range(1000, 2500)
+    ]
+    data_dir = write_tables(tmp_path, zone_map_edits=edits)
+    assert_same(JOBS[job](session_with(spark, AS_IF_HUGE), data_dir), expected(data_dir, job))
