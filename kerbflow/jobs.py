@@ -14,11 +14,12 @@ from kerbflow.plans.quality import (
     outages,
     partitions,
     repeats,
+    salvage,
     sensor_health,
     sketches,
 )
 from kerbflow.plans.slots import availability, outlook, stays, usage
-from kerbflow.plans.zones import areas, assignments, audits, stored_map
+from kerbflow.plans.zones import areas, assignments, audits, hints, stored_map
 from kerbflow.streaming.alerts import full_signs, overstays, silences, slot_changes
 from kerbflow.streaming.feeds import backfill, rehearsals, replays, single
 from kerbflow.streaming.tables import archive, feed_history, quarantine, slot_status, vacancies
@@ -68,6 +69,7 @@ JOBS: dict[str, Job] = {
         audits.zone_map_audit,
         audits.zone_total_reconciliation,
         audits.sensor_map_coverage,
+        hints.unmapped_zone_hints,
         stored_map.zone_map_merge,
         assignments.zone_assignment_history,
         assignments.zone_totals_as_of,
@@ -79,6 +81,7 @@ JOBS: dict[str, Job] = {
         offsets.offset_gap_audit,
         partitions.broker_partition_load,
         field_drift.message_field_drift,
+        salvage.quarantine_salvage,
         sensor_health.sensor_health_report,
         clocks.gateway_clock_report,
         outages.gateway_outage_impact,

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.fields import utf8_text
+from kerbflow.functions.times import MINUTE, span_number
 from kerbflow.operators.messages import with_message_fields
-from kerbflow.schemas import SLOT_MESSAGE
+from kerbflow.schemas import ARRIVAL_ORDER, SLOT_MESSAGE
 
 # How far a stamp may lie ahead of its arrival and still be believed.
 CLOCK_TOLERANCE = timedelta(minutes=1)
@@ -60,3 +61,12 @@ def valid_readings(records: DataFrame) -> DataFrame:
 def timed_readings(records: DataFrame) -> DataFrame:
     """The readings that have an event time, whatever else they hold."""
     return decode_readings(records).where(F.col("event_time").isNotNull())
+
+
+def closing_flags(records: DataFrame) -> DataFrame:
+    """Each sensor's last valid ``occupied`` in each ``minute_no`` of arrival, counted from 1970."""
+    return (
+        valid_readings(records)
+        .groupBy(span_number("broker_time", MINUTE).alias("minute_no"), "node_id")
+        .agg(F.max_by("occupied", F.struct(*ARRIVAL_ORDER)).alias("occupied"))
+    )

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import MINUTE, micros, micros_between, span_number
+from kerbflow.functions.times import micros, micros_between
 from kerbflow.operators.readings import valid_readings
 from kerbflow.operators.sequences import SLICE, Sequences, running_total, sliced_where_hot
 from kerbflow.schemas import ARRIVAL_ORDER
@@ -80,20 +80,3 @@ def _join_pieces(pieces: Sequences, longest_pause: timedelta | None) -> DataFram
         measures[SLICE] = F.min(SLICE)
     named = [measure.alias(name) for name, measure in measures.items()]
     return numbered.rows.groupBy(*pieces.keys, "run_no").agg(*named)
-
-
-def last_reading_per_minute(readings: Sequences) -> DataFrame:
-    """Each sensor's ``occupied`` at the end of each ``minute_no`` in which it has a reading.
-
-    ``next_minute_no`` is the sensor's next such minute, if any. Minutes are counted from 1970.
-    """
-
-    def closing_readings(sequences: Sequences) -> DataFrame:
-        rows = sequences.with_neighbours("minute_no").rows
-        return rows.where(~F.col("minute_no").eqNullSafe(F.col("next.minute_no")))
-
-    minute_no = span_number("broker_time", MINUTE)
-    numbered = readings.transform(lambda rows: rows.withColumn("minute_no", minute_no))
-    return numbered.condense(closing_readings).rows.select(
-        "node_id", "minute_no", "occupied", F.col("next.minute_no").alias("next_minute_no")
-    )

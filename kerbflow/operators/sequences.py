@@ -54,12 +54,14 @@ class Sequences:
     """Rows that have an order without ties within each key.
 
     If ``sliced``, they also have the column ``slice_no``, which comes before ``order``.
+    Where hot keys were cut, ``later_slices`` lists the key and number of all but their first.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     sliced: bool = False
+    later_slices: DataFrame | None = None
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Filter the rows or add columns to them."""
@@ -117,6 +119,22 @@ class Sequences:
         rows = rows.withColumns(fetched).withColumns(joined).drop("closes_slice", *fetched)
         return replace(self, rows=rows)
 
+    def filled_forward(self, column: str) -> Sequences:
+        """The result of ``per_slice``, with each null in ``column`` replaced by the value before.
+
+        This is for a column that few rows have. What each slice starts with is worked out from
+        those rows alone, so all the others are shuffled only once.
+        """
+        latest = {column: running_latest(F.col(column))}
+        if self.later_slices is None:
+            return self.with_running(latest).per_slice()
+        is_seed = F.col(self.order[0]).isNull()
+        known = self.rows.where(F.col(column).isNotNull())
+        sparse = replace(self, rows=known.unionByName(self.later_slices, allowMissingColumns=True))
+        seeds = sparse.with_running(latest).rows.where(is_seed)
+        filled = self.transform(seeds.unionByName).per_slice().with_running(latest)
+        return filled.transform(lambda rows: rows.where(~is_seed))
+
     def condense(
         self, step: Callable[[Sequences], DataFrame], order: Sequence[str] | None = None
     ) -> Sequences:
@@ -177,10 +195,11 @@ def sliced_where_hot(
         return whole
 
     most_cuts = max(len(points) for points in cuts["cuts"])
-    known_cuts = F.broadcast(spark.createDataFrame(cuts))
-    rows = rows.join(known_cuts, F.col(key).eqNullSafe(F.col("cut_key")), "left")
+    known_cuts = spark.createDataFrame(cuts)
+    rows = rows.join(F.broadcast(known_cuts), F.col(key).eqNullSafe(F.col("cut_key")), "left")
     rows = _with_slice_number(rows, order, most_cuts).drop("cut_key", "cuts")
-    return replace(whole, rows=rows, sliced=True)
+    later_slices = known_cuts.select("cut_key", F.explode(F.sequence(F.lit(1), F.size("cuts"))))
+    return replace(whole, rows=rows, sliced=True, later_slices=later_slices.toDF(key, SLICE))
 
 
 def _cut_points(probe: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

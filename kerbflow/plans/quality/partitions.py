@@ -11,7 +11,7 @@ from kerbflow.sources.tables import read_lanes
 def partition_loads(records: DataFrame) -> DataFrame:
     """Per ``lane``, hour and partition: its share of the records, and its busiest gateway.
 
-    A stream reads a partition in one task, so the fullest partition sets the pace of a batch.
+    One broker serves all of a partition, so the fullest partition is the first to fall behind.
     Ties between gateways go to the least name. Records without a gateway count, but never win.
     """
     partition = ("lane", "hour_start", "partition_no")

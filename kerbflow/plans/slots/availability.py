@@ -1,26 +1,31 @@
 """Free, taken and unknown slots of each zone, minute by minute."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MINUTE, numbered_span_start, span_number
-from kerbflow.operators.runs import last_reading_per_minute, sensor_sequences
+from kerbflow.operators.readings import READING_LIFETIME, closing_flags
 from kerbflow.operators.zones import member_counts
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.zone_file import stored_memberships
 
 
-def slot_counts(records: DataFrame, members: DataFrame, lifetime_minutes: int = 5) -> DataFrame:
+def slot_counts(
+    records: DataFrame, members: DataFrame, lifetime: timedelta = READING_LIFETIME
+) -> DataFrame:
     """The state of every zone's members at the end of every minute that has any record.
 
     Unlike the published totals, this counts slots: each member once, by its last valid reading,
-    which is carried over lost messages for ``lifetime_minutes``.
+    which is carried over lost messages for ``lifetime``, in whole minutes.
     """
-    last_minute = F.least(F.col("minute_no") + lifetime_minutes, "next_minute_no") - 1
+    replaced = F.lead("minute_no").over(Window.partitionBy("node_id").orderBy("minute_no"))
     known = (
-        last_reading_per_minute(sensor_sequences(records))
+        closing_flags(records)
+        .withColumn("last_minute", F.least(F.col("minute_no") + lifetime // MINUTE, replaced) - 1)
         .join(members, "node_id")
-        .withColumn("minute_no", F.explode(F.sequence("minute_no", last_minute)))
+        .withColumn("minute_no", F.explode(F.sequence("minute_no", "last_minute")))
         .groupBy("zone_id", "minute_no")
         .agg(F.count("*").alias("known"), F.sum("occupied").alias("taken"))
     )

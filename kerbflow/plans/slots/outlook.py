@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.runs import last_reading_per_minute, sensor_sequences
+from kerbflow.operators.readings import closing_flags
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.zone_file import stored_memberships
 
@@ -18,7 +18,7 @@ def zone_moves(records: DataFrame, members: DataFrame) -> DataFrame:
     is_followed = (F.lead("minute_no").over(in_time) - F.col("minute_no")).eqNullSafe(1)
     taken_next = F.coalesce(F.when(is_followed, F.lead("taken_now").over(in_time)), "taken_now")
     return (
-        last_reading_per_minute(sensor_sequences(records))
+        closing_flags(records)
         .join(members, "node_id")
         .groupBy("zone_id", "minute_no")
         .agg(F.sum("occupied").cast("int").alias("taken_now"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import next_minute
 from kerbflow.operators.readings import named_readings
-from kerbflow.operators.sequences import Sequences, running_latest, sliced_where_hot
+from kerbflow.operators.sequences import SLICE, sliced_where_hot
 from kerbflow.operators.zones import effective_edits
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.zone_file import stored_memberships
@@ -68,8 +68,13 @@ def totals_as_of(records: DataFrame, members: DataFrame, edits: DataFrame) -> Da
     carried. Unlike a range join, this stays linear for a sensor with many of both.
     """
     order = ("at", "partition_no", "record_offset")
-    timelines = sliced_where_hot([records, edits], _timeline, "node_id", order)
-    tallies = timelines.condense(_tally_by_edit, order=["at"]).rows.where("reading_count > 0")
+    tallies = (
+        sliced_where_hot([records, edits], _timeline, "node_id", order)
+        .filled_forward("edit")
+        .rows.where(F.col("record_offset").isNotNull())
+        .groupBy("node_id", SLICE, next_minute("at").alias("processing_time"), "edit")
+        .agg(F.count("*").alias("reading_count"), F.sum("occupied").alias("occupied"))
+    )
     from_file = members.toDF("member_id", "member_zone")
     is_unedited = (F.col("node_id") == F.col("member_id")) & F.col("edit").isNull()
     return (
@@ -87,32 +92,14 @@ def totals_as_of(records: DataFrame, members: DataFrame, edits: DataFrame) -> Da
 def _timeline(records: DataFrame, edits: DataFrame) -> DataFrame:
     """Readings and edits together. Edits have no offset, so they go first within an instant."""
     readings = named_readings(records).select(
-        "node_id",
-        F.col("broker_time").alias("at"),
-        "partition_no",
-        "record_offset",
-        F.lit(1).alias("reading_count"),
-        "occupied",
+        "node_id", F.col("broker_time").alias("at"), "partition_no", "record_offset", "occupied"
     )
     moves = effective_edits(edits).select(
-        "node_id", F.col("edited_at").alias("at"), F.struct("edited_at", "zone_id").alias("edit")
+        "node_id", F.col("edited_at").alias("at"), F.struct("zone_id").alias("edit")
     )
     return readings.unionByName(moves, allowMissingColumns=True)
 
 
-def _tally_by_edit(timelines: Sequences) -> DataFrame:
-    """Add up the readings that share a sensor, a minute and the edit in force."""
-    return (
-        timelines.with_running({"edit": running_latest(F.col("edit"))})
-        .rows.groupBy(*timelines.keys, next_minute("at").alias("processing_time"), "edit")
-        .agg(
-            F.min("at").alias("at"),
-            F.sum("reading_count").alias("reading_count"),
-            F.sum("occupied").alias("occupied"),
-        )
-    )
-
-
 def zone_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone totals of lane 1, recomputed with the map as it was at each moment."""
     return totals_as_of(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow import files
 from kerbflow.sinks.batches import BatchLog, no_rows
-from kerbflow.sources.topics import KAFKA_PREFIX, split_kafka_address
+from kerbflow.sources.topics import KAFKA_PREFIX, Topic
 
 CONSOLE_ADDRESS = "console"
 
@@ -30,18 +30,17 @@ class Mode(StrEnum):
 class KafkaOutput:
     """A Kafka topic, given ``key`` and ``value``. Kafka delivery is at least once."""
 
-    brokers: str
-    topic: str
+    topic: Topic
     mode: Mode
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of ``rows`` to the topic."""
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
+        options = self.topic.options(topic=self.topic.name)
         return rows.select(*_KAFKA_RECORD).writeStream.format("kafka").options(**options)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All records that the topic retains. Of ``schema``, they have only key and value."""
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic}
+        options = self.topic.options(subscribe=self.topic.name)
         records = spark.read.format("kafka").options(**options).load()
         return records.select(*[F.col(name).cast(schema[name].dataType) for name in _KAFKA_RECORD])
 
@@ -116,7 +115,7 @@ Output = KafkaOutput | ConsoleOutput | StoredOutput
 def open_output(address: str, mode: Mode, key: Sequence[str]) -> Output:
     """The output at a ``kafka://`` address, ``console`` or a path. ``key`` identifies a row."""
     if address.startswith(KAFKA_PREFIX):
-        return KafkaOutput(*split_kafka_address(address), mode)
+        return KafkaOutput(Topic.at(address), mode)
     if address == CONSOLE_ADDRESS:
         return ConsoleOutput(mode)
     return AppendTable(address) if mode == Mode.APPEND else ChangeLog(address, key)

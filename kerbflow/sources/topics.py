@@ -3,9 +3,11 @@
 Both give the columns of ``schemas.BROKER_RECORD``, so no job knows which of them it reads.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from enum import StrEnum
-from urllib.parse import urlsplit
+from typing import Self
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from kerbflow.sinks.batches import Snapshots
 
 KAFKA_PREFIX = "kafka://"
 
+# Without a bound, one task would read and parse all that a flooding gateway puts in its partition.
+_RECORDS_PER_TASK = 250_000
+
 # The Kafka connector's name for each column of a broker record.
 _KAFKA_COLUMNS = {
     "record_offset": "offset",
@@ -36,34 +41,53 @@ class Start(StrEnum):
     EARLIEST = "earliest"
 
 
-def split_kafka_address(address: str) -> tuple[str, str]:
-    """The bootstrap servers and the topic of ``kafka://host:port[,host:port]/topic``."""
-    parts = urlsplit(address)
-    topic = parts.path.strip("/")
-    if not parts.netloc or not topic:
-        raise ValueError(f"Expected {KAFKA_PREFIX}host:port/topic, got {address!r}.")
-    return parts.netloc, topic
+@dataclass(frozen=True)
+class Topic:
+    """A Kafka topic. Using one needs the ``spark-sql-kafka-0-10`` package on the class path."""
+
+    brokers: str
+    name: str
+    more_options: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def at(cls, address: str) -> Self:
+        """The topic at ``kafka://host:port[,host:port]/topic[?option=value&...]``."""
+        parts = urlsplit(address)
+        name = parts.path.strip("/")
+        if not parts.netloc or not name:
+            shown = address.partition("?")[0]
+            raise ValueError(f"Expected {KAFKA_PREFIX}host:port/topic, got {shown!r}.")
+        return cls(parts.netloc, name, dict(parse_qsl(parts.query)))
+
+    def options(self, **defaults: str) -> dict[str, str]:
+        """The connector's options. Those of the address win over ``defaults``."""
+        return {"kafka.bootstrap.servers": self.brokers, **defaults, **self.more_options}
+
+
+def topic_address(cluster: str, topic: str) -> str:
+    """The address of a topic on a cluster, which is ``kafka://host:port[?options]`` or a folder."""
+    place, mark, options = cluster.partition("?")
+    return f"{place.rstrip('/')}/{topic}{mark}{options}"
 
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package on the class path."""
+    """The records of a Kafka topic."""
 
-    brokers: str
-    topic: str
+    topic: Topic
     start: Start = Start.NEWEST
     records_per_batch: int | None = None
 
     def options(self) -> dict[str, str]:
         """The connector's options."""
         options = {
-            "kafka.bootstrap.servers": self.brokers,
-            "subscribe": self.topic,
+            "subscribe": self.topic.name,
             "startingOffsets": "latest" if self.start == Start.NEWEST else "earliest",
+            "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         }
         if self.records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
-        return options
+        return self.topic.options(**options)
 
     def stream(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
         """The topic's records. The connector notes its own starting position."""
@@ -127,5 +151,5 @@ RecordSource = KafkaSource | FolderSource
 def open_source(address: str, start: Start = Start.NEWEST, cap: int | None = None) -> RecordSource:
     """The source at a ``kafka://`` address or a path. ``cap`` counts records or files per batch."""
     if address.startswith(KAFKA_PREFIX):
-        return KafkaSource(*split_kafka_address(address), start, cap)
+        return KafkaSource(Topic.at(address), start, cap)
     return FolderSource(address, start, cap)

@@ -8,7 +8,7 @@ from datetime import timedelta
 from typing import NoReturn
 
 from kerbflow.operators.totals import DEFAULT_CARPARK_ID, DEFAULT_LATENESS, Clock
-from kerbflow.sources.topics import Start
+from kerbflow.sources.topics import Start, topic_address
 from kerbflow.streaming.deployment import LIVE_TRIGGER
 from kerbflow.streaming.feeds.views import DEFAULT_BOARD_ID
 
@@ -91,7 +91,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> AppConfig:
     given = vars(_parser().parse_args(arguments))
 
     def address(cluster: str, topic: str) -> str:
-        return f"{given[f'{cluster}_cluster'].rstrip('/')}/{topic}"
+        return topic_address(given[f"{cluster}_cluster"], topic)
 
     return AppConfig(
         lanes={n: given[f"lane{n}"] or address("local", topic) for n, topic in LANE_TOPICS.items()},

@@ -70,15 +70,16 @@ def feed_start_at_newest(
 ) -> DataFrame:
     """Start an event-time feed when the first half of lane 3 already lies in its source.
 
-    By default that backlog is skipped and doesn't even move the watermark.
+    By default that backlog is skipped and doesn't even move the watermark. The second half
+    arrives while the feed is stopped, and is read in full: only the first start skips.
     """
     run = StreamRun(spark, data_dir, "feed_start_at_newest", TRIAL)
     halves = _halves(read_table(spark, data_dir, "lane3_records"))
     source = FolderSource(f"{run.folder}/lane", start)
-    _deliver(halves.early, source)
-    totals = _instant_totals(source.stream(spark, run.checkpoint))
-    _deliver(halves.late, source)
-    return run.append(totals)
+    for delivery in (halves.early, halves.late):
+        _deliver(delivery, source)
+        published = run.append(_instant_totals(source.stream(spark, run.checkpoint)))
+    return published
 
 
 def zone_feed_map_reload(spark: SparkSession, data_dir: str) -> DataFrame:

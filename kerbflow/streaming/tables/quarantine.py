@@ -1,6 +1,6 @@
 """Validation of slot messages. The feeds pass over bad ones silently; this job shows them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.fields import json_value, object_members
@@ -11,17 +11,22 @@ from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 _ORIGIN = "lane int, partition_no int, record_offset bigint, broker_time timestamp, gateway string"
 
 
-def rejection_reason() -> Column:
-    """The first check that a reading fails, or null if it passes them all."""
+def checked_readings(records: DataFrame) -> DataFrame:
+    """The readings with ``value_bytes`` and the ``reason``: the first check they fail, if any."""
     # Only the few values that name no sensor are parsed a second time.
     is_object = object_members(json_value(F.col("record_value"))).isNotNull()
-    return (
+    reason = (
         F.when(F.col("value_bytes") == 0, "empty")
         .when(F.col("node_id").isNull(), F.when(is_object, "no_node").otherwise("not_object"))
         .when(F.col("occupied").isNull(), "no_occupied")
         .when(~F.col("occupied").isin(0, 1), "fault_code")
         .when(F.col("event_time").isNull(), "no_time")
     )
+    return (
+        decode_readings(records)
+        .withColumn("value_bytes", F.zeroifnull(F.octet_length("record_value")))
+        .withColumn("reason", reason)
+    )
 
 
 class MessageQuarantine(BatchwiseJob):
@@ -43,9 +48,7 @@ class MessageQuarantine(BatchwiseJob):
     def decode(self, records: DataFrame) -> DataFrame:
         columns = dict.fromkeys([*self.accepted.schema.names, *self.quarantined.schema.names])
         return (
-            decode_readings(records)
-            .withColumn("value_bytes", F.coalesce(F.octet_length("record_value"), F.lit(0)))
-            .withColumn("reason", rejection_reason())
+            checked_readings(records)
             .withColumn("record_value", F.when(F.col("reason").isNotNull(), F.col("record_value")))
             .select(*columns)
         )

@@ -11,8 +11,13 @@ from kerbflow.operators.totals import WATERMARK_TIME, watermarked
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.runner import LARGE_STATE
 
-# One store per partition for both sides of the join, in place of four.
-JOIN_SETTINGS = {**LARGE_STATE, "spark.sql.streaming.join.stateFormatVersion": "3"}
+JOIN_SETTINGS = {
+    **LARGE_STATE,
+    # One store per partition for both sides of the join, in place of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # An inner join holds no row back, so a batch without input has nothing to release.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def disagreements(

@@ -1,7 +1,9 @@
 """The application: its command line, its routes, and how it starts, fails and follows the map."""
 
 import logging
+import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -9,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.operators.lookup import BROADCAST_BYTES
 from kerbflow.sinks.outputs import ConsoleOutput, KafkaOutput, Mode
-from kerbflow.sources.topics import Start, open_source
+from kerbflow.sources.topics import Start, Topic, open_source
 from kerbflow.streaming.deployment import Deployment
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.app import OccupancyApp, main
 from kerbflow.streaming.feeds.config import LANE_TOPICS, parse_arguments
 from kerbflow.streaming.feeds.replays import broker_topic_delivery
 from kerbflow.streaming.progress import ProgressLog
+from kerbflow.streaming.runner import supervise
 from tests.support.brokers import KAFKA_RECORD, stand_in_for_kafka
 from tests.support.comparing import rows_of
 from tests.support.sessions import session_with
@@ -57,21 +60,26 @@ def test_too_few_arguments_give_the_usage_and_status_1(arguments, capsys):
 
 
 def test_zone_totals_stay_local_and_the_other_feeds_go_to_analytics(spark):
-    clusters = ["--local-cluster=kafka://near:1,near:2", "--analytics-cluster=kafka://far:3"]
+    clusters = [
+        "--local-cluster=kafka://near:1,near:2",
+        "--analytics-cluster=kafka://far:3?kafka.security.protocol=SSL",
+    ]
     config = parse_arguments(["12 seconds", "6 seconds", *clusters, "--total-3=console"])
     assert config.triggers == {1: "1 minute", 2: "12 seconds", 3: "6 seconds"}
     assert open_source(config.lanes[2], config.start, cap=200).options() == {
         "kafka.bootstrap.servers": "near:1,near:2",
         "subscribe": "bay-readings-2",
         "startingOffsets": "latest",
+        "maxRecordsPerPartition": "250000",
         "maxOffsetsPerTrigger": "200",
     }
     app = OccupancyApp(spark, config)
+    secured = {"kafka.security.protocol": "SSL"}
     assert [app.output(feed) for feed in app.feeds()] == [
-        KafkaOutput("near:1,near:2", "zone-display", Mode.UPDATE),
-        KafkaOutput("far:3", "board-display", Mode.UPDATE),
-        KafkaOutput("far:3", "site-totals", Mode.APPEND),
-        KafkaOutput("far:3", "site-totals-2", Mode.APPEND),
+        KafkaOutput(Topic("near:1,near:2", "zone-display"), Mode.UPDATE),
+        KafkaOutput(Topic("far:3", "board-display", secured), Mode.UPDATE),
+        KafkaOutput(Topic("far:3", "site-totals", secured), Mode.APPEND),
+        KafkaOutput(Topic("far:3", "site-totals-2", secured), Mode.APPEND),
         ConsoleOutput(Mode.APPEND),
     ]
 
@@ -128,6 +136,22 @@ def test_a_second_start_publishes_nothing_again_and_logs_late_input(spark, site,
     assert [rows_of(app.published(feed)) for feed in app.feeds()] == first
 
 
+def test_by_the_wall_clock_a_batch_is_final_once_one_comes_five_seconds_later(spark, site):
+    app = _app(spark, site, "--catch-up", "--clock=wall")
+    [feed] = [feed for feed in app.feeds() if feed.name == "total_1"]
+    began = datetime.now(UTC)
+    supervise([app.start(feed)])
+    ended = datetime.now(UTC)
+    assert rows_of(app.published(feed)) == []
+
+    time.sleep(views.FINAL_TOTAL_LATENESS.total_seconds())
+    deliver(site / "local" / LANE_TOPICS[1], [reading("a", 1, at(2))])
+    supervise([app.start(feed)])
+    [(stamp, total)] = rows_of(app.published(feed).select("total_time", views.published_total()))
+    assert began < stamp < ended
+    assert total == 2
+
+
 def test_the_failure_of_one_live_feed_stops_the_others(spark, site):
     # A made-up file that isn't Parquet. A bad message would not fail a feed.
     (site / "local" / LANE_TOPICS[2] / "broken.parquet").write_text("not a table")

@@ -4,12 +4,15 @@ All messages here are made up for the tests, the corrupted ones included.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.operators.readings import decode_readings, valid_readings
 from kerbflow.operators.reports import decode_reports
+from kerbflow.plans.quality.salvage import salvaged_readings
 from kerbflow.plans.slots.stays import stays
 from kerbflow.sources.tables import read_table
 from kerbflow.streaming.tables.archive import readings_archive
+from kerbflow.streaming.tables.quarantine import checked_readings
 from tests.support.comparing import assert_same, expected, rows_of
 from tests.support.sessions import physical_plan, session_with
 from tests.support.tables import START, at, frame, record
@@ -77,6 +80,20 @@ def test_a_key_that_is_not_text_names_no_gateway(spark):
     assert rows_of(gateways) == [("",), ("gw",), (None,), (None,)]
 
 
+def test_salvage_forgives_the_form_but_guesses_nothing(spark):
+    sound = '{"timestamp":1715724000,"nodeId":"a","Payload":{"OCCUPIED":true}}'
+    values = [
+        f'[7,{sound},{sound.replace("true", "false")}]',
+        sound[:-1],
+        sound.replace("true", "2"),
+        sound.replace("1715724000", "1715724000000"),
+        sound.replace('"nodeId":"a"', '"nodeId":"a","NodeID":"b"'),
+    ]
+    quarantined = checked_readings(frame(spark, map(record, values))).withColumn("lane", F.lit(1))
+    found = salvaged_readings(quarantined).select("part_no", "node_id", "occupied", "event_time")
+    assert rows_of(found) == [(1, "a", 1, START), (2, "a", 0, START)]
+
+
 def test_a_message_is_parsed_once_and_only_for_the_fields_in_use(spark, sample_dir):
     readings = valid_readings(read_table(spark, sample_dir, "lane1_records"))
     plan = physical_plan(readings.select("node_id", "occupied"))

@@ -8,10 +8,11 @@ from kerbflow.jobs import JOBS
 from kerbflow.sql_specs import has_spec
 from tests.support.awkward import HOT_SENSOR, awkward_tables
 from tests.support.comparing import assert_same, expected
-from tests.support.sessions import AS_IF_HUGE, session_with, side_by_side
+from tests.support.sessions import AS_IF_HUGE, physical_plan, session_with, side_by_side
 from tests.support.tables import at, write_tables
 
 EXACT_JOBS = [name for name in JOBS if has_spec(name)]
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,8 @@ def results(request, spark, sample_dir, awkward_dir, empty_dir):
 
     def run(job, case):
         data_dir, settings = cases[case]
-        return JOBS[job](session_with(spark, settings), data_dir).toArrow(), expected(data_dir, job)
+        result = JOBS[job](session_with(spark, settings), data_dir)
+        return result.toArrow(), expected(data_dir, job), physical_plan(result)
 
     with side_by_side(request, run) as futures:
         yield futures
@@ -34,9 +36,10 @@ def results(request, spark, sample_dir, awkward_dir, empty_dir):
 @pytest.mark.parametrize("case", ["sample", "awkward", "as_if_huge", "empty"])
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_job_gives_the_rows_of_its_statement(request, results, job, case):
-    actual, wanted = results[request.node.name].result()
+    actual, wanted, plan = results[request.node.name].result()
     assert_same(actual, wanted)
     assert len(wanted) > 0 or case == "empty", f"the tables give {job} nothing to find"
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
 @pytest.mark.parametrize("job", ["zone_assignment_history", "zone_totals_as_of"])
