@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 _INTEGER = r"^ *[+-]?\d+ *\z"
 _INSTANT = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,3})?(Z|[+-]\d\d:\d\d)?\z"
@@ -35,9 +34,14 @@ def object_members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def integer_field(text: Column, data_type: DataType) -> Column:
-    """An integer that fits ``data_type``, with surrounding blanks and leading zeros allowed."""
-    return F.when(text.isin("0", "1") | text.rlike(_INTEGER), text.try_cast(data_type))
+def is_json_object(raw: Column) -> Column:
+    """Whether bytes are one complete JSON object in UTF-8."""
+    return object_members(json_value(raw)).isNotNull()
+
+
+def integer_field(text: Column) -> Column:
+    """A 32-bit integer, with surrounding blanks and leading zeros allowed."""
+    return F.when(text.isin("0", "1") | text.rlike(_INTEGER), text.try_cast("int"))
 
 
 def instant_field(text: Column) -> Column:

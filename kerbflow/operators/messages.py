@@ -1,54 +1,30 @@
-"""Parsing the JSON values of broker records, without letting a bad one stop the job.
+"""Parsing the JSON values of broker records, without letting a bad one stop the job."""
 
-A value is parsed as a variant and not by ``from_json``, whose partial results don't tell a field
-of the wrong type, which spoils only itself, from a text that was cut off, which spoils all.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from kerbflow.functions.fields import evaluated_once, instant_field, integer_field, json_value
+from kerbflow.functions.fields import evaluated_once, is_json_object, utf8_text
 
-_MESSAGE = "message"
+_REJECTED = "_rejected_text"
+_STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _REJECTED,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
-def with_message_fields(records: DataFrame, schema: str, quoted_integers: bool) -> DataFrame:
-    """Add each string, integer and timestamp of the declared ``schema`` as a column of its name.
+def with_message(records: DataFrame, schema: str) -> DataFrame:
+    """Add ``message``: the value read by ``schema``, or null unless it is a whole JSON object.
 
-    A field that is missing or unreadable is null on its own. All are null unless the value is one
-    complete JSON object. ``quoted_integers`` says whether an integer may come in a string.
+    ``from_json`` gives a partial result both for a field of the wrong type, which spoils only
+    itself, and for some texts that were cut off, which spoils all. A second look tells the two
+    apart. It is taken only at the few values that the parser found fault with.
     """
-    fields = _fields_by_path(StructType.fromDDL(schema))
-    texts = {
-        field.name: evaluated_once(F.try_variant_get(_MESSAGE, path, "string"))
-        for path, field in fields.items()
-    }
-    values = {
-        field.name: evaluated_once(_converted(field, path, quoted_integers))
-        for path, field in fields.items()
-        if field.dataType != StringType()
-    }
-    parsed = records.withColumn(_MESSAGE, evaluated_once(json_value(F.col("record_value"))))
-    return parsed.withColumns(texts).withColumns(values).drop(_MESSAGE)
-
-
-def _fields_by_path(schema: StructType, parent: str = "$") -> dict[str, StructField]:
-    fields = {}
-    for field in schema:
-        path = f"{parent}['{field.name}']"
-        is_nested = isinstance(field.dataType, StructType)
-        fields |= _fields_by_path(field.dataType, path) if is_nested else {path: field}
-    return fields
-
-
-def _converted(field: StructField, path: str, quoted_integers: bool) -> Column:
-    text = F.col(field.name)
-    if field.dataType == TimestampType():
-        return instant_field(text)
-    # A cast would take 1.0 and true for 1, so the type that the value was written in decides.
-    written_as = F.schema_of_variant(F.try_variant_get(_MESSAGE, path, "variant"))
-    if quoted_integers:
-        return F.when(written_as.isin("BIGINT", "STRING"), integer_field(text, field.dataType))
-    number = F.try_variant_get(_MESSAGE, path, "bigint")
-    return F.when(written_as == "BIGINT", number.try_cast(field.dataType))
+    text = utf8_text(F.col("record_value"))
+    parsed = F.from_json(text, f"{schema}, {_REJECTED} string", _STRICT_JSON)
+    rejected = F.col("message")[_REJECTED]
+    whole = F.when(rejected.isNull() | is_json_object(rejected), F.col("message"))
+    return records.withColumn("message", evaluated_once(parsed)).withColumn(
+        "message", evaluated_once(whole)
+    )

@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.fields import utf8_text
+from kerbflow.functions.fields import evaluated_once, instant_field, integer_field, utf8_text
 from kerbflow.functions.times import MINUTE, span_number
-from kerbflow.operators.messages import with_message_fields
+from kerbflow.operators.messages import with_message
 from kerbflow.schemas import ARRIVAL_ORDER, SLOT_MESSAGE
 
 # How far a stamp may lie ahead of its arrival and still be believed.
@@ -33,12 +33,12 @@ def decode_readings(records: DataFrame) -> DataFrame:
     """
     if "node_id" in records.columns:
         return records
-    return with_message_fields(records, SLOT_MESSAGE, quoted_integers=True).select(
+    return with_message(records, SLOT_MESSAGE).select(
         *records.columns,
         utf8_text(F.col("record_key")).alias("gateway"),
-        F.col("nodeID").alias("node_id"),
-        "occupied",
-        F.col("timestamp").alias("event_time"),
+        F.col("message.nodeID").alias("node_id"),
+        evaluated_once(integer_field(F.col("message.payload.occupied"))).alias("occupied"),
+        evaluated_once(instant_field(F.col("message.timestamp"))).alias("event_time"),
     )
 
 

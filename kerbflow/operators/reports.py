@@ -8,8 +8,9 @@ later corrects an earlier one for the same car park and time.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.fields import evaluated_once, instant_field
 from kerbflow.functions.times import HOUR, span_start
-from kerbflow.operators.messages import with_message_fields
+from kerbflow.operators.messages import with_message
 from kerbflow.operators.ranking import last_per_key
 from kerbflow.schemas import ARRIVAL_ORDER, TOTAL_MESSAGE
 
@@ -18,11 +19,13 @@ REPORT_KEY = ("carpark_id", "report_time")
 
 def decode_reports(records: DataFrame) -> DataFrame:
     """Add the report to each record. Its time is the event time, or else the processing time."""
-    return with_message_fields(records, TOTAL_MESSAGE, quoted_integers=False).select(
+    message = F.col("message")
+    times = [instant_field(message[name]) for name in ("event-time", "processing-time")]
+    return with_message(records, TOTAL_MESSAGE).select(
         *records.columns,
-        F.col("carparkID").alias("carpark_id"),
-        F.coalesce("event-time", "processing-time").alias("report_time"),
-        F.col("slotOccupancy").alias("occupancy"),
+        message["carparkID"].alias("carpark_id"),
+        evaluated_once(F.coalesce(*times)).alias("report_time"),
+        message["slotOccupancy"].alias("occupancy"),
     )
 
 

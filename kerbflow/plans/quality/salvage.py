@@ -4,7 +4,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from kerbflow.functions.fields import instant_field, integer_field, json_value, object_members
 from kerbflow.operators.readings import is_valid
@@ -35,7 +34,7 @@ def salvaged_readings(quarantined: DataFrame) -> DataFrame:
             *_ORIGIN,
             "part_no",
             _text_at("nodeid").alias("node_id"),
-            F.coalesce(integer_field(flag, IntegerType()), word).alias("occupied"),
+            F.coalesce(integer_field(flag), word).alias("occupied"),
             F.coalesce(instant_field(stamp), epoch).alias("event_time"),
         )
         .where(is_valid() & F.col("event_time").isNotNull())

@@ -9,13 +9,12 @@ BROKER_RECORD = (
 # The order in which the records of one topic arrived. It has no ties.
 ARRIVAL_ORDER = ("broker_time", "partition_no", "record_offset")
 
-# What a gateway publishes for one slot.
-SLOT_MESSAGE = "timestamp timestamp, nodeID string, payload struct<occupied: int>"
+# What a gateway publishes for one slot. Gateways write stamp and flag in several ways, so both are
+# read as text and converted afterwards.
+SLOT_MESSAGE = "timestamp string, nodeID string, payload struct<occupied: string>"
 
 # What a car park publishes as its total. A feed fills one of the two times.
-TOTAL_MESSAGE = (
-    "carparkID bigint, `event-time` timestamp, `processing-time` timestamp, slotOccupancy int"
-)
+TOTAL_MESSAGE = "carparkID bigint, `event-time` string, `processing-time` string, slotOccupancy int"
 
 # One line of the zone file, by position.
 ZONE_ENTRY = "node_id string, zone_id int"

@@ -9,6 +9,9 @@ from kerbflow.streaming.deployment import StreamRun
 from kerbflow.streaming.runner import start_query, supervise
 from kerbflow.workspace import cached
 
+# A batch is cached for seconds, and compressing it would take longer than reading it twice.
+_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 class BatchwiseJob(ABC):
     """A job built on ``foreachBatch``, which keeps its state in tables too.
@@ -49,7 +52,8 @@ class BatchwiseJob(ABC):
         """Run the job on a stream of broker records until it ends, and give the result."""
         run = self.run
         writer = self.decode(records).writeStream.foreachBatch(self._process)
-        supervise([start_query(run.spark, writer, run.checkpoint, run.deployment.trigger)])
+        query = start_query(run.spark, writer, run.checkpoint, run.deployment.trigger, _SETTINGS)
+        supervise([query])
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

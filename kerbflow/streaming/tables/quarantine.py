@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.fields import json_value, object_members
+from kerbflow.functions.fields import is_json_object
 from kerbflow.operators.readings import decode_readings
 from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
@@ -14,7 +14,7 @@ _ORIGIN = "lane int, partition_no int, record_offset bigint, broker_time timesta
 def checked_readings(records: DataFrame) -> DataFrame:
     """The readings with ``value_bytes`` and the ``reason``: the first check they fail, if any."""
     # Only the few values that name no sensor are parsed a second time.
-    is_object = object_members(json_value(F.col("record_value"))).isNotNull()
+    is_object = is_json_object(F.col("record_value"))
     reason = (
         F.when(F.col("value_bytes") == 0, "empty")
         .when(F.col("node_id").isNull(), F.when(is_object, "no_node").otherwise("not_object"))

@@ -3,6 +3,9 @@
 All messages here are made up for the tests, the corrupted ones included.
 """
 
+import json
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +72,39 @@ def test_each_field_of_a_reading_is_null_on_its_own(spark, zone):
     assert _decoded(session, READINGS, decode_readings, *columns) == READINGS
 
 
+def _damaged(message: bytes) -> set[bytes]:
+    """The message cut off at each place, and with the byte there left out or replaced."""
+    fillers = [b"", b" ", b'"', b"\\", b",", b":", b"{", b"}", b"[", b"]", b"0", b"\n", b"\xc3"]
+    ends = [(message[:place], message[place + 1 :]) for place in range(len(message))]
+    mended = {head + filler + tail for head, tail in ends for filler in fillers}
+    return mended | {head for head, _ in ends}
+
+
+def _strict_reading(value: bytes) -> tuple:
+    """Sensor and flag by Python's parser. Like Spark's, it ignores what follows the object."""
+    try:
+        message, _ = json.JSONDecoder().raw_decode(value.decode().lstrip())
+    except ValueError:
+        message = None
+    if not isinstance(message, dict):
+        return None, None
+    payload = message.get("payload")
+    flag = str(payload.get("occupied")) if isinstance(payload, dict) else ""
+    return message.get("nodeID"), int(flag) if re.fullmatch(r" *-?\d+ *", flag) else None
+
+
+def test_a_damaged_message_gives_what_a_strict_parser_finds_in_it(spark):
+    messages = [
+        b'{"timestamp":"2024-05-14 22:00:00","nodeID":"n1","payload":{"occupied":"1"}}',
+        b'{"nodeID": "n1", "payload": {"occupied": 10, "more": [1, {"a": true}]}, "rssi": -7}',
+        b'{"payload":["x",{"occupied":1}],"timestamp":{"s":[1]},"nodeID":"n1"}',
+        b'{"nodeID":"n1","payload":"offline"}',
+    ]
+    values = sorted(value for message in messages for value in _damaged(message))
+    found = _decoded(spark, values, decode_readings, "node_id", "occupied")
+    assert found == {value: _strict_reading(value) for value in values}
+
+
 def test_a_report_takes_only_bare_integers(spark):
     columns = ("carpark_id", "report_time", "occupancy")
     assert _decoded(spark, REPORTS, decode_reports, *columns) == REPORTS
@@ -94,15 +130,15 @@ def test_salvage_forgives_the_form_but_guesses_nothing(spark):
     assert rows_of(found) == [(1, "a", 1, START), (2, "a", 0, START)]
 
 
-def test_a_message_is_parsed_once_and_only_for_the_fields_in_use(spark, sample_dir):
+def test_a_message_is_parsed_once_and_only_the_fields_in_use_are_converted(spark, sample_dir):
     readings = valid_readings(read_table(spark, sample_dir, "lane1_records"))
     plan = physical_plan(readings.select("node_id", "occupied"))
-    assert plan.count("parseJson") == 1
-    assert "timestamp" not in plan
+    assert plan.count("from_json") == 1
+    assert "as timestamp" not in plan
     assert "ReadSchema: struct<record_value:binary>" in plan
 
 
 def test_an_analysis_can_run_on_the_archive_without_parsing(spark, awkward_dir):
     from_archive = stays(readings_archive(spark, awkward_dir).where("lane = 1"))
-    assert "parseJson" not in physical_plan(from_archive)
+    assert "from_json" not in physical_plan(from_archive)
     assert_same(from_archive, expected(awkward_dir, "parking_stays"))
