@@ -28,14 +28,17 @@ def working_day_profiles(peaks: DataFrame, carparks: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Split the profiles by k-means. A cluster is named by its least car park."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Split the profiles by k-means. A cluster is named by its least car park.
+
+    One start can merge two kinds and halve a third, so the tightest split of several is kept.
+    """
     profiles = checkpointed(profiles).withColumn("features", array_to_vector(F.col("profile")))
     if profiles.isEmpty():
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=50)
-        assigned = kmeans.fit(profiles).transform(profiles)
+        fits = [KMeans(k=clusters, seed=seed, maxIter=50).fit(profiles) for seed in range(starts)]
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     centres = assigned.groupBy("prediction").agg(
         F.min("carpark_id").alias("cluster_id"),
         F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("centre"),

@@ -74,14 +74,14 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write its result as Parquet or show the first rows."""
     given = parse_arguments(arguments)
-    spark = build_session(f"kerbflow-{given.job}")
-    log_progress(spark)
     options = {"deployment": given.deployment} if given.deployment else {}
-    result = JOBS[given.job](spark, given.data_dir, **options)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=False)
+    with build_session(f"kerbflow-{given.job}") as spark:
+        log_progress(spark)
+        result = JOBS[given.job](spark, given.data_dir, **options)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kerbflow.sinks.batches import BatchLog, Snapshots
 from kerbflow.streaming.deployment import StreamRun
-from kerbflow.streaming.runner import start_query, supervise
+from kerbflow.streaming.runner import start_query
 from kerbflow.workspace import cached
 
 # A batch is cached for seconds, and compressing it would take longer than reading it twice.
@@ -53,7 +53,7 @@ class BatchwiseJob(ABC):
         run = self.run
         writer = self.decode(records).writeStream.foreachBatch(self._process)
         query = start_query(run.spark, writer, run.checkpoint, run.deployment.trigger, _SETTINGS)
-        supervise([query])
+        run.wait_for(query)
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

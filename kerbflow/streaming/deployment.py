@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.operators.zones import memberships
 from kerbflow.sinks.outputs import AppendTable, ChangeLog, StoredOutput
 from kerbflow.sources.tables import LANES, table_path, union_of_lanes
 from kerbflow.sources.topics import Start, open_source
-from kerbflow.sources.zone_file import read_zone_file, stored_entries
+from kerbflow.sources.zone_file import WatchedZoneFile, stored_entries, unpack_zone_file
 from kerbflow.streaming.runner import publish, supervise
 from kerbflow.workspace import run_folder
 
@@ -59,6 +60,7 @@ class StreamRun:
         self.folder = deployment.folder or run_folder(spark, name)
         self.checkpoint = f"{self.folder}/checkpoint"
         self.output_path = f"{self.folder}/output"
+        self._watched: WatchedZoneFile | None = None
 
     def address(self, table: str) -> str:
         """The topic or folder that stands for a table."""
@@ -73,10 +75,19 @@ class StreamRun:
         """The records of several lanes as one stream, with a ``lane`` column."""
         return union_of_lanes(self.records, lanes)
 
+    def zone_file(self) -> str:
+        """The deployment's zone file, or else a new one with the lines in the data folder."""
+        return self.deployment.zone_file or unpack_zone_file(self.spark, self.data_dir)
+
+    def zone_file_entries(self) -> DataFrame:
+        """The entries of the zone file. The job follows the file if it is replaced."""
+        self._watched = WatchedZoneFile(self.spark, self.zone_file())
+        return self._watched.entries
+
     def zone_entries(self) -> DataFrame:
-        """The entries of the zone map."""
+        """The entries of the deployment's zone file, or else straight from the data folder."""
         if self.deployment.zone_file:
-            return read_zone_file(self.spark, self.deployment.zone_file)
+            return self.zone_file_entries()
         return stored_entries(self.spark, self.data_dir)
 
     def zone_members(self) -> DataFrame:
@@ -97,5 +108,13 @@ class StreamRun:
         self, rows: DataFrame, output: StoredOutput, settings: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Run the stream ``rows`` into ``output`` until it ends, and read ``output`` back."""
-        supervise([publish(rows, output, self.checkpoint, self.deployment.trigger, settings)])
+        self.wait_for(publish(rows, output, self.checkpoint, self.deployment.trigger, settings))
         return output.read(self.spark, rows.schema)
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Wait until the job's query has ended, and raise its error if it fails."""
+        if not supervise([query], lambda: self._watched is None or self._watched.follow()):
+            raise RuntimeError(
+                "The new zone map is too large to broadcast. "
+                "Start the job again, and it resumes with a shuffle join."
+            )

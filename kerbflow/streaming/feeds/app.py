@@ -105,6 +105,6 @@ class OccupancyApp:
 def main(arguments: Sequence[str] | None = None) -> None:
     """The command line entry point."""
     config = parse_arguments(arguments)
-    spark = build_session(f"kerbflow-carpark-{config.carpark_id}")
-    log_progress(spark)
-    OccupancyApp(spark, config).run()
+    with build_session(f"kerbflow-carpark-{config.carpark_id}") as spark:
+        log_progress(spark)
+        OccupancyApp(spark, config).run()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.sources.tables import LANES, lane_table
-from kerbflow.sources.zone_file import unpack_zone_file
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.app import OccupancyApp
@@ -43,7 +42,7 @@ def occupancy_app(
 ) -> DataFrame:
     """Run the whole application, and list the total in each record of its five feeds."""
     run = StreamRun(spark, data_dir, "occupancy_app", deployment)
-    app = _app(run, fast_triggers, deployment.zone_file or unpack_zone_file(spark, data_dir))
+    app = _app(run, fast_triggers, run.zone_file())
     app.run()
     published = [app.published(feed).withColumn("feed", F.lit(feed.name)) for feed in app.feeds()]
     return reduce(DataFrame.unionByName, published).select(
@@ -64,8 +63,7 @@ def broker_topic_delivery(
     without a broker.
     """
     run = StreamRun(spark, data_dir, "broker_topic_delivery", deployment)
-    zone_file = deployment.zone_file or unpack_zone_file(spark, data_dir)
-    app = _app(run, FAST_TRIGGERS, zone_file, clusters)
+    app = _app(run, FAST_TRIGGERS, run.zone_file(), clusters)
     app.run()
     delivered = [
         app.published(feed).select(*map(F.lit, FEED_ROUTES[feed.name]), "key", "value")

@@ -7,7 +7,6 @@ from kerbflow.operators.lookup import lookup
 from kerbflow.operators.readings import named_readings, timed_readings
 from kerbflow.operators.totals import Clock, as_int, carpark_totals, clocked_readings, zone_totals
 from kerbflow.sinks.outputs import ChangeLog
-from kerbflow.sources.zone_file import read_zone_file, unpack_zone_file
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.runner import LARGE_STATE, SMALL_STATE
@@ -18,8 +17,7 @@ def zone_display_feed(
 ) -> DataFrame:
     """Publish each zone's total per minute of lane 1, and list the last record of each."""
     run = StreamRun(spark, data_dir, "zone_display_feed", deployment)
-    entries = read_zone_file(spark, deployment.zone_file or unpack_zone_file(spark, data_dir))
-    records = views.zone_view(run.records("lane1_records"), entries).records()
+    records = views.zone_view(run.records("lane1_records"), run.zone_file_entries()).records()
     return run.update(records, views.RECORD_KEY, LARGE_STATE).select("key", "value")
 
 

@@ -13,8 +13,8 @@ from kerbflow.streaming.runner import LARGE_STATE
 
 JOIN_SETTINGS = {
     **LARGE_STATE,
-    # One store per partition for both sides of the join, in place of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Every reading enters the state, and counting its rows would cost a lookup for each.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # An inner join holds no row back, so a batch without input has nothing to release.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

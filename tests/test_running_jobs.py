@@ -1,6 +1,7 @@
 """The command line for single jobs, and where jobs keep their files."""
 
 import re
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from tests.support.comparing import assert_same, expected
 
 
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(run, "build_session", lambda name: spark.newSession())
+    monkeypatch.setattr(run, "build_session", lambda name: nullcontext(spark.newSession()))
     run.main(["zone_map_audit", awkward_dir, f"--output={tmp_path}/result"])
     assert_same(spark.read.parquet(f"{tmp_path}/result"), expected(awkward_dir, "zone_map_audit"))
 
