@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -18,7 +19,7 @@ def micros(span: timedelta) -> int:
 
 def interval_text(span: timedelta) -> str:
     """``span`` as Spark's windows and watermarks take it."""
-    return f"{span // timedelta(milliseconds=1)} milliseconds"
+    return f"{span // MILLISECOND} milliseconds"
 
 
 def floor_div(value: Column, divisor: int | Column) -> Column:

@@ -87,7 +87,9 @@ def smoothed_forecasts(
 ) -> DataFrame:
     """The 24 hours after each car park's last peak, by additive smoothing with a daily season.
 
-    Each peak moves the level, and the term of its hour of day, by a share of the error.
+    Each peak moves the level, and the term of its hour of day, by a share of the error. That has to
+    happen in order, so a car park's series is folded in one row. It grows only with the calendar,
+    by 8,784 points a year at most.
     """
     day_of_hours = F.sequence(F.lit(1), F.lit(_SEASON_HOURS))
 

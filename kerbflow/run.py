@@ -10,6 +10,7 @@ from kerbflow.schemas import TABLES
 from kerbflow.session import build_session
 from kerbflow.sources.topics import Start
 from kerbflow.streaming.deployment import LIVE_TRIGGER, Deployment, live
+from kerbflow.streaming.feeds.config import milliseconds
 from kerbflow.streaming.progress import log_progress
 
 
@@ -52,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--zone-file", help="read a CSV file in place of the zone map")
     add("--start", type=Start, choices=list(Start), help="default: newest if live, else earliest")
     add("--batch-cap", type=int, help="most records (Kafka) or files (folder) in a batch")
+    add("--lateness-ms", dest="lateness", type=milliseconds, help="how far the input may lag")
     return parser
 
 
@@ -59,9 +61,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     """What a command line asks for, with the options of streaming jobs as one ``deployment``."""
     parser = _parser()
     given = parser.parse_args(arguments)
-    given.addresses = dict(given.addresses or [])
+    given.addresses = given.addresses and dict(given.addresses)
     options = {field.name: getattr(given, field.name) for field in fields(Deployment)}
-    choices = {name: value for name, value in options.items() if value}
+    choices = {name: value for name, value in options.items() if value is not None}
     if choices and "deployment" not in inspect.signature(JOBS[given.job]).parameters:
         parser.error(f"{given.job} takes none of the options of streaming jobs")
     if given.trigger and not given.folder:

@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where a later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams plan every batch anew. Keep their compiled code, and let them share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let Spark remove a lineage checkpoint once no DataFrame refers to it.

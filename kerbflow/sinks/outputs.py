@@ -47,7 +47,7 @@ class KafkaOutput:
 
 @dataclass(frozen=True)
 class ConsoleOutput:
-    """The console, with long values shown uncut."""
+    """The console, with long values shown uncut. Spark gathers each batch, so keep it small."""
 
     mode: Mode
 

@@ -20,7 +20,7 @@ class FullSigns(BatchwiseJob):
 
     Each sensor counts with its last reading of a minute. More readings may still come for the
     newest minute, so its switches are provisional: its readings are kept, and the next batch
-    judges it again.
+    decides it again.
     """
 
     def __init__(self, run: StreamRun, members: DataFrame) -> None:

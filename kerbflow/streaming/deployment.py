@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.operators.totals import DEFAULT_LATENESS
 from kerbflow.operators.zones import memberships
 from kerbflow.sinks.outputs import AppendTable, ChangeLog, StoredOutput
 from kerbflow.sources.tables import LANES, table_path, union_of_lanes
@@ -30,6 +32,7 @@ class Deployment:
         zone_file: A CSV file to read in place of the data folder's zone map.
         start: Where each source is entered on the first start.
         batch_cap: The most records (Kafka) or files (folder) that a batch takes from a source.
+        lateness: How far a job with a watermark lets its input lag. Jobs that need more use more.
     """
 
     folder: str | None = None
@@ -38,6 +41,7 @@ class Deployment:
     zone_file: str | None = None
     start: Start = Start.EARLIEST
     batch_cap: int | None = None
+    lateness: timedelta = DEFAULT_LATENESS
 
 
 TRIAL = Deployment()

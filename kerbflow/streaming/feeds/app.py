@@ -51,18 +51,13 @@ class OccupancyApp:
     def feeds(self) -> list[Feed]:
         """Displays get each total as it changes; the long-term store gets it once, when final."""
         config = self.config
-        display = {"clock": config.clock, "lateness": config.lateness}
+        timing = {"clock": config.clock, "lateness": config.lateness}
 
         def zones(records: DataFrame) -> views.View:
-            return views.zone_view(records, self.zone_file.entries, **display)
-
-        board = partial(views.board_view, board_id=config.board_id, **display)
-        minutes = partial(
-            views.minute_total_view,
-            carpark_id=config.carpark_id,
-            clock=config.clock,
-            lateness=max(config.lateness, views.FINAL_TOTAL_LATENESS),
-        )
+            return views.zone_view(records, self.zone_file.entries, **timing)
+
+        board = partial(views.board_view, board_id=config.board_id, **timing)
+        minutes = partial(views.minute_total_view, carpark_id=config.carpark_id, **timing)
         instants = partial(
             views.instant_total_view, carpark_id=config.carpark_id, lateness=config.lateness
         )

@@ -53,6 +53,11 @@ class _Parser(argparse.ArgumentParser):
         self.exit(1, f"{self.prog}: error: {message}\n")
 
 
+def milliseconds(text: str) -> timedelta:
+    """The length of time that an option gives in milliseconds."""
+    return timedelta(milliseconds=int(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = _Parser(
         prog="kerbflow",
@@ -79,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--start", type=Start, choices=list(Start), default=Start.NEWEST)
     add("--batch-cap", type=int, help="most records (Kafka) or files (folder) in a batch")
     add("--clock", type=Clock, choices=list(Clock), default=Clock.ARRIVAL)
-    add("--lateness-ms", type=int, default=DEFAULT_LATENESS // timedelta(milliseconds=1))
+    add("--lateness-ms", dest="lateness", type=milliseconds, default=DEFAULT_LATENESS)
     add("--carpark-id", type=int, default=DEFAULT_CARPARK_ID)
     add("--board-id", default=DEFAULT_BOARD_ID, help="address of the LED board")
     add("--catch-up", action="store_true", help="work off the present input, then end")
@@ -102,7 +107,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> AppConfig:
         start=given["start"],
         batch_cap=given["batch_cap"],
         clock=given["clock"],
-        lateness=timedelta(milliseconds=given["lateness_ms"]),
+        lateness=given["lateness"],
         carpark_id=given["carpark_id"],
         board_id=given["board_id"],
         catch_up=given["catch_up"],

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.times import MILLISECOND
 from kerbflow.sources.tables import LANES, lane_table
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
@@ -88,7 +89,8 @@ def _app(
         "checkpoint-root": run.checkpoint,
         "start": deployment.start,
         "batch-cap": deployment.batch_cap,
+        "lateness-ms": deployment.lateness // MILLISECOND,
     }
-    given = [f"--{name}={value}" for name, value in options.items() if value]
+    given = [f"--{name}={value}" for name, value in options.items() if value is not None]
     timing = f"--lane1-trigger={deployment.trigger}" if deployment.trigger else "--catch-up"
     return OccupancyApp(run.spark, parse_arguments([*fast_triggers, timing, *given]))

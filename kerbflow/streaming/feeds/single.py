@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.lookup import lookup
 from kerbflow.operators.readings import named_readings, timed_readings
-from kerbflow.operators.totals import Clock, as_int, carpark_totals, clocked_readings, zone_totals
+from kerbflow.operators.totals import (
+    DEFAULT_CARPARK_ID,
+    Clock,
+    as_int,
+    carpark_totals,
+    clocked_readings,
+    zone_totals,
+)
 from kerbflow.sinks.outputs import ChangeLog
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
@@ -17,8 +24,9 @@ def zone_display_feed(
 ) -> DataFrame:
     """Publish each zone's total per minute of lane 1, and list the last record of each."""
     run = StreamRun(spark, data_dir, "zone_display_feed", deployment)
-    records = views.zone_view(run.records("lane1_records"), run.zone_file_entries()).records()
-    return run.update(records, views.RECORD_KEY, LARGE_STATE).select("key", "value")
+    lane = run.records("lane1_records")
+    view = views.zone_view(lane, run.zone_file_entries(), lateness=deployment.lateness)
+    return run.update(view.records(), views.RECORD_KEY, LARGE_STATE).select("key", "value")
 
 
 def led_display_feed(
@@ -29,18 +37,22 @@ def led_display_feed(
 ) -> DataFrame:
     """Send the LED board the total per minute of lane 1, and list the last line of each."""
     run = StreamRun(spark, data_dir, "led_display_feed", deployment)
-    records = views.board_view(run.records("lane1_records"), board_id).records()
-    published = run.update(records, views.RECORD_KEY, SMALL_STATE)
+    view = views.board_view(run.records("lane1_records"), board_id, lateness=deployment.lateness)
+    published = run.update(view.records(), views.RECORD_KEY, SMALL_STATE)
     return published.select(F.col("total_time").alias("processing_time"), "key", "value")
 
 
 def carpark_total_feed(
-    spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
+    spark: SparkSession,
+    data_dir: str,
+    deployment: Deployment = TRIAL,
+    carpark_id: int = DEFAULT_CARPARK_ID,
 ) -> DataFrame:
     """Publish the final total of each minute of lane 1. The newest is still open, so absent."""
     run = StreamRun(spark, data_dir, "carpark_total_feed", deployment)
-    records = views.minute_total_view(run.records("lane1_records")).records()
-    return run.append(records, SMALL_STATE).select("key", "value")
+    lane = run.records("lane1_records")
+    view = views.minute_total_view(lane, carpark_id, lateness=deployment.lateness)
+    return run.append(view.records(), SMALL_STATE).select("key", "value")
 
 
 def batch_totals(records: DataFrame) -> DataFrame:
@@ -68,7 +80,7 @@ def zone_totals_by_event_time(
     """Publish the final total of each zone per message instant of lane 2."""
     run = StreamRun(spark, data_dir, "zone_totals_by_event_time", deployment)
     readings = timed_readings(run.records("lane2_records"))
-    totals = zone_totals(readings, run.zone_entries(), "event_time")
+    totals = zone_totals(readings, run.zone_entries(), "event_time", deployment.lateness)
     return run.append(totals.select("event_time", "zone_id", as_int("zone_occupancy")), LARGE_STATE)
 
 

@@ -25,7 +25,7 @@ from kerbflow.operators.totals import (
 # The address to which the LED board listens.
 DEFAULT_BOARD_ID = "80:7d:3a:f3:91:c0"
 
-# How far the processing time must have moved on before a minute's total is final.
+# How far the processing time must at least have moved on before a minute's total is final.
 FINAL_TOTAL_LATENESS = timedelta(seconds=5)
 
 RECORD_SCHEMA = "key string, value string, total_time timestamp"
@@ -86,11 +86,12 @@ def minute_total_view(
     records: DataFrame,
     carpark_id: int = DEFAULT_CARPARK_ID,
     clock: Clock = Clock.ARRIVAL,
-    lateness: timedelta = FINAL_TOTAL_LATENESS,
+    lateness: timedelta = DEFAULT_LATENESS,
 ) -> View:
     """The car park's total per processing time, for the long-term store."""
     readings = clocked_readings(records, clock)
-    totals = carpark_totals(readings, "processing_time", lateness, carpark_id)
+    final_after = max(lateness, FINAL_TOTAL_LATENESS)
+    totals = carpark_totals(readings, "processing_time", final_after, carpark_id)
     return _total_view(totals, "processing_time", "processing-time")
 
 

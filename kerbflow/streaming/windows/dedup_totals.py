@@ -35,4 +35,5 @@ def dedup_totals_stream(
 ) -> DataFrame:
     """Publish lane 3's final totals per minute without repeats. Open minutes are absent."""
     run = StreamRun(spark, data_dir, "dedup_totals_stream", deployment)
-    return run.append(deduplicated_minute_totals(run.records("lane3_records")), LARGE_STATE)
+    totals = deduplicated_minute_totals(run.records("lane3_records"), deployment.lateness)
+    return run.append(totals, LARGE_STATE)

@@ -55,5 +55,6 @@ def gateway_sessions_stream(
 ) -> DataFrame:
     """Store the gateways' sessions in lane 1 as they end, and list them with the open ones."""
     run = StreamRun(spark, data_dir, "gateway_sessions_stream", deployment)
-    ended = run.append(gateway_sessions(run.records("lane1_records")), SESSION_SETTINGS)
+    sessions = gateway_sessions(run.records("lane1_records"), lateness=deployment.lateness)
+    ended = run.append(sessions, SESSION_SETTINGS)
     return ended.unionByName(open_sessions(spark, run.checkpoint))

@@ -11,6 +11,9 @@ from kerbflow.operators.totals import WATERMARK_TIME, watermarked
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.runner import LARGE_STATE
 
+# How long, in event time, a reading at least waits for a partner that comes out of order.
+LANE_LAG = timedelta(minutes=30)
+
 JOIN_SETTINGS = {
     **LARGE_STATE,
     # Every reading enters the state, and counting its rows would cost a lookup for each.
@@ -24,7 +27,7 @@ def disagreements(
     lane2_records: DataFrame,
     lane3_records: DataFrame,
     tolerance: timedelta = timedelta(seconds=30),
-    lateness: timedelta = timedelta(minutes=30),
+    lateness: timedelta = LANE_LAG,
 ) -> DataFrame:
     """Pairs of valid readings of one sensor, at most ``tolerance`` apart, with different flags.
 
@@ -70,5 +73,6 @@ def lane_disagreement_stream(
 ) -> DataFrame:
     """Match lanes 2 and 3 as they stream, and report the readings on which they disagree."""
     run = StreamRun(spark, data_dir, "lane_disagreement_stream", deployment)
-    pairs = disagreements(run.records("lane2_records"), run.records("lane3_records"))
+    lane2, lane3 = run.records("lane2_records"), run.records("lane3_records")
+    pairs = disagreements(lane2, lane3, lateness=max(deployment.lateness, LANE_LAG))
     return run.append(pairs, JOIN_SETTINGS)

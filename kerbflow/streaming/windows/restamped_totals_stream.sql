@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT
         *,
         event_time BETWEEN broker_time - INTERVAL 1 HOUR AND broker_time + INTERVAL 1 MINUTE
@@ -11,5 +11,5 @@ SELECT
     count(*) AS reading_count,
     count(*) FILTER (is_believed IS NOT TRUE) AS restamped_count,
     sum(occupied)::BIGINT AS slot_occupancy
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -44,5 +44,6 @@ def zone_sliding_occupancy_stream(
 ) -> DataFrame:
     """Publish each zone's share of taken readings over 15 minutes of lane 1, every five."""
     run = StreamRun(spark, data_dir, "zone_sliding_occupancy_stream", deployment)
-    shares = sliding_zone_shares(run.records("lane1_records"), run.zone_members())
+    lane = run.records("lane1_records")
+    shares = sliding_zone_shares(lane, run.zone_members(), lateness=deployment.lateness)
     return run.update(shares, ["zone_id", "window_start"], LARGE_STATE)

@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,7 +42,7 @@ def sample_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root: Path) -> str:
-    """Enough sensors to fill a sketch, and enough verdicts to judge a model."""
+    """Enough sensors to fill a sketch, and enough verdicts to measure a model."""
     return str(data_root / "sf0.1")
 
 

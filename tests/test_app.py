@@ -3,6 +3,7 @@
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.app import OccupancyApp, main
 from kerbflow.streaming.feeds.config import LANE_TOPICS, parse_arguments
 from kerbflow.streaming.feeds.replays import broker_topic_delivery
+from kerbflow.streaming.feeds.single import readings_with_zone
 from kerbflow.streaming.progress import ProgressLog
 from kerbflow.streaming.runner import supervise
 from tests.support.brokers import KAFKA_RECORD, stand_in_for_kafka
@@ -25,6 +27,8 @@ from tests.support.sessions import session_with
 from tests.support.tables import at, deliver, reading
 from tests.support.waiting import wait_until
 
+LARGE_MAP = "a,333\n" + "".join(f"s{number},4\n" for number in range(100))
+
 
 def _replace_zone_file(site: Path, text: str) -> None:
     (site / "zones.new").write_text(text)
@@ -186,7 +190,7 @@ def test_live_feeds_follow_the_zone_file_even_beyond_the_broadcast_limit(spark,
             send(2)
             assert run_ids() == first_runs
 
-            _replace_zone_file(site, "a,333\n" + "".join(f"s{n},4\n" for n in range(100)))
+            _replace_zone_file(site, LARGE_MAP)
             wait_until(lambda: len(run_ids() - first_runs) == 5)
             send(3)
         finally:
@@ -194,3 +198,25 @@ def test_live_feeds_follow_the_zone_file_even_beyond_the_broadcast_limit(spark,
                 query.stop()
         running.result()
     assert zone_totals() == [(at(1), "1", 1), (at(2), "1", 1), (at(3), "22", 1), (at(4), "333", 1)]
+
+
+def test_a_single_live_job_stops_rather_than_broadcast_an_outgrown_map(spark, site):
+    session = session_with(spark, {BROADCAST_BYTES: "500"})
+    lane = site / "local" / LANE_TOPICS[1]
+    deployment = Deployment(
+        f"{site}/job", addresses={"lane1_records": str(lane)}, zone_file=f"{site}/zones.csv"
+    )
+    with ThreadPoolExecutor() as pool:
+        live = replace(deployment, trigger="1 second")
+        running = pool.submit(readings_with_zone, session, str(site), live)
+        try:
+            wait_until(lambda: any(query.lastProgress for query in session.streams.active))
+            _replace_zone_file(site, LARGE_MAP)
+            with pytest.raises(RuntimeError, match="too large to broadcast"):
+                running.result(timeout=60)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    deliver(lane, [reading("a", 1, at(2))])
+    tagged = readings_with_zone(session, str(site), deployment)
+    assert rows_of(tagged.select("broker_time", "zone_id")) == [(at(), 1), (at(1), 1), (at(2), 333)]

@@ -1,14 +1,14 @@
 """When streams publish, and what they drop, followed delivery by delivery."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.jobs import JOBS
 from kerbflow.sources.topics import Start
-from kerbflow.streaming.deployment import Deployment
+from kerbflow.streaming.deployment import TRIAL, Deployment
 from tests.support.comparing import assert_same, expected, rows_of
 from tests.support.tables import at, reading, record, write_tables
 
@@ -17,8 +17,8 @@ from tests.support.tables import at, reading, record, write_tables
 def resume(spark, tmp_path):
     """Add rows to the tables, start a job from its checkpoint, and give all that it published."""
 
-    def start(job, start=Start.EARLIEST, **tables):
-        deployment = Deployment(folder=str(tmp_path / "run"), start=start)
+    def start(job, start=Start.EARLIEST, lateness=TRIAL.lateness, **tables):
+        deployment = Deployment(folder=str(tmp_path / "run"), start=start, lateness=lateness)
         return rows_of(JOBS[job](spark, write_tables(tmp_path / "data", **tables), deployment))
 
     return start
@@ -48,6 +48,17 @@ def test_each_fast_lane_has_a_watermark_of_its_own(resume):
     ]
 
 
+def test_a_longer_lateness_holds_a_total_open_for_stragglers(resume):
+    def totals(*minutes):
+        records = [reading("a", 1, at(minute)) for minute in minutes]
+        job = "event_time_total_feeds"
+        published = resume(job, lateness=timedelta(minutes=5), lane2_records=records)
+        return [json.loads(value)["slotOccupancy"] for _, _, value in published]
+
+    assert totals(0, 4) == []
+    assert totals(0, 5) == [2]
+
+
 def test_only_the_first_start_skips_the_backlog(resume):
     def lines(*records):
         return [row[2] for row in resume("led_display_feed", Start.NEWEST, lane1_records=records)]
