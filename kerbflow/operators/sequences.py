@@ -14,16 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = "spark.kerbflow.rowsPerSlice"
-SLICE = "slice_no"
+from kerbflow.operators.hot_keys import PROBES_PER_SLICE, thin_probes
 
-# Well below a task's share, so that slices which hash to the same partition do no harm.
-_DEFAULT_ROWS_PER_SLICE = 100_000
-# An input that would fill no more slices than this is small enough for one task, and isn't probed.
-_FEWEST_SLICES = 8
-# Slices grow rather than pass this number, which bounds the cut points that are broadcast.
-_MOST_SLICES = 200_000
-_PROBES_PER_SLICE = 32
+SLICE = "slice_no"
 
 
 @dataclass(frozen=True)
@@ -174,28 +167,22 @@ def sliced_where_hot(
 ) -> Sequences:
     """All rows of ``prepare(*sources)``, with each key cut about every ``rowsPerSlice`` rows.
 
-    The places to cut are found as a range partitioner finds them, from a thin probe of the
-    sources. The probe is drawn before ``prepare``, so hardly any message is parsed twice. It only
-    decides where the work is divided: every row is kept, and any cuts give the same results.
+    The places to cut come from a probe of the sources, which bounds their number. It is drawn
+    before ``prepare``, so hardly any message is parsed twice.
     """
     rows = prepare(*sources)
-    spark = rows.sparkSession
-    total = sum(source.count() for source in sources)
-    wanted = int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-    slice_rows = max(wanted, total // _MOST_SLICES, _PROBES_PER_SLICE)
     whole = Sequences(rows, (key,), tuple(order))
-    if total <= _FEWEST_SLICES * slice_rows:
+    probes = thin_probes(sources)
+    if not probes:
         return whole
 
-    fraction = _PROBES_PER_SLICE / slice_rows
-    probe = prepare(*(source.sample(fraction=fraction, seed=1) for source in sources))
     # Fetching the cuts fixes them, so a task that is run again slices its rows as before.
-    cuts = _cut_points(probe, key, order).toArrow()
+    cuts = _cut_points(prepare(*probes), key, order).toArrow()
     if cuts.num_rows == 0:
         return whole
 
     most_cuts = max(len(points) for points in cuts["cuts"])
-    known_cuts = spark.createDataFrame(cuts)
+    known_cuts = rows.sparkSession.createDataFrame(cuts)
     rows = rows.join(F.broadcast(known_cuts), F.col(key).eqNullSafe(F.col("cut_key")), "left")
     rows = _with_slice_number(rows, order, most_cuts).drop("cut_key", "cuts")
     later_slices = known_cuts.select("cut_key", F.explode(F.sequence(F.lit(1), F.size("cuts"))))
@@ -207,7 +194,7 @@ def _cut_points(probe: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return (
         probe.withColumn("position", position)
-        .where(F.col("position") % _PROBES_PER_SLICE == 0)
+        .where(F.col("position") % PROBES_PER_SLICE == 0)
         .groupBy(F.col(key).alias("cut_key"))
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("cuts"))
     )

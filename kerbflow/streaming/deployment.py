@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow import files
 from kerbflow.operators.totals import DEFAULT_LATENESS
 from kerbflow.operators.zones import memberships
 from kerbflow.sinks.outputs import AppendTable, ChangeLog, StoredOutput
@@ -66,6 +67,10 @@ class StreamRun:
         self.output_path = f"{self.folder}/output"
         self._watched: WatchedZoneFile | None = None
 
+    def has_started_before(self) -> bool:
+        """Whether an earlier run has begun a batch in this checkpoint."""
+        return bool(files.matching(self.spark, f"{self.checkpoint}/offsets/[0-9]*"))
+
     def address(self, table: str) -> str:
         """The topic or folder that stands for a table."""
         return self.deployment.addresses.get(table) or table_path(self.data_dir, table)

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import interval_text, micros, shifted, span_number
+from kerbflow.operators.hot_keys import SALTS, hot_join_keys, salted, thin_probes
 from kerbflow.operators.readings import is_valid, timed_readings
 from kerbflow.operators.totals import WATERMARK_TIME, watermarked
+from kerbflow.sinks.batches import Snapshots
+from kerbflow.sources.tables import read_table
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.runner import LARGE_STATE
 
+# How far apart the stamps of two readings may lie if they are to be compared.
+TOLERANCE = timedelta(seconds=30)
+
 # How long, in event time, a reading at least waits for a partner that comes out of order.
 LANE_LAG = timedelta(minutes=30)
 
@@ -22,41 +28,59 @@ JOIN_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_TABLES = ("lane2_records", "lane3_records")
+_SPAN = 4 * TOLERANCE
+_KEY = ("node_id", "span", "lane3_occupied")
+_HOT_KEYS = (
+    "node_id string, span bigint, lane3_occupied int, left_slices bigint, right_slices bigint"
+)
+
 
 def disagreements(
     lane2_records: DataFrame,
     lane3_records: DataFrame,
-    tolerance: timedelta = timedelta(seconds=30),
     lateness: timedelta = LANE_LAG,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Pairs of valid readings of one sensor, at most ``tolerance`` apart, with different flags.
+    """Pairs of valid readings of one sensor, at most ``TOLERANCE`` apart, with different flags.
 
     The join key holds the flag that is sought and a span of time besides the sensor. Agreeing
-    readings therefore never meet, and a talkative sensor is spread over the partitions. A
-    reading leaves the state once the other lane is ``lateness`` past it.
+    readings therefore never meet, and a talkative sensor is spread over the partitions. Keys that
+    are crowded all the same, as by a flood of copies, are salted if ``hot_keys`` lists them. A
+    reading leaves the state once both lanes are ``lateness`` past it.
     """
-    span = 4 * tolerance
-    reach = F.sequence(
-        span_number(shifted("lane2_time", -tolerance), span),
-        span_number(shifted("lane2_time", tolerance), span),
-    )
-    lane2 = _side(lane2_records, "lane2", lateness).select(
-        "*", F.explode(reach).alias("span"), (1 - F.col("lane2_occupied")).alias("lane3_occupied")
-    )
-    lane3 = _side(lane3_records, "lane3", lateness).select(
-        "*", span_number("lane3_time", span).alias("span")
-    )
-    margin = F.expr(f"INTERVAL {interval_text(tolerance)}")
+    lane2, lane3 = _keyed_sides(lane2_records, lane3_records, lateness)
+    key = list(_KEY)
+    if hot_keys is not None:
+        lane2 = salted(lane2, "left", hot_keys, _KEY, ["lane2_partition", "lane2_offset"])
+        lane3 = salted(lane3, "right", hot_keys, _KEY, ["lane3_partition", "lane3_offset"])
+        key += SALTS
+    margin = F.expr(f"INTERVAL {interval_text(TOLERANCE)}")
     bounds_state = F.col("lane3_mark").between(lane2.lane2_mark - margin, lane2.lane2_mark + margin)
     apart = F.abs(F.unix_micros("lane2_time") - F.unix_micros("lane3_time"))
     fields = ("partition", "offset", "time", "occupied")
     return (
-        lane2.join(lane3, ["node_id", "span", "lane3_occupied"])
-        .where(bounds_state & (apart <= micros(tolerance)))
+        lane2.join(lane3, key)
+        .where(bounds_state & (apart <= micros(TOLERANCE)))
         .select("node_id", *[f"{lane}_{field}" for lane in ("lane2", "lane3") for field in fields])
     )
 
 
+def _keyed_sides(
+    lane2_records: DataFrame, lane3_records: DataFrame, lateness: timedelta = LANE_LAG
+) -> tuple[DataFrame, DataFrame]:
+    """Both lanes with the join key. A lane 2 reading is in each span that it can reach."""
+    reach = F.sequence(
+        span_number(shifted("lane2_time", -TOLERANCE), _SPAN),
+        span_number(shifted("lane2_time", TOLERANCE), _SPAN),
+    )
+    lane2 = _side(lane2_records, "lane2", lateness).select(
+        "*", F.explode(reach).alias("span"), (1 - F.col("lane2_occupied")).alias("lane3_occupied")
+    )
+    lane3 = _side(lane3_records, "lane3", lateness)
+    return lane2, lane3.withColumn("span", span_number("lane3_time", _SPAN))
+
+
 def _side(records: DataFrame, lane: str, lateness: timedelta) -> DataFrame:
     return watermarked(timed_readings(records).where(is_valid()), "event_time", lateness).select(
         "node_id",
@@ -68,11 +92,24 @@ def _side(records: DataFrame, lane: str, lateness: timedelta) -> DataFrame:
     )
 
 
+def _hot_keys_of_backlog(run: StreamRun) -> DataFrame | None:
+    """The keys that were hot in the stored lanes at the job's first start, if it reads those.
+
+    The salts become part of the join's state, so every later start must use the same list.
+    """
+    noted = Snapshots(run.spark, f"{run.folder}/hot_keys", _HOT_KEYS)
+    if not run.has_started_before() and not run.deployment.addresses:
+        probes = thin_probes([read_table(run.spark, run.data_dir, table) for table in _TABLES])
+        if probes:
+            noted.write(hot_join_keys(*_keyed_sides(*probes), _KEY))
+    return noted.newest() if noted.committed() else None
+
+
 def lane_disagreement_stream(
     spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
 ) -> DataFrame:
     """Match lanes 2 and 3 as they stream, and report the readings on which they disagree."""
     run = StreamRun(spark, data_dir, "lane_disagreement_stream", deployment)
-    lane2, lane3 = run.records("lane2_records"), run.records("lane3_records")
-    pairs = disagreements(lane2, lane3, lateness=max(deployment.lateness, LANE_LAG))
+    lateness = max(deployment.lateness, LANE_LAG)
+    pairs = disagreements(*map(run.records, _TABLES), lateness, _hot_keys_of_backlog(run))
     return run.append(pairs, JOIN_SETTINGS)

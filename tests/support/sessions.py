@@ -7,8 +7,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.operators.hot_keys import ROWS_PER_SLICE
 from kerbflow.operators.lookup import BROADCAST_BYTES
-from kerbflow.operators.sequences import ROWS_PER_SLICE
 
 # Nothing fits a broadcast, every busy key is hot, and local hours don't line up with UTC ones.
 AS_IF_HUGE = {

@@ -10,15 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.operators.components import connected_components
+from kerbflow.operators.hot_keys import ROWS_PER_SLICE
 from kerbflow.operators.lookup import BROADCAST_BYTES, combined_in_tasks, lookup
 from kerbflow.operators.medians import exact_medians
-from kerbflow.operators.sequences import (
-    ROWS_PER_SLICE,
-    SLICE,
-    running_latest,
-    running_total,
-    sliced_where_hot,
-)
+from kerbflow.operators.sequences import SLICE, running_latest, running_total, sliced_where_hot
 from kerbflow.operators.spatial import within_radius
 from tests.support.comparing import rows_of
 from tests.support.sessions import physical_plan, session_with

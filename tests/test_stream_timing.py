@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.jobs import JOBS
+from kerbflow.operators.hot_keys import ROWS_PER_SLICE
 from kerbflow.sources.topics import Start
 from kerbflow.streaming.deployment import TRIAL, Deployment
 from tests.support.comparing import assert_same, expected, rows_of
+from tests.support.sessions import session_with
 from tests.support.tables import at, reading, record, write_tables
 
 
@@ -103,6 +105,26 @@ def test_a_disagreement_is_found_once_whichever_lane_comes_first(resume):
     assert [(pair[0], pair[4], pair[8]) for pair in pairs] == [("a", 1, 0), ("b", 0, 1)]
 
 
+def test_floods_of_copies_are_spread_over_the_state_and_still_pair_once(spark, tmp_path):
+    def copies(node, flag, count):
+        return [reading(node, flag, at(1)) for _ in range(count)]
+
+    session = session_with(spark, {ROWS_PER_SLICE: "50"})
+    deployment = Deployment(folder=f"{tmp_path}/run")
+    deliveries = [
+        (copies("a", 1, 600) + copies("b", 1, 120), copies("a", 0, 2) + copies("b", 0, 120)),
+        (copies("b", 1, 1), copies("a", 0, 1) + copies("a", 1, 300)),
+    ]
+    for number, (lane2, lane3) in enumerate(deliveries):
+        data_dir = write_tables(tmp_path / "data", lane2_records=lane2, lane3_records=lane3)
+        pairs = JOBS["lane_disagreement_stream"](session, data_dir, deployment)
+        assert_same(pairs, expected(data_dir, "lane_disagreement_stream"))
+        if number == 0:
+            state = session.read.format("statestore").option("joinSide", "left")
+            sizes = state.load(f"{tmp_path}/run/checkpoint").groupBy("key").count()
+            assert sizes.agg(F.max("count")).first()[0] <= 100
+
+
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(resume):
     job = "silent_sensor_alerts_stream"
     heard = [reading("a", 1, at()), reading("other", 1, at(5))]
@@ -143,3 +165,23 @@ def test_no_batch_takes_more_than_the_cap(spark, tmp_path):
     data_dir = write_tables(tmp_path, lane1_records=records, zone_map_lines=[("a,7",)])
     totals = JOBS["rate_capped_catchup"](spark, data_dir, records_per_batch=1)
     assert rows_of(totals) == [(7, 4, 4, 4)]
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        ("zone_display_feed", {}),
+        ("zone_sliding_occupancy_stream", {}),
+        ("restamped_totals_stream", {}),
+        ("dedup_totals_stream", {"operatorId": "1"}),
+        ("lane_disagreement_stream", {"joinSide": "left"}),
+        ("lane_disagreement_stream", {"joinSide": "right"}),
+    ],
+)
+def test_state_is_let_go_once_the_watermark_has_passed(spark, resume, tmp_path, job, options):
+    write_tables(tmp_path / "data", zone_map_lines=[("a,1",)])
+    for minutes in (range(200), [1001], [1001]):
+        records = [reading("a", 1, at(minute)) for minute in minutes]
+        resume(job, lane1_records=records, lane2_records=records, lane3_records=records)
+    state = spark.read.format("statestore").options(**options).load(f"{tmp_path}/run/checkpoint")
+    assert 0 < state.count() <= 3
