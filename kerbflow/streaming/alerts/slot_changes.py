@@ -39,8 +39,7 @@ class SlotChanges(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.newest(before=batch_id)
         runs = sensor_runs(sensor_sequences(batch, decode=None), open_runs=state)
-        with cached(runs.rows):
-            settlings = _numbered_settlings(runs, state)
+        with cached(runs.rows), cached(_numbered_settlings(runs, state)) as settlings:
             changes = settlings.where(F.col("occupied") != F.col("previous.occupied")).select(
                 "node_id",
                 "change_no",

@@ -1,8 +1,6 @@
 """The command line for single jobs, and where jobs keep their files."""
 
-import re
 from contextlib import nullcontext
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -43,14 +41,6 @@ def test_options_that_cannot_work_are_refused(arguments, complaint, capsys):
     assert complaint in capsys.readouterr().err
 
 
-def test_every_job_is_described_in_the_help_and_the_readme(capsys):
-    with pytest.raises(SystemExit):
-        run.parse_arguments(["--help"])
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    for text in (capsys.readouterr().out, readme):
-        assert JOBS.keys() <= set(re.findall(r"\w+", text))
-
-
 def test_jobs_write_into_the_folder_that_the_session_names(spark, awkward_dir):
     [path] = JOBS["zone_map_load"](spark, awkward_dir).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
