@@ -42,7 +42,10 @@ def fault_scores(health: DataFrame, checks: DataFrame, seed: int = 1) -> DataFra
     training = sensors.where(F.col("data_split") == "train")
     score = F.lit(UNKNOWN_CHANCE)
     if training.agg(F.some("faulty") & ~F.every("faulty")).first()[0]:
-        forest = RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=3, seed=seed)
+        # The trees differ by their features alone. Drawing rows would tie them to the partitioning.
+        forest = RandomForestClassifier(
+            numTrees=60, maxDepth=6, minInstancesPerNode=3, bootstrap=False, seed=seed
+        )
         model = forest.fit(training.withColumn("label", F.col("faulty").cast("double")))
         sensors, score = model.transform(sensors), positive_chance()
     return sensors.select("node_id", "data_split", "faulty", score.alias("fault_score"))

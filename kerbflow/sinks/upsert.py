@@ -15,6 +15,7 @@ class UpsertTable:
     That rule makes merging commutative and idempotent, so batches may come late or twice.
     With ``date_column``, which must follow from the key, the table is divided by date and a
     merge rewrites only the dates that it touches. Without it, each merge is a full snapshot.
+    Either way a merge costs as much as what it rewrites, so trigger no faster than rows change.
     """
 
     def __init__(

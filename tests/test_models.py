@@ -119,7 +119,7 @@ def test_a_saved_model_scores_each_total_once_across_restarts(spark, tmp_path):
     assert before_rush > 0.9
 
 
-def test_fault_scores_rank_held_out_verdicts_without_seeing_them(spark, large_dir):
+def test_fault_scores_rank_held_out_verdicts_without_seeing_them_or_the_ids(spark, large_dir):
     health = checkpointed(sensor_health(read_table(spark, large_dir, "lane1_records")))
     checks = read_table(spark, large_dir, "sensor_checks")
     scores = fault_scores(health, checks)
@@ -131,6 +131,11 @@ def test_fault_scores_rank_held_out_verdicts_without_seeing_them(spark, large_di
     flipped = checks.withColumn("faulty", F.col("faulty") != (F.col("check_id") % 3 == 0))
     assert_same(fault_scores(health, flipped).drop("faulty"), scores.drop("faulty"))
 
+    def respelt(rows):
+        return rows.withColumn("node_id", F.reverse("node_id")).repartition(5)
+
+    assert_same(respelt(fault_scores(respelt(health), respelt(checks))), scores)
+
 
 def test_with_nothing_to_learn_from_the_models_say_so(spark, tmp_path):
     data_dir = write_tables(
