@@ -5,6 +5,7 @@ probe only decides where work is divided: every row is kept, and any probe gives
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,17 +38,23 @@ def thin_probes(sources: Sequence[DataFrame]) -> list[DataFrame]:
     return [source.sample(fraction=PROBES_PER_SLICE / slice_rows, seed=1) for source in sources]
 
 
-def hot_join_keys(left_probe: DataFrame, right_probe: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that need several ``left_slices`` or ``right_slices``, from the sides' probes."""
-    left, right = (
-        probe.select(*key, F.lit(side).alias("side"))
-        for side, probe in zip(SIDES, (left_probe, right_probe), strict=True)
-    )
+def hot_join_keys(
+    left: DataFrame, right: DataFrame, key: Sequence[str], per_slice: int = PROBES_PER_SLICE
+) -> DataFrame:
+    """The keys of a join that need several ``left_slices`` or ``right_slices``.
+
+    ``left`` and ``right`` stand for its sides, and ``per_slice`` of their rows for one slice.
+    """
+    tagged = [
+        rows.select(*key, F.lit(side).alias("side"))
+        for side, rows in zip(SIDES, (left, right), strict=True)
+    ]
     slices = [
-        F.ceil(F.count_if(F.col("side") == side) / PROBES_PER_SLICE).alias(f"{side}_slices")
+        F.ceil(F.count_if(F.col("side") == side) / per_slice).alias(f"{side}_slices")
         for side in SIDES
     ]
-    return left.union(right).groupBy(*key).agg(*slices).where("left_slices > 1 OR right_slices > 1")
+    counted = reduce(DataFrame.union, tagged).groupBy(*key).agg(*slices)
+    return counted.where("left_slices > 1 OR right_slices > 1")
 
 
 def salted(

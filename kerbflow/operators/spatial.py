@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.hot_keys import SALTS, hot_join_keys, salted
+
 POSITION = ("east_m", "north_m")
 
+_CELL = ("east_cell", "north_cell")
 # Cells a little wider than the radius, so that rounding can't put a neighbour two cells away.
 _CELL_MARGIN = 1.001
 # Absurd coordinates share the outermost cells rather than overflow.
@@ -20,28 +23,52 @@ def has_position() -> Column:
 
 
 def within_radius(
-    here: DataFrame, there: DataFrame, radius_m: float, same: Sequence[str]
+    here: DataFrame,
+    there: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    same: Sequence[str],
+    sites_per_block: int = 500,
 ) -> DataFrame:
     """Pairs of rows that agree in ``same`` and lie at most ``radius_m`` apart.
 
     The result has the two rows as structs ``here`` and ``there``, and ``distance_m``. Rows meet
-    by an equi-join on adjacent grid cells, and ``same`` spreads a crowded cell over many tasks.
+    by an equi-join on adjacent grid cells. For one value of ``same``, either side has at most a
+    row for each of the ``sites``. A cell that is crowded with those is searched in blocks, so
+    that many tasks share its work.
     """
-    cells = {f"{axis}_cell": _cell(axis, radius_m) for axis in POSITION}
-    seekers = here.withColumn("here", F.struct("*"))
-    for name, cell in cells.items():
-        seekers = seekers.withColumn(name, F.explode(F.array(cell - 1, cell, cell + 1)))
-    targets = there.withColumn("there", F.struct("*")).withColumns(cells)
-    keys = [*same, *cells]
+    seekers = _in_adjacent_cells(here.withColumn("here", F.struct("*")), radius_m)
+    targets = _in_own_cell(there.withColumn("there", F.struct("*")), radius_m)
+    key = [*same, *_CELL]
+    crowded = hot_join_keys(
+        _in_adjacent_cells(sites, radius_m), _in_own_cell(sites, radius_m), _CELL, sites_per_block
+    )
+    if not crowded.isEmpty():
+        seekers = salted(seekers, "left", crowded, _CELL, ["here"])
+        targets = salted(targets, "right", crowded, _CELL, ["there"])
+        key += SALTS
     east, north = (F.col("here")[axis] - F.col("there")[axis] for axis in POSITION)
     return (
-        seekers.select(*keys, "here")
-        .join(targets.select(*keys, "there"), keys)
+        seekers.select(*key, "here")
+        .join(targets.select(*key, "there"), key)
         .select("here", "there", F.sqrt(east * east + north * north).alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )
 
 
+def _in_own_cell(rows: DataFrame, radius_m: float) -> DataFrame:
+    cells = [_cell(axis, radius_m) for axis in POSITION]
+    return rows.withColumns(dict(zip(_CELL, cells, strict=True)))
+
+
+def _in_adjacent_cells(rows: DataFrame, radius_m: float) -> DataFrame:
+    """Each row in its own cell and in the eight around it."""
+    rows = _in_own_cell(rows, radius_m)
+    for name in _CELL:
+        rows = rows.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
+    return rows
+
+
 def _cell(axis: str, radius_m: float) -> Column:
     position = F.col(axis) / (radius_m * _CELL_MARGIN)
     return F.floor(F.greatest(F.least(position, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL)))

@@ -22,7 +22,9 @@ def nearest_with_room(
     registered at the same point cost as much as one.
     """
     site = ["hour_start", *POSITION]
-    placed = checkpointed(with_capacity(peaks, carparks.where(has_position()), *POSITION))
+    located = carparks.where(has_position())
+    positions = located.select(*POSITION).distinct()
+    placed = checkpointed(with_capacity(peaks, located, *POSITION))
     full = placed.where(is_full("peak", "capacity")).select("carpark_id", *site)
     offer = F.struct(
         F.col("carpark_id").alias("alternative_id"),
@@ -34,7 +36,7 @@ def nearest_with_room(
         .agg(F.count("*").alias("candidates"), F.min(offer).alias("offer"))
     )
     nearest = (
-        within_radius(full.select(*site).distinct(), roomy, radius_m, ["hour_start"])
+        within_radius(full.select(*site).distinct(), roomy, positions, radius_m, ["hour_start"])
         .select("here.*", "there.candidates", "there.offer", "distance_m")
         .groupBy(*site)
         .agg(
@@ -68,18 +70,19 @@ def neighbour_correlations(
     It is null if either is constant. Neighbours meet a day at a time, with that day's peaks in an
     array, and their hours are added up in the same task. No row per pair and hour is shuffled.
     """
+    located = carparks.where(has_position()).select("carpark_id", *POSITION)
     slots = [F.max(F.when(F.col("hour") == hour, F.col("peak"))) for hour in range(24)]
     days = (
         peaks.withColumn("hour", hour_of_day("hour_start"))
         .groupBy("carpark_id", span_number("hour_start", DAY).alias("day"))
         .agg(F.array(*slots).alias("peaks"))
-        .join(carparks.where(has_position()).select("carpark_id", *POSITION), "carpark_id")
+        .join(located, "carpark_id")
     )
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     correlation = F.when(varies, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)))
     return (
-        within_radius(days, days, radius_m, ["day"])
+        within_radius(days, days, located, radius_m, ["day"])
         .where(F.col("here.carpark_id") < F.col("there.carpark_id"))
         .select(
             F.col("here.carpark_id").alias("carpark_a"),

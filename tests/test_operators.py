@@ -96,14 +96,16 @@ def test_components_span_long_chains_and_stars(spark):
     assert sorted(members.values()) == [list(chain), list(star), list(ring)]
 
 
-def test_the_grid_finds_exactly_the_pairs_within_the_radius(spark):
+@pytest.mark.parametrize("sites_per_block", [500, 3])
+def test_the_grid_finds_exactly_the_pairs_within_the_radius(spark, sites_per_block):
     rng = Random(3)
     points = [(0.0, 0.0), (-0.0, 0.0), (600.0, 800.0), (-1000.0, 0.0), (1e300, 1e300)]
     points += [(rng.uniform(-3000, 3000), rng.uniform(-3000, 3000)) for _ in range(150)]
     sites = [(number, 1, *point) for number, point in enumerate(points)]
     rows = frame(spark, sites, "site int, day int, east_m double, north_m double")
-    pairs = within_radius(rows, rows, 1000.0, ["day"]).select("here.site", "there.site")
-    assert rows_of(pairs.toDF("a", "b")) == [
+    pairs = within_radius(rows, rows, rows, 1000.0, ["day"], sites_per_block)
+    assert ("left_salt" in physical_plan(pairs)) == (sites_per_block == 3)
+    assert rows_of(pairs.select("here.site", "there.site").toDF("a", "b")) == [
         (a, b)
         for a, b in product(range(len(points)), repeat=2)
         if math.dist(points[a], points[b]) <= 1000
