@@ -1,13 +1,14 @@
 """A page as its blocks of visible text, each with its place in the tree of elements.
 
 Broken markup is read as browsers read it: unclosed elements end with their parent, and end tags
-that close nothing are passed over.
+that close nothing are passed over. Tags are found by one pattern, because the standard library's
+parser fails on some declarations and takes quadratic time over tags that never end.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # The elements of HTML that have no content, that are never shown as text, and that flow in a line.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,6 +43,21 @@ _ASIDE_NAMES = set(
 )
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<slash>/?) (?P<tag>[A-Za-z][^\s/>]*+) (?P<rest>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+) >?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Inside these elements nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# A decimal reference with more digits than any character has, or than Python will convert.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -70,11 +86,21 @@ class Block:
 
 def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the elements of a page, both in page order."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks, parser.elements
+    page = _PageBuilder()
+    position = 0
+    while markup := _MARKUP.search(html, position):
+        page.add_text(html[position : markup.start()])
+        position = markup.end()
+        tag = (markup["tag"] or "").lower()
+        if markup["slash"]:
+            page.end_tag(tag)
+        elif tag and not (tag in _UNSEEN and markup["rest"].endswith("/")):
+            page.start_tag(tag, _attributes(markup["rest"]))
+            if tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    page.add_text(html[position:])
+    page.end_block()
+    return page.blocks, page.elements
 
 
 @dataclass(slots=True)
@@ -88,9 +114,8 @@ class _Open:
     in_article: bool = False
 
 
-class _BlockParser(HTMLParser):
+class _PageBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("", None, 0)]
         self._open = [_Open("", self.elements[0])]
@@ -98,20 +123,19 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, given: dict[str, str]) -> None:
         breaks_line = tag not in _INLINE and tag not in _UNSEEN
         if tag in _VOID:
             if tag == "hr":
                 self.end_block()
             elif tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
             return
         if breaks_line and not self._open[-1].is_unseen:
             self.end_block()
             while (inner := self._open[-1].element.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(inner)
+                self.end_tag(inner)
 
-        given = {name: value or "" for name, value in attrs}
         outer = self._open[-1]
         opened = _Open(tag, outer.element, outer.is_unseen, outer.is_link, outer.in_article)
         opened.is_unseen |= tag in _UNSEEN or _is_hidden(given)
@@ -122,7 +146,7 @@ class _BlockParser(HTMLParser):
         self._open.append(opened)
         self._open_counts[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if not self._open_counts[tag]:
             return
         while True:
@@ -133,10 +157,11 @@ class _BlockParser(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) * self._open[-1].is_link
+    def add_text(self, written: str) -> None:
+        if written and not self._open[-1].is_unseen:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", written))
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) * self._open[-1].is_link
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -159,6 +184,10 @@ class _BlockParser(HTMLParser):
         return element
 
 
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+
+
 def _is_hidden(given: dict[str, str]) -> bool:
     return "hidden" in given or bool("style" in given and _HIDING_STYLE.search(given["style"]))
 

@@ -45,7 +45,7 @@ _ASIDE_ODDS = -30.0
 _LANDMARK_ODDS = 9.0
 
 # The cost of parting two blocks, by how many levels up their elements meet.
-_SMOOTHNESS = (1.5, 1.5, 0.5, 0.2)
+_SMOOTHNESS = (2.0, 2.0, 0.5, 0.2)
 _CAPACITY_PER_ODDS = 100
 
 
