@@ -76,7 +76,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A rising line through points, from margins to the share of positives seen at them."""
+    """Rising steps, joined by slopes, from margins to the share of positives seen at them."""
 
     margins: np.ndarray
     shares: np.ndarray
@@ -124,12 +124,14 @@ def fit_calibration(margins: np.ndarray, labels: np.ndarray) -> Calibration:
     """Isotonic regression, by pooling adjacent violators. Without rows every probability is 0."""
     values, slots, counts = np.unique(margins, return_inverse=True, return_counts=True)
     pools = []
-    for pool in np.column_stack([counts, np.bincount(slots, labels), counts * values]):
-        while pools and pools[-1][1] * pool[0] >= pool[1] * pools[-1][0]:
-            pool = pool + pools.pop()
-        pools.append(pool)
-    rows, positives, margin_sums = np.array(pools or [[1.0, 0.0, 0.0]]).T
-    return Calibration(margin_sums / rows, positives / rows)
+    for highest, rows, positives in zip(values, counts, np.bincount(slots, labels), strict=True):
+        lowest = highest
+        while pools and pools[-1][1] / pools[-1][0] >= positives / rows:
+            more_rows, more_positives, lowest, _ = pools.pop()
+            rows, positives = rows + more_rows, positives + more_positives
+        pools.append((rows, positives, lowest, highest))
+    table = np.array(pools or [(1.0, 0.0, 0.0, 0.0)])
+    return Calibration(table[:, 2:].ravel(), np.repeat(table[:, 1] / table[:, 0], 2))
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
