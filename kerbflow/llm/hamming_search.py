@@ -10,7 +10,7 @@ to the *shards* whose leading bits lie within the radius, and the task looks up
 Each pass adds to the radius, for the queries that are still open.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count, pairwise
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.support import arrays
+from kerbflow.llm.support.columns import constant
 from kerbflow.llm.support.scratch import Scratch
 from kerbflow.operators.hot_keys import SALTS, hot_join_keys, salted
 
@@ -168,7 +169,7 @@ def _visits(queries: DataFrame, layout: _Layout, steps: range) -> DataFrame:
     return (
         queries.select("*", F.posexplode(_leads(layout)).alias(*_SHARD))
         .where(steps.start + F.col("segment") <= F.col("bound"))
-        .withColumn("flip", F.explode(F.from_json(F.lit(str(flips.tolist())), "array<long>")))
+        .withColumn("flip", F.explode(constant(flips.tolist(), "array<long>")))
         .where(first_step_there <= F.col("bound"))
         .select("code", "bound", "segment", F.col("lead").bitwiseXOR(F.col("flip")).alias("lead"))
     )
@@ -188,7 +189,7 @@ def _merged(queries: DataFrame, hits: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _shard_search(layout: _Layout, steps: range, k: int):
+def _shard_search(layout: _Layout, steps: range, k: int) -> Callable:
     """The function that takes a shard's visitors through those ``steps`` that use its segment."""
 
     def search(rows: pa.Table, visitors: pa.Table) -> pa.Table:

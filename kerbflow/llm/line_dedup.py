@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from kerbflow.llm.edit_distance import MOST_EDITS, within_edits
 from kerbflow.llm.support import arrays
 from kerbflow.llm.support.cells import block_share, dealt_into_cells, map_cells
+from kerbflow.llm.support.columns import bound
 from kerbflow.llm.support.documents import identified_texts, one_row_per_id, one_text_per_id
 from kerbflow.llm.support.key_counts import Levels, map_with_key_counts
 from kerbflow.llm.support.scratch import Scratch
-from kerbflow.llm.support.spans import bound
 
 _PLACE = ("doc_id", "line_no")
 _PLACES = "doc_id long, line_no int"

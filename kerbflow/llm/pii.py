@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.pii_candidates import CERTAIN, DOUBTFUL, KINDS, features, proposals
 from kerbflow.llm.support import spans, training
+from kerbflow.llm.support.columns import bound, running
 
 # The probabilities that a threshold is chosen from. Of equally good ones, the first is taken.
 _THRESHOLDS = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9)
@@ -42,7 +43,7 @@ class PiiModel:
             return spans.span_of(proposal, proposal["kind"]).withField("margin", margin)
 
         def scored(proposal: Column) -> Column:
-            return rated(proposal, spans.bound(features(proposal), self.trees.margin_column))
+            return rated(proposal, bound(features(proposal), self.trees.margin_column))
 
         def is_selected(span: Column) -> Column:
             number = F.array_position(F.lit(list(KINDS)), span["kind"]).cast("int")
@@ -58,7 +59,7 @@ class PiiModel:
 
     def redact(self, text: Column) -> Column:
         """The text with its personal data replaced by marks such as ``[EMAIL]``."""
-        return spans.bound(self.find(text), lambda found: spans.redacted(text, found))
+        return bound(self.find(text), lambda found: spans.redacted(text, found))
 
 
 def fit_pii_model(
@@ -110,9 +111,9 @@ def _outermost(rated: Column) -> Column:
             goes_beyond = span["end"] > F.coalesce(F.get(reached, i - 1), F.lit(0))
             return goes_beyond | (span["margin"] == np.inf)
 
-        return spans.bound(
-            spans.running(ordered["end"], F.greatest),
+        return bound(
+            running(ordered["end"], F.greatest),
             lambda reached: F.filter(ordered, lambda span, i: stays(reached, span, i)),
         )
 
-    return spans.bound(ordered, without_inner)
+    return bound(ordered, without_inner)

@@ -6,11 +6,14 @@ its start only, and repeated groups are possessive.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbflow.llm.support import spans
+from kerbflow.llm.support.columns import constant
 
 
 @dataclass(frozen=True)
@@ -25,15 +28,6 @@ class Generator:
     hints: tuple[str, ...]
     accepts: Callable[[Column], Column] | None = None
 
-    def proposals(self, text: Column) -> Column:
-        """The matches in a text, each with its ``kind``."""
-        found = spans.matches(text, self.pattern)
-        if self.accepts:
-            found = F.filter(found, lambda match: self.accepts(match["value"]))
-        has_hint = F.exists(F.lit(list(self.hints)), lambda hint: F.contains(text, hint))
-        tagged = F.transform(found, lambda match: match.withField("kind", F.lit(self.kind)))
-        return spans.only_if(has_hint, tagged)
-
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -128,8 +122,25 @@ KINDS = tuple(CUES)
 
 
 def proposals(text: Column, generators: tuple[Generator, ...]) -> Column:
-    """What all ``generators`` propose in a text."""
-    return F.concat(*[generator.proposals(text) for generator in generators])
+    """What all ``generators`` propose in a text: their matches, each with its ``kind``."""
+    table = constant(
+        [{"kind": one.kind, "pattern": one.pattern, "hints": one.hints} for one in generators],
+        "array<struct<kind: string, pattern: string, hints: array<string>>>",
+    )
+
+    def has_hint(generator: Column) -> Column:
+        return F.exists(generator["hints"], lambda hint: F.contains(text, hint))
+
+    def proposed(generator: Column) -> Column:
+        found = spans.matches(text, generator["pattern"])
+        return F.transform(found, lambda match: match.withField("kind", generator["kind"]))
+
+    def is_accepted(match: Column) -> Column:
+        strict = [one for one in generators if one.accepts]
+        passes = [(match["kind"] != one.kind) | one.accepts(match["value"]) for one in strict]
+        return reduce(and_, passes, F.lit(True))
+
+    return F.filter(F.flatten(F.transform(F.filter(table, has_hint), proposed)), is_accepted)
 
 
 def features(proposal: Column) -> Column:

@@ -4,7 +4,6 @@ Every value is drawn from a mask: ``#`` is a digit, ``?`` a letter and ``~`` a h
 stands for the check digit of a card, and ``%`` for those of a bank account. None is anyone's data.
 """
 
-import json
 import random
 import re
 import string
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm.pii_candidates import CUES, IMPERSONAL_CUES
+from kerbflow.llm.support.columns import constant
 
 ANNOTATED = "text string, spans array<struct<start: int, end: int, kind: string>>"
 
@@ -84,9 +84,8 @@ _SYMBOLS = {"#": string.digits, "?": string.ascii_lowercase, "~": "0123456789abc
 def annotated_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """``count`` sentences as ``text``, each with the ``spans`` of its personal data, if any."""
     chance = random.Random(seed)
-    examples = json.dumps([_example(chance) for _ in range(count)])
-    parsed = F.from_json(F.lit(examples), f"array<struct<{ANNOTATED}>>")
-    return spark.range(1).select(F.inline(parsed))
+    examples = constant([_example(chance) for _ in range(count)], f"array<struct<{ANNOTATED}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(examples))
 
 
 def _example(chance: random.Random) -> dict:

@@ -7,7 +7,7 @@ on every document.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_, or_
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.support import spans
+from kerbflow.llm.support.columns import constant
 from kerbflow.llm.support.scratch import Scratch
 from kerbflow.llm.trigram_query import ANY_TEXT, AllOf, Query, query_of, trigrams_of
 from kerbflow.operators.lookup import lookup
@@ -22,6 +23,8 @@ from kerbflow.operators.lookup import lookup
 # Texts are indexed in windows, so that no array grows with the length of a text.
 _WINDOW_BYTES = 2048
 
+_RULE_TABLE = "array<struct<kind: string, pattern: string, check: string>>"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -32,7 +35,7 @@ class Rule:
 
     kind: str
     pattern: str
-    check: str | None = None
+    check: str = ""
 
 
 # Assignments of six or more characters to a telling name, access key ids, and long hex strings.
@@ -126,15 +129,14 @@ def scan_secrets(
     with Scratch(documents.sparkSession, "secret_scan") as scratch:
         suspects = scratch.result(candidates(postings, indexed))
 
-    def found(number: int, rule: Rule) -> Column:
-        verified = _verified(F.col("row.text"), rule)
-        if number not in indexed:
-            return verified
-        is_suspect = F.array_contains("numbers", number) | F.col("doc_id").isNull()
-        return spans.only_if(is_suspect, verified)
-
-    secrets = F.concat(*[found(number, rule) for number, rule in enumerate(rules)])
-    ordered = spans.in_order(secrets, [rule.kind for rule in rules])
+    every = list(queries)
+    always = constant([number for number in every if number not in indexed], "array<int>")
+    due = F.when(F.col("doc_id").isNull(), constant(every, "array<int>")).otherwise(
+        F.concat(always, F.coalesce("numbers", F.array()))
+    )
+    table = constant(list(map(asdict, rules)), _RULE_TABLE)
+    secrets = F.transform(due, lambda number: _verified(F.col("row.text"), table[number]))
+    ordered = spans.in_order(F.flatten(secrets), [rule.kind for rule in rules])
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     return (
         lookup(rows, suspects, ["doc_id"], how="left")
@@ -147,8 +149,7 @@ def _asked_trigrams(queries: dict[int, Query]) -> list[str]:
     return sorted(set().union(*map(trigrams_of, queries.values())))
 
 
-def _verified(text: Column, rule: Rule) -> Column:
-    matches = spans.matches(text, rule.pattern)
-    if rule.check:
-        matches = F.filter(matches, lambda match: match["value"].rlike(rule.check))
-    return F.transform(matches, lambda match: spans.span_of(match, F.lit(rule.kind)))
+def _verified(text: Column, rule: Column) -> Column:
+    matches = spans.matches(text, rule["pattern"])
+    passing = F.filter(matches, lambda match: F.regexp_like(match["value"], rule["check"]))
+    return F.transform(passing, lambda match: spans.span_of(match, rule["kind"]))

@@ -9,31 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CONTEXT_CHARS = 32
-
-
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once even if a lambda function refers to it."""
-    return F.transform(F.array(value), lambda held: use(held))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running totals of an array, in passes that double their reach.
-
-    Appending to an array inside ``aggregate`` would copy it once for every element.
-    """
-    passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-    reaches = F.transform(passes, lambda number: F.pow(2, number).cast("int"))
+from kerbflow.llm.support.columns import bound, constant, running
 
-    def one_pass(totals: Column, reach: Column) -> Column:
-        return F.transform(
-            totals, lambda own, i: F.coalesce(combine(own, F.get(totals, i - reach)), own)
-        )
-
-    return F.aggregate(reaches, values, one_pass)
+_CONTEXT_CHARS = 32
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: Column) -> Column:
     """The leftmost, non-overlapping matches of a pattern that can't match the empty string.
 
     Each has ``start``, ``end`` and ``value``, and the characters ``before`` and ``after`` it, as
@@ -55,14 +36,9 @@ def matches(text: Column, pattern: str) -> Column:
 
     def unless_none(found: Column) -> Column:
         all_located = bound(F.split(text, pattern), lambda gaps: located(found, gaps))
-        return only_if(F.size(found) > 0, all_located)
-
-    return bound(F.regexp_extract_all(text, F.lit(pattern), 0), unless_none)
-
+        return F.when(F.size(found) > 0, all_located).otherwise(F.array())
 
-def only_if(condition: Column, elements: Column) -> Column:
-    """An array that is empty, and not computed, unless ``condition`` holds."""
-    return F.when(condition, elements).otherwise(F.array())
+    return bound(F.regexp_extract_all(text, pattern, 0), unless_none)
 
 
 def span_of(match: Column, kind: Column) -> Column:
@@ -72,7 +48,7 @@ def span_of(match: Column, kind: Column) -> Column:
 
 def in_order(spans: Column, kinds: Sequence[str]) -> Column:
     """Spans by start, then by kind as listed, then by end."""
-    listed = F.lit(list(kinds))
+    listed = constant(kinds, "array<string>")
     return sorted_by(spans, lambda span: [span["start"], F.array_position(listed, span["kind"])])
 
 

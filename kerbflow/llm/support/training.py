@@ -4,13 +4,14 @@ The sample's features fit in a few megabytes, so a fit takes about a second in n
 would start several jobs for each tree. The models score in numpy or as column expressions.
 """
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.llm.support.columns import constant
+
 _TREES = 60
 _DEPTH = 4
 _BINS = 64
@@ -70,8 +71,7 @@ class BoostedTrees:
             leaf = F.aggregate(F.lit(list(range(_DEPTH))), F.lit(0), descend)
             return total + tree["leaves"][leaf - self.cuts.shape[1]]
 
-        forest = F.from_json(F.lit(json.dumps(trees)), schema)
-        return F.aggregate(forest, F.lit(self.bias), add_leaf)
+        return F.aggregate(constant(trees, schema), F.lit(self.bias), add_leaf)
 
 
 @dataclass(frozen=True)
