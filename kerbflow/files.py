@@ -39,6 +39,19 @@ def fingerprint(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int
     )
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder. Only for one that the caller has itself created in this run."""
     system, location = _locate(spark, path)

@@ -17,7 +17,7 @@ from kerbflow.operators.lookup import lookup
 from kerbflow.operators.reports import REPORT_KEY, complete_reports, hourly_peaks, with_capacity
 from kerbflow.sources.tables import read_table
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
-from kerbflow.workspace import checkpointed
+from kerbflow.workspace import checkpointed, checkpointed_as_table
 
 SCORED_PERIOD = timedelta(days=7)
 
@@ -47,7 +47,7 @@ class FullChanceModel:
         iterates over the grid, so the history is passed over twice however long it takes to fit.
         """
         hour_start = span_start("report_time", HOUR).alias("hour_start")
-        examples = checkpointed(
+        examples = checkpointed_as_table(
             reports.select("carpark_id", hour_start, "occupancy")
             .distinct()
             .join(next_hour_outcomes(reports, carparks), ["carpark_id", "hour_start"])
@@ -135,7 +135,7 @@ def full_carpark_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame
     carparks = read_table(spark, data_dir, "carparks")
     newest = records.agg(F.max(F.unix_micros("broker_time"))).first()[0] or 0
     is_past = F.col("broker_time") < F.timestamp_micros(F.lit(newest - micros(SCORED_PERIOD)))
-    reports = checkpointed(complete_reports(records))
+    reports = checkpointed_as_table(complete_reports(records))
     model_folder = f"{run.folder}/model"
     FullChanceModel.train(reports.where(is_past), carparks).save(model_folder)
 

@@ -8,7 +8,7 @@ from kerbflow.functions.times import DAY, HOUR, shifted, span_number
 from kerbflow.models.features import capped_fill, day_slot, feature_vector
 from kerbflow.operators.reports import with_capacity
 from kerbflow.sources.tables import read_table, stored_peaks
-from kerbflow.workspace import checkpointed
+from kerbflow.workspace import checkpointed_as_table
 
 # Just enough to keep the fit defined when a feature is constant.
 _RIDGE = 1e-4
@@ -21,10 +21,11 @@ def held_out_predictions(peaks: DataFrame, carparks: DataFrame, test_days: int =
     the car park's usual change at that time of day, and how far the hour before was from usual.
     "Usual" is a median over the training days alone.
     """
-    series = checkpointed(with_capacity(peaks, carparks))
+    series = checkpointed_as_table(with_capacity(peaks, carparks))
     day = span_number("hour_start", DAY)
     last_day = series.agg(F.max(day)).first()[0] or 0
-    examples = checkpointed(_examples(series.withColumn("is_test", day > last_day - test_days)))
+    is_test = day > last_day - test_days
+    examples = checkpointed_as_table(_examples(series.withColumn("is_test", is_test)))
     features = feature_vector(F.col("usual_step"), F.col("surprise"))
     examples = examples.withColumn("features", features)
     training, test = examples.where(~F.col("is_test")), examples.where("is_test")

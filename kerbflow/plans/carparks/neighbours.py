@@ -67,8 +67,8 @@ def neighbour_correlations(
 ) -> DataFrame:
     """The Pearson correlation of each nearby pair's peaks, over the hours that both have.
 
-    It is null if either is constant. Neighbours meet a day at a time, with that day's peaks in an
-    array, and their hours are added up in the same task. No row per pair and hour is shuffled.
+    It is null if either is constant. The pairs are found once, from the register. They get their
+    peaks a day at a time, in an array, so that no row per pair and hour is shuffled.
     """
     located = carparks.where(has_position()).select("carpark_id", *POSITION)
     slots = [F.max(F.when(F.col("hour") == hour, F.col("peak"))) for hour in range(24)]
@@ -76,21 +76,20 @@ def neighbour_correlations(
         peaks.withColumn("hour", hour_of_day("hour_start"))
         .groupBy("carpark_id", span_number("hour_start", DAY).alias("day"))
         .agg(F.array(*slots).alias("peaks"))
-        .join(located, "carpark_id")
+    )
+    pairs = (
+        within_radius(located, located, located, radius_m, same=[])
+        .where(F.col("here.carpark_id") < F.col("there.carpark_id"))
+        .select("here.carpark_id", "there.carpark_id", "distance_m")
+        .toDF("carpark_a", "carpark_b", "distance_m")
     )
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     correlation = F.when(varies, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)))
     return (
-        within_radius(days, days, located, radius_m, ["day"])
-        .where(F.col("here.carpark_id") < F.col("there.carpark_id"))
-        .select(
-            F.col("here.carpark_id").alias("carpark_a"),
-            F.col("there.carpark_id").alias("carpark_b"),
-            "distance_m",
-            F.col("there.peaks").alias("other_peaks"),
-            F.posexplode("here.peaks").alias("hour", "a"),
-        )
+        pairs.join(days.toDF("carpark_a", "day", "peaks"), "carpark_a")
+        .join(days.toDF("carpark_b", "day", "other_peaks"), ["carpark_b", "day"])
+        .select("*", F.posexplode("peaks").alias("hour", "a"))
         .withColumn("b", F.col("other_peaks")[F.col("hour")])
         .dropna(subset=["a", "b"])
         .groupBy("carpark_a", "carpark_b", "distance_m")

@@ -12,7 +12,7 @@ from kerbflow.operators.sequences import running_total, sliced_by
 from kerbflow.schemas import ARRIVAL_ORDER
 from kerbflow.sources.tables import read_table
 from kerbflow.sources.zone_file import stored_memberships
-from kerbflow.workspace import checkpointed
+from kerbflow.workspace import checkpointed_as_table
 
 FLAPPING_SPAN = timedelta(minutes=10)
 
@@ -23,7 +23,8 @@ def sensor_health(records: DataFrame) -> DataFrame:
     ``peak_changes`` is the most changes of state within any ten minutes, and
     ``longest_steady_seconds`` the longest time over which its valid readings stayed the same.
     """
-    readings = checkpointed(named_readings(records).select("node_id", "occupied", *ARRIVAL_ORDER))
+    decoded = named_readings(records).select("node_id", "occupied", *ARRIVAL_ORDER)
+    readings = checkpointed_as_table(decoded)
     runs = sensor_runs(sensor_sequences(readings, lambda rows: rows.where(is_valid())))
     return _traffic(readings).join(_steadiness(runs.rows), "node_id", "left").fillna(0)
 

@@ -31,8 +31,11 @@ def slot_counts(
     )
     # One number per minute of the period covered, however many records there are: 4 MB a year.
     minutes = records.agg(F.collect_set(span_number("broker_time", MINUTE))).scalar()
+    # Left to itself, Spark would put the few rows of the zones in one task before they multiply.
+    tasks = records.sparkSession.sparkContext.defaultParallelism
     return (
         member_counts(members)
+        .repartition(tasks, "zone_id")
         .withColumn("minutes", minutes)
         .select("zone_id", "member_count", F.explode("minutes").alias("minute_no"))
         .join(known, ["zone_id", "minute_no"], "left")

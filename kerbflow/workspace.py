@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow import files
 from kerbflow.session import runs_on_one_machine
 
 
@@ -14,6 +16,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
+        if not runs_on_one_machine(spark) and files.is_on_local_disk(spark, folder):
+            warnings.warn(f"{folder} must be mounted on every machine.", stacklevel=2)
         return folder.rstrip("/")
     if not runs_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
@@ -36,9 +40,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_as_table(rows: DataFrame) -> DataFrame:
+    """As ``checkpointed``, for many rows: Parquet takes a fraction of a checkpoint's room."""
+    return stored_as_table(rows, run_folder(rows.sparkSession, "table"))
+
+
 def stored_as_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and read them back from it."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
