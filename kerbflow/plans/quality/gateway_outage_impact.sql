@@ -4,6 +4,7 @@ WITH outages AS (
         lead(first_at) OVER (PARTITION BY gateway ORDER BY first_at) AS heard_again
     FROM gateway_sessions_stream
     QUALIFY heard_again IS NOT NULL
+        OR last_at + INTERVAL 90 SECONDS < (SELECT max(broker_time) FROM lane_readings WHERE lane = 1)
 ),
 served AS (
     SELECT gateway, zone_id, count(DISTINCT node_id) AS dark_slots

@@ -17,17 +17,19 @@ def gateway_outages(
 ) -> DataFrame:
     """Each pause of a gateway beyond ``longest_pause``, from ``last_heard`` to ``heard_again``.
 
+    One that still lasts has no ``heard_again``, and is measured up to the newest of all records.
     Records are first reduced to one row per span too short to hold such a pause, so a gateway's
     rows are bounded by the calendar however much it sends. No message is parsed.
     """
     in_time = Window.partitionBy("gateway").orderBy("span")
+    until = F.coalesce("heard_again", records.agg(F.max("broker_time")).scalar())
     return (
         decode_readings(records)
         .where(F.col("gateway").isNotNull())
         .groupBy("gateway", span_number("broker_time", longest_pause).alias("span"))
         .agg(F.min("broker_time").alias("first_heard"), F.max("broker_time").alias("last_heard"))
         .select("gateway", "last_heard", F.lead("first_heard").over(in_time).alias("heard_again"))
-        .where(micros_between("last_heard", "heard_again") > micros(longest_pause))
+        .where(micros_between("last_heard", until) > micros(longest_pause))
     )
 
 
