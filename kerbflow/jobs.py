@@ -21,8 +21,16 @@ from kerbflow.plans.quality import (
 from kerbflow.plans.slots import availability, outlook, stays, usage
 from kerbflow.plans.zones import areas, assignments, audits, hints, stored_map
 from kerbflow.streaming.alerts import full_signs, overstays, silences, slot_changes
-from kerbflow.streaming.feeds import backfill, rehearsals, replays, single
-from kerbflow.streaming.tables import archive, feed_history, quarantine, slot_status, vacancies
+from kerbflow.streaming.feeds import backfill, monitoring, rehearsals, replays, single
+from kerbflow.streaming.tables import (
+    archive,
+    feed_history,
+    quarantine,
+    retention,
+    slot_status,
+    two_tiers,
+    vacancies,
+)
 from kerbflow.streaming.windows import (
     dedup_totals,
     gateway_sessions,
@@ -50,12 +58,15 @@ JOBS: dict[str, Job] = {
         rehearsals.feed_start_at_newest,
         rehearsals.rate_capped_catchup,
         backfill.total_feed_backfill,
+        monitoring.feed_progress_log,
         archive.readings_archive,
         archive.archive_compaction,
+        retention.archive_retention,
         quarantine.message_quarantine,
         slot_status.slot_status_upsert,
         vacancies.zone_vacancies_stream,
         feed_history.feed_history_store,
+        two_tiers.sensors_to_history,
         slot_changes.slot_change_stream,
         overstays.overstay_alerts_stream,
         silences.silent_sensor_alerts_stream,

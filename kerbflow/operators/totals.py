@@ -24,15 +24,23 @@ class Clock(StrEnum):
     """What gives a reading its processing time."""
 
     ARRIVAL = "arrival"
-    """The whole minute after it reached the broker, so that a replay gives the same totals."""
+    """The whole minute after it reached the broker, so that a replay gives the same totals.
+
+    The records must come in the order of times that the broker has set. Others are dropped as late.
+    """
 
     WALL = "wall"
-    """The wall clock of its batch, so that each batch has totals of its own."""
+    """The wall clock of its batch: each batch has totals of its own, and no record is late."""
 
     def processing_time(self) -> Column:
         """The processing time of a record by this clock."""
         return next_minute("broker_time") if self == Clock.ARRIVAL else F.current_timestamp()
 
+    def check_cap(self, batch_cap: int | None) -> None:
+        """Refuse a cap under which this clock would lose the partitions that fall behind."""
+        if batch_cap and self == Clock.ARRIVAL:
+            raise ValueError("A batch cap lets partitions lag, so it needs the wall clock.")
+
 
 def clocked_readings(records: DataFrame, clock: Clock = Clock.ARRIVAL) -> DataFrame:
     """All readings, readable or not, with their ``processing_time``."""
@@ -66,13 +74,17 @@ def carpark_totals(
     )
 
 
+def entry_weights(entries: DataFrame) -> DataFrame:
+    """The distinct entries of the map, each with its number of ``copies``."""
+    return entries.groupBy("node_id", "zone_id").agg(F.count("*").alias("copies"))
+
+
 def zone_tallies(readings: DataFrame, entries: DataFrame, time_column: str) -> DataFrame:
     """Readings paired with the map's entries, as ``pair_count`` and ``occupied`` to be added up.
 
     Unmapped sensors drop out. A repeated entry counts each time, but as a factor and not as a
     further row, so a flood of equal lines can't multiply the stream.
     """
-    weights = entries.groupBy("node_id", "zone_id").agg(F.count("*").alias("copies"))
     tallies = readings.where(F.col("node_id").isNotNull()).select(
         "node_id",
         time_column,
@@ -81,7 +93,7 @@ def zone_tallies(readings: DataFrame, entries: DataFrame, time_column: str) -> D
     )
     sums = ("pair_count", "occupied")
     weighted = [(F.col(name) * F.col("copies")).alias(name) for name in sums]
-    paired = lookup_tallies(tallies, weights, "node_id", sums)
+    paired = lookup_tallies(tallies, entry_weights(entries), "node_id", sums)
     return paired.select(time_column, "zone_id", *weighted)
 
 

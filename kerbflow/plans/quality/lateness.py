@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import span_number, utc_date
 from kerbflow.operators.readings import timed_readings
-from kerbflow.sinks.upsert import UpsertTable
+from kerbflow.sinks.upsert import dated_upserts
 from kerbflow.sources.tables import read_lanes
 from kerbflow.workspace import checkpointed, run_folder
 
@@ -97,18 +97,18 @@ class InstantTotals:
             "event_time timestamp, event_date date, reading_count bigint, late_count bigint, "
             "on_time_total bigint, total bigint"
         )
-        self.table = UpsertTable(
+        self.table = dated_upserts(
             spark, path, schema, ["event_time"], order=["reading_count"], date_column="event_date"
         )
         self.is_late = _is_late(delay_ms)
 
     def store_on_time(self, lags: DataFrame) -> None:
         """Store the totals as the live feed published them, given its lane's ``batch_lags``."""
-        self.table.merge(self._totals(lags.where(~self.is_late)))
+        self.table.write(self._totals(lags.where(~self.is_late)))
 
     def correct(self, lags: DataFrame) -> None:
         """Upsert the full totals of the instants that have late readings. Other rows stay."""
-        self.table.merge(self._totals(lags).where(F.col("late_count") > 0))
+        self.table.write(self._totals(lags).where(F.col("late_count") > 0))
 
     def corrections(self) -> DataFrame:
         """The corrected rows, and whether each replaced a live total or is new."""

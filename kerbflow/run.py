@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from kerbflow.jobs import JOBS
+from kerbflow.operators.totals import Clock
 from kerbflow.schemas import TABLES
 from kerbflow.session import build_session
 from kerbflow.sources.topics import Start
@@ -54,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--start", type=Start, choices=list(Start), help="default: newest if live, else earliest")
     add("--batch-cap", type=int, help="most records (Kafka) or files (folder) in a batch")
     add("--lateness-ms", dest="lateness", type=milliseconds, help="how far the input may lag")
+    add("--clock", type=Clock, choices=list(Clock), help="default: wall, except in a plain replay")
     return parser
 
 

@@ -6,6 +6,9 @@ BROKER_RECORD = (
     "timestamp_type int, record_key binary, record_value binary"
 )
 
+# The ``timestamp_type`` of a record whose time is its producer's clock and not the broker's.
+PRODUCER_TIME = 0
+
 # The order in which the records of one topic arrived. It has no ties.
 ARRIVAL_ORDER = ("broker_time", "partition_no", "record_offset")
 

@@ -3,19 +3,23 @@
 import re
 import uuid
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbflow import files
 from kerbflow.operators.ranking import last_per_key
 
-# For how many more batches a replaced snapshot is kept.
+# For how many more batches a replaced folder is kept.
 DEFAULT_GRACE = 10
 
 _BATCH_ID = "batch_id"
+_WRITTEN_IN = "written_in"
 _MARKER = "_SUCCESS"
+# How many folders of one size a merging log joins into one.
+_FAN_IN = 8
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,6 +27,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _struct_type(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 class _BatchFolders:
     """Folders ``<path>/batch_id=<n>/attempt=<random>``, of which the finished ones count.
 
@@ -30,12 +38,26 @@ class _BatchFolders:
     Spark has marked its folder as complete, and a batch that has such a folder isn't written
     again. Nothing is overwritten, so a crash at any point leaves the earlier batches whole.
     A table has one writer at a time.
+
+    A folder that is replaced stays for ``grace`` more batches, for readers that are still at work.
+    Then it is removed, but only if this very object wrote it. Whatever an earlier run left is kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: Sequence[str] = (),
+        grace: int = DEFAULT_GRACE,
+    ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _struct_type(schema)
+        self.partition_by = partition_by
+        self.grace = grace
+        self._own: dict[int, str] = {}
+        self._replaced: deque[list[str]] = deque()
 
     def committed(self, batch_id: int | str = "*") -> dict[int, str]:
         """The folder of each complete batch, or of just the one asked for, oldest first."""
@@ -44,104 +66,162 @@ class _BatchFolders:
         numbers = [int(re.findall(rf"/{_BATCH_ID}=(\d+)/", folder)[-1]) for folder in folders]
         return dict(sorted(zip(numbers, folders, strict=True)))
 
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store a batch unless it is there already. Without an id, it follows the newest."""
+        if batch_id is None:
+            self._store(rows, max(self.committed(), default=-1) + 1)
+        elif not self.committed(batch_id):
+            self._store(rows, batch_id)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        batch_folder = self._batch_folder(batch_id)
+        is_first_attempt = not files.matching(self.spark, batch_folder)
+        attempt = f"{batch_folder}/attempt=a{uuid.uuid4().hex[:12]}"
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
+        self._own[batch_id] = batch_folder if is_first_attempt else attempt
+
+    def _retire(self, batch_ids: Iterable[int]) -> None:
+        """Note the batches that a new one replaces, and remove the own folders that are due."""
+        self._replaced.append([self._own.pop(own) for own in self._own.keys() & batch_ids])
+        if len(self._replaced) > self.grace:
+            for folder in self._replaced.popleft():
+                files.remove_folder(self.spark, folder)
+
     def _batch_folder(self, batch_id: int | str) -> str:
         return f"{self.path}/{_BATCH_ID}={batch_id}"
 
-    def _write_attempt(self, rows: DataFrame, batch_id: int, partition_by: str | None) -> str:
-        folder = f"{self._batch_folder(batch_id)}/attempt=a{uuid.uuid4().hex[:12]}"
-        writer = rows.select(*self.schema.names).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=partition_by)
-        return folder
-
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = list(folders)
-        schema = StructType([*self.schema, StructField(_BATCH_ID, LongType())])
         if not paths:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
 
 class BatchLog(_BatchFolders):
     """A table to which each batch adds its rows."""
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch unless it is there already."""
-        if not self.committed(batch_id):
-            self._write_attempt(rows, batch_id, partition_by=None)
-
     def rows(self, batch_id: int | str = "*") -> DataFrame:
         """The rows of all complete batches, or of one."""
-        return self._read(self.committed(batch_id).values()).drop(_BATCH_ID)
+        return self._read(self.committed(batch_id).values())
 
-    def last_written(self, key: Sequence[str]) -> DataFrame:
-        """Each ``key`` with its row from the newest batch that has one. A batch has a key once."""
-        folders = self.committed().values()
-        rows = self._read(folders)
-        return (last_per_key(rows, key, [_BATCH_ID]) if len(folders) > 1 else rows).drop(_BATCH_ID)
+    def split_after(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the batches up to this one, and those of the later ones."""
+        batches = self.committed().items()
+        earlier = self._read(folder for number, folder in batches if number <= batch_id)
+        return earlier, self._read(folder for number, folder in batches if number > batch_id)
+
+    def drop_partitions(self, is_due: Callable[[str], bool], batch_id: int | str) -> list[str]:
+        """Remove the due partition folders that this object wrote, and name those it didn't."""
+        levels = "/".join(f"{name}=*" for name in self.partition_by)
+        foreign = []
+        for number, attempt in self.committed(batch_id).items():
+            partitions = files.matching(self.spark, f"{attempt}/{levels}")
+            due = list(filter(is_due, partitions))
+            if number not in self._own:
+                foreign += due
+                continue
+            for folder in [self._own.pop(number)] if due == partitions else due:
+                files.remove_folder(self.spark, folder)
+        return foreign
 
 
 class Snapshots(_BatchFolders):
-    """A table that each batch replaces: as a whole, or in the partitions that the batch holds.
+    """A table that each batch replaces as a whole."""
 
-    What was replaced stays for ``grace`` more batches, for readers that are still at work. Then
-    it is removed, but only if this very object wrote it. Whatever an earlier run left is kept.
+    def newest(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as the batches with ids below ``before`` left it."""
+        batches = self.committed().items()
+        folders = [folder for number, folder in batches if before is None or number < before]
+        return self._read(folders[-1:])
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        earlier = list(self._own)
+        super()._store(rows, batch_id)
+        self._retire(earlier)
+
+
+class MergingLog(_BatchFolders):
+    """A table of what ``merge`` makes of the rows of all batches, in whatever groups it gets them.
+
+    A batch writes only its own rows, except that every 8th takes in the 7 before it, every 64th
+    the 63 before it, and so on. After a year of one batch a minute, a row has been written at
+    most 7 times, and a reader opens fewer than 50 folders.
     """
 
+    _batches_come_merged = False
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        partition_by: str | None = None,
+        merge: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
         grace: int = DEFAULT_GRACE,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
-        self.grace = grace
-        self._own: dict[str, dict[str, str]] = {}
-        self._replaced: deque[list[str]] = deque()
+        super().__init__(spark, path, schema, partition_by, grace)
+        self.merge = merge
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before one of the last ``grace`` batches."""
+        folders = self._current(before).values()
+        return self.merge(self._read(folders)) if len(folders) > 1 else self._read(folders)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        first = _first_covered(batch_id)
+        current = self._current(batch_id) if first < batch_id else {}
+        taken_in = {number: folder for number, folder in current.items() if number >= first}
+        rows = rows.select(*self.schema.names)
+        if taken_in:
+            rows = self.merge(rows.union(self._read(taken_in.values())))
+        elif not self._batches_come_merged:
+            rows = self.merge(rows)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        super()._store(rows, batch_id)
+        self._retire(taken_in)
+
+    def _current(self, before: int | None) -> dict[int, str]:
+        """The folders, of batches below ``before``, that no later one of those has taken in."""
+        current = {}
+        for number, folder in reversed(self.committed().items()):
+            if before is None or number < before:
+                current[number] = folder
+                before = _first_covered(number)
+        return current
+
+
+class LatestRows(MergingLog):
+    """Each ``key`` with its row from the newest batch that has one. A batch has a key once.
+
+    The files note in ``written_in`` which batch that was, for consumers that follow the changes.
+    """
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store a batch unless it is there already. Without an id, it follows the newest."""
-        if batch_id is None:
-            batch_id = max(self.committed(), default=-1) + 1
-        elif self.committed(batch_id):
-            return
-        batch_folder = self._batch_folder(batch_id)
-        is_first_attempt = not files.matching(self.spark, batch_folder)
-        attempt = self._write_attempt(rows, batch_id, self.partition_by)
-        partitions = {path.rpartition("/")[2]: path for path in self._partitions(attempt)}
-        self._retire(partitions.keys())
-        self._own[batch_folder if is_first_attempt else attempt] = partitions
+    _batches_come_merged = True
 
-    def newest(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as the batches with ids below ``before`` left it."""
-        batches = self.committed().items()
-        folders = [folder for number, folder in batches if before is None or number < before]
-        if not self.partition_by:
-            return self._read(folders[-1:]).drop(_BATCH_ID)
-        age = {folder: place for place, folder in enumerate(folders)}
-        found = [path.rsplit("/", 1) for path in self._partitions(f"{self.path}/*/*")]
-        complete = sorted((age[folder], name) for folder, name in found if folder in age)
-        current = {name: f"{folders[place]}/{name}" for place, name in complete}
-        return self._read(current.values()).drop(_BATCH_ID)
-
-    def _partitions(self, folder: str) -> list[str]:
-        if not self.partition_by:
-            return []
-        return files.matching(self.spark, f"{folder}/{self.partition_by}=*")
-
-    def _retire(self, rewritten: Iterable[str]) -> None:
-        """Note which of its own folders a new batch replaces, and remove those that are due."""
-        replaced = []
-        for folder, partitions in list(self._own.items()):
-            replaced += [partitions.pop(name) for name in rewritten if name in partitions]
-            if not partitions:
-                replaced.append(folder)
-                del self._own[folder]
-        self._replaced.append(replaced)
-        if len(self._replaced) > self.grace:
-            for folder in self._replaced.popleft():
-                files.remove_folder(self.spark, folder)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]
+    ) -> None:
+        stored = StructType([*_struct_type(schema), StructField(_WRITTEN_IN, LongType())])
+        super().__init__(spark, path, stored, lambda rows: last_per_key(rows, key, [_WRITTEN_IN]))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).drop(_WRITTEN_IN)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows of one of the last ``grace`` batches."""
+        rows = self._read(self.committed(batch_id).values())
+        return rows.where(F.col(_WRITTEN_IN) == batch_id).drop(_WRITTEN_IN)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        super()._store(rows.withColumn(_WRITTEN_IN, F.lit(batch_id).cast("bigint")), batch_id)
+
+
+def _first_covered(batch_id: int) -> int:
+    """The oldest batch whose rows lie in this batch's folder of a merging log."""
+    span = 1
+    while (batch_id + 1) % (span * _FAN_IN) == 0:
+        span *= _FAN_IN
+    return batch_id + 1 - span

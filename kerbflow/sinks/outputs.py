@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbflow import files
-from kerbflow.sinks.batches import BatchLog, no_rows
+from kerbflow.sinks.batches import LatestRows, no_rows
 from kerbflow.sources.topics import KAFKA_PREFIX, Topic
 
 CONSOLE_ADDRESS = "console"
 
 _KAFKA_RECORD = ("key", "value")
+# Spark shows 20 rows unless it is given a number, and reserves no room for that many.
+_ALL_ROWS = 2**31 - 1
 
 
 class Mode(StrEnum):
@@ -47,13 +49,13 @@ class KafkaOutput:
 
 @dataclass(frozen=True)
 class ConsoleOutput:
-    """The console, with long values shown uncut. Spark gathers each batch, so keep it small."""
+    """The console, with all rows shown uncut. Spark gathers each batch, so keep it small."""
 
     mode: Mode
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of ``rows`` to the console."""
-        return rows.writeStream.format("console").option("truncate", False)
+        return rows.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """A Parquet log of changing rows, one folder per batch. The last row of each ``key`` holds.
+    """A Parquet log of changing rows, in which the last row of each ``key`` holds.
 
     With ``echo``, each batch is also shown on the console once it is stored.
     """
@@ -90,7 +92,7 @@ class ChangeLog:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of ``rows`` to the log."""
-        log = BatchLog(rows.sparkSession, self.path, rows.schema)
+        log = LatestRows(rows.sparkSession, self.path, rows.schema, self.key)
 
         def store(batch: DataFrame, batch_id: int) -> None:
             if log.committed(batch_id):
@@ -99,13 +101,13 @@ class ChangeLog:
                 return
             log.write(batch, batch_id)
             if self.echo:
-                log.rows(batch_id).show(truncate=False)
+                log.written_by(batch_id).show(_ALL_ROWS, truncate=False)
 
         return rows.writeStream.foreachBatch(store)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Each row as it was last published."""
-        return BatchLog(spark, self.path, schema).last_written(self.key)
+        return LatestRows(spark, self.path, schema, self.key).read()
 
 
 StoredOutput = AppendTable | ChangeLog

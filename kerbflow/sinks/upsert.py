@@ -1,54 +1,51 @@
-"""Upserts into plain Parquet, for clusters without a table format that offers MERGE."""
+"""Upserts into plain Parquet, for clusters without a table format that offers MERGE.
+
+A table has one row per key: the one that is greatest by an order among all ever merged. That rule
+makes merging commutative and idempotent, so batches may come late or twice.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbflow.operators.ranking import last_per_key
-from kerbflow.sinks.batches import DEFAULT_GRACE, Snapshots
+from kerbflow.sinks.batches import MergingLog, Snapshots
 
 
 class UpsertTable:
-    """One row per ``key``: the one that is greatest by ``order`` among all ever merged.
-
-    That rule makes merging commutative and idempotent, so batches may come late or twice.
-    With ``date_column``, which must follow from the key, the table is divided by date and a
-    merge rewrites only the dates that it touches. Without it, each merge is a full snapshot.
-    Either way a merge costs as much as what it rewrites, so trigger no faster than rows change.
-    """
+    """A table that each merge rewrites, which suits one whose rows nearly all keep changing."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        order: Sequence[str],
-        date_column: str | None = None,
-        grace: int = DEFAULT_GRACE,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]
     ) -> None:
         self.key = key
         self.order = order
-        self.date_column = date_column
-        self._versions = Snapshots(spark, path, schema, date_column, grace)
+        self._versions = Snapshots(spark, path, schema)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Upsert ``rows``. A stream passes its batch id, and a repeated batch is skipped."""
-        rows = rows.select(*self._versions.schema.names)
-        merged = last_per_key(rows.unionByName(self._touched_by(rows)), self.key, self.order)
-        if self.date_column:
-            merged = merged.hint("rebalance", self.date_column)
-        self._versions.write(merged, batch_id)
+        both = rows.select(*self._versions.schema.names).union(self.read())
+        self._versions.write(last_per_key(both, self.key, self.order), batch_id)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self._versions.newest()
 
-    def _touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that a merge of ``rows`` has to rewrite."""
-        stored = self.read()
-        if not self.date_column or not self._versions.committed():
-            return stored
-        days = rows.agg(F.collect_set(F.unix_date(self.date_column))).first()[0]
-        return stored.where(F.unix_date(self.date_column).isin(days))
+
+def dated_upserts(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    key: Sequence[str],
+    order: Sequence[str],
+    date_column: str,
+) -> MergingLog:
+    """A growing table, to which each batch adds only its own rows, under their dates.
+
+    The date must follow from the key. A reader that filters by it opens only those dates.
+    """
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [date_column, *key], order)
+
+    return MergingLog(spark, path, schema, winners, [date_column])

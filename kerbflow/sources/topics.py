@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import files
+from kerbflow.operators.lookup import lookup
 from kerbflow.schemas import BROKER_RECORD
 from kerbflow.session import allow_small_splits
 from kerbflow.sinks.batches import Snapshots
@@ -22,6 +23,9 @@ KAFKA_PREFIX = "kafka://"
 # Without a bound, one task would read and parse all that a flooding gateway puts in its partition.
 _RECORDS_PER_TASK = 250_000
 
+# A backlog of more files than this is excluded by a join, and not named in the plan.
+_MOST_NAMED_FILES = 10_000
+
 # The Kafka connector's name for each column of a broker record.
 _KAFKA_COLUMNS = {
     "record_offset": "offset",
@@ -114,7 +118,7 @@ class FolderSource:
             return records
         if checkpoint is None:
             raise ValueError("A folder can only start at its newest file with a checkpoint.")
-        return records.where(self._after_backlog(spark, checkpoint))
+        return self._without_backlog(records, checkpoint)
 
     def _streamable_path(self, spark: SparkSession) -> str:
         """The path, with a single file written as a pattern since a stream refuses plain ones."""
@@ -122,27 +126,28 @@ class FolderSource:
             return self.path
         return f"{self.path[:-1]}[{self.path[-1]}]"
 
-    def _after_backlog(self, spark: SparkSession, checkpoint: str) -> Column:
-        """A condition on file metadata that the backlog of the first start fails.
+    def _without_backlog(self, records: DataFrame, checkpoint: str) -> DataFrame:
+        """The records of all files but those that were there at the first start.
 
-        Spark tests it on the file listing, so the backlog is never opened. The backlog's newest
-        files are noted beside the checkpoint; a restart finds the note and skips nothing more.
+        Their paths are noted beside the checkpoint; a restart finds the note and skips nothing
+        more. A short list is tested on Spark's file listing, so that those files are never opened.
         """
-        note = Snapshots(spark, f"{checkpoint}/backlog", "modified bigint, name string")
+        spark = records.sparkSession
+        note = Snapshots(spark, f"{checkpoint}/backlog", "file string")
         if not note.committed():
             listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            backlog = listing.load(self.path).select(
-                F.unix_micros("modificationTime").alias("modified"),
-                F.col("_metadata.file_name").alias("name"),
-            )
-            note.write(backlog.where(F.col("modified") == backlog.agg(F.max("modified")).scalar()))
-        newest = note.newest().agg(F.max("modified"), F.collect_list("name")).first()
-        newest_micros, newest_names = newest
-        if newest_micros is None:
-            return F.lit(True)
-        modified = F.col("_metadata.file_modification_time")
-        is_noted = F.col("_metadata.file_name").isin(newest_names)
-        return (modified >= F.timestamp_micros(F.lit(newest_micros))) & ~is_noted
+            note.write(listing.load(self.path).select(_file_path().alias("file")))
+        backlog = note.newest()
+        named = [row.file for row in backlog.head(_MOST_NAMED_FILES + 1)]
+        if len(named) <= _MOST_NAMED_FILES:
+            return records.where(~_file_path().isin(named))
+        located = records.withColumn("file", _file_path())
+        return lookup(located, backlog, ["file"], how="left_anti").drop("file")
+
+
+def _file_path() -> Column:
+    """The path of a row's file, without the scheme, which readers spell in different ways."""
+    return F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:/+", "")
 
 
 RecordSource = KafkaSource | FolderSource

@@ -4,10 +4,13 @@ Every line that isn't blank gives an *entry*. An empty id or an unreadable zone
 further fields are ignored, and no line fails a job.
 """
 
+import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import files
 from kerbflow.functions.fields import evaluated_once
@@ -17,6 +20,15 @@ from kerbflow.schemas import ZONE_ENTRY
 from kerbflow.sources.tables import read_table
 from kerbflow.workspace import run_folder
 
+MapSide = Callable[[DataFrame], DataFrame]
+
+_log = logging.getLogger(__name__)
+
+# The parser fails on a line of very many fields, so it is given only the first two. A field ends
+# at the first comma after its quotes, if it opens with any.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,]*+'
+_FIRST_TWO_FIELDS = f"^{_FIELD}(?:,{_FIELD})?"
+
 # Blanks are part of an id, and a backslash is an ordinary character.
 _CSV_OPTIONS = {
     "header": "false",
@@ -29,37 +41,47 @@ _CSV_OPTIONS = {
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     """The entries (``node_id``, ``zone_id``) of a zone file, or of a folder of its parts."""
-    return spark.read.schema(ZONE_ENTRY).options(**_CSV_OPTIONS).csv(path)
+    return entries_from_lines(spark.read.text(path).toDF("csv_line"))
 
 
 class WatchedZoneFile:
-    """A zone file that may be replaced while running streams join its ``entries``.
+    """A zone file that may be replaced while a running stream joins its ``entries``.
 
     A stream reads its static side anew in each batch, but from a file list and by a kind of join
-    that were both chosen when it started.
+    that were both chosen when it started. ``map_side`` gives the table that such a stream makes of
+    the entries and broadcasts if it fits. A job that plans each batch anew has none.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, map_side: MapSide | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._map_side = map_side
         self._fingerprint = files.fingerprint(spark, path)
         self.entries = read_zone_file(spark, path)
+        self._is_broadcast = self._fits(self.entries)
 
-    def follow(self) -> bool:
-        """Let the streams see a new file from their next batch on. Says whether they can go on.
+    def keep_up(
+        self, query: StreamingQuery, start_again: Callable[[], StreamingQuery] | None = None
+    ) -> StreamingQuery:
+        """Let the stream see a new file from its next batch on, and give the query that runs then.
 
-        They can't if the new map is too large to broadcast; then they must be planned again.
+        That is the same one, unless it broadcasts the map and the new map is too large for that.
+        Then it is stopped, and ``start_again`` resumes it with a new plan.
         """
         fingerprint = files.fingerprint(self.spark, self.path)
-        if not fingerprint or fingerprint == self._fingerprint:
-            return True
+        if not query.isActive or not fingerprint or fingerprint == self._fingerprint:
+            return query
         self._fingerprint = fingerprint
-        rewritten = read_zone_file(self.spark, self.path)
-        if not fits_broadcast(rewritten):
-            self.entries = rewritten
-            return False
+        is_outgrown = self._is_broadcast and not self._fits(read_zone_file(self.spark, self.path))
+        if is_outgrown:
+            self._is_broadcast = False
+            _log.info("The new zone map is too large to broadcast. Resuming with a shuffle join.")
+            query.stop()
         self._list_files_again()
-        return True
+        return start_again() if is_outgrown else query
+
+    def _fits(self, entries: DataFrame) -> bool:
+        return self._map_side is not None and fits_broadcast(self._map_side(entries))
 
     def _list_files_again(self) -> None:
         view = f"zone_file_{uuid.uuid4().hex}"
@@ -72,7 +94,8 @@ class WatchedZoneFile:
 
 def entries_from_lines(lines: DataFrame) -> DataFrame:
     """The entries of a zone file whose lines are stored in the column ``csv_line``."""
-    entry = evaluated_once(F.from_csv("csv_line", ZONE_ENTRY, _CSV_OPTIONS))
+    fields = F.regexp_extract("csv_line", _FIRST_TWO_FIELDS, 0)
+    entry = evaluated_once(F.from_csv(fields, ZONE_ENTRY, _CSV_OPTIONS))
     return lines.where(F.trim("csv_line") != "").select(entry.alias("entry")).select("entry.*")
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import micros, micros_between, seconds_between, span_number
@@ -12,12 +12,15 @@ from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
 LONGEST_SILENCE = timedelta(minutes=5)
 
+_HEARD = "node_id string, last_heard timestamp"
+
 
 class SilenceAlerts(BatchwiseJob):
-    """Reports each silence longer than ``longest_silence`` while it lasts, and again at its end.
+    """Reports each silence longer than ``longest_silence`` once while it lasts, and at its end.
 
     The present is the newest broker time of any record, so no message of the silent sensor is
-    needed. Between batches each sensor keeps the time at which it was last heard.
+    needed. Between batches each sensor keeps the time at which it was last heard, and whether its
+    silence since then has been reported.
     """
 
     def __init__(
@@ -26,11 +29,10 @@ class SilenceAlerts(BatchwiseJob):
         super().__init__(run)
         self.members = members
         self.longest_silence = longest_silence
-        self.reports = self.log(
-            "reports",
-            "node_id string, last_heard timestamp, heard_again timestamp, silent_seconds double",
+        self.reports = self.latest_rows(
+            "reports", f"{_HEARD}, heard_again timestamp", ["node_id", "last_heard"]
         )
-        self.state = self.snapshots("state", "node_id string, last_heard timestamp")
+        self.state = self.snapshots("state", f"{_HEARD}, is_reported boolean")
 
     def decode(self, records: DataFrame) -> DataFrame:
         return decode_readings(records).select("node_id", "broker_time")
@@ -47,23 +49,33 @@ class SilenceAlerts(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.newest(before=batch_id)
-        spans = batch.unionByName(state.withColumn("first_heard", state.last_heard))
-        now = F.timestamp_micros(F.lit(spans.agg(F.max(F.unix_micros("last_heard"))).first()[0]))
+        spans = batch.withColumn("is_reported", F.lit(False)).unionByName(
+            state.withColumn("first_heard", state.last_heard)
+        )
         in_time = Window.partitionBy("node_id").orderBy("last_heard", "first_heard")
-        until = F.coalesce("heard_again", now)
-        silences = (
+        until = F.coalesce("heard_again", _newest_time(spans))
+        is_long = micros_between("last_heard", until) > micros(self.longest_silence)
+        mapped = self.members.select("node_id", F.lit(True).alias("is_mapped")).distinct()
+        pauses = (
             spans.withColumn("heard_again", F.lead("first_heard").over(in_time))
-            .where(micros_between("last_heard", until) > micros(self.longest_silence))
-            .join(self.members, "node_id", "left_semi")
-            .withColumn("silent_seconds", seconds_between("last_heard", until))
+            .join(mapped, "node_id", "left")
+            .withColumn("is_silence", is_long & F.col("is_mapped").isNotNull())
         )
-        last_heard = spans.groupBy("node_id").agg(F.max("last_heard").alias("last_heard"))
-        self.reports.write(silences, batch_id)
+        is_open = F.col("heard_again").isNull()
+        is_news = F.col("is_silence") & ~(is_open & F.col("is_reported"))
+        self.reports.write(pauses.where(is_news), batch_id)
+        last_heard = pauses.where(is_open).withColumn("is_reported", F.col("is_silence"))
         self.state.write(last_heard, batch_id)
 
     def result(self) -> DataFrame:
-        """Each silence as last reported. ``heard_again`` is null while it lasts."""
-        return self.reports.last_written(["node_id", "last_heard"])
+        """Each silence and its length so far. ``heard_again`` is null while it lasts."""
+        until = F.coalesce("heard_again", _newest_time(self.state.newest()))
+        length = seconds_between("last_heard", until)
+        return self.reports.read().withColumn("silent_seconds", length)
+
+
+def _newest_time(heard: DataFrame) -> Column:
+    return F.timestamp_micros(F.lit(heard.agg(F.max(F.unix_micros("last_heard"))).first()[0]))
 
 
 def silent_sensor_alerts_stream(

@@ -1,10 +1,12 @@
 """Streaming jobs that apply each batch to tables of their own."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.sinks.batches import BatchLog, Snapshots
+from kerbflow.sinks.batches import BatchLog, LatestRows, MergingLog, Snapshots
 from kerbflow.streaming.deployment import StreamRun
 from kerbflow.streaming.runner import start_query
 from kerbflow.workspace import cached
@@ -40,20 +42,33 @@ class BatchwiseJob(ABC):
     def result(self) -> DataFrame:
         """What the job has found so far, read from its tables."""
 
-    def log(self, name: str, schema: str) -> BatchLog:
+    def log(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> BatchLog:
         """A table in the job's folder to which each batch adds its findings."""
-        return BatchLog(self.run.spark, f"{self.run.folder}/{name}", schema)
+        return BatchLog(self.run.spark, f"{self.run.folder}/{name}", schema, partition_by)
+
+    def merging_log(
+        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> MergingLog:
+        """A table in the job's folder in which ``merge`` combines the findings of all batches."""
+        return MergingLog(self.run.spark, f"{self.run.folder}/{name}", schema, merge)
+
+    def latest_rows(self, name: str, schema: str, key: Sequence[str]) -> LatestRows:
+        """A table in the job's folder in which a finding replaces the one with its ``key``."""
+        return LatestRows(self.run.spark, f"{self.run.folder}/{name}", schema, key)
 
     def snapshots(self, name: str, schema: str) -> Snapshots:
         """A table in the job's folder that holds state from one batch to the next."""
         return Snapshots(self.run.spark, f"{self.run.folder}/{name}", schema)
 
-    def consume(self, records: DataFrame) -> DataFrame:
-        """Run the job on a stream of broker records until it ends, and give the result."""
+    def start(self, records: DataFrame) -> StreamingQuery:
+        """Start the job on a stream of broker records, or resume it."""
         run = self.run
         writer = self.decode(records).writeStream.foreachBatch(self._process)
-        query = start_query(run.spark, writer, run.checkpoint, run.deployment.trigger, _SETTINGS)
-        run.wait_for(query)
+        return start_query(run.spark, writer, run.checkpoint, run.deployment.trigger, _SETTINGS)
+
+    def consume(self, records: DataFrame) -> DataFrame:
+        """Run the job on a stream of broker records until it ends, and give the result."""
+        self.run.wait_for(self.start(records))
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,19 +1,21 @@
 """How a streaming job is run: as a trial over stored tables, or for good on live topics."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow import files
-from kerbflow.operators.totals import DEFAULT_LATENESS
+from kerbflow.operators.totals import DEFAULT_LATENESS, Clock
 from kerbflow.operators.zones import memberships
+from kerbflow.schemas import PRODUCER_TIME
 from kerbflow.sinks.outputs import AppendTable, ChangeLog, StoredOutput
-from kerbflow.sources.tables import LANES, table_path, union_of_lanes
+from kerbflow.sources.tables import LANES, read_table, table_path, union_of_lanes
 from kerbflow.sources.topics import Start, open_source
-from kerbflow.sources.zone_file import WatchedZoneFile, stored_entries, unpack_zone_file
+from kerbflow.sources.zone_file import MapSide, WatchedZoneFile, stored_entries, unpack_zone_file
 from kerbflow.streaming.runner import publish, supervise
 from kerbflow.workspace import run_folder
 
@@ -34,6 +36,7 @@ class Deployment:
         start: Where each source is entered on the first start.
         batch_cap: The most records (Kafka) or files (folder) that a batch takes from a source.
         lateness: How far a job with a watermark lets its input lag. Jobs that need more use more.
+        clock: What gives the feeds of lane 1 their time. See ``StreamRun.clock`` for the default.
     """
 
     folder: str | None = None
@@ -43,6 +46,11 @@ class Deployment:
     start: Start = Start.EARLIEST
     batch_cap: int | None = None
     lateness: timedelta = DEFAULT_LATENESS
+    clock: Clock | None = None
+
+    def __post_init__(self) -> None:
+        if self.clock:
+            self.clock.check_cap(self.batch_cap)
 
 
 TRIAL = Deployment()
@@ -65,11 +73,37 @@ class StreamRun:
         self.folder = deployment.folder or run_folder(spark, name)
         self.checkpoint = f"{self.folder}/checkpoint"
         self.output_path = f"{self.folder}/output"
+        self._wall_clock_note = f"{self.folder}/_wall_clock"
         self._watched: WatchedZoneFile | None = None
 
-    def has_started_before(self) -> bool:
-        """Whether an earlier run has begun a batch in this checkpoint."""
-        return bool(files.matching(self.spark, f"{self.checkpoint}/offsets/[0-9]*"))
+    def part(self, name: str) -> "StreamRun":
+        """The run of one of the job's several queries, in a folder of its own."""
+        deployment = replace(self.deployment, folder=f"{self.folder}/{name}")
+        return StreamRun(self.spark, self.data_dir, name, deployment)
+
+    def clock(self) -> Clock:
+        """The deployment's clock, or else the one that can't lose a record of lane 1.
+
+        That is the wall clock, except for an uncapped replay of the stored lane whose times were
+        all set by the broker. A job that has once run by the wall clock stays with it.
+        """
+        chosen = self.deployment
+        if chosen.clock == Clock.ARRIVAL:
+            return Clock.ARRIVAL
+        is_replay = not (chosen.trigger or chosen.batch_cap or "lane1_records" in chosen.addresses)
+        if is_replay and not chosen.clock and (not chosen.folder or self._can_resume_by_arrival()):
+            return Clock.ARRIVAL
+        files.make_folder(self.spark, self._wall_clock_note)
+        return Clock.WALL
+
+    def has_used_wall_clock(self) -> bool:
+        """Whether this or an earlier run in the folder has stamped totals with the wall clock."""
+        return bool(files.matching(self.spark, self._wall_clock_note))
+
+    def _can_resume_by_arrival(self) -> bool:
+        lane = read_table(self.spark, self.data_dir, "lane1_records")
+        set_by_producers = lane.where(F.col("timestamp_type") == PRODUCER_TIME)
+        return not self.has_used_wall_clock() and set_by_producers.isEmpty()
 
     def address(self, table: str) -> str:
         """The topic or folder that stands for a table."""
@@ -88,42 +122,57 @@ class StreamRun:
         """The deployment's zone file, or else a new one with the lines in the data folder."""
         return self.deployment.zone_file or unpack_zone_file(self.spark, self.data_dir)
 
-    def zone_file_entries(self) -> DataFrame:
-        """The entries of the zone file. The job follows the file if it is replaced."""
-        self._watched = WatchedZoneFile(self.spark, self.zone_file())
+    def zone_file_entries(self, map_side: MapSide | None = None) -> DataFrame:
+        """The entries of the zone file. The job follows the file if it is replaced.
+
+        A stream that joins them outside ``foreachBatch`` gives its ``map_side``.
+        """
+        self._watched = WatchedZoneFile(self.spark, self.zone_file(), map_side)
         return self._watched.entries
 
-    def zone_entries(self) -> DataFrame:
+    def zone_entries(self, map_side: MapSide | None = None) -> DataFrame:
         """The entries of the deployment's zone file, or else straight from the data folder."""
         if self.deployment.zone_file:
-            return self.zone_file_entries()
+            return self.zone_file_entries(map_side)
         return stored_entries(self.spark, self.data_dir)
 
     def zone_members(self) -> DataFrame:
-        """The memberships of the zone map."""
+        """The memberships of the zone map, for a job that joins them anew in each batch."""
         return memberships(self.zone_entries())
 
     def append(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
         """Store each of the stream's rows once, when it is final, and read them back."""
-        return self.publish(rows, AppendTable(self.output_path), settings)
+        return self.publish(lambda: rows, AppendTable(self.output_path), settings)
 
     def update(
         self, rows: DataFrame, key: Sequence[str], settings: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Store the stream's rows as they change, and read back the last one of each ``key``."""
-        return self.publish(rows, ChangeLog(self.output_path, key), settings)
+        return self.publish(lambda: rows, ChangeLog(self.output_path, key), settings)
 
     def publish(
-        self, rows: DataFrame, output: StoredOutput, settings: Mapping[str, str] | None = None
+        self,
+        plan: Callable[[], DataFrame],
+        output: StoredOutput,
+        settings: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Run the stream ``rows`` into ``output`` until it ends, and read ``output`` back."""
-        self.wait_for(publish(rows, output, self.checkpoint, self.deployment.trigger, settings))
+        """Run the stream that ``plan`` gives into ``output`` until it ends, and read that back.
+
+        It is planned again, and resumed, if the zone map outgrows its broadcast.
+        """
+
+        def start(rows: DataFrame) -> StreamingQuery:
+            return publish(rows, output, self.checkpoint, self.deployment.trigger, settings)
+
+        rows = plan()
+        self.wait_for(start(rows), start_again=lambda: start(plan()))
         return output.read(self.spark, rows.schema)
 
-    def wait_for(self, query: StreamingQuery) -> None:
+    def wait_for(
+        self, query: StreamingQuery, start_again: Callable[[], StreamingQuery] | None = None
+    ) -> None:
         """Wait until the job's query has ended, and raise its error if it fails."""
-        if not supervise([query], lambda: self._watched is None or self._watched.follow()):
-            raise RuntimeError(
-                "The new zone map is too large to broadcast. "
-                "Start the job again, and it resumes with a shuffle join."
-            )
+        if self._watched:
+            supervise([query], lambda running: self._watched.keep_up(running, start_again))
+        else:
+            supervise([query])

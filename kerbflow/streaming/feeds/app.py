@@ -1,6 +1,5 @@
 """The application: three lanes and the zone file in, five feeds out at the same time."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -9,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbflow.operators.totals import entry_weights
 from kerbflow.session import build_session
 from kerbflow.sinks.outputs import Mode, Output, open_output
+from kerbflow.sources.tables import LANES
 from kerbflow.sources.topics import open_source
 from kerbflow.sources.zone_file import WatchedZoneFile
 from kerbflow.streaming.feeds import views
@@ -19,8 +20,6 @@ from kerbflow.streaming.progress import log_progress
 from kerbflow.streaming.runner import LARGE_STATE, SMALL_STATE, publish, supervise
 from kerbflow.workspace import shared_folder
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,6 +30,7 @@ class Feed:
     view: Callable[[DataFrame], views.View]
     mode: Mode
     settings: Mapping[str, str] = field(default_factory=dict)
+    joins_zones: bool = False
 
 
 class OccupancyApp:
@@ -46,9 +46,9 @@ class OccupancyApp:
     @cached_property
     def zone_file(self) -> WatchedZoneFile:
         """The zone map. It is opened only once the zone feed needs it."""
-        return WatchedZoneFile(self.spark, self.config.zone_file)
+        return WatchedZoneFile(self.spark, self.config.zone_file, entry_weights)
 
-    def feeds(self) -> list[Feed]:
+    def feeds(self, lanes: Sequence[int] = LANES) -> list[Feed]:
         """Displays get each total as it changes; the long-term store gets it once, when final."""
         config = self.config
         timing = {"clock": config.clock, "lateness": config.lateness}
@@ -61,13 +61,14 @@ class OccupancyApp:
         instants = partial(
             views.instant_total_view, carpark_id=config.carpark_id, lateness=config.lateness
         )
-        return [
-            Feed("zone_display", 1, zones, Mode.UPDATE, LARGE_STATE),
+        feeds = [
+            Feed("zone_display", 1, zones, Mode.UPDATE, LARGE_STATE, joins_zones=True),
             Feed("led_display", 1, board, Mode.UPDATE, SMALL_STATE),
             Feed("total_1", 1, minutes, Mode.APPEND, SMALL_STATE),
             Feed("total_2", 2, instants, Mode.APPEND),
             Feed("total_3", 3, instants, Mode.APPEND),
         ]
+        return [feed for feed in feeds if feed.lane in lanes]
 
     def output(self, feed: Feed) -> Output:
         """Where a feed is published."""
@@ -88,13 +89,30 @@ class OccupancyApp:
         trigger = None if config.catch_up else config.triggers[feed.lane]
         return publish(view.records(), self.output(feed), checkpoint, trigger, feed.settings)
 
-    def run(self) -> None:
-        """Run all feeds until they end. The failure of any stops the rest and is raised.
+    def run(
+        self,
+        feeds: Sequence[Feed] | None = None,
+        monitor: Callable[[Feed, StreamingQuery], None] = lambda feed, query: None,
+    ) -> None:
+        """Run all feeds, or some, until they end. The failure of any stops the rest and is raised.
 
-        While they run, a replaced zone file is picked up within about a second.
+        About every second, a replaced zone file is picked up and ``monitor`` is shown each feed.
         """
-        while not supervise(map(self.start, self.feeds()), self.zone_file.follow):
-            _log.info("The new zone map is too large to broadcast. Resuming with a shuffle join.")
+        by_query: dict[str, Feed] = {}
+
+        def start(feed: Feed) -> StreamingQuery:
+            query = self.start(feed)
+            by_query[query.id] = feed
+            return query
+
+        def tend(query: StreamingQuery) -> StreamingQuery:
+            feed = by_query[query.id]
+            monitor(feed, query)
+            if feed.joins_zones:
+                return self.zone_file.keep_up(query, partial(start, feed))
+            return query
+
+        supervise(map(start, feeds or self.feeds()), tend)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.times import next_minute
-from kerbflow.operators.totals import DEFAULT_CARPARK_ID
+from kerbflow.operators.totals import DEFAULT_CARPARK_ID, Clock
 from kerbflow.sinks.outputs import AppendTable
 from kerbflow.sources.tables import read_table
+from kerbflow.sources.topics import Start
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.streaming.feeds.deliveries import by_arrival, deliver
+from kerbflow.streaming.feeds.single import carpark_total_feed
 from kerbflow.streaming.feeds.views import RECORD_KEY, RECORD_SCHEMA, minute_total_view
 
 
@@ -38,8 +41,24 @@ def total_feed_backfill(
 ) -> DataFrame:
     """The records that the total feed still owes for the stored lane 1.
 
-    ``deployment`` is that of ``carpark_total_feed``. If the feed never ran there, it owes all.
+    ``deployment`` is that of a ``carpark_total_feed`` that ran by the arrival clock. Without a
+    folder, such a feed is run first, and started only when half of the lane has gone by.
     """
+    records = read_table(spark, data_dir, "lane1_records")
     feed = StreamRun(spark, data_dir, "carpark_total_feed", deployment)
+    if not deployment.folder:
+        _start_late(feed, records)
+    elif feed.has_used_wall_clock():
+        raise ValueError("Totals by the wall clock can't be compared with minutes of arrival.")
     published = AppendTable(feed.output_path).read(spark, StructType.fromDDL(RECORD_SCHEMA))
-    return owed_records(read_table(spark, data_dir, "lane1_records"), published)
+    return owed_records(records, published)
+
+
+def _start_late(feed: StreamRun, records: DataFrame) -> None:
+    lane = f"{feed.folder}/lane"
+    late_start = Deployment(
+        feed.folder, addresses={"lane1_records": lane}, start=Start.NEWEST, clock=Clock.ARRIVAL
+    )
+    for half in by_arrival(records, 2).parts:
+        deliver(half, lane)
+        carpark_total_feed(feed.spark, feed.data_dir, late_start)

@@ -38,12 +38,15 @@ class AppConfig:
     checkpoint_root: str | None = None
     start: Start = Start.NEWEST
     batch_cap: int | None = None
-    clock: Clock = Clock.ARRIVAL
+    clock: Clock = Clock.WALL
     lateness: timedelta = DEFAULT_LATENESS
     carpark_id: int = DEFAULT_CARPARK_ID
     board_id: str = DEFAULT_BOARD_ID
     catch_up: bool = False
 
+    def __post_init__(self) -> None:
+        self.clock.check_cap(self.batch_cap)
+
 
 class _Parser(argparse.ArgumentParser):
     """Reports a wrong command line with exit status 1."""
@@ -83,7 +86,13 @@ def _parser() -> argparse.ArgumentParser:
         add(f"--{feed.replace('_', '-')}", metavar="ADDRESS", help="send this feed elsewhere")
     add("--start", type=Start, choices=list(Start), default=Start.NEWEST)
     add("--batch-cap", type=int, help="most records (Kafka) or files (folder) in a batch")
-    add("--clock", type=Clock, choices=list(Clock), default=Clock.ARRIVAL)
+    add(
+        "--clock",
+        type=Clock,
+        choices=list(Clock),
+        default=Clock.WALL,
+        help="'arrival' replays lane 1 by the broker's times; default: %(default)s",
+    )
     add("--lateness-ms", dest="lateness", type=milliseconds, default=DEFAULT_LATENESS)
     add("--carpark-id", type=int, default=DEFAULT_CARPARK_ID)
     add("--board-id", default=DEFAULT_BOARD_ID, help="address of the LED board")

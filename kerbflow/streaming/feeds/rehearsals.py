@@ -5,17 +5,24 @@ through a restart, a new zone file, a late first start or a backlog. The result
 feed's consumers would have received.
 """
 
-from datetime import timedelta
-from typing import NamedTuple
+import time
+from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbflow.functions.times import MINUTE
 from kerbflow.operators.readings import timed_readings
-from kerbflow.operators.totals import Clock, as_int, carpark_totals, clocked_readings, zone_totals
+from kerbflow.operators.totals import (
+    Clock,
+    as_int,
+    carpark_totals,
+    clocked_readings,
+    entry_weights,
+    zone_totals,
+)
 from kerbflow.operators.zones import edited_entries
 from kerbflow.sinks.outputs import ChangeLog
 from kerbflow.sources.tables import read_table
@@ -26,40 +33,28 @@ from kerbflow.sources.zone_file import (
     stored_entries,
     unpack_zone_file,
 )
-from kerbflow.streaming.deployment import TRIAL, StreamRun
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.streaming.feeds.app import OccupancyApp
+from kerbflow.streaming.feeds.deliveries import by_arrival, deliver, deliver_at_once, deliver_capped
+from kerbflow.streaming.feeds.replays import configured_app
+from kerbflow.streaming.feeds.views import published_total
 from kerbflow.streaming.runner import LARGE_STATE, publish
+from kerbflow.workspace import run_folder
 
 _FEWEST_CATCHUP_BATCHES = 3
 _ZONE_TOTAL = "processing_time timestamp, zone_id int, zone_occupancy int"
 
 
-class _Halves(NamedTuple):
-    early: DataFrame
-    late: DataFrame
-    cut: Column
-    duration: timedelta
-
-
-def _halves(records: DataFrame) -> _Halves:
-    """The records up to, and those after, the instant halfway between first and last arrival."""
-    arrival = F.unix_micros("broker_time")
-    first, last = (time or 0 for time in records.agg(F.min(arrival), F.max(arrival)).first())
-    cut = F.timestamp_micros(F.lit((first + last) // 2))
-    is_early = F.col("broker_time") <= cut
-    duration = timedelta(microseconds=last - first)
-    return _Halves(records.where(is_early), records.where(~is_early), cut, duration)
-
-
 def event_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the event-time feed halfway through lane 2 and resume it from its checkpoint.
 
     Open totals and the watermark carry over. ``published_in`` tells which run released a total.
     """
     run = StreamRun(spark, data_dir, "event_feed_restart", TRIAL)
-    halves = _halves(read_table(spark, data_dir, "lane2_records"))
+    halves = by_arrival(read_table(spark, data_dir, "lane2_records"), 2)
     source = FolderSource(f"{run.folder}/lane", Start.EARLIEST)
-    for number, delivery in enumerate([halves.early, halves.late], start=1):
-        _deliver(delivery, source)
+    for number, delivery in enumerate(halves.parts, start=1):
+        deliver(delivery, source.path)
         totals = _instant_totals(source.stream(spark))
         published = run.append(totals.withColumn("published_in", F.lit(number)))
     return published
@@ -74,10 +69,10 @@ def feed_start_at_newest(
     arrives while the feed is stopped, and is read in full: only the first start skips.
     """
     run = StreamRun(spark, data_dir, "feed_start_at_newest", TRIAL)
-    halves = _halves(read_table(spark, data_dir, "lane3_records"))
+    halves = by_arrival(read_table(spark, data_dir, "lane3_records"), 2)
     source = FolderSource(f"{run.folder}/lane", start)
-    for delivery in (halves.early, halves.late):
-        _deliver(delivery, source)
+    for delivery in halves.parts:
+        deliver(delivery, source.path)
         published = run.append(_instant_totals(source.stream(spark, run.checkpoint)))
     return published
 
@@ -88,31 +83,30 @@ def zone_feed_map_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     Later readings count in their new zones and earlier totals stand.
     """
     run = StreamRun(spark, data_dir, "zone_feed_map_reload", TRIAL)
-    halves = _halves(read_table(spark, data_dir, "lane1_records"))
-    edits = read_table(spark, data_dir, "zone_map_edits").where(F.col("edited_at") <= halves.cut)
+    (early, late), (cut, _) = by_arrival(read_table(spark, data_dir, "lane1_records"), 2)
+    edits = read_table(spark, data_dir, "zone_map_edits").where(F.col("edited_at") <= cut)
     new_lines = lines_from_entries(edited_entries(stored_entries(spark, data_dir), edits))
 
-    own_zone_file = WatchedZoneFile(spark, unpack_zone_file(spark, data_dir))
-    source = FolderSource(f"{run.folder}/lane", Start.EARLIEST)
+    own_zone_file = WatchedZoneFile(spark, unpack_zone_file(spark, data_dir), entry_weights)
+    lane = f"{run.folder}/lane"
+    source = FolderSource(f"{lane}/*", Start.EARLIEST)
     output = ChangeLog(run.output_path, ["processing_time", "zone_id"])
-    # The running feed may catch the files of a delivery in any order, and none is to be late.
-    lateness = halves.duration + 2 * MINUTE
 
     def start_feed() -> StreamingQuery:
         readings = clocked_readings(source.stream(spark))
-        totals = zone_totals(readings, own_zone_file.entries, "processing_time", lateness)
+        totals = zone_totals(readings, own_zone_file.entries, "processing_time")
         rows = totals.select("processing_time", "zone_id", as_int("zone_occupancy"))
         return publish(rows, output, run.checkpoint, "0 seconds", LARGE_STATE)
 
-    _deliver(halves.early, source)
+    deliver_at_once(early, lane, "early")
     feed = start_feed()
     try:
         feed.processAllAvailable()
         new_lines.write.mode("overwrite").text(own_zone_file.path)
-        if not own_zone_file.follow():
-            feed.stop()
-            feed = start_feed()
-        _deliver(halves.late, source)
+        feed = own_zone_file.keep_up(feed, start_feed)
+        deliver_at_once(late, lane, "late")
+        # The first call may be answered by a trigger that had listed the source just before.
+        feed.processAllAvailable()
         feed.processAllAvailable()
     finally:
         feed.stop()
@@ -130,9 +124,8 @@ def rate_capped_catchup(
     run = StreamRun(spark, data_dir, "rate_capped_catchup", TRIAL)
     records = read_table(spark, data_dir, "lane1_records")
     cap = records_per_batch or max(1, records.count() // _FEWEST_CATCHUP_BATCHES)
-    files_per_batch = min(cap, 2 * spark.sparkContext.defaultParallelism)
-    source = FolderSource(f"{run.folder}/lane", Start.EARLIEST, files_per_batch)
-    _deliver(records, source, records_per_file=cap // files_per_batch)
+    lane = f"{run.folder}/lane"
+    source = FolderSource(lane, Start.EARLIEST, deliver_capped(records, lane, cap))
 
     readings = clocked_readings(source.stream(spark), Clock.WALL)
     totals = zone_totals(readings, stored_entries(spark, data_dir), "processing_time")
@@ -144,10 +137,50 @@ def rate_capped_catchup(
     )
 
 
+class CappedFeeds:
+    """The application's three feeds of lane 1, handed one delivery after another under a cap.
+
+    They run by the wall clock, so a delivery may be as old as it likes, as that of a lagging
+    partition is. By default a batch takes at most half of a delivery.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, records_per_batch: int | None = None
+    ) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.records_per_batch = records_per_batch
+        self._folder = run_folder(spark, "capped_feeds")
+        self._lane = f"{self._folder}/lane"
+        self._zone_file = unpack_zone_file(spark, data_dir)
+        self._worked_off_at: list[float] = []
+
+    def work_off(self, records: DataFrame) -> None:
+        """Deliver records, and resume the feeds from their checkpoints until they have all."""
+        cap = self.records_per_batch or max(1, ceil(records.count() / 2))
+        app = self._app(deliver_capped(records, self._lane, cap))
+        app.run(app.feeds([1]))
+        self._worked_off_at.append(time.time())
+
+    def published_sums(self) -> DataFrame:
+        """By ``feed``, ``delivery`` and ``key``: the sum and number of the published totals."""
+        app = self._app()
+        published = [app.published(f).withColumn("feed", F.lit(f.name)) for f in app.feeds([1])]
+        seconds = F.col("total_time").cast("double")
+        delivery = sum(((seconds > end).cast("int") for end in self._worked_off_at), F.lit(1))
+        return (
+            reduce(DataFrame.unionByName, published)
+            .groupBy("feed", delivery.alias("delivery"), "key")
+            .agg(F.sum(published_total()).alias("occupancy_sum"), F.count("*").alias("batch_count"))
+        )
+
+    def _app(self, files_per_batch: int | None = None) -> OccupancyApp:
+        lanes = {"lane1_records": self._lane}
+        deployment = Deployment(self._folder, addresses=lanes, batch_cap=files_per_batch)
+        run = StreamRun(self.spark, self.data_dir, "capped_feeds", deployment)
+        return configured_app(run, zone_file=self._zone_file)
+
+
 def _instant_totals(records: DataFrame) -> DataFrame:
     totals = carpark_totals(timed_readings(records), "event_time")
     return totals.select("carpark_id", "event_time", as_int("slot_occupancy"))
-
-
-def _deliver(records: DataFrame, source: FolderSource, records_per_file: int = 0) -> None:
-    records.write.mode("append").option("maxRecordsPerFile", records_per_file).parquet(source.path)

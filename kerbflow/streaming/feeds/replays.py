@@ -12,9 +12,9 @@ from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.app import OccupancyApp
 from kerbflow.streaming.feeds.config import CLUSTERS, FEED_ROUTES, parse_arguments
-from kerbflow.streaming.runner import supervise
 
-# The trigger intervals of lanes 2 and 3, which send five and ten times as fast as the live lane.
+# The lanes that send five and ten times as fast as the live one, and their trigger intervals.
+FAST_LANES = (2, 3)
 FAST_TRIGGERS = ("12 seconds", "6 seconds")
 
 
@@ -25,9 +25,10 @@ def event_time_total_feeds(
     fast_triggers: tuple[str, str] = FAST_TRIGGERS,
 ) -> DataFrame:
     """Publish the final totals per message instant of lanes 2 and 3, as two independent feeds."""
-    app = _app(StreamRun(spark, data_dir, "event_time_total_feeds", deployment), fast_triggers)
-    fast_feeds = [feed for feed in app.feeds() if feed.lane != 1]
-    supervise(map(app.start, fast_feeds))
+    run = StreamRun(spark, data_dir, "event_time_total_feeds", deployment)
+    app = configured_app(run, fast_triggers)
+    fast_feeds = app.feeds(FAST_LANES)
+    app.run(fast_feeds)
     published = [
         app.published(feed).select(F.lit(feed.lane).alias("lane"), "key", "value")
         for feed in fast_feeds
@@ -43,7 +44,7 @@ def occupancy_app(
 ) -> DataFrame:
     """Run the whole application, and list the total in each record of its five feeds."""
     run = StreamRun(spark, data_dir, "occupancy_app", deployment)
-    app = _app(run, fast_triggers, run.zone_file())
+    app = configured_app(run, fast_triggers, run.zone_file())
     app.run()
     published = [app.published(feed).withColumn("feed", F.lit(feed.name)) for feed in app.feeds()]
     return reduce(DataFrame.unionByName, published).select(
@@ -64,7 +65,7 @@ def broker_topic_delivery(
     without a broker.
     """
     run = StreamRun(spark, data_dir, "broker_topic_delivery", deployment)
-    app = _app(run, FAST_TRIGGERS, run.zone_file(), clusters)
+    app = configured_app(run, FAST_TRIGGERS, run.zone_file(), clusters)
     app.run()
     delivered = [
         app.published(feed).select(*map(F.lit, FEED_ROUTES[feed.name]), "key", "value")
@@ -73,9 +74,9 @@ def broker_topic_delivery(
     return reduce(DataFrame.union, delivered).toDF("cluster", "topic", "key", "value")
 
 
-def _app(
+def configured_app(
     run: StreamRun,
-    fast_triggers: tuple[str, str],
+    fast_triggers: tuple[str, str] = FAST_TRIGGERS,
     zone_file: str | None = None,
     clusters: Mapping[str, str] | None = None,
 ) -> OccupancyApp:
@@ -89,6 +90,7 @@ def _app(
         "checkpoint-root": run.checkpoint,
         "start": deployment.start,
         "batch-cap": deployment.batch_cap,
+        "clock": run.clock(),
         "lateness-ms": deployment.lateness // MILLISECOND,
     }
     given = [f"--{name}={value}" for name, value in options.items() if value is not None]

@@ -11,9 +11,10 @@ from kerbflow.operators.totals import (
     as_int,
     carpark_totals,
     clocked_readings,
+    entry_weights,
     zone_totals,
 )
-from kerbflow.sinks.outputs import ChangeLog
+from kerbflow.sinks.outputs import AppendTable, ChangeLog
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.runner import LARGE_STATE, SMALL_STATE
@@ -24,9 +25,13 @@ def zone_display_feed(
 ) -> DataFrame:
     """Publish each zone's total per minute of lane 1, and list the last record of each."""
     run = StreamRun(spark, data_dir, "zone_display_feed", deployment)
-    lane = run.records("lane1_records")
-    view = views.zone_view(lane, run.zone_file_entries(), lateness=deployment.lateness)
-    return run.update(view.records(), views.RECORD_KEY, LARGE_STATE).select("key", "value")
+    lane, entries = run.records("lane1_records"), run.zone_file_entries(entry_weights)
+
+    def plan() -> DataFrame:
+        return views.zone_view(lane, entries, run.clock(), deployment.lateness).records()
+
+    output = ChangeLog(run.output_path, views.RECORD_KEY)
+    return run.publish(plan, output, LARGE_STATE).select("key", "value")
 
 
 def led_display_feed(
@@ -37,7 +42,8 @@ def led_display_feed(
 ) -> DataFrame:
     """Send the LED board the total per minute of lane 1, and list the last line of each."""
     run = StreamRun(spark, data_dir, "led_display_feed", deployment)
-    view = views.board_view(run.records("lane1_records"), board_id, lateness=deployment.lateness)
+    lane = run.records("lane1_records")
+    view = views.board_view(lane, board_id, run.clock(), deployment.lateness)
     published = run.update(view.records(), views.RECORD_KEY, SMALL_STATE)
     return published.select(F.col("total_time").alias("processing_time"), "key", "value")
 
@@ -50,9 +56,13 @@ def carpark_total_feed(
 ) -> DataFrame:
     """Publish the final total of each minute of lane 1. The newest is still open, so absent."""
     run = StreamRun(spark, data_dir, "carpark_total_feed", deployment)
+    return run.append(total_records(run, carpark_id), SMALL_STATE).select("key", "value")
+
+
+def total_records(run: StreamRun, carpark_id: int = DEFAULT_CARPARK_ID) -> DataFrame:
+    """The stream of records that the total feed of lane 1 publishes."""
     lane = run.records("lane1_records")
-    view = views.minute_total_view(lane, carpark_id, lateness=deployment.lateness)
-    return run.append(view.records(), SMALL_STATE).select("key", "value")
+    return views.minute_total_view(lane, carpark_id, run.clock(), run.deployment.lateness).records()
 
 
 def batch_totals(records: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def console_total_monitor(
     """Show each batch's total of lane 1 on the console, and sum up the lines shown."""
     run = StreamRun(spark, data_dir, "console_total_monitor", deployment)
     output = ChangeLog(run.output_path, ["processing_time"], echo=True)
-    lines = run.publish(batch_totals(run.records("lane1_records")), output, SMALL_STATE)
+    lines = run.publish(lambda: batch_totals(run.records("lane1_records")), output, SMALL_STATE)
     return lines.groupBy("carpark_id").agg(
         F.sum("slot_occupancy").alias("slot_occupancy"),
         F.count("*").alias("batch_count"),
@@ -80,8 +90,13 @@ def zone_totals_by_event_time(
     """Publish the final total of each zone per message instant of lane 2."""
     run = StreamRun(spark, data_dir, "zone_totals_by_event_time", deployment)
     readings = timed_readings(run.records("lane2_records"))
-    totals = zone_totals(readings, run.zone_entries(), "event_time", deployment.lateness)
-    return run.append(totals.select("event_time", "zone_id", as_int("zone_occupancy")), LARGE_STATE)
+    entries = run.zone_entries(entry_weights)
+
+    def plan() -> DataFrame:
+        totals = zone_totals(readings, entries, "event_time", deployment.lateness)
+        return totals.select("event_time", "zone_id", as_int("zone_occupancy"))
+
+    return run.publish(plan, AppendTable(run.output_path), LARGE_STATE)
 
 
 def zoned_readings(records: DataFrame, entries: DataFrame) -> DataFrame:
@@ -96,4 +111,5 @@ def readings_with_zone(
 ) -> DataFrame:
     """Tag the readings of lane 1 with their zones, for consumers that need single slots."""
     run = StreamRun(spark, data_dir, "readings_with_zone", deployment)
-    return run.append(zoned_readings(run.records("lane1_records"), run.zone_entries()))
+    lane, entries = run.records("lane1_records"), run.zone_entries(lambda entries: entries)
+    return run.publish(lambda: zoned_readings(lane, entries), AppendTable(run.output_path))

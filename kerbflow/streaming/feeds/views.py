@@ -17,6 +17,7 @@ from kerbflow.operators.totals import (
     DEFAULT_CARPARK_ID,
     DEFAULT_LATENESS,
     Clock,
+    as_int,
     carpark_totals,
     clocked_readings,
     zone_totals,
@@ -65,7 +66,7 @@ def zone_view(
     fields = {
         "processing-time": F.col("processing_time"),
         "zoneID": F.col("zone_id"),
-        "zoneOccupancy": F.col("zone_occupancy"),
+        "zoneOccupancy": as_int("zone_occupancy"),
     }
     return View(totals, "processing_time", "zoneID", fields)
 
@@ -109,7 +110,7 @@ def _total_view(totals: DataFrame, time_column: str, time_field: str) -> View:
     fields = {
         "carparkID": F.col("carpark_id"),
         time_field: F.col(time_column),
-        "slotOccupancy": F.col("slot_occupancy"),
+        "slotOccupancy": as_int("slot_occupancy"),
     }
     return View(totals, time_column, "carparkID", fields)
 

@@ -1,7 +1,6 @@
 """Starting and watching streaming queries."""
 
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -76,22 +75,25 @@ def publish(
 
 
 def supervise(
-    queries: Iterable[StreamingQuery], may_go_on: Callable[[], bool] = lambda: True
-) -> bool:
+    queries: Iterable[StreamingQuery],
+    tend: Callable[[StreamingQuery], StreamingQuery] = lambda query: query,
+) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 
-    ``queries`` may start them as it is iterated; a failure to start is treated alike.
-    ``may_go_on`` is asked about every second. If it says no, all are stopped and the result is
-    false.
+    ``queries`` may start them as it is iterated; a failure to start is treated alike. ``tend`` is
+    called on each about every second, and once after its end. It may give one that takes its place.
     """
-    with ExitStack() as started:
-        running = []
-        for query in queries:
-            started.callback(query.stop)
-            running.append(query)
-        while running and may_go_on():
+    running = []
+    try:
+        running.extend(queries)
+        while running:
             running[0].awaitTermination(_POLL_SECONDS)
-            for query in [query for query in running if not query.isActive]:
+            ended = [query for query in running if not query.isActive]
+            for place, query in enumerate(running):
+                running[place] = tend(query)
+            for query in ended:
                 query.awaitTermination()
                 running.remove(query)
-        return not running
+    finally:
+        for query in running:
+            query.stop()

@@ -11,6 +11,10 @@ from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.workspace import run_folder, stored_as_table
 
 ARCHIVE_PARTITIONS = ("lane", "arrival_date")
+ARCHIVE_ROW = (
+    "lane int, partition_no int, record_offset bigint, broker_time timestamp, arrival_date date, "
+    "gateway string, node_id string, occupied int, event_time timestamp"
+)
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def readings_archive(
     """Decode the three lanes into one table, divided by lane and date of arrival."""
     run = StreamRun(spark, data_dir, "readings_archive", deployment)
     archive = AppendTable(run.output_path, ARCHIVE_PARTITIONS)
-    return run.publish(archive_rows(run.lanes()), archive)
+    return run.publish(lambda: archive_rows(run.lanes()), archive)
 
 
 def compacted(archive: DataFrame, path: str) -> DataFrame:

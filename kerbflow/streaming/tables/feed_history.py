@@ -6,26 +6,29 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import utc_date
 from kerbflow.operators.reports import REPORT_KEY, decode_reports, is_complete
 from kerbflow.schemas import ARRIVAL_ORDER
-from kerbflow.sinks.upsert import UpsertTable
+from kerbflow.sinks.upsert import dated_upserts
 from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 
 _ARRIVAL = "broker_time timestamp, partition_no int, record_offset bigint"
-_HISTORY = f"carpark_id bigint, report_time timestamp, report_date date, occupancy int, {_ARRIVAL}"
+_REPORT = "carpark_id bigint, report_time timestamp, report_date date, occupancy int"
+_HISTORY = f"{_REPORT}, is_own boolean, {_ARRIVAL}"
+_WINNER_LAST = ("is_own", *ARRIVAL_ORDER)
 _RAW_COLUMNS = ("record_key", "record_value")
 
 
 class FeedHistory(BatchwiseJob):
     """Keeps the last complete report per car park and time, in a table divided by date.
 
-    A correction that comes days later rewrites only its own date. Records without a complete
+    A batch writes only its own reports, however old the ones that they correct. A record that
+    ``is_own``, from this car park's total feed, wins over any other. Records without a complete
     report replace nothing and go to ``quarantined`` with their original bytes.
     """
 
     def __init__(self, run: StreamRun) -> None:
         super().__init__(run)
-        self.history = UpsertTable(
-            run.spark, f"{run.folder}/history", _HISTORY, REPORT_KEY, ARRIVAL_ORDER, "report_date"
+        self.history = dated_upserts(
+            run.spark, f"{run.folder}/history", _HISTORY, REPORT_KEY, _WINNER_LAST, "report_date"
         )
         self.quarantined = self.log(
             "quarantined", f"{_ARRIVAL}, record_key binary, record_value binary"
@@ -36,12 +39,12 @@ class FeedHistory(BatchwiseJob):
             *REPORT_KEY,
             utc_date("report_time").alias("report_date"),
             "occupancy",
-            *ARRIVAL_ORDER,
+            *_WINNER_LAST,
             *[F.when(~is_complete(), F.col(name)).alias(name) for name in _RAW_COLUMNS],
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.merge(batch.where(is_complete()), batch_id)
+        self.history.write(batch.where(is_complete()), batch_id)
         self.quarantined.write(batch.where(~is_complete()), batch_id)
 
     def result(self) -> DataFrame:
@@ -50,9 +53,14 @@ class FeedHistory(BatchwiseJob):
         )
 
 
+def foreign_records(run: StreamRun) -> DataFrame:
+    """The stream of what the other car parks publish."""
+    return run.records("feed_records").withColumn("is_own", F.lit(False))
+
+
 def feed_history_store(
     spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
 ) -> DataFrame:
     """Consume the car parks' totals into the long-term table, applying their corrections."""
     run = StreamRun(spark, data_dir, "feed_history_store", deployment)
-    return FeedHistory(run).consume(run.records("feed_records"))
+    return FeedHistory(run).consume(foreign_records(run))

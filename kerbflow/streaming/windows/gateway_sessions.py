@@ -2,59 +2,77 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import interval_text
+from kerbflow.functions.times import micros, micros_between, span_number
 from kerbflow.operators.readings import LONGEST_GATEWAY_PAUSE, decode_readings, is_valid
-from kerbflow.operators.totals import DEFAULT_LATENESS
+from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
-from kerbflow.streaming.runner import LARGE_STATE
 
-# Tasks merge their own records into sessions first, so a flooding gateway shuffles few rows.
-SESSION_SETTINGS = {
-    **LARGE_STATE,
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+_SESSIONS = (
+    "gateway string, first_at timestamp, last_at timestamp, record_count bigint, valid_count bigint"
+)
 
-# Each measure of a session, and the name of its aggregation buffer in the query's state.
-_BUFFERS = {"first_at": "min", "last_at": "max", "record_count": "count", "valid_count": "sum"}
 
+class GatewaySessions(BatchwiseJob):
+    """The sessions of each gateway by broker time. Only a pause beyond the longest ends one.
 
-def gateway_sessions(
-    records: DataFrame,
-    longest_pause: timedelta = LONGEST_GATEWAY_PAUSE,
-    lateness: timedelta = DEFAULT_LATENESS,
-) -> DataFrame:
-    """The sessions of each gateway by broker time. Only a pause beyond the longest ends one."""
-    return (
-        decode_readings(records)
-        .select("gateway", "broker_time", is_valid().cast("int").alias("valid"))
-        .where(F.col("gateway").isNotNull())
-        .withWatermark("broker_time", interval_text(lateness))
-        .groupBy("gateway", F.session_window("broker_time", interval_text(longest_pause)))
-        .agg(
-            F.min("broker_time").alias("first_at"),
-            F.max("broker_time").alias("last_at"),
-            F.count("*").alias("record_count"),
-            F.sum("valid").alias("valid_count"),
+    Each batch stores the pieces of sessions that it sees, and pieces that touch are joined. Records
+    of a lagging partition therefore lengthen an old session, or close the gap between two.
+    """
+
+    def __init__(self, run: StreamRun, longest_pause: timedelta = LONGEST_GATEWAY_PAUSE) -> None:
+        super().__init__(run)
+        self.longest_pause = longest_pause
+        self.sessions = self.merging_log("sessions", _SESSIONS, self._joined)
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        return (
+            decode_readings(records)
+            .where(F.col("gateway").isNotNull())
+            .select(
+                "gateway",
+                F.col("broker_time").alias("first_at"),
+                F.col("broker_time").alias("last_at"),
+                F.lit(1).alias("record_count"),
+                is_valid().cast("int").alias("valid_count"),
+            )
         )
-        .drop("session_window")
-    )
 
+    def summarise(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One piece per gateway and span too short to hold a pause, however much it sends."""
+        span = span_number("first_at", self.longest_pause).alias("span")
+        return _as_one_piece(batch.groupBy("gateway", span))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.sessions.write(batch, batch_id)
 
-def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The sessions that a query of ``gateway_sessions`` still holds in its state."""
-    state = spark.read.format("statestore").load(checkpoint)
-    measures = [F.col("value")[buffer].alias(name) for name, buffer in _BUFFERS.items()]
-    return state.select("value.gateway", *measures)
+    def result(self) -> DataFrame:
+        return self.sessions.read()
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy("gateway").orderBy("first_at")
+        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        follows_pause = micros_between(reached, "first_at") > micros(self.longest_pause)
+        numbered = pieces.withColumn("follows_pause", follows_pause).withColumn(
+            "session_no", F.count_if("follows_pause").over(in_time)
+        )
+        return _as_one_piece(numbered.groupBy("gateway", "session_no")).drop("session_no")
+
+
+def _as_one_piece(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("record_count").alias("record_count"),
+        F.sum("valid_count").alias("valid_count"),
+    )
 
 
 def gateway_sessions_stream(
     spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
 ) -> DataFrame:
-    """Store the gateways' sessions in lane 1 as they end, and list them with the open ones."""
+    """Keep a table of the gateways' sessions in lane 1, the open ones included."""
     run = StreamRun(spark, data_dir, "gateway_sessions_stream", deployment)
-    sessions = gateway_sessions(run.records("lane1_records"), lateness=deployment.lateness)
-    ended = run.append(sessions, SESSION_SETTINGS)
-    return ended.unionByName(open_sessions(spark, run.checkpoint))
+    return GatewaySessions(run).consume(run.records("lane1_records"))

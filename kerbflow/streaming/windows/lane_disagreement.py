@@ -5,14 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import interval_text, micros, shifted, span_number
+from kerbflow.functions.times import micros, micros_between, shifted, span_number
 from kerbflow.operators.hot_keys import SALTS, hot_join_keys, salted, thin_probes
 from kerbflow.operators.readings import is_valid, timed_readings
-from kerbflow.operators.totals import WATERMARK_TIME, watermarked
-from kerbflow.sinks.batches import Snapshots
-from kerbflow.sources.tables import read_table
+from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
-from kerbflow.streaming.runner import LARGE_STATE
+from kerbflow.workspace import checkpointed
 
 # How far apart the stamps of two readings may lie if they are to be compared.
 TOLERANCE = timedelta(seconds=30)
@@ -20,89 +18,115 @@ TOLERANCE = timedelta(seconds=30)
 # How long, in event time, a reading at least waits for a partner that comes out of order.
 LANE_LAG = timedelta(minutes=30)
 
-JOIN_SETTINGS = {
-    **LARGE_STATE,
-    # Every reading enters the state, and counting its rows would cost a lookup for each.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # An inner join holds no row back, so a batch without input has nothing to release.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-_TABLES = ("lane2_records", "lane3_records")
+_LANES = (2, 3)
 _SPAN = 4 * TOLERANCE
 _KEY = ("node_id", "span", "lane3_occupied")
-_HOT_KEYS = (
-    "node_id string, span bigint, lane3_occupied int, left_slices bigint, right_slices bigint"
+_READINGS = (
+    "lane int, partition_no int, record_offset bigint, broker_time timestamp, "
+    "node_id string, event_time timestamp, occupied int"
+)
+# The columns of a reading, by the names that they have for each lane of a pair.
+_FIELDS = {
+    "partition": "partition_no",
+    "offset": "record_offset",
+    "time": "event_time",
+    "occupied": "occupied",
+}
+_PAIRS = (
+    "node_id string, "
+    "lane2_partition int, lane2_offset bigint, lane2_time timestamp, lane2_occupied int, "
+    "lane3_partition int, lane3_offset bigint, lane3_time timestamp, lane3_occupied int"
 )
 
 
-def disagreements(
-    lane2_records: DataFrame,
-    lane3_records: DataFrame,
-    lateness: timedelta = LANE_LAG,
-    hot_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Pairs of valid readings of one sensor, at most ``TOLERANCE`` apart, with different flags.
+def join_sides(
+    for_lane2: DataFrame, for_lane3: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The lane 2 readings of one table and the lane 3 readings of another, and their join key.
 
-    The join key holds the flag that is sought and a span of time besides the sensor. Agreeing
-    readings therefore never meet, and a talkative sensor is spread over the partitions. Keys that
-    are crowded all the same, as by a flood of copies, are salted if ``hot_keys`` lists them. A
-    reading leaves the state once both lanes are ``lateness`` past it.
+    The key holds the flag that is sought and a span of time besides the sensor. Agreeing readings
+    therefore never meet, and a talkative sensor is spread over the partitions. Keys that are
+    crowded all the same, as by a flood with one frozen stamp, are salted.
     """
-    lane2, lane3 = _keyed_sides(lane2_records, lane3_records, lateness)
-    key = list(_KEY)
-    if hot_keys is not None:
-        lane2 = salted(lane2, "left", hot_keys, _KEY, ["lane2_partition", "lane2_offset"])
-        lane3 = salted(lane3, "right", hot_keys, _KEY, ["lane3_partition", "lane3_offset"])
-        key += SALTS
-    margin = F.expr(f"INTERVAL {interval_text(TOLERANCE)}")
-    bounds_state = F.col("lane3_mark").between(lane2.lane2_mark - margin, lane2.lane2_mark + margin)
-    apart = F.abs(F.unix_micros("lane2_time") - F.unix_micros("lane3_time"))
-    fields = ("partition", "offset", "time", "occupied")
+    lane2, lane3 = _keyed(for_lane2, for_lane3)
+    probes = thin_probes([for_lane2, for_lane3])
+    if not probes:
+        return lane2, lane3, list(_KEY)
+    hot_keys = checkpointed(hot_join_keys(*_keyed(*probes), _KEY))
+    lane2 = salted(lane2, "left", hot_keys, _KEY, ["lane2_partition", "lane2_offset"])
+    lane3 = salted(lane3, "right", hot_keys, _KEY, ["lane3_partition", "lane3_offset"])
+    return lane2, lane3, [*_KEY, *SALTS]
+
+
+def disagreements(for_lane2: DataFrame, for_lane3: DataFrame) -> DataFrame:
+    """Pairs of readings of one sensor, at most ``TOLERANCE`` apart, with different flags."""
+    lane2, lane3, key = join_sides(for_lane2, for_lane3)
     return (
         lane2.join(lane3, key)
-        .where(bounds_state & (apart <= micros(TOLERANCE)))
-        .select("node_id", *[f"{lane}_{field}" for lane in ("lane2", "lane3") for field in fields])
+        .where(F.abs(micros_between("lane2_time", "lane3_time")) <= micros(TOLERANCE))
+        .select("node_id", *[f"lane{lane}_{field}" for lane in _LANES for field in _FIELDS])
     )
 
 
-def _keyed_sides(
-    lane2_records: DataFrame, lane3_records: DataFrame, lateness: timedelta = LANE_LAG
-) -> tuple[DataFrame, DataFrame]:
-    """Both lanes with the join key. A lane 2 reading is in each span that it can reach."""
+def _keyed(for_lane2: DataFrame, for_lane3: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the join key. A lane 2 reading is in each span that it can reach."""
     reach = F.sequence(
         span_number(shifted("lane2_time", -TOLERANCE), _SPAN),
         span_number(shifted("lane2_time", TOLERANCE), _SPAN),
     )
-    lane2 = _side(lane2_records, "lane2", lateness).select(
+    lane2 = _side(for_lane2, 2).select(
         "*", F.explode(reach).alias("span"), (1 - F.col("lane2_occupied")).alias("lane3_occupied")
     )
-    lane3 = _side(lane3_records, "lane3", lateness)
-    return lane2, lane3.withColumn("span", span_number("lane3_time", _SPAN))
-
-
-def _side(records: DataFrame, lane: str, lateness: timedelta) -> DataFrame:
-    return watermarked(timed_readings(records).where(is_valid()), "event_time", lateness).select(
-        "node_id",
-        F.col("partition_no").alias(f"{lane}_partition"),
-        F.col("record_offset").alias(f"{lane}_offset"),
-        F.col("event_time").alias(f"{lane}_time"),
-        F.col("occupied").alias(f"{lane}_occupied"),
-        F.col(WATERMARK_TIME).alias(f"{lane}_mark"),
-    )
+    return lane2, _side(for_lane3, 3).withColumn("span", span_number("lane3_time", _SPAN))
+
 
+def _side(readings: DataFrame, lane: int) -> DataFrame:
+    renamed = [F.col(name).alias(f"lane{lane}_{field}") for field, name in _FIELDS.items()]
+    return readings.where(F.col("lane") == lane).select("node_id", *renamed)
 
-def _hot_keys_of_backlog(run: StreamRun) -> DataFrame | None:
-    """The keys that were hot in the stored lanes at the job's first start, if it reads those.
 
-    The salts become part of the join's state, so every later start must use the same list.
+class LaneDisagreements(BatchwiseJob):
+    """Joins each batch to itself and to a table of recent readings, so each pair is found once.
+
+    Hot keys are sought anew in every batch, which the state of a stream-stream join wouldn't allow.
+    A reading stays in the table at least until both lanes are ``lateness`` past it.
     """
-    noted = Snapshots(run.spark, f"{run.folder}/hot_keys", _HOT_KEYS)
-    if not run.has_started_before() and not run.deployment.addresses:
-        probes = thin_probes([read_table(run.spark, run.data_dir, table) for table in _TABLES])
-        if probes:
-            noted.write(hot_join_keys(*_keyed_sides(*probes), _KEY))
-    return noted.newest() if noted.committed() else None
+
+    def __init__(self, run: StreamRun, lateness: timedelta = LANE_LAG) -> None:
+        super().__init__(run)
+        self.lateness = lateness
+        self.recent = self.merging_log("recent", _READINGS, self._still_waiting)
+        self.pairs = self.log("pairs", _PAIRS)
+        self.progress = self.snapshots("progress", "lane int, reached timestamp")
+        self._horizon: int | None = None
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        return timed_readings(records).where(is_valid()).select(*self.recent.schema.names)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A stamp that lies ahead of its arrival doesn't make the other readings expire.
+        progress = batch.select("lane", F.least("event_time", "broker_time").alias("reached"))
+        pairs = disagreements(batch, batch)
+        if batch_id:
+            before = self.progress.newest(before=batch_id)
+            lanes, slowest = before.agg(F.count("*"), F.min(F.unix_micros("reached"))).first()
+            if lanes == len(_LANES):
+                self._horizon = slowest - micros(self.lateness + TOLERANCE)
+            earlier = self.recent.read(before=batch_id)
+            pairs = disagreements(batch, batch.union(earlier)).union(disagreements(earlier, batch))
+            progress = progress.union(before)
+        self.pairs.write(pairs, batch_id)
+        self.recent.write(batch, batch_id)
+        furthest = progress.groupBy("lane").agg(F.max("reached").alias("reached"))
+        self.progress.write(furthest, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.pairs.rows()
+
+    def _still_waiting(self, readings: DataFrame) -> DataFrame:
+        if self._horizon is None:
+            return readings
+        return readings.where(F.col("event_time") >= F.timestamp_micros(F.lit(self._horizon)))
 
 
 def lane_disagreement_stream(
@@ -110,6 +134,4 @@ def lane_disagreement_stream(
 ) -> DataFrame:
     """Match lanes 2 and 3 as they stream, and report the readings on which they disagree."""
     run = StreamRun(spark, data_dir, "lane_disagreement_stream", deployment)
-    lateness = max(deployment.lateness, LANE_LAG)
-    pairs = disagreements(*map(run.records, _TABLES), lateness, _hot_keys_of_backlog(run))
-    return run.append(pairs, JOIN_SETTINGS)
+    return LaneDisagreements(run, max(deployment.lateness, LANE_LAG)).consume(run.lanes(_LANES))

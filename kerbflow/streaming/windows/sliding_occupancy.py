@@ -7,43 +7,63 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import interval_text, span_start
 from kerbflow.operators.readings import valid_readings
-from kerbflow.operators.totals import DEFAULT_LATENESS, zone_tallies
+from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
-from kerbflow.streaming.runner import LARGE_STATE
 
+_COUNTS = ("reading_count", "taken_count")
+_WINDOWS = "zone_id int, window_start timestamp, reading_count bigint, taken_count bigint"
 
-def sliding_zone_shares(
-    records: DataFrame,
-    members: DataFrame,
-    length: timedelta = timedelta(minutes=15),
-    step: timedelta = timedelta(minutes=5),
-    lateness: timedelta = DEFAULT_LATENESS,
-) -> DataFrame:
-    """Each zone's share of taken readings in windows of broker time that start every ``step``."""
-    if length % step:
-        raise ValueError("The length of a window must be a whole number of steps.")
-    readings = valid_readings(records).withColumn("step_start", span_start("broker_time", step))
-    window = F.window("step_start", interval_text(length), interval_text(step))
-    return (
-        zone_tallies(readings, members, "step_start")
-        .withWatermark("step_start", interval_text(lateness))
-        .groupBy("zone_id", window)
-        .agg(F.sum("pair_count").alias("reading_count"), F.sum("occupied").alias("taken_count"))
-        .select(
-            "zone_id",
-            F.col("window.start").alias("window_start"),
-            "reading_count",
-            "taken_count",
-            (F.col("taken_count") / F.col("reading_count")).alias("taken_share"),
+
+class SlidingShares(BatchwiseJob):
+    """Each zone's share of taken readings in windows of broker time that start every ``step``.
+
+    The counts of all batches are added up in a table, and no watermark closes a window. A reading
+    therefore counts however far its partition lags behind the others.
+    """
+
+    def __init__(
+        self,
+        run: StreamRun,
+        members: DataFrame,
+        length: timedelta = timedelta(minutes=15),
+        step: timedelta = timedelta(minutes=5),
+    ) -> None:
+        if length % step:
+            raise ValueError("The length of a window must be a whole number of steps.")
+        super().__init__(run)
+        self.members = members
+        self.length = length
+        self.step = step
+        self.counts = self.merging_log("counts", _WINDOWS, _added_up)
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        step_start = span_start("broker_time", self.step).alias("step_start")
+        return valid_readings(records).select("node_id", step_start, "occupied")
+
+    def summarise(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row per sensor and step, however much it sends."""
+        return batch.groupBy("node_id", "step_start").agg(
+            F.count("*").alias("reading_count"), F.sum("occupied").alias("taken_count")
         )
-    )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        window = F.window("step_start", interval_text(self.length), interval_text(self.step))
+        in_zones = batch.join(self.members, "node_id")
+        self.counts.write(in_zones.withColumn("window_start", window["start"]), batch_id)
+
+    def result(self) -> DataFrame:
+        share = F.col("taken_count") / F.col("reading_count")
+        return self.counts.read().withColumn("taken_share", share)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    return counts.groupBy("zone_id", "window_start").agg(*sums)
 
 
 def zone_sliding_occupancy_stream(
     spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
 ) -> DataFrame:
-    """Publish each zone's share of taken readings over 15 minutes of lane 1, every five."""
+    """Keep each zone's share of taken readings over 15 minutes of lane 1, every five."""
     run = StreamRun(spark, data_dir, "zone_sliding_occupancy_stream", deployment)
-    lane = run.records("lane1_records")
-    shares = sliding_zone_shares(lane, run.zone_members(), lateness=deployment.lateness)
-    return run.update(shares, ["zone_id", "window_start"], LARGE_STATE)
+    return SlidingShares(run, run.zone_members()).consume(run.records("lane1_records"))

@@ -65,6 +65,13 @@ def reading(
     return record(json.dumps(message), arrival or stamp)
 
 
+def report(carpark: int, occupancy: int, stamp: datetime) -> Record:
+    """A car park's total. It corrects those made before it for the same time."""
+    time = stamp.isoformat(timespec="milliseconds")
+    message = {"carparkID": carpark, "event-time": time, "slotOccupancy": occupancy}
+    return record(json.dumps(message))
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(", ")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])

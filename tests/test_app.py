@@ -3,7 +3,6 @@
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbflow.operators.lookup import BROADCAST_BYTES
+from kerbflow.operators.totals import Clock
 from kerbflow.sinks.outputs import ConsoleOutput, KafkaOutput, Mode
-from kerbflow.sources.topics import Start, Topic, open_source
+from kerbflow.sources.topics import Topic, open_source
 from kerbflow.streaming.deployment import Deployment
 from kerbflow.streaming.feeds import views
 from kerbflow.streaming.feeds.app import OccupancyApp, main
@@ -21,10 +21,11 @@ from kerbflow.streaming.feeds.replays import broker_topic_delivery
 from kerbflow.streaming.feeds.single import readings_with_zone
 from kerbflow.streaming.progress import ProgressLog
 from kerbflow.streaming.runner import supervise
+from kerbflow.streaming.tables.vacancies import zone_vacancies_stream
 from tests.support.brokers import KAFKA_RECORD, stand_in_for_kafka
 from tests.support.comparing import rows_of
 from tests.support.sessions import session_with
-from tests.support.tables import at, deliver, reading
+from tests.support.tables import at, deliver, frame, reading
 from tests.support.waiting import wait_until
 
 LARGE_MAP = "a,333\n" + "".join(f"s{number},4\n" for number in range(100))
@@ -52,7 +53,7 @@ def _app(spark, site: Path, *options: str) -> OccupancyApp:
         f"--zone-file={site}/zones.csv",
     ]
     timing = ["1 second", "2 seconds", "--lane1-trigger=1 second", "--start=earliest"]
-    return OccupancyApp(spark, parse_arguments([*timing, *places, *options]))
+    return OccupancyApp(spark, parse_arguments([*timing, "--clock=arrival", *places, *options]))
 
 
 @pytest.mark.parametrize("arguments", [[], ["12 seconds"]])
@@ -100,7 +101,7 @@ def test_records_pass_through_the_connector_to_their_topics(spark, site, monkeyp
         rows = [(b"gw", r.record_value, topic, 0, r.record_offset, r.broker_time, 1) for r in sent]
         deliver(site / "near" / topic, rows, KAFKA_RECORD)
     lanes = {f"lane{n}_records": f"kafka://near:1/{topic}" for n, topic in LANE_TOPICS.items()}
-    deployment = Deployment(addresses=lanes, zone_file=f"{site}/zones.csv", start=Start.EARLIEST)
+    deployment = Deployment(addresses=lanes, zone_file=f"{site}/zones.csv", clock=Clock.ARRIVAL)
     clusters = {"local": "kafka://near:1", "analytics": "kafka://far:2"}
 
     delivered = rows_of(broker_topic_delivery(spark, str(site), deployment, clusters))
@@ -191,32 +192,71 @@ def test_live_feeds_follow_the_zone_file_even_beyond_the_broadcast_limit(spark,
             assert run_ids() == first_runs
 
             _replace_zone_file(site, LARGE_MAP)
-            wait_until(lambda: len(run_ids() - first_runs) == 5)
+            wait_until(lambda: run_ids() - first_runs)
             send(3)
+            second_runs = run_ids()
+            assert len(second_runs) == 5 and len(second_runs & first_runs) == 4
+
+            _replace_zone_file(site, LARGE_MAP.replace("333", "4444"))
+            wait_until(lambda: app.zone_file.entries.where("zone_id = 4444").count())
+            send(4)
+            assert run_ids() == second_runs
         finally:
             for query in session.streams.active:
                 query.stop()
         running.result()
-    assert zone_totals() == [(at(1), "1", 1), (at(2), "1", 1), (at(3), "22", 1), (at(4), "333", 1)]
+    zones = ["1", "1", "22", "333", "4444"]
+    assert zone_totals() == [(at(minute), zone, 1) for minute, zone in enumerate(zones, start=1)]
 
 
-def test_a_single_live_job_stops_rather_than_broadcast_an_outgrown_map(spark, site):
+@pytest.mark.parametrize(
+    ("job", "starts", "zones"),
+    [(readings_with_zone, 2, [1, 1, 333]), (zone_vacancies_stream, 1, [4, 333])],
+)
+def test_a_single_live_job_survives_an_outgrown_map(spark, site, monkeypatch, job, starts, zones):
     session = session_with(spark, {BROADCAST_BYTES: "500"})
     lane = site / "local" / LANE_TOPICS[1]
-    deployment = Deployment(
-        f"{site}/job", addresses={"lane1_records": str(lane)}, zone_file=f"{site}/zones.csv"
-    )
+    live = Deployment(f"{site}/job", "1 second", {"lane1_records": str(lane)}, f"{site}/zones.csv")
+    reloads, run_ids = [], set()
+
+    def refresh(table: str, really=session.catalog.refreshTable) -> None:
+        reloads.append(really(table))
+
+    def has_taken(records: int) -> bool:
+        queries = session.streams.active
+        run_ids.update(query.runId for query in queries)
+        return any(batch.numInputRows == records for q in queries for batch in q.recentProgress)
+
+    monkeypatch.setattr(session.catalog, "refreshTable", refresh)
     with ThreadPoolExecutor() as pool:
-        live = replace(deployment, trigger="1 second")
-        running = pool.submit(readings_with_zone, session, str(site), live)
+        running = pool.submit(job, session, str(site), live)
         try:
-            wait_until(lambda: any(query.lastProgress for query in session.streams.active))
+            wait_until(lambda: has_taken(2))
             _replace_zone_file(site, LARGE_MAP)
-            with pytest.raises(RuntimeError, match="too large to broadcast"):
-                running.result(timeout=60)
+            wait_until(lambda: reloads)
+            deliver(lane, [reading("a", 1, at(2))])
+            wait_until(lambda: has_taken(1))
         finally:
             for query in session.streams.active:
                 query.stop()
-    deliver(lane, [reading("a", 1, at(2))])
-    tagged = readings_with_zone(session, str(site), deployment)
-    assert rows_of(tagged.select("broker_time", "zone_id")) == [(at(), 1), (at(1), 1), (at(2), 333)]
+        assert [zone for (zone,) in rows_of(running.result().select("zone_id"))] == zones
+    assert len(run_ids) == starts
+
+
+def test_the_application_runs_by_the_wall_clock_and_refuses_a_capped_replay():
+    assert parse_arguments(["1 second", "1 second", "--batch-cap=5"]).clock == Clock.WALL
+    with pytest.raises(ValueError, match="needs the wall clock"):
+        parse_arguments(["1 second", "1 second", "--batch-cap=5", "--clock=arrival"])
+    with pytest.raises(ValueError, match="needs the wall clock"):
+        Deployment(batch_cap=5, clock=Clock.ARRIVAL)
+
+
+def test_the_five_feeds_have_their_published_schemas(spark, site):
+    records = frame(spark, [])
+    schemas = [feed.view(records).rows().schema for feed in _app(spark, site).feeds()]
+    assert [schema.simpleString() for schema in schemas] == [
+        "struct<processing-time:timestamp,zoneID:int,zoneOccupancy:int>",
+        "struct<nodeID:string,text:string>",
+        "struct<carparkID:int,processing-time:timestamp,slotOccupancy:int>",
+        *["struct<carparkID:int,event-time:timestamp,slotOccupancy:int>"] * 2,
+    ]

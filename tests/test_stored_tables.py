@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from kerbflow.plans.quality.lateness import InstantTotals, batch_lags
 from kerbflow.plans.zones.stored_map import StoredZoneMap
 from kerbflow.schemas import TABLES
-from kerbflow.sinks.batches import BatchLog, Snapshots
-from kerbflow.sinks.upsert import UpsertTable
+from kerbflow.sinks.batches import BatchLog, LatestRows, Snapshots
+from kerbflow.sinks.upsert import dated_upserts
 from kerbflow.sources.tables import read_lanes
 from kerbflow.sources.zone_file import read_zone_file, stored_memberships
 from kerbflow.streaming.tables.archive import archive_rows, compacted
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_same, expected, rows_of
+from tests.support.sessions import physical_plan
 from tests.support.tables import deliver, frame
 
 NUMBERS = "number int"
@@ -29,6 +30,10 @@ def _names(folder: Path, pattern: str) -> list[str]:
     return sorted(path.relative_to(folder).parts[0] for path in folder.glob(pattern))
 
 
+def _stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def test_a_log_ignores_repeated_batches_and_unfinished_attempts(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), NUMBERS)
     deliver(tmp_path / "batch_id=1" / "attempt=crashed", [(99,)], NUMBERS)
@@ -51,17 +56,32 @@ def test_old_snapshots_are_removed_only_by_the_run_that_wrote_them(spark, tmp_pa
     assert rows_of(resumed.newest(before=4)) == [(3,)]
 
 
-def test_an_upsert_rewrites_and_clears_only_the_dates_that_it_touches(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), DATED, ["key"], ["version"], "day", grace=0)
-    table.merge(frame(spark, [("a", MONDAY, 1), ("b", TUESDAY, 5), ("c", TUESDAY, 1)], DATED))
-    table.merge(frame(spark, [("b", TUESDAY, 4), ("c", TUESDAY, 2), ("c", TUESDAY, 3)], DATED))
-    table.merge(frame(spark, [], DATED))
+def test_a_dated_upsert_writes_only_its_own_rows_under_their_dates(spark, tmp_path):
+    table = dated_upserts(spark, str(tmp_path), DATED, ["key"], ["version"], "day")
+    table.write(frame(spark, [("a", MONDAY, 1), ("b", TUESDAY, 5), ("c", TUESDAY, 1)], DATED))
+    table.write(frame(spark, [("b", TUESDAY, 4)], DATED))
+    table.write(frame(spark, [("c", TUESDAY, 2), ("c", TUESDAY, 3)], DATED))
+    table.write(frame(spark, [], DATED))
     assert rows_of(table.read()) == [("a", MONDAY, 1), ("b", TUESDAY, 5), ("c", TUESDAY, 3)]
     assert _names(tmp_path, f"*/*/day={MONDAY}") == ["batch_id=0"]
-    assert _names(tmp_path, f"*/*/day={TUESDAY}") == ["batch_id=1"]
-
-    table.merge(frame(spark, [("a", MONDAY, 2)], DATED))
-    assert _names(tmp_path, "*") == ["batch_id=1", "batch_id=3"]
+    assert _stored_rows(tmp_path) == 5
+    one_date = table.read().where(F.col("day") == MONDAY)
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(one_date)
+
+
+def test_over_many_batches_a_log_writes_little_and_keeps_few_folders(spark, tmp_path):
+    log = LatestRows(spark, str(tmp_path), "key int, number int", ["key"])
+    written = 0
+    for batch_id in range(70):
+        rows = frame(spark, [(0, batch_id), (batch_id + 1, batch_id)], "key int, number int")
+        log.write(rows, batch_id)
+        written += _stored_rows(tmp_path / f"batch_id={batch_id}")
+    assert rows_of(log.read()) == [(0, 69), *[(number + 1, number) for number in range(70)]]
+    assert rows_of(log.read(before=63))[0] == (0, 62)
+    assert rows_of(log.written_by(63)) == [(0, 63), (64, 63)]
+    assert written <= 2 * 140
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 7
+    assert len(_names(tmp_path, "*")) <= 21
 
 
 def test_map_edits_merge_in_any_order_and_the_export_reads_back(spark, awkward_dir, tmp_path):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from kerbflow.jobs import JOBS
 from kerbflow.operators.hot_keys import ROWS_PER_SLICE
 from kerbflow.sources.topics import Start
-from kerbflow.streaming.deployment import TRIAL, Deployment
+from kerbflow.streaming.alerts.silences import SilenceAlerts
+from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
+from kerbflow.streaming.windows import lane_disagreement
 from tests.support.comparing import assert_same, expected, rows_of
 from tests.support.sessions import session_with
 from tests.support.tables import at, reading, record, write_tables
@@ -86,6 +88,18 @@ def test_a_backfill_makes_up_for_what_a_late_start_skipped(resume):
     ]
 
 
+def test_a_backfill_on_its_own_compares_with_a_feed_that_started_halfway(spark, tmp_path):
+    flags = {0: 1, 1: 0, 2: 1, 2.5: 1, 3: 1, 4: 1}
+    records = [reading("a", flag, at(minute)) for minute, flag in flags.items()]
+    data_dir = write_tables(tmp_path, lane1_records=records)
+    owed = rows_of(JOBS["total_feed_backfill"](spark, data_dir))
+    assert [(row[0], json.loads(row[2])["slotOccupancy"], row[3]) for row in owed] == [
+        (at(1), 1, "insert"),
+        (at(2), 0, "insert"),
+        (at(3), 2, "correct"),
+    ]
+
+
 def test_a_repeat_in_a_later_batch_counts_once(resume):
     first = [reading("a", 1, at()), reading("a", 0, at())]
     assert resume("dedup_totals_stream", lane3_records=first) == []
@@ -105,24 +119,43 @@ def test_a_disagreement_is_found_once_whichever_lane_comes_first(resume):
     assert [(pair[0], pair[4], pair[8]) for pair in pairs] == [("a", 1, 0), ("b", 0, 1)]
 
 
-def test_floods_of_copies_are_spread_over_the_state_and_still_pair_once(spark, tmp_path):
+def test_a_flood_that_begins_later_is_spread_over_tasks_and_still_pairs_once(
+    spark, tmp_path, monkeypatch
+):
     def copies(node, flag, count):
         return [reading(node, flag, at(1)) for _ in range(count)]
 
+    def measured(*readings, sides=lane_disagreement.join_sides):
+        *keyed, key = sides(*readings)
+        sizes.extend(row["count"] for side in keyed for row in side.groupBy(key).count().collect())
+        return *keyed, key
+
+    sizes = []
+    monkeypatch.setattr(lane_disagreement, "join_sides", measured)
     session = session_with(spark, {ROWS_PER_SLICE: "50"})
-    deployment = Deployment(folder=f"{tmp_path}/run")
+    lanes = {f"lane{n}_records": f"{tmp_path}/data/lane{n}_records.parquet" for n in (2, 3)}
     deliveries = [
+        (copies("b", 1, 1), copies("a", 0, 1)),
         (copies("a", 1, 600) + copies("b", 1, 120), copies("a", 0, 2) + copies("b", 0, 120)),
-        (copies("b", 1, 1), copies("a", 0, 1) + copies("a", 1, 300)),
     ]
-    for number, (lane2, lane3) in enumerate(deliveries):
+    for lane2, lane3 in deliveries:
         data_dir = write_tables(tmp_path / "data", lane2_records=lane2, lane3_records=lane3)
-        pairs = JOBS["lane_disagreement_stream"](session, data_dir, deployment)
+        deployment = Deployment(f"{tmp_path}/run", addresses=lanes)
+        pairs = JOBS["lane_disagreement_stream"](session, "unused", deployment)
         assert_same(pairs, expected(data_dir, "lane_disagreement_stream"))
-        if number == 0:
-            state = session.read.format("statestore").option("joinSide", "left")
-            sizes = state.load(f"{tmp_path}/run/checkpoint").groupBy("key").count()
-            assert sizes.agg(F.max("count")).first()[0] <= 100
+    assert max(sizes) <= 100
+
+
+def test_readings_stop_waiting_once_both_lanes_are_past_them(spark, tmp_path):
+    for hour in range(8):
+        # One clock is made up to be years ahead.
+        records = [reading("a", 1, at(hours=hour)), reading("b", 1, at(days=999), at(hours=hour))]
+        data_dir = write_tables(tmp_path, lane2_records=records, lane3_records=records)
+    run = StreamRun(spark, data_dir, "lanes", Deployment(batch_cap=1))
+    job = lane_disagreement.LaneDisagreements(run)
+    job.consume(run.lanes([2, 3]))
+    waiting = job.recent.read().where("lane = 2 AND node_id = 'a'")
+    assert rows_of(waiting.select("event_time")) == [(at(hours=6),), (at(hours=7),)]
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(resume):
@@ -133,6 +166,16 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(resume):
     assert resume(job, lane1_records=[reading("a", 1, at(7))]) == [("a", at(), at(7), 420)]
 
 
+def test_a_dead_sensor_is_logged_once(spark, tmp_path):
+    write_tables(tmp_path, zone_map_lines=[("a,1",)], lane1_records=[reading("a", 1, at())])
+    for minute in (6, 7, 8):
+        data_dir = write_tables(tmp_path, lane1_records=[reading("other", 1, at(minute))])
+    run = StreamRun(spark, data_dir, "silences", Deployment(batch_cap=1))
+    job = SilenceAlerts(run, run.zone_members())
+    assert rows_of(job.consume(run.records("lane1_records"))) == [("a", at(), None, 480)]
+    assert spark.read.parquet(job.reports.path).count() == 1
+
+
 def test_an_overstay_is_alerted_once_and_before_the_stay_ends(resume):
     def alerts(*minutes):
         taken = [reading("a", 1, at(minute)) for minute in minutes]
@@ -171,11 +214,8 @@ def test_no_batch_takes_more_than_the_cap(spark, tmp_path):
     ("job", "options"),
     [
         ("zone_display_feed", {}),
-        ("zone_sliding_occupancy_stream", {}),
         ("restamped_totals_stream", {}),
         ("dedup_totals_stream", {"operatorId": "1"}),
-        ("lane_disagreement_stream", {"joinSide": "left"}),
-        ("lane_disagreement_stream", {"joinSide": "right"}),
     ],
 )
 def test_state_is_let_go_once_the_watermark_has_passed(spark, resume, tmp_path, job, options):

@@ -9,7 +9,7 @@ import pytest
 from kerbflow.jobs import JOBS
 from kerbflow.schemas import BROKER_RECORD, TABLES
 from kerbflow.streaming.deployment import Deployment, StreamRun
-from kerbflow.streaming.tables.feed_history import FeedHistory
+from kerbflow.streaming.tables.feed_history import FeedHistory, foreign_records
 from kerbflow.streaming.tables.quarantine import MessageQuarantine
 from tests.support.awkward import awkward_tables
 from tests.support.comparing import assert_same, expected, rows_of
@@ -21,8 +21,6 @@ IN_ARRIVAL_ORDER = [
     "led_display_feed",
     "carpark_total_feed",
     "restamped_totals_stream",
-    "zone_sliding_occupancy_stream",
-    "gateway_sessions_stream",
     "slot_change_stream",
     "overstay_alerts_stream",
     "silent_sensor_alerts_stream",
@@ -35,6 +33,9 @@ IN_ANY_ORDER = [
     "slot_status_upsert",
     "zone_vacancies_stream",
     "feed_history_store",
+    "zone_sliding_occupancy_stream",
+    "gateway_sessions_stream",
+    "archive_retention",
 ]
 RECORD_TABLES = [table for table, schema in TABLES.items() if schema == BROKER_RECORD]
 
@@ -101,7 +102,7 @@ def test_each_slot_message_is_accepted_or_kept_with_its_bytes(spark, awkward_dir
 def test_totals_without_a_complete_report_are_kept_with_their_bytes(spark, awkward_dir):
     run = StreamRun(spark, awkward_dir, "history", Deployment())
     job = FeedHistory(run)
-    job.consume(run.records("feed_records"))
+    job.consume(foreign_records(run))
     origin = ["partition_no", "record_offset"]
     complete = set(rows_of(expected(awkward_dir, "complete_reports").select(origin)))
     assert rows_of(job.quarantined.rows().select(*origin, "record_value")) == sorted(
