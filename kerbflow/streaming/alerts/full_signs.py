@@ -26,7 +26,7 @@ class FullSigns(BatchwiseJob):
     def __init__(self, run: StreamRun, members: DataFrame) -> None:
         super().__init__(run)
         self.members = members
-        self.switches = self.log("switches", _SWITCH)
+        self.switches = self.findings("switches", _SWITCH)
         self.signs = self.snapshots("signs", f"{_SWITCH}, is_final boolean")
         self.open_minute = self.snapshots(
             "open_minute",
@@ -63,7 +63,7 @@ class FullSigns(BatchwiseJob):
     def result(self) -> DataFrame:
         """All final switches, and the provisional ones of the newest minute."""
         provisional = self.signs.newest().where(~F.col("is_final")).drop("is_final")
-        return self.switches.rows().unionByName(provisional)
+        return self.switches.read().unionByName(provisional)
 
     def _verdicts(self, readings: DataFrame) -> DataFrame:
         """The minutes in which a zone is beyond either threshold. In others its sign stays."""

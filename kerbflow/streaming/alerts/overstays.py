@@ -27,7 +27,7 @@ class OverstayAlerts(BatchwiseJob):
     def __init__(self, run: StreamRun, longest_stay: timedelta = LONGEST_STAY) -> None:
         super().__init__(run)
         self.longest_stay = longest_stay
-        self.alerts = self.log(
+        self.alerts = self.findings(
             "alerts", "node_id string, started_at timestamp, alerted_at timestamp, gateway string"
         )
         self.state = self.snapshots(
@@ -47,7 +47,7 @@ class OverstayAlerts(BatchwiseJob):
             self.state.write(last.withColumn("carried_start", last.started_at), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.rows()
+        return self.alerts.read()
 
     def _telling_readings(self, readings: Sequences) -> DataFrame:
         """The readings that begin a run, raise an alert or come last, with ``started_at``.

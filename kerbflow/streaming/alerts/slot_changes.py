@@ -22,7 +22,7 @@ class SlotChanges(BatchwiseJob):
 
     def __init__(self, run: StreamRun) -> None:
         super().__init__(run)
-        self.changes = self.log(
+        self.changes = self.findings(
             "changes",
             "node_id string, change_no bigint, kind string, changed_at timestamp, "
             "confirmed_at timestamp",
@@ -55,7 +55,7 @@ class SlotChanges(BatchwiseJob):
             self.state.write(open_runs.join(settled, "node_id", "left"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.changes.rows()
+        return self.changes.read()
 
 
 def _numbered_settlings(runs: Sequences, state: DataFrame) -> DataFrame:

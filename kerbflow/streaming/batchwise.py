@@ -43,9 +43,13 @@ class BatchwiseJob(ABC):
         """What the job has found so far, read from its tables."""
 
     def log(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> BatchLog:
-        """A table in the job's folder to which each batch adds its findings."""
+        """A table in the job's folder to which each batch adds many rows, written only once."""
         return BatchLog(self.run.spark, f"{self.run.folder}/{name}", schema, partition_by)
 
+    def findings(self, name: str, schema: str) -> MergingLog:
+        """A table in the job's folder to which each batch adds a few rows, kept in few files."""
+        return self.merging_log(name, schema, lambda rows: rows)
+
     def merging_log(
         self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]
     ) -> MergingLog:

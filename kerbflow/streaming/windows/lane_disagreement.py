@@ -96,7 +96,7 @@ class LaneDisagreements(BatchwiseJob):
         super().__init__(run)
         self.lateness = lateness
         self.recent = self.merging_log("recent", _READINGS, self._still_waiting)
-        self.pairs = self.log("pairs", _PAIRS)
+        self.pairs = self.findings("pairs", _PAIRS)
         self.progress = self.snapshots("progress", "lane int, reached timestamp")
         self._horizon: int | None = None
 
@@ -121,7 +121,7 @@ class LaneDisagreements(BatchwiseJob):
         self.progress.write(furthest, batch_id)
 
     def result(self) -> DataFrame:
-        return self.pairs.rows()
+        return self.pairs.read()
 
     def _still_waiting(self, readings: DataFrame) -> DataFrame:
         if self._horizon is None:

@@ -9,41 +9,57 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import HOUR, MINUTE, interval_text, shifted
+from kerbflow.functions.times import HOUR, MINUTE, shifted, span_start
 from kerbflow.operators.readings import CLOCK_TOLERANCE, valid_readings
+from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
-from kerbflow.streaming.runner import SMALL_STATE
 
+_SUMS = ("reading_count", "restamped_count", "slot_occupancy")
 
-def restamped_minute_totals(records: DataFrame, longest_delay: timedelta = HOUR) -> DataFrame:
+
+class RestampedTotals(BatchwiseJob):
     """The valid readings per clock minute of their stamp, and how many of them say taken.
 
     A stamp that is missing, over a minute ahead of its arrival or over ``longest_delay`` behind
-    it is replaced by the arrival time. The watermark allows for all the others, so no reading is
-    ever late as long as batches follow broker time.
+    it is replaced by the arrival time. The sums of all batches are added up in a table, so no
+    reading is ever late.
     """
-    is_believed = F.col("event_time").between(
-        shifted("broker_time", -longest_delay), shifted("broker_time", CLOCK_TOLERANCE)
-    )
-    return (
-        valid_readings(records)
-        .withColumn("stamp", F.when(is_believed, F.col("event_time")))
-        .withColumn("time", F.coalesce("stamp", "broker_time"))
-        .withWatermark("time", interval_text(longest_delay + CLOCK_TOLERANCE))
-        .groupBy(F.window("time", interval_text(MINUTE)).alias("minute_start"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(F.col("stamp").isNull()).alias("restamped_count"),
-            F.sum("occupied").alias("slot_occupancy"),
+
+    def __init__(self, run: StreamRun, longest_delay: timedelta = HOUR) -> None:
+        super().__init__(run)
+        self.longest_delay = longest_delay
+        schema = ", ".join(["minute_start timestamp", *[f"{name} bigint" for name in _SUMS]])
+        self.totals = self.merging_log("totals", schema, _added_up)
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        is_believed = F.col("event_time").between(
+            shifted("broker_time", -self.longest_delay), shifted("broker_time", CLOCK_TOLERANCE)
         )
-        .withColumn("minute_start", F.col("minute_start.start"))
-    )
+        stamp = F.when(is_believed, F.col("event_time"))
+        return valid_readings(records).select(
+            span_start(F.coalesce(stamp, "broker_time"), MINUTE).alias("minute_start"),
+            F.lit(1).alias("reading_count"),
+            stamp.isNull().cast("int").alias("restamped_count"),
+            F.col("occupied").alias("slot_occupancy"),
+        )
+
+    def summarise(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return _added_up(batch)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals.write(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("minute_start").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 
 def restamped_totals_stream(
     spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
 ) -> DataFrame:
-    """Publish lane 1's totals per minute of event time, with implausible stamps replaced."""
+    """Keep lane 1's totals per minute of event time, with implausible stamps replaced."""
     run = StreamRun(spark, data_dir, "restamped_totals_stream", deployment)
-    totals = restamped_minute_totals(run.records("lane1_records"))
-    return run.update(totals, ["minute_start"], SMALL_STATE)
+    return RestampedTotals(run).consume(run.records("lane1_records"))

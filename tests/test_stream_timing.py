@@ -214,7 +214,6 @@ def test_no_batch_takes_more_than_the_cap(spark, tmp_path):
     ("job", "options"),
     [
         ("zone_display_feed", {}),
-        ("restamped_totals_stream", {}),
         ("dedup_totals_stream", {"operatorId": "1"}),
     ],
 )
