@@ -6,6 +6,9 @@ they change a text, and drop any further columns. An empty table stays empty, ``
 and ``n_chars`` may be null, and texts of any length are taken whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from kerbflow.llm.secret_scan import scan_secrets
 from kerbflow.llm.support.documents import one_row_per_id
 from kerbflow.llm.support.scratch import Scratch
 from kerbflow.llm.support.spans import redacted
+from kerbflow.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,3 +92,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.step(stage(spark, docs, sf_dir))
         return scratch.result(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line entry point."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    given = parser.parse_args(arguments)
+    with build_session("kerbflow-corpus") as spark:
+        run(spark, given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

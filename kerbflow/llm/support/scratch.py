@@ -10,7 +10,6 @@ from kerbflow.session import overridden
 from kerbflow.workspace import run_folder, stored_as_table
 
 _SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
     # Once a step's table is written, nothing will read its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
