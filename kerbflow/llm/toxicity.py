@@ -19,10 +19,12 @@ from kerbflow.llm.support.scratch import Scratch
 from kerbflow.llm.toxicity_features import Lexicon, TextSlab
 
 _FOLDS = 8
-# The documents that have a term, by fold: first the clean ones and then the toxic ones.
+# A term's uses by fold, first in clean and then in toxic documents. A document uses a word once,
+# however often it repeats it, and a stem once for each of its words that has it.
 _COUNTS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(_FOLDS)]
 
-_FEWEST_TOXIC = 3
+# A term must be used in toxic documents of so many folds, and so in more than one.
+_FEWEST_FOLDS = 2
 _LEAST_SHARE = 0.5
 _LEAST_EVIDENCE = 8.0
 
@@ -102,12 +104,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch[slab]
             texts = TextSlab(rows["text"])
             slots = rows["toxic"].to_numpy() * _FOLDS + rows["hash"].to_numpy() % _FOLDS
+            words = texts.plain.dictionary_encode().indices.to_numpy().astype(np.int64)
+            _, uses = np.unique(words[texts.codes] * len(rows) + texts.owners, return_index=True)
             for terms in texts.terms():
                 encoded = terms.dictionary_encode(null_encoding="encode")
-                numbers = encoded.indices.to_numpy().astype(np.int64)[texts.codes]
-                pairs = arrays.sorted_distinct(numbers * len(rows) + texts.owners)
+                numbers = encoded.indices.to_numpy()[texts.codes[uses]]
                 counts = np.zeros((len(_COUNTS), len(encoded.dictionary)), np.int32)
-                np.add.at(counts, (slots[pairs % len(rows)], pairs // len(rows)), 1)
+                np.add.at(counts, (slots[texts.owners[uses]], numbers), 1)
                 counted = pa.record_batch([encoded.dictionary, *counts], ["term", *_COUNTS])
                 yield counted.filter(pc.is_valid(encoded.dictionary))
 
@@ -117,11 +120,12 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]
     schema = ", ".join(["term string", *[f"{name} int" for name in _COUNTS]])
     clean, toxic = (sum(map(F.col, names)) for names in (_COUNTS[:_FOLDS], _COUNTS[_FOLDS:]))
     fewest_clean = clean - F.greatest(*_COUNTS[:_FOLDS])
+    folds = sum((F.col(name) > 0).cast("int") for name in _COUNTS[_FOLDS:])
     table = (
         sample.mapInArrow(_count_terms, schema)
         .groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        .where((toxic >= _FEWEST_TOXIC) & (toxic >= _LEAST_SHARE * (toxic + fewest_clean)))
+        .where((folds >= _FEWEST_FOLDS) & (toxic >= _LEAST_SHARE * (toxic + fewest_clean)))
         .orderBy((toxic - clean).desc(), "term")
         .limit(limit)
         .toArrow()
@@ -131,7 +135,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]
 
 
 def _lexicon(terms: pa.Array, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-    """The terms whose documents are mostly toxic, and more so than chance would explain.
+    """The terms whose uses are mostly toxic, and more so than chance would explain.
 
     The evidence is the log-likelihood ratio of a term's own share against that of all documents.
     """
@@ -140,7 +144,7 @@ def _lexicon(terms: pa.Array, counts: np.ndarray, totals: np.ndarray) -> Lexicon
     usual_shares = (totals.sum(axis=-1) + 0.5) / (totals.sum() + 1)
     evidence = (by_label * np.log(np.maximum(own_shares, 1e-12) / usual_shares)).sum(axis=1)
     shares = own_shares[:, 1]
-    kept = (by_label[:, 1] >= _FEWEST_TOXIC) & (evidence >= _LEAST_EVIDENCE)
+    kept = (np.count_nonzero(counts[:, 1], axis=1) >= _FEWEST_FOLDS) & (evidence >= _LEAST_EVIDENCE)
     kept &= shares >= max(_LEAST_SHARE, usual_shares[1])
     return Lexicon(terms.filter(kept), shares[kept], evidence[kept])
 

@@ -37,12 +37,12 @@ _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _STEM_LENGTHS = (3, 4, 5, 7)
 _NEAR_WORDS = 4
 _PASSAGE_WORDS = 100
-# A term is a sure sign if at least this share of the documents that have it are toxic.
+# A term is a sure sign if at least this share of its uses are in toxic documents.
 _SURE_SHARE = 0.8
 
 
 class Lexicon(NamedTuple):
-    """Learned ``terms``, each with its ``share`` of toxic documents and the ``evidence`` for it.
+    """Learned ``terms``, each with its ``share`` of toxic uses and the ``evidence`` for it.
 
     A term is a word, or a stem followed by a blank.
     """
