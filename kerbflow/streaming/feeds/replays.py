@@ -80,7 +80,10 @@ def configured_app(
     zone_file: str | None = None,
     clusters: Mapping[str, str] | None = None,
 ) -> OccupancyApp:
-    """The application, set up by the command line that matches the run's deployment."""
+    """The application, set up by the command line that matches the run's deployment.
+
+    Without a ``zone_file`` it is set up for the fast lanes alone, and doesn't look at lane 1.
+    """
     deployment = run.deployment
     clusters = {**{name: f"{run.folder}/{name}" for name in CLUSTERS}, **(clusters or {})}
     options = {
@@ -90,7 +93,7 @@ def configured_app(
         "checkpoint-root": run.checkpoint,
         "start": deployment.start,
         "batch-cap": deployment.batch_cap,
-        "clock": run.clock(),
+        "clock": zone_file and run.clock(),
         "lateness-ms": deployment.lateness // MILLISECOND,
     }
     given = [f"--{name}={value}" for name, value in options.items() if value is not None]
