@@ -77,11 +77,18 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between two tags that break the line, of which a share is in links."""
+    """A run of text between two tags of block elements, of which a share is in links."""
 
     text: str
     link_share: float
     element: Element
+    has_breaks: bool
+
+    @property
+    def container(self) -> Element:
+        """The element that holds this paragraph and its like. Text set with ``<br>`` is its own."""
+        is_own = self.has_breaks and self.element.tag in ("div", "section", "td")
+        return self.element if is_own else self.element.parent or self.element
 
 
 def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
@@ -122,6 +129,7 @@ class _PageBuilder:
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._has_breaks = False
 
     def start_tag(self, tag: str, given: dict[str, str]) -> None:
         breaks_line = tag not in _INLINE and tag not in _UNSEEN
@@ -130,6 +138,7 @@ class _PageBuilder:
                 self.end_block()
             elif tag == "br":
                 self.add_text(" ")
+                self._has_breaks = True
             return
         if breaks_line and not self._open[-1].is_unseen:
             self.end_block()
@@ -166,8 +175,8 @@ class _PageBuilder:
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             link_share = min(1.0, self._link_chars / len(text))
-            self.blocks.append(Block(text, link_share, self._open[-1].element))
-        self._pieces, self._link_chars = [], 0
+            self.blocks.append(Block(text, link_share, self._open[-1].element, self._has_breaks))
+        self._pieces, self._link_chars, self._has_breaks = [], 0, False
 
     def _element(self, tag: str, given: dict[str, str], outer: _Open) -> Element:
         names = set() if tag in ("html", "body") else _name_words(given)

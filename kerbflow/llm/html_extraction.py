@@ -39,6 +39,8 @@ _PRIOR_WEIGHTS = {
 _PRIOR_STRENGTH = 20.0
 _NEWTON_STEPS = 10
 _MOST_LEARNED_ODDS = 5.0
+# Prose beside the headline counts this many times, so that long comments don't outweigh it.
+_HEADLINE_FACTOR = 4
 
 # Log-odds for what the markup states: set aside, and inside or outside the page's article.
 _ASIDE_ODDS = -30.0
@@ -110,7 +112,8 @@ def fit_block_classifier(
         curvature = (rows.T * chances * (1 - chances)) @ rows + _PRIOR_STRENGTH * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights = weights + step / max(1.0, np.abs(step).max())
-    return BlockClassifier(tuple(weights.tolist()))
+    # Marked pages needn't be like the others, so they at most halve or double a weight.
+    return BlockClassifier(tuple((prior * (weights / prior).clip(0.5, 2)).tolist()))
 
 
 class _Page:
@@ -179,18 +182,18 @@ class _Page:
         return {e for e in self.elements if holds_main[e.number] and 2 * prose[e.number] > prose[0]}
 
     def _densest(self) -> Element:
-        """The element whose children, and at half weight grandchildren, hold most prose."""
+        """The element whose paragraphs, and at half weight those a level down, hold most prose."""
         prose = dict.fromkeys(self.elements, 0.0)
         headed = set()
         for block, is_aside in zip(self.blocks, self.is_aside.tolist(), strict=True):
             if not is_aside:
-                parent = block.element.parent or block.element
+                container = block.container
                 weight = len(block.text) * (1 - block.link_share)
-                prose[parent] += weight
-                prose[parent.parent or parent] += weight / 2
+                prose[container] += weight
+                prose[container.parent or container] += weight / 2
                 if block.element.tag == "h1":
-                    headed.add(parent)
-        return max(prose, key=lambda element: prose[element] * (1.5 if element in headed else 1))
+                    headed.add(container)
+        return max(prose, key=lambda one: prose[one] * (_HEADLINE_FACTOR if one in headed else 1))
 
 
 def _levels_apart(one: Block, other: Block) -> int:

@@ -29,6 +29,9 @@ LAYOUTS = {
         </div><div class="comment-list"><div class="content">{CHATTER * 5}</div></div></div>""",
     "no names": f"""<div>{LINKS}</div><div><div>{BODY}</div></div>
         <div>{LINKS}<div>All rights reserved.</div></div>""",
+    "long comments": f"<div>{BODY}</div><div>{f'<div><p>{CHATTER}</p></div>' * 9}</div>",
+    "line breaks": f"""<div>{LINKS}</div><div><b>The headline</b><br>{FIRST}<br>Then<br>No.<br>
+        {SECOND}</div><div><div>All rights reserved.</div></div>""",
     "tables": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint</table>",
     "inside a form": f'<form id="all"><nav>{LINKS}</nav><div>{BODY}</div></form>',
     "with inserts": f"""<article><header><h1>The headline</h1></header><p>{FIRST}
