@@ -1,6 +1,6 @@
 WITH signs AS (
     SELECT vec_id, list_filter(range(1, len(embedding) + 1),
-                               i -> embedding[i] > 0 AND NOT isnan(embedding[i])) AS set_bits
+                               lambda i: embedding[i] > 0 AND NOT isnan(embedding[i])) AS set_bits
     FROM embeddings
     WHERE len(embedding) > 0
 ),

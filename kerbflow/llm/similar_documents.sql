@@ -6,7 +6,7 @@ WITH RECURSIVE worded AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 4, 1) + 1),
-                                                  i -> array_to_string(words[i:i + 4], ' '))) AS shingle
+                                                  lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
     FROM worded
     WHERE len(words) > 0
 ),

@@ -71,5 +71,6 @@ def test_the_threshold_is_inclusive_and_odd_ids_and_columns_do_no_harm(spark):
     assert found == [(-5, 4, -5, 1), (3, 3, 3, 0), (2**62, 5, -5, 1)]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert rows_of(jaccard_components(frame(spark, []))) == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_a_table_without_rows_or_without_words(spark, rows):
+    assert rows_of(jaccard_components(frame(spark, rows))) == [(n, 0, n, 0) for n, _ in rows]

@@ -89,5 +89,6 @@ def test_long_lines_many_lines_odd_ids_and_clashing_columns(spark):
     ]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert rows_of(deduplicate_lines(frame(spark, []))) == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_a_table_without_rows_or_without_lines(spark, rows):
+    assert rows_of(deduplicate_lines(frame(spark, rows))) == [(*row, 0, 0) for row in rows]

@@ -91,6 +91,7 @@ def test_the_sequences_hold_every_piece_where_it_is_said_to_be(spark, file, by_w
         assert sequences[sequence_id].ids[4 * offset : 4 * (offset + length)] == ids
 
 
-def test_an_empty_table_gives_no_pieces(spark):
-    pieces = token_pieces(frame(spark, []), tokenizer_file("word_bpe_49k.json"))
-    assert rows_of(pack_pieces(pieces)) == []
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_a_table_without_rows_or_without_text(spark, rows):
+    pieces = token_pieces(frame(spark, rows), tokenizer_file("word_bpe_49k.json"), by_word=True)
+    assert rows_of(pack_pieces(pieces)) == [(1, 0, 0, 1, bytes(4), 0, 0)] * len(rows)
