@@ -5,10 +5,12 @@
 binary column, which is how training programs read them.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from math import ceil
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ SEQUENCE_TOKENS = 2048
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _REMEMBERED_BYTES = 64 << 20
 _TOKENIZED_BYTES = 64 << 10
+_MARKS = b".,;:!?"
 
 
 def token_pieces(
@@ -43,8 +46,9 @@ def token_pieces(
         tokenizer_file: A JSON file of the ``tokenizers`` library. It is broadcast.
         capacity: The length of all pieces of a document but the last.
         end_id: The id that closes a document.
-        by_word: Set this if the tokenizer drops white space and no token reaches over it. Each
-            worker then tokenizes a word only once, which is several times faster.
+        by_word: Set this if the tokenizer drops white space, and no token reaches over it or from
+            a letter to a punctuation mark. Each worker then tokenizes a word only once, which is
+            several times faster.
 
     Returns:
         One row per piece, so none for an empty table: ``doc_id``, ``piece`` from 0, ``start`` (the
@@ -134,10 +138,21 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) ->
     )
 
 
+def _with_marks_set_off(texts: pa.Array) -> pa.Array:
+    """The texts with a blank between each ASCII letter and a punctuation mark that follows it."""
+    offsets, data = arrays.byte_parts(texts)
+    marks = np.flatnonzero(np.isin(np.arange(256), list(_MARKS))[data[1:]]) + 1
+    marks = marks[np.isin(data[marks - 1], list(ascii_letters.encode()))]
+    spaced = np.insert(data, marks, ord(" "))
+    return arrays.as_binaries(offsets + marks.searchsorted(offsets), spaced).cast(pa.string())
+
+
 class _Encoder:
     """A tokenizer, and a bounded memory of the ids of the words that it saw first."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -158,7 +173,7 @@ class _Encoder:
 
     def word_by_word(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text's words, one word after the other."""
-        offsets, codes, vocabulary = arrays.split_words(texts)
+        offsets, codes, vocabulary = arrays.split_words(_with_marks_set_off(texts))
         vocabulary = vocabulary.cast(pa.string())
         wanted = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
