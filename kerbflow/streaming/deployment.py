@@ -89,6 +89,8 @@ class StreamRun:
         """
         chosen = self.deployment
         if chosen.clock == Clock.ARRIVAL:
+            if self.has_used_wall_clock():
+                raise ValueError("After the wall clock, every time of arrival would be late.")
             return Clock.ARRIVAL
         is_replay = not (chosen.trigger or chosen.batch_cap or "lane1_records" in chosen.addresses)
         if is_replay and not chosen.clock and (not chosen.folder or self._can_resume_by_arrival()):

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import micros, micros_between, shifted, span_number
@@ -104,8 +104,7 @@ class LaneDisagreements(BatchwiseJob):
         return timed_readings(records).where(is_valid()).select(*self.recent.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A stamp that lies ahead of its arrival doesn't make the other readings expire.
-        progress = batch.select("lane", F.least("event_time", "broker_time").alias("reached"))
+        progress = batch.select("lane", _believed_time().alias("reached"))
         pairs = disagreements(batch, batch)
         if batch_id:
             before = self.progress.newest(before=batch_id)
@@ -126,7 +125,12 @@ class LaneDisagreements(BatchwiseJob):
     def _still_waiting(self, readings: DataFrame) -> DataFrame:
         if self._horizon is None:
             return readings
-        return readings.where(F.col("event_time") >= F.timestamp_micros(F.lit(self._horizon)))
+        return readings.where(_believed_time() >= F.timestamp_micros(F.lit(self._horizon)))
+
+
+def _believed_time() -> Column:
+    """A stamp from the future must neither make other readings expire nor wait for ever."""
+    return F.least("event_time", "broker_time")
 
 
 def lane_disagreement_stream(

@@ -1,18 +1,21 @@
 """The jobs that keep an installation going: both tiers, the progress log and archive retention."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbflow.jobs import JOBS
+from kerbflow.operators.totals import Clock
 from kerbflow.streaming.deployment import Deployment, StreamRun
 from kerbflow.streaming.feeds.monitoring import ProgressTable
 from kerbflow.streaming.feeds.replays import configured_app
 from kerbflow.streaming.tables import retention
 from tests.support.comparing import assert_same, expected, rows_of
 from tests.support.tables import at, reading, record, report, write_tables
+from tests.support.waiting import wait_until
 
 MIDNIGHT = at(hours=2)
 
@@ -30,6 +33,26 @@ def test_own_totals_win_and_a_correction_lowers_the_peak(spark, tmp_path):
     assert figures(**later) == [(1, at(), 3, 8, 14 / 3), (7, at(), 2, 10, 7)]
 
 
+def test_live_both_tiers_run_side_by_side(spark, tmp_path):
+    session = spark.newSession()
+    lane = [reading("a", 3, at()), reading("a", 1, at(1))]
+    data_dir = write_tables(tmp_path / "data", lane1_records=lane)
+    live = Deployment(f"{tmp_path}/run", "1 second", clock=Clock.ARRIVAL)
+
+    def has_stored_the_total() -> bool:
+        store = [query for query in session.streams.active if "store" in query.name]
+        return any(batch.numInputRows for query in store for batch in query.recentProgress)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS["sensors_to_history"], session, data_dir, live)
+        try:
+            wait_until(lambda: running.done() or has_stored_the_total())
+        finally:
+            for query in session.streams.active:
+                query.stop()
+        assert rows_of(running.result()) == [(1, at(), 1, 3, 3)]
+
+
 def test_the_progress_log_tells_what_each_delivery_did(spark, awkward_dir):
     progress = JOBS["feed_progress_log"](spark, awkward_dir)
     assert_same(progress.drop("busy_seconds"), expected(awkward_dir, "delivery_progress"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.jobs import JOBS
+from kerbflow.operators.totals import Clock
 from kerbflow.schemas import PRODUCER_TIME, ZONE_ENTRY
 from kerbflow.sinks.outputs import ConsoleOutput, Mode
 from kerbflow.sources import topics
@@ -85,6 +86,8 @@ def test_a_future_time_from_a_producer_does_not_stop_a_feed(spark, tmp_path):
         assert _sum_of_totals(JOBS["led_display_feed"](spark, data_dir, deployment)) == sent
     with pytest.raises(ValueError, match="wall clock"):
         JOBS["total_feed_backfill"](spark, data_dir, deployment)
+    with pytest.raises(ValueError, match="wall clock"):
+        JOBS["led_display_feed"](spark, data_dir, replace(deployment, clock=Clock.ARRIVAL))
 
 
 @pytest.mark.parametrize("most_named_files", [10, 0])

@@ -154,8 +154,8 @@ def test_readings_stop_waiting_once_both_lanes_are_past_them(spark, tmp_path):
     run = StreamRun(spark, data_dir, "lanes", Deployment(batch_cap=1))
     job = lane_disagreement.LaneDisagreements(run)
     job.consume(run.lanes([2, 3]))
-    waiting = job.recent.read().where("lane = 2 AND node_id = 'a'")
-    assert rows_of(waiting.select("event_time")) == [(at(hours=6),), (at(hours=7),)]
+    waiting = rows_of(job.recent.read().where("lane = 2").select("node_id", "broker_time"))
+    assert waiting == [(node, at(hours=hour)) for node in "ab" for hour in (6, 7)]
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(resume):
