@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbflow.llm.support.arrays import SLAB_BYTES, as_binaries, byte_parts, run_offsets
@@ -19,8 +19,8 @@ from kerbflow.llm.support.arrays import SLAB_BYTES, as_binaries, byte_parts, run
 # Gives, for the keys of a chunk, the whole part of the binary logarithm of their counts.
 Levels = Callable[[np.ndarray], np.ndarray]
 
-HIGHEST_LEVEL = 31
-
+_HIGHEST_LEVEL = 31
+_ADDRESS = "bucket int, sender int"
 _ROW_BYTES = 64
 _SMALLEST_CHUNK_BYTES = 256 << 10
 
@@ -38,19 +38,24 @@ def map_with_key_counts(
     ``keys_of`` gave. Level 0 proves that a key occurs once. Only 32 bits of a key are told apart
     in its bucket, so about one level in a thousand is too high, but alike in every chunk.
     """
-    chunks = _chunk_count(texts)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = _chunk_count(texts, tasks)
     unused_bits = 32 - (chunks // 2).bit_length()
     identity = [name for name in texts.columns if name != "text"]
-    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64(*identity), F.lit(chunks)))
+    numbered = texts.withColumn("chunk", F.pmod(F.xxhash64(*identity), F.lit(chunks)).cast("int"))
+
+    def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+        # Hashing so few and so large groups would give some tasks several times their share.
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     def tally(chunk: pa.Table) -> pa.Table:
         keys, counts = np.unique(keys_of(chunk) >> unused_bits, return_counts=True)
-        buckets = (keys >> 32).astype(np.int64)
+        buckets = (keys >> 32).astype(np.int32)
         offsets = run_offsets(buckets)
         return pa.table(
             {
                 "bucket": buckets[offsets[:-1]],
-                "sender": np.full(len(offsets) - 1, chunk["chunk"][0].as_py()),
+                "sender": np.full(len(offsets) - 1, chunk["chunk"][0].as_py(), np.int32),
                 "keys": as_binaries(offsets, keys.astype(np.uint32)),
                 "counts": as_binaries(offsets, counts.clip(max=0xFFFF).astype(np.uint16)),
             }
@@ -62,20 +67,16 @@ def map_with_key_counts(
             chunk, lambda keys: levels[np.unique(keys >> unused_bits, return_inverse=True)[1]]
         )
 
-    answers = (
-        chunked.groupBy("chunk")
-        .applyInArrow(tally, "bucket long, sender long, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "bucket long, sender long, levels binary")
-    )
-    paired = chunked.groupBy("chunk").cogroup(answers.groupBy("sender"))
-    return paired.applyInArrow(finish_chunk, schema)
+    chunked = dealt_by(numbered, "chunk")
+    tallies = chunked.applyInArrow(tally, f"{_ADDRESS}, keys binary, counts binary")
+    answers = dealt_by(tallies, "bucket").applyInArrow(_answer, f"{_ADDRESS}, levels binary")
+    return chunked.cogroup(dealt_by(answers, "sender")).applyInArrow(finish_chunk, schema)
 
 
-def _chunk_count(texts: DataFrame) -> int:
+def _chunk_count(texts: DataFrame, tasks: int) -> int:
+    """Enough chunks to keep each within a slab, and equally many for every task."""
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(ceil(size / SLAB_BYTES), min(2 * cores, ceil(size / _SMALLEST_CHUNK_BYTES)))
+    return min(tasks * ceil(size / (tasks * SLAB_BYTES)), ceil(size / _SMALLEST_CHUNK_BYTES))
 
 
 def _answer(tallies: pa.Table) -> pa.Table:
@@ -83,7 +84,7 @@ def _answer(tallies: pa.Table) -> pa.Table:
     _, counts = byte_parts(tallies["counts"])
     _, slots = np.unique(keys.view(np.uint32), return_inverse=True)
     totals = np.bincount(slots, counts.view(np.uint16))
-    levels = np.log2(totals).clip(max=HIGHEST_LEVEL).astype(np.uint8)
+    levels = np.log2(totals).clip(max=_HIGHEST_LEVEL).astype(np.uint8)
     return tallies.select(["bucket", "sender"]).append_column(
         "levels", as_binaries(byte_offsets // 4, levels[slots])
     )
