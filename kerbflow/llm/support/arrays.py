@@ -54,7 +54,13 @@ def ranges_in_portions(
 
 def slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[slice]:
     """Slices of whole texts, of about ``limit`` bytes each."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give Arrow's free memory back, which a worker would otherwise hold between its tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def run_offsets(*keys: np.ndarray) -> np.ndarray:

@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kerbflow.llm.support.arrays import SLAB_BYTES, as_binaries, byte_parts, run_offsets
+from kerbflow.llm.support.arrays import (
+    SLAB_BYTES,
+    as_binaries,
+    byte_parts,
+    release_memory,
+    run_offsets,
+)
 
 # Gives, for the keys of a chunk, the whole part of the binary logarithm of their counts.
 Levels = Callable[[np.ndarray], np.ndarray]
@@ -63,9 +69,11 @@ def map_with_key_counts(
 
     def finish_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         _, levels = byte_parts(answers.sort_by("bucket")["levels"])
-        return finish(
+        finished = finish(
             chunk, lambda keys: levels[np.unique(keys >> unused_bits, return_inverse=True)[1]]
         )
+        release_memory()
+        return finished
 
     chunked = dealt_by(numbered, "chunk")
     tallies = chunked.applyInArrow(tally, f"{_ADDRESS}, keys binary, counts binary")
