@@ -21,6 +21,8 @@ _INLINE = set(
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+
 # The open elements that each start tag ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -34,12 +36,16 @@ _ENDED_BY = {
 # The tags, roles and words of class names and ids by which pages mark their parts.
 _ASIDE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _ASIDE_NAMES = set(
-    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """alert alertdialog aside banner complementary consent contentinfo copyright dialog disclaimer
+    discussion disqus foot gdpr header login masthead modal navbar navigation notice pager
+    pagination popup recommended related replies reply respond responses search share sharing side
+    signup social subscribe toolbar topbar widget""".split()
+)
+# The names that are also run together with others, as in "adslot", "commentlist" and "submenu".
+_ADVERT_NAME = re.compile(r"ads?(?:box|bygoogle|slot|unit)?|advert.*|sponsor.*|promo(?:box)?")
+_COMPOUND_NAME = re.compile(
+    r"(?:breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|sidebar).*"
+    r"|.*(?:comments?|footer|menu|nav|sidebar)"
 )
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 
@@ -59,7 +65,9 @@ _RAW_TEXT_ENDS = {
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_MODIFIER_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled|free)(?!\S))"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -73,6 +81,8 @@ class Element:
     is_aside: bool = False
     is_landmark: bool = False
     is_named_content: bool = False
+    # The words of a section's id, if nothing else sets the section aside.
+    id_words: tuple[str, ...] = ()
 
 
 @dataclass(slots=True)
@@ -84,6 +94,11 @@ class Block:
     element: Element
     has_breaks: bool
 
+    @property
+    def heading_level(self) -> int:
+        """From 1 for a headline to 6, and 0 for a block that is no heading."""
+        return _HEADINGS.get(self.element.tag, 0)
+
     @property
     def container(self) -> Element:
         """The element that holds this paragraph and its like. Text set with ``<br>`` is its own."""
@@ -148,6 +163,7 @@ class _PageBuilder:
         outer = self._open[-1]
         opened = _Open(tag, outer.element, outer.is_unseen, outer.is_link, outer.in_article)
         opened.is_unseen |= tag in _UNSEEN or _is_hidden(given)
+        opened.is_unseen |= tag in _INLINE and _is_advert(given.get("class", ""))
         opened.is_link |= tag == "a" and "href" in given
         if breaks_line and not opened.is_unseen:
             opened.element = self._element(tag, given, outer)
@@ -175,12 +191,18 @@ class _PageBuilder:
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             link_share = min(1.0, self._link_chars / len(text))
-            self.blocks.append(Block(text, link_share, self._open[-1].element, self._has_breaks))
+            block = Block(text, link_share, self._open[-1].element, self._has_breaks)
+            self.blocks.append(block)
+            # An id such as "binary-search" that spells its section's heading is only a link target.
+            section = block.element.parent
+            if block.heading_level and len(section.id_words) > 1:
+                section.is_aside &= section.id_words != _words(text)
         self._pieces, self._link_chars, self._has_breaks = [], 0, False
 
     def _element(self, tag: str, given: dict[str, str], outer: _Open) -> Element:
-        names = set() if tag in ("html", "body") else _name_words(given)
-        marks = (names & _ASIDE_NAMES) | ({tag} & _ASIDE_TAGS)
+        id_words, class_words = _name_words(tag, given)
+        names = {*id_words, *class_words}
+        marks = set(filter(_names_an_aside, names)) | ({tag} & _ASIDE_TAGS)
         is_named_content = bool(names & _CONTENT_NAMES)
         if outer.in_article or names & (_CONTENT_NAMES - {"main"}):
             # The header of an article holds its headline.
@@ -189,6 +211,8 @@ class _PageBuilder:
         is_landmark |= given.get("itemprop") == "articleBody"
         number = len(self.elements)
         element = Element(tag, outer.element, number, bool(marks), is_landmark, is_named_content)
+        if tag == "section" and outer.in_article and marks.isdisjoint(class_words):
+            element.id_words = id_words
         self.elements.append(element)
         return element
 
@@ -201,7 +225,25 @@ def _is_hidden(given: dict[str, str]) -> bool:
     return "hidden" in given or bool("style" in given and _HIDING_STYLE.search(given["style"]))
 
 
-def _name_words(given: dict[str, str]) -> set[str]:
-    """The words of an element's classes, id and role. "has-sidebar" names no sidebar."""
-    names = " ".join(given.get(attribute, "") for attribute in ("class", "id", "role"))
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names))}
+def _name_words(tag: str, given: dict[str, str]) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The words of an element's id, and those of its classes and role.
+
+    "has-sidebar" names no sidebar, and the id of a heading is taken from its text.
+    """
+    if not given or tag in ("html", "body"):
+        return (), ()
+    classes = _MODIFIER_CLASS.sub("", f"{given.get('class', '')} {given.get('role', '')}")
+    return _words("" if tag in _HEADINGS else given.get("id", "")), _words(classes)
+
+
+def _words(names: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, _NAME_WORD.findall(names)))
+
+
+def _is_advert(classes: str) -> bool:
+    return any(map(_ADVERT_NAME.fullmatch, _words(_MODIFIER_CLASS.sub("", classes))))
+
+
+def _names_an_aside(word: str) -> bool:
+    is_compound = _ADVERT_NAME.fullmatch(word) or _COMPOUND_NAME.fullmatch(word)
+    return word in _ASIDE_NAMES or bool(is_compound)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.html_blocks import Block, Element, page_blocks
+from kerbflow.llm.html_blocks import Block, Element
+from kerbflow.llm.html_outline import Outline
 from kerbflow.llm.min_cut import source_side
 from kerbflow.llm.support import arrays
 from kerbflow.llm.support.training import training_sample
@@ -34,13 +35,12 @@ _PRIOR_WEIGHTS = {
     "is a paragraph": 0.5,
     "is the headline": 4.5,
     "in the element with most prose": 4.5,
+    "outside it, in a row of boxes": -3.0,
     "in an element named as content": 1.5,
 }
 _PRIOR_STRENGTH = 20.0
 _NEWTON_STEPS = 10
 _MOST_LEARNED_ODDS = 5.0
-# Prose beside the headline counts this many times, so that long comments don't outweigh it.
-_HEADLINE_FACTOR = 4
 
 # Log-odds for what the markup states: set aside, and inside or outside the page's article.
 _ASIDE_ODDS = -30.0
@@ -116,16 +116,8 @@ def fit_block_classifier(
     return BlockClassifier(tuple((prior * (weights / prior).clip(0.5, 2)).tolist()))
 
 
-class _Page:
-    """The blocks of a page, and what each of them inherits from the elements around it."""
-
-    def __init__(self, html: str) -> None:
-        self.blocks, self.elements = page_blocks(html)
-        wrappers = self._wrappers()
-        self.is_aside = self._within({e for e in self.elements if e.is_aside} - wrappers)
-        self.in_landmark = self._within({e for e in self.elements if e.is_landmark})
-        self.link_shares = np.array([block.link_share for block in self.blocks])
-        self.has_landmark = (self.in_landmark & ~self.is_aside).any()
+class _Page(Outline):
+    """A page as the classifier and the cut see it."""
 
     def features(self) -> np.ndarray:
         """One row for each block, in the order of ``_PRIOR_WEIGHTS``."""
@@ -140,8 +132,10 @@ class _Page:
             )
             for block in self.blocks
         ]
-        named = self._within({e for e in self.elements if e.is_named_content})
-        return np.column_stack([np.reshape(own, (-1, 6)), self._within({self._densest()}), named])
+        named = self.within(e for e in self.elements if e.is_named_content)
+        in_densest = self.within([self.densest()])
+        is_boxed = self.in_row_of_boxes() & ~in_densest
+        return np.column_stack([np.reshape(own, (-1, 6)), in_densest, is_boxed, named])
 
     def stated_odds(self) -> np.ndarray:
         """The log-odds that the markup gives each block. An article doesn't vouch for links."""
@@ -162,39 +156,6 @@ class _Page:
                 yield other, number, round(cost * _CAPACITY_PER_ODDS)
             last_under[block.element.parent] = number
 
-    def _within(self, chosen: set[Element]) -> np.ndarray:
-        """For each block, whether one of the chosen elements lies around it."""
-        inside = set(chosen)
-        for element in self.elements:
-            if element.parent in inside:
-                inside.add(element)
-        return np.array([block.element in inside for block in self.blocks], bool)
-
-    def _wrappers(self) -> set[Element]:
-        """The elements with a headline or main part and most of the prose, whatever their names."""
-        prose = [0.0] * len(self.elements)
-        holds_main = [element.tag in ("h1", "main") for element in self.elements]
-        for block in self.blocks:
-            prose[block.element.number] += len(block.text) * (1 - block.link_share)
-        for element in self.elements[:0:-1]:
-            prose[element.parent.number] += prose[element.number]
-            holds_main[element.parent.number] |= holds_main[element.number]
-        return {e for e in self.elements if holds_main[e.number] and 2 * prose[e.number] > prose[0]}
-
-    def _densest(self) -> Element:
-        """The element whose paragraphs, and at half weight those a level down, hold most prose."""
-        prose = dict.fromkeys(self.elements, 0.0)
-        headed = set()
-        for block, is_aside in zip(self.blocks, self.is_aside.tolist(), strict=True):
-            if not is_aside:
-                container = block.container
-                weight = len(block.text) * (1 - block.link_share)
-                prose[container] += weight
-                prose[container.parent or container] += weight / 2
-                if block.element.tag == "h1":
-                    headed.add(container)
-        return max(prose, key=lambda one: prose[one] * (_HEADLINE_FACTOR if one in headed else 1))
-
 
 def _levels_apart(one: Block, other: Block) -> int:
     """How many levels up the elements of two blocks meet, as far as ``_SMOOTHNESS`` tells apart."""

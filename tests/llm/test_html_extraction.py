@@ -18,6 +18,7 @@ FIRST, SECOND, CHATTER = (prose(Random(seed), 40) + "." for seed in range(3))
 BODY = f"<h1>The headline</h1><p>{FIRST}</p><h2>Then</h2><p>No.</p><p>{SECOND}</p>"
 ARTICLE = f"The headline {FIRST} Then No. {SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
+TEASER = f"<article><h3>Elsewhere</h3><p>{CHATTER[:150]}</p></article>"
 
 LAYOUTS = {
     "semantic": f"""<title>Site</title><style>p {{}}</style><script>x = "</p>"</script>
@@ -38,6 +39,22 @@ LAYOUTS = {
         <div class="ad">{CHATTER}</div><!-- note --><h2>Then</h2><p hidden>{CHATTER}</p><p>No.
         <form><p>{CHATTER}<button>Send</button></form><p>{SECOND}</p>{LINKS}
         <footer>Filed today</footer></article>""",
+    "nested comments": f"<article>{BODY}<div>{f'<article><p>{CHATTER * 9}</article>' * 2}</div>",
+    "teasers": f"<main><article>{BODY}</article><div>{TEASER}</div></main>",
+    "teasers in main": f"<main>{BODY}<div>{TEASER * 3}</div></main>",
+    "only teasers are articles": f"<div>{BODY}</div><div>{TEASER}</div>",
+    "more in main": f"""<main><div><p>{CHATTER}</div><article>{BODY}</article>
+        <div><p>{CHATTER * 20}</div></main>""",
+    "headline before the article": "<main>" + BODY.replace("</h1>", "</h1><article>"),
+    "lead before the article": "<main>" + BODY.replace("<h2>", "<article><h2>"),
+    "inline adverts": f"""<article>{BODY}<span class="ad">Buy</span>
+        <ins class="adsbygoogle">Buy</ins></article>""",
+    "joined names": f"""<div>{BODY}<div id="commentlist"><p>{CHATTER}</div>
+        <div class="cookiebar"><p>{CHATTER}</div><div class="adslot"><p>{CHATTER}</div></div>""",
+    "announced comments": f"<div>{BODY}<div><h3>2 Comments</h3><h4>Ann</h4><p>{CHATTER}</div>",
+    "announced insert": "<article>"
+    + BODY.replace("<h2>", f"<h2>Related stories</h2><p>{CHATTER}</p><h2>"),
+    "state in a class": f'<article class="comments-open">{BODY}</article><aside>{CHATTER * 9}',
 }
 
 
@@ -69,6 +86,20 @@ def test_only_the_article_is_kept(classifiers, layout):
     assert [classifier.extract(LAYOUTS[layout]) for classifier in classifiers] == [ARTICLE] * 3
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article><h2 id="binary-search">Binary search</h2><p>{}</article>',
+        '<article><section id="binary-search"><h2>Binary search</h2><p>{}</section></article>',
+        '<form><div class="menu">Home</div><div class="content"><h2>Binary search</h2><p>{}</form>',
+        "<div><h1>Site</h1></div><article><h2>Binary search</h2><p>{}</article>",
+        '<div class="commentary"><p>Binary <span class="comment">search</span><p>{}</div>',
+    ],
+)
+def test_an_article_without_a_headline_survives_misleading_names(page):
+    assert BlockClassifier().extract(page.format(FIRST)) == f"Binary search {FIRST}"
+
+
 def test_neighbours_decide_about_a_doubtful_block():
     link = '<p><a href="/x">the report</a></p>'
     assert "the report" in BlockClassifier().extract(f"<div><p>{FIRST}</p>{link}<p>{SECOND}</div>")
@@ -87,6 +118,8 @@ def test_null_empty_repeated_long_and_deep_pages(spark):
         f"<nav>{LINKS}</nav><![odd[ <!": "",
         "<article>" + "<p>A line." * 20_000: " ".join(["A line."] * 20_000),
         "<main>" + "<div>" * 20_000 + FIRST: FIRST,
+        "<article>" * 20_000 + FIRST: FIRST,
+        "<article><h1>Alone</h1></article>": "Alone",
     }
     rows = frame(spark, [(None, html) for html in [*pages, ""]], PAGES)
     extracted = rows.select("html", fit_block_classifier(rows).main_text(F.col("html"))).collect()
