@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,19 @@ from kerbflow.llm.support import arrays
 # How a text is split into words before merging: contractions, letters, numbers, signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of letters and numbers that are newer than Unicode 16. To tiktoken they are signs.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_NEWER = "[{}]".format(
+    "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _NEWER_CODE_POINTS)
+)
+
 _NO_MERGE = -1
 
 
@@ -122,7 +136,7 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     stretches = arrays.as_binaries(cuts, data).dictionary_encode()
 
     distinct = stretches.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-    split = list(map(tuple, map(regex.compile(SPLIT_PATTERN).findall, distinct)))
+    split = list(map(tuple, map(_splitter(texts), distinct)))
     word_offsets = arrays.offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
     words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
     del distinct, split
@@ -152,6 +166,14 @@ def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return arrays.as_lists(arrays.offsets_of(is_token)[gaps], chained.tokens[is_token])
 
 
+def _splitter(texts: pa.Array) -> Callable[[str], list[str]]:
+    """Splits by the pattern. Leaving the newer characters out of it is slow, and seldom needed."""
+    if not pc.any(pc.match_substring_regex(texts, _NEWER)).as_py():
+        return regex.compile(SPLIT_PATTERN).findall
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{_NEWER}]", SPLIT_PATTERN)
+    return regex.compile(f"(?V1){narrowed}").findall
+
+
 class _TokenChain:
     """Words, with gaps around them, as one doubly linked list of tokens.
 

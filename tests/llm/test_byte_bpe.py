@@ -56,6 +56,13 @@ def test_any_texts_get_the_ids_of_the_library(vocabulary, library, texts):
     assert byte_bpe.decode_ids(ids, vocabulary).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_of_the_first_four_planes_is_split_as_by_the_library(vocabulary, library):
+    chars = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{char}'s " for char in chars[start::64]) for start in range(64)]
+    ids = byte_bpe.encode_texts(pa.array([*texts, *ODD_TEXTS]), vocabulary)
+    assert ids.equals(pa.array(library.encode_ordinary_batch([*texts, *ODD_TEXTS]), ids.type))
+
+
 def test_columns_are_encoded_and_decoded_row_by_row(spark, vocabulary, library):
     texts = [None, *ODD_TEXTS, *ODD_TEXTS, prose(Random(4), 200_000)]
     documents = with_clashing_columns(frame(spark, [(None, text) for text in texts]), "ids")
