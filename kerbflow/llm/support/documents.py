@@ -10,13 +10,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.support.arrays import run_offsets
+from kerbflow.operators.lookup import lookup
+
+_ROWS_PER_ID = 8
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, neither of them null. Ids may still be repeated."""
-    return documents.where(F.col("doc_id").isNotNull()).select(
+    """``doc_id`` and ``text``, neither of them null. An id may still have a few rows.
+
+    The rows of an id will meet in one task. So an id that has many is reduced to its text here,
+    by an aggregation that each task begins on its own rows. The others are spared that shuffle.
+    """
+    texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
+    crowded = texts.groupBy("doc_id").count().where(F.col("count") > _ROWS_PER_ID).drop("count")
+    if not crowded.count():
+        return texts
+    by_id = lookup(texts, crowded, ["doc_id"], "left_semi").groupBy("doc_id")
+    return lookup(texts, crowded, ["doc_id"], "left_anti").union(by_id.agg(F.min("text")))
 
 
 def one_text_per_id(texts: pa.Table) -> tuple[np.ndarray, pa.Array]:

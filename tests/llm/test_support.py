@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.support import training
 from kerbflow.llm.support.cells import dealt_into_cells
+from kerbflow.llm.support.documents import identified_texts
 from kerbflow.llm.support.links import smallest_reachable
 from kerbflow.llm.support.scratch import Scratch
 from tests.llm.support import frame, links_and_components
@@ -26,6 +27,13 @@ def test_a_hot_group_is_spread_over_bounded_cells_and_others_are_not_copied(spar
     assert sum(size for *_, size in sizes) - sum(hot) == 2000
 
 
+def test_a_much_repeated_id_is_reduced_to_its_first_text_before_its_rows_meet(spark):
+    hot = [(1, f"version {number}") for number in range(500)] + [(2, "é"), (2, None)] * 250
+    texts = identified_texts(frame(spark, [*hot, (3, "b"), (3, "a"), (None, "c")]))
+    assert texts.columns == ["doc_id", "text"]
+    assert rows_of(texts) == [(1, "version 0"), (2, ""), (3, "a"), (3, "b")]
+
+
 @pytest.mark.parametrize("edges_per_task", [10, 1000])
 def test_components_are_named_by_their_smallest_item_at_any_size(spark, edges_per_task):
     ids = Random(1).sample(range(1000), 60)
