@@ -15,13 +15,14 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbflow.llm.bin_packing import assign_bins
 from kerbflow.llm.support import arrays
 from kerbflow.llm.support.scratch import Scratch
+from kerbflow.operators.lookup import lookup
 
 SEQUENCE_TOKENS = 2048
 
@@ -29,6 +30,8 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _REMEMBERED_BYTES = 64 << 20
 _TOKENIZED_BYTES = 64 << 10
 _MARKS = b".,;:!?"
+# A shard is overfull with more than this many times its share of the pieces.
+_OVERFULL = 2
 
 
 def token_pieces(
@@ -85,7 +88,7 @@ def pack_pieces(
             place of its own, also a repeated one; pieces of equal length are placed in the order
             of their ids. All columns are kept, except those named as the two new ones.
         capacity: The most tokens in a sequence.
-        shard_pieces: About so many pieces are packed together.
+        shard_pieces: About so many pieces are packed together, however often an id repeats.
     """
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -98,11 +101,9 @@ def pack_pieces(
     with Scratch(pieces.sparkSession, "packing") as scratch:
         number = F.monotonically_increasing_id().alias("row_no")
         numbered = scratch.result(pieces.select(number, F.struct("*").alias("row")))
-    shards = max(1, ceil(numbered.count() / shard_pieces))
-    shard = F.pmod(F.xxhash64(F.coalesce("doc_id", "row_no"), "piece"), F.lit(shards))
+    lengths = numbered.select("row_no", "row.doc_id", "row.piece", "row.length")
     places = (
-        numbered.select("row_no", "row.doc_id", "row.piece", "row.length")
-        .withColumn("shard", shard)
+        _in_shards(lengths, shard_pieces)
         .groupBy("shard")
         .applyInArrow(pack_shard, "row_no long, sequence_id long, offset long")
     )
@@ -120,6 +121,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", "length", ids.alias("ids"), offsets)
 
 
+def _in_shards(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """Add ``shard``. It follows from the ids, so that a corpus packs alike in any partitioning.
+
+    Only a much repeated id can overfill a shard. Its pieces are then dealt again, by ``row_no``.
+    """
+    shards = max(1, ceil(pieces.count() / shard_pieces))
+
+    def by_hash(*keys: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(shards))
+
+    dealt = pieces.withColumn("shard", by_hash(F.coalesce("doc_id", "row_no"), "piece"))
+    if shards <= _OVERFULL:
+        return dealt
+    overfull = dealt.groupBy("shard").count().where(F.col("count") > _OVERFULL * shard_pieces)
+    shard = F.when(F.col("count").isNull(), F.col("shard")).otherwise(by_hash("row_no"))
+    return lookup(dealt, overfull, ["shard"], "left").withColumn("shard", shard).drop("count")
+
+
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     offsets, values = arrays.list_parts(ids)
     closed = np.insert(values.astype("<u4"), offsets[1:], end_id)

@@ -91,6 +91,16 @@ def test_the_sequences_hold_every_piece_where_it_is_said_to_be(spark, file, by_w
         assert sequences[sequence_id].ids[4 * offset : 4 * (offset + length)] == ids
 
 
+def test_the_pieces_of_a_much_repeated_id_are_spread_over_the_shards(spark):
+    rows = [(max(number, 999), 0, number % 60 + 1) for number in range(3000)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length long")
+    placed = rows_of(pack_pieces(pieces, 64, shard_pieces=100))
+    assert sorted(row[:3] for row in placed) == sorted(rows)
+    *_, lengths, sequences, offsets = np.array(placed).T
+    assert len(set(zip(sequences, offsets))) == len(rows) and (offsets + lengths).max() <= 64
+    assert np.bincount(sequences >> 32).max() <= 200
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_rows_or_without_text(spark, rows):
     pieces = token_pieces(frame(spark, rows), tokenizer_file("word_bpe_49k.json"), by_word=True)
