@@ -63,12 +63,18 @@ def fit_toxicity_model(
     Args:
         documents: Has ``doc_id`` and ``text``; other columns are ignored. Copies of a text count
             once, and as toxic if any of them is.
-        labels: Has ``doc_id`` and ``toxic``, which is 0 or 1. Rows with a null are ignored.
+        labels: Has ``doc_id`` and ``toxic``, which is 0 or 1. Rows with a null or another value
+            are ignored. The labels of one id count once, and as toxic if any of them is.
             Without a toxic document, as from an empty table, the model scores every text 0.
         max_rows: The bound on the sample of labels that the model learns from.
         max_terms: The bound on the learned lexicon, which keeps the terms with most evidence.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    known = (
+        labels.select("doc_id", F.col("toxic").try_cast("int"))
+        .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+    )
     chosen = F.broadcast(training.training_sample(known, "doc_id", max_rows))
     labelled = (
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

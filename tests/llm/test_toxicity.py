@@ -73,6 +73,17 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
     np.testing.assert_array_equal(TextSlab(pa.array(texts)).features(lexicon), alone)
 
 
+def test_a_much_repeated_label_does_not_crowd_the_others_out_of_the_sample(spark):
+    rng = Random(12)
+    labels = [(number, int(number % 3 == 0)) for number in range(300)]
+    documents = frame(spark, [(number, _text(rng, toxic)) for number, toxic in labels])
+    first_sampled = documents.orderBy(F.xxhash64("doc_id")).first().doc_id
+    odd_labels = [labels[first_sampled]] * 1000 + [(1, 7), (2, -1)]
+    model = fit_toxicity_model(documents, frame(spark, labels + odd_labels, LABELS), max_rows=300)
+    scores = _scores(spark, model, [_text(rng, toxic) for toxic in (True, False)])
+    assert scores[0] >= 0.5 > scores[1]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untaught = fit_toxicity_model(frame(spark, []), frame(spark, [], LABELS))
     assert _scores(spark, untaught, ["you idiot", None]).tolist() == [0, 0]
