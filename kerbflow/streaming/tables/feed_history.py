@@ -30,7 +30,7 @@ class FeedHistory(BatchwiseJob):
         self.history = dated_upserts(
             run.spark, f"{run.folder}/history", _HISTORY, REPORT_KEY, _WINNER_LAST, "report_date"
         )
-        self.quarantined = self.log(
+        self.quarantined = self.findings(
             "quarantined", f"{_ARRIVAL}, record_key binary, record_value binary"
         )
 

@@ -41,7 +41,7 @@ class MessageQuarantine(BatchwiseJob):
         self.accepted = self.log(
             "accepted", f"{_ORIGIN}, node_id string, occupied int, event_time timestamp"
         )
-        self.quarantined = self.log(
+        self.quarantined = self.findings(
             "quarantined", f"{_ORIGIN}, reason string, value_bytes int, record_value binary"
         )
 
@@ -58,7 +58,7 @@ class MessageQuarantine(BatchwiseJob):
         self.quarantined.write(batch.where(F.col("reason").isNotNull()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.quarantined.rows().drop("broker_time", "record_value")
+        return self.quarantined.read().drop("broker_time", "record_value")
 
 
 def message_quarantine(

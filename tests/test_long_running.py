@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kerbflow.jobs import JOBS
 from kerbflow.operators.totals import Clock
@@ -13,8 +14,10 @@ from kerbflow.streaming.deployment import Deployment, StreamRun
 from kerbflow.streaming.feeds.monitoring import ProgressTable
 from kerbflow.streaming.feeds.replays import configured_app
 from kerbflow.streaming.tables import retention
+from kerbflow.streaming.tables.feed_history import FeedHistory
+from kerbflow.streaming.tables.quarantine import MessageQuarantine
 from tests.support.comparing import assert_same, expected, rows_of
-from tests.support.tables import at, reading, record, report, write_tables
+from tests.support.tables import at, frame, reading, record, report, write_tables
 from tests.support.waiting import wait_until
 
 MIDNIGHT = at(hours=2)
@@ -71,6 +74,17 @@ def test_a_batch_is_logged_once_across_restarts(spark, tmp_path):
     assert logged == [(0, 0, 2, 0, 0, 2), (1, 0, 0, 0, 1, 1), (2, 1, 2, 1, 0, 1)]
 
 
+@pytest.mark.parametrize("kind", [MessageQuarantine, FeedHistory])
+def test_a_quarantine_keeps_every_record_in_few_folders(spark, empty_dir, kind):
+    job = kind(StreamRun(spark, empty_dir, "quarantine", Deployment()))
+    records = frame(spark, [record(None)]).withColumns({"lane": F.lit(1), "is_own": F.lit(False)})
+    for batch_id in [*range(9), 8]:
+        job.apply(job.decode(records), batch_id)
+    kept = job.quarantined.read()
+    assert kept.count() == 9
+    assert len({Path(file).parent for file in kept.inputFiles()}) == 2
+
+
 def _archived_dates(folder: Path) -> list[str]:
     return sorted(path.name[-2:] for path in folder.glob("readings/*/*/lane=*/arrival_date=*"))
 

@@ -93,7 +93,7 @@ def test_each_slot_message_is_accepted_or_kept_with_its_bytes(spark, awkward_dir
     job.consume(run.lanes([2]))
     origin = ("partition_no", "record_offset")
     accepted = rows_of(job.accepted.rows().select(*origin))
-    kept = rows_of(job.quarantined.rows().select(*origin, "record_value"))
+    kept = rows_of(job.quarantined.read().select(*origin, "record_value"))
     sent = {row.arrival()[1:]: row.record_value for row in awkward_tables()["lane2_records"]}
     assert sorted(accepted + [row[:2] for row in kept]) == sorted(sent)
     assert all(sent[row[:2]] == row[2] for row in kept)
@@ -105,7 +105,7 @@ def test_totals_without_a_complete_report_are_kept_with_their_bytes(spark, awkwa
     job.consume(foreign_records(run))
     origin = ["partition_no", "record_offset"]
     complete = set(rows_of(expected(awkward_dir, "complete_reports").select(origin)))
-    assert rows_of(job.quarantined.rows().select(*origin, "record_value")) == sorted(
+    assert rows_of(job.quarantined.read().select(*origin, "record_value")) == sorted(
         (*row.arrival()[1:], row.record_value)
         for row in awkward_tables()["feed_records"]
         if row.arrival()[1:] not in complete
