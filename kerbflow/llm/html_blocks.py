@@ -81,6 +81,7 @@ class Element:
     is_aside: bool = False
     is_landmark: bool = False
     is_named_content: bool = False
+    has_button: bool = False
     # The words of a section's id, if nothing else sets the section aside.
     id_words: tuple[str, ...] = ()
 
@@ -99,6 +100,11 @@ class Block:
         """From 1 for a headline to 6, and 0 for a block that is no heading."""
         return _HEADINGS.get(self.element.tag, 0)
 
+    @property
+    def ends_sentence(self) -> bool:
+        """Whether the text closes with a stop or a quotation mark."""
+        return self.text[-1] in '.!?…。"”'
+
     @property
     def container(self) -> Element:
         """The element that holds this paragraph and its like. Text set with ``<br>`` is its own."""
@@ -161,6 +167,7 @@ class _PageBuilder:
                 self.end_tag(inner)
 
         outer = self._open[-1]
+        outer.element.has_button |= tag == "button"
         opened = _Open(tag, outer.element, outer.is_unseen, outer.is_link, outer.in_article)
         opened.is_unseen |= tag in _UNSEEN or _is_hidden(given)
         opened.is_unseen |= tag in _INLINE and _is_advert(given.get("class", ""))

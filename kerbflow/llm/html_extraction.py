@@ -36,6 +36,7 @@ _PRIOR_WEIGHTS = {
     "is the headline": 4.5,
     "in the element with most prose": 4.5,
     "outside it, in a row of boxes": -3.0,
+    "outside it, in a box with a button": -3.0,
     "in an element named as content": 1.5,
 }
 _PRIOR_STRENGTH = 20.0
@@ -126,16 +127,14 @@ class _Page(Outline):
                 1.0,
                 log1p(block.text.count(" ") + 1),
                 block.link_share,
-                block.text[-1] in '.!?…。"”',
+                block.ends_sentence,
                 block.element.tag == "p",
                 block.element.tag == "h1",
             )
             for block in self.blocks
         ]
         named = self.within(e for e in self.elements if e.is_named_content)
-        in_densest = self.within([self.densest()])
-        is_boxed = self.in_row_of_boxes() & ~in_densest
-        return np.column_stack([np.reshape(own, (-1, 6)), in_densest, is_boxed, named])
+        return np.column_stack([np.reshape(own, (-1, 6)), *self.placings(), named])
 
     def stated_odds(self) -> np.ndarray:
         """The log-odds that the markup gives each block. An article doesn't vouch for links."""

@@ -5,8 +5,9 @@ Pages use ``<article>`` for teasers and reader comments too, and put more than t
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import compress
 
 import numpy as np
 
@@ -18,6 +19,7 @@ _ARTICLE_FACTOR = 8
 _LANDMARK_FACTOR = 2
 
 _BOXES_IN_A_ROW = 3
+_BYLINE_WORDS = 6
 
 # Headings, in four languages, over reader comments and recommendations.
 _ASIDE_HEADING = re.compile(
@@ -69,23 +71,66 @@ class Outline:
                 inside.add(element)
         return np.array([block.element in inside for block in self.blocks], bool)
 
-    def densest(self) -> Element:
-        """The element whose paragraphs, and at half weight those a level down, hold most prose."""
+    def placings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which blocks are in the body, in one of a row of boxes, and in a box with a button.
+
+        The body is the element with most prose, and the containers beside it are boxes. Comments
+        stand in rows, and notices have a button.
+        """
+        sections = self._sections()
+        containers = [block.container for block in self.blocks]
+        containers = [one.parent if one in sections else one for one in containers]
+        body = self._densest(containers)
+        boxes = set(containers).difference(_lineage(body))
+        in_row = Counter(box.parent for box in {*boxes, body})
+        is_boxed = [one in boxes and in_row[one.parent] >= _BOXES_IN_A_ROW for one in containers]
+        has_button = [one in boxes and one.has_button for one in containers]
+        in_body = self.within([body])
+        return in_body, np.array(is_boxed, bool) & ~in_body, np.array(has_button, bool) & ~in_body
+
+    def _densest(self, containers: list[Element]) -> Element:
+        """The element whose paragraphs, and at half weight those a level down, hold most prose.
+
+        Containers side by side that each have a byline are by many hands, and share their claim.
+        """
+        placed = list(compress(zip(self.blocks, containers, strict=True), ~self.is_aside))
+        signed = {container for block, container in placed if _is_byline(block)}
+        hands = Counter(container.parent for container in signed)
+        headed = {container for block, container in placed if block.heading_level == 1}
         prose = dict.fromkeys(self.elements, 0.0)
-        headed = set()
-        for block in self._open_blocks():
-            container, weight = block.container, _prose(block)
+        for block, container in placed:
+            is_shared = container in signed and container not in headed
+            weight = _prose(block) / (hands[container.parent] if is_shared else 1)
             prose[container] += weight
             prose[container.parent or container] += weight / 2
-            if block.heading_level == 1:
-                headed.add(container)
         return max(prose, key=lambda one: prose[one] * (_HEADLINE_FACTOR if one in headed else 1))
 
-    def in_row_of_boxes(self) -> np.ndarray:
-        """For each block, whether its container is one of several side by side, as comments are."""
-        containers = [block.container for block in self.blocks]
-        boxes = Counter(container.parent for container in set(containers))
-        return np.array([boxes[one.parent] >= _BOXES_IN_A_ROW for one in containers], bool)
+    def _sections(self) -> set[Element]:
+        """The elements that only divide their parent's text: a lead, then parts with subheadings.
+
+        Each has paragraphs of its own, unlike a list of comments, and no row of links.
+        """
+        opening: dict[Element, Block] = {}
+        links: Counter[Element | None] = Counter()
+        with_paragraphs = set()
+        for block in self._open_blocks():
+            element = block.element
+            while block.heading_level != 1 and element and element not in opening:
+                opening[element], element = block, element.parent
+            if block.link_share > 0.5:
+                links.update([block.container, block.container.parent])
+            elif not block.heading_level:
+                with_paragraphs.add(block.container)
+
+        children = defaultdict(list)
+        for element in opening:
+            children[element.parent].append(element)
+        sections = set()
+        for lead, *rest in children.values():
+            are_headed = rest and all(opening[part].heading_level for part in rest)
+            if are_headed and all(e in with_paragraphs and links[e] < 2 for e in (lead, *rest)):
+                sections.update((lead, *rest))
+        return sections
 
     def _open_blocks(self) -> list[Block]:
         return [self.blocks[number] for number in np.flatnonzero(~self.is_aside).tolist()]
@@ -153,6 +198,11 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _is_byline(block: Block) -> bool:
+    is_short = block.text.count(" ") < _BYLINE_WORDS and not block.ends_sentence
+    return is_short and not block.heading_level and block.element.tag != "li"
+
+
 def _lineage(element: Element) -> list[Element]:
     """An element and those around it, from the inside out."""
     lineage = [element]

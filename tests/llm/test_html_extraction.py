@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.html_extraction import BlockClassifier, fit_block_classifier
 from kerbflow.llm.min_cut import source_side
+from tests.llm.page_layouts import RandomPage
 from tests.llm.support import frame, prose, with_clashing_columns
 
 PAGES = "page_id long, html string"
@@ -54,6 +55,7 @@ LAYOUTS = {
     "announced comments": f"<div>{BODY}<div><h3>2 Comments</h3><h4>Ann</h4><p>{CHATTER}</div>",
     "announced insert": "<article>"
     + BODY.replace("<h2>", f"<h2>Related stories</h2><p>{CHATTER}</p><h2>"),
+    "sections": "<div><div>" + BODY.replace("<h2>", "</div><div><h2>") + f"</div></div>{LINKS}",
     "state in a class": f'<article class="comments-open">{BODY}</article><aside>{CHATTER * 9}',
 }
 
@@ -86,6 +88,19 @@ def test_only_the_article_is_kept(classifiers, layout):
     assert [classifier.extract(LAYOUTS[layout]) for classifier in classifiers] == [ARTICLE] * 3
 
 
+@pytest.mark.parametrize(("markup", "least_share"), [("tags", 1), ("names", 1), ("silent", 0.95)])
+def test_articles_are_found_word_for_word_in_random_layouts(classifiers, markup, least_share):
+    pages = [RandomPage(seed, markup) for seed in range(5000, 5200)]
+    for classifier in classifiers:
+        exact = [classifier.extract(page.html) == page.text for page in pages]
+        assert sum(exact) >= least_share * len(pages)
+
+
+def test_signed_comments_do_not_outweigh_a_short_article_in_silent_markup():
+    comments = f"<div><div>A reader</div><p>{CHATTER}</p></div>" * 6
+    assert BlockClassifier().extract(f"<div><p>{FIRST}</p></div><div>{comments}</div>") == FIRST
+
+
 @pytest.mark.parametrize(
     "page",
     [
