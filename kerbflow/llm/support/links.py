@@ -5,19 +5,20 @@ one row per linked member: how many links it has there, and a member that stands
 connected to it there.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.support.scratch import Scratch
-from kerbflow.operators.components import connected_components
 
 TALLY_SCHEMA = "item long, links long, root long"
 
-# So many edges take about 100 MB in a task.
+# So many edges take about 150 MB in a task.
 _EDGES_PER_TASK = 1_000_000
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -55,20 +56,52 @@ def smallest_reachable(
 ) -> DataFrame:
     """For edges between ``a`` and ``b``, each ``item`` with the smallest of its ``component``.
 
-    Edges that are counted to be no more than a task's share are spared the passes of contraction.
+    Each pass deals the edges evenly into blocks, so that no hub crowds a task, and unites each
+    block on its own. An item takes the first, in a shuffled order, of the sets that it got into.
+    The edges between these go on to the next pass, and a block that has all of them ends the work.
     """
-    if edges.count() <= edges_per_task:
-        return edges.groupBy().applyInArrow(_label_components, "item long, component long")
-    labelled = scratch.step(connected_components(edges).toDF("item", "label"))
-    names = scratch.step(labelled.groupBy("label").agg(F.min("item").alias("component")))
-    return labelled.join(names, "label").select("item", "component")
+    passes = []
+    while (blocks := ceil(edges.count() / edges_per_task)) > 1:
+        # The hash of a 64-bit integer is one-to-one, so no two items share a rank.
+        shuffled = partial(F.xxhash64, F.lit(len(passes)))
+        sets = _united_in_blocks(edges, blocks, shuffled).groupBy("item")
+        labels = scratch.step(sets.agg(F.min_by("root", shuffled("root")).alias("root")))
+        passes.append(labels)
+        between = _relabelled(_relabelled(edges, "a", labels), "b", labels).where("a != b")
+        undirected = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = scratch.step(undirected.distinct())
+
+    roots = _united_in_blocks(edges, 1, F.col)
+    if not passes:
+        return roots.toDF("item", "component")
+    for labels in reversed(passes):
+        roots = scratch.step(_relabelled(labels, "root", roots))
+    names = scratch.step(roots.groupBy("root").agg(F.min("item").alias("component")))
+    return roots.join(names, "root").select("item", "component")
+
+
+def _united_in_blocks(edges: DataFrame, blocks: int, rank: Callable[[str], Column]) -> DataFrame:
+    """Each ``item`` of each block with the ``root``, first by ``rank``, that it reaches there."""
+    block = F.pmod(F.xxhash64("a", "b"), F.lit(blocks)).alias("block")
+    ranked = edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"), block)
+    return ranked.groupBy("block").applyInArrow(_unite_block, "item long, root long")
+
+
+def _unite_block(edges: pa.Table) -> pa.Table:
+    ends, ranks = (
+        np.concatenate([edges[name].to_numpy() for name in names])
+        for names in (("a", "b"), ("rank_a", "rank_b"))
+    )
+    _, firsts, positions = np.unique(ranks, return_index=True, return_inverse=True)
+    items = ends[firsts]
+    roots = _united(np.arange(len(items)), *positions.reshape(2, -1))
+    return pa.table({"item": items, "root": items[roots]})
 
 
-def _label_components(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    items, positions = np.unique(ends, return_inverse=True)
-    roots = _united(np.arange(len(items)), *positions.reshape(2, -1))
-    return pa.table({"item": items, "component": items[roots]})
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the items in ``column`` by their roots, where they have one."""
+    joined = rows.join(labels.toDF(column, "label"), column, "left")
+    return joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

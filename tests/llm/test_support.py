@@ -44,6 +44,15 @@ def test_components_are_named_by_their_smallest_item_at_any_size(spark, edges_pe
     assert found == sorted((one, own[1]) for one, own in links_and_components(ids, edges).items())
 
 
+def test_a_hub_and_a_long_chain_are_contracted_over_many_blocks(spark):
+    star = [(5000, leaf) for leaf in range(3000, 4500)]
+    chain = [(number, number + 1) for number in range(-1000, 2000)]
+    table = frame(spark, [*star, *chain, *star[:9], (7000, 7001)], "a long, b long")
+    with Scratch(spark, "test") as scratch:
+        sizes = rows_of(smallest_reachable(table, scratch, 500).groupBy("component").count())
+    assert sizes == [(-1000, 3001), (3000, 1501), (7000, 2)]
+
+
 def test_steps_lie_in_the_shared_folder_and_only_the_result_outlives_them(spark):
     with Scratch(spark, "test") as scratch:
         step = scratch.step(spark.range(3))
