@@ -18,6 +18,7 @@ DEFAULT_GRACE = 10
 _BATCH_ID = "batch_id"
 _WRITTEN_IN = "written_in"
 _MARKER = "_SUCCESS"
+_FROM_BATCH = "-from-"
 # How many folders of one size a merging log joins into one.
 _FAN_IN = 8
 
@@ -32,7 +33,7 @@ def _struct_type(schema: str | StructType) -> StructType:
 
 
 class _BatchFolders:
-    """Folders ``<path>/batch_id=<n>/attempt=<random>``, of which the finished ones count.
+    """Folders ``<path>/batch_id=<n>/attempt=<name>``, of which the finished ones count.
 
     Spark hands a batch to ``foreachBatch`` again after a failure. An attempt only counts once
     Spark has marked its folder as complete, and a batch that has such a folder isn't written
@@ -76,11 +77,14 @@ class _BatchFolders:
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         batch_folder = self._batch_folder(batch_id)
         is_first_attempt = not files.matching(self.spark, batch_folder)
-        attempt = f"{batch_folder}/attempt=a{uuid.uuid4().hex[:12]}"
+        attempt = f"{batch_folder}/attempt={self._attempt_name(batch_id)}"
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
         self._own[batch_id] = batch_folder if is_first_attempt else attempt
 
+    def _attempt_name(self, batch_id: int) -> str:
+        return f"a{uuid.uuid4().hex[:12]}"
+
     def _retire(self, batch_ids: Iterable[int]) -> None:
         """Note the batches that a new one replaces, and remove the own folders that are due."""
         self._replaced.append([self._own.pop(own) for own in self._own.keys() & batch_ids])
@@ -148,6 +152,9 @@ class MergingLog(_BatchFolders):
     A batch writes only its own rows, except that every 8th takes in the 7 before it, every 64th
     the 63 before it, and so on. After a year of one batch a minute, a row has been written at
     most 7 times, and a reader opens fewer than 50 folders.
+
+    A folder's name tells from which batch on it has the rows. One that doesn't tell has only its
+    own, so a table that began as a ``BatchLog`` can go on as a merging one.
     """
 
     _batches_come_merged = False
@@ -183,13 +190,17 @@ class MergingLog(_BatchFolders):
         super()._store(rows, batch_id)
         self._retire(taken_in)
 
+    def _attempt_name(self, batch_id: int) -> str:
+        return f"{super()._attempt_name(batch_id)}{_FROM_BATCH}{_first_covered(batch_id)}"
+
     def _current(self, before: int | None) -> dict[int, str]:
         """The folders, of batches below ``before``, that no later one of those has taken in."""
         current = {}
         for number, folder in reversed(self.committed().items()):
             if before is None or number < before:
                 current[number] = folder
-                before = _first_covered(number)
+                told = re.search(rf"{_FROM_BATCH}(\d+)$", folder)
+                before = int(told[1]) if told else number
         return current
 
 

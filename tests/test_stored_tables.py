@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbflow.plans.quality.lateness import InstantTotals, batch_lags
 from kerbflow.plans.zones.stored_map import StoredZoneMap
 from kerbflow.schemas import TABLES
-from kerbflow.sinks.batches import BatchLog, LatestRows, Snapshots
+from kerbflow.sinks.batches import BatchLog, LatestRows, MergingLog, Snapshots
 from kerbflow.sinks.upsert import dated_upserts
 from kerbflow.sources.tables import read_lanes
 from kerbflow.sources.zone_file import read_zone_file, stored_memberships
@@ -84,6 +84,16 @@ def test_over_many_batches_a_log_writes_little_and_keeps_few_folders(spark, tmp_
     assert len(_names(tmp_path, "*")) <= 21
 
 
+def test_a_plain_log_can_go_on_as_a_merging_one(spark, tmp_path):
+    plain = BatchLog(spark, str(tmp_path), NUMBERS)
+    merging = MergingLog(spark, str(tmp_path), NUMBERS, lambda rows: rows)
+    for log, numbers in [(plain, range(9)), (merging, range(9, 17))]:
+        for number in numbers:
+            log.write(frame(spark, [(number,)], NUMBERS))
+        assert rows_of(merging.read()) == [(number,) for number in range(numbers.stop)]
+    assert len({Path(file).parent for file in merging.read().inputFiles()}) == 10
+
+
 def test_map_edits_merge_in_any_order_and_the_export_reads_back(spark, awkward_dir, tmp_path):
     edits = awkward_tables()["zone_map_edits"]
     shuffled = Random(4).sample(edits, len(edits))
