@@ -77,7 +77,7 @@ class Outline:
         The body is the element with most prose, and the containers beside it are boxes. Comments
         stand in rows, and notices have a button.
         """
-        sections = self._sections()
+        sections = _sections(self._open_blocks())
         containers = [block.container for block in self.blocks]
         containers = [one.parent if one in sections else one for one in containers]
         body = self._densest(containers)
@@ -105,33 +105,6 @@ class Outline:
             prose[container.parent or container] += weight / 2
         return max(prose, key=lambda one: prose[one] * (_HEADLINE_FACTOR if one in headed else 1))
 
-    def _sections(self) -> set[Element]:
-        """The elements that only divide their parent's text: a lead, then parts with subheadings.
-
-        Each has paragraphs of its own, unlike a list of comments, and no row of links.
-        """
-        opening: dict[Element, Block] = {}
-        links: Counter[Element | None] = Counter()
-        with_paragraphs = set()
-        for block in self._open_blocks():
-            element = block.element
-            while block.heading_level != 1 and element and element not in opening:
-                opening[element], element = block, element.parent
-            if block.link_share > 0.5:
-                links.update([block.container, block.container.parent])
-            elif not block.heading_level:
-                with_paragraphs.add(block.container)
-
-        children = defaultdict(list)
-        for element in opening:
-            children[element.parent].append(element)
-        sections = set()
-        for lead, *rest in children.values():
-            are_headed = rest and all(opening[part].heading_level for part in rest)
-            if are_headed and all(e in with_paragraphs and links[e] < 2 for e in (lead, *rest)):
-                sections.update((lead, *rest))
-        return sections
-
     def _open_blocks(self) -> list[Block]:
         return [self.blocks[number] for number in np.flatnonzero(~self.is_aside).tolist()]
 
@@ -203,6 +176,48 @@ def _is_byline(block: Block) -> bool:
     return is_short and not block.heading_level and block.element.tag != "li"
 
 
+def _sections(blocks: list[Block]) -> set[Element]:
+    """The elements that only divide their parent's text.
+
+    They and their siblings are plain text, without rows of links or lists of comments. Either all
+    but the first open with a subheading, or the parent is marked by its name or a headline.
+    """
+    opening: dict[Element, Block] = {}
+    links: Counter[Element | None] = Counter()
+    for block in blocks:
+        element = block.element
+        while block.heading_level != 1 and element.parent and element not in opening:
+            opening[element], element = block, element.parent
+        if block.link_share > 0.5:
+            links.update([block.container, block.container.parent])
+    with_paragraphs = {b.container for b in blocks if b.link_share <= 0.5 and not b.heading_level}
+    headed = {block.container for block in blocks if block.heading_level == 1}
+    signed = {block.container for block in blocks if _is_byline(block)}
+    children: dict[Element | None, list[Element]] = {}
+    for element in opening:
+        children.setdefault(element.parent, []).append(element)
+
+    def is_marked(parent: Element) -> bool:
+        is_only_child = children.get(parent.parent) == [parent]
+        around = [parent, parent.parent] if is_only_child else [parent]
+        return any(one.is_named_content or one in headed for one in around)
+
+    def is_flowing_text(part: Element) -> bool:
+        is_wrapper = part.tag in ("div", "section") and opening[part].element is not part
+        return not is_wrapper or (part in with_paragraphs and part not in signed)
+
+    sections = set()
+    for parent, parts in children.items():
+        if len(parts) < 2 or any(links[part] > 1 for part in parts):
+            continue
+        are_chapters = with_paragraphs.issuperset(parts) and all(
+            opening[part].heading_level for part in parts[1:]
+        )
+        if are_chapters or (is_marked(parent) and all(map(is_flowing_text, parts))):
+            sections.update(parts)
+    return sections
+
+
 def _lineage(element: Element) -> list[Element]:
     """An element and those around it, from the inside out."""
     lineage = [element]

@@ -56,6 +56,8 @@ LAYOUTS = {
     "announced insert": "<article>"
     + BODY.replace("<h2>", f"<h2>Related stories</h2><p>{CHATTER}</p><h2>"),
     "sections": "<div><div>" + BODY.replace("<h2>", "</div><div><h2>") + f"</div></div>{LINKS}",
+    "wrapped paragraphs": '<div class="story"><div>'
+    + BODY.replace("<p>", "<div><p>").replace("</p>", "</div>").replace("</h1>", "</h1><div>"),
     "state in a class": f'<article class="comments-open">{BODY}</article><aside>{CHATTER * 9}',
 }
 
