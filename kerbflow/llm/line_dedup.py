@@ -44,7 +44,6 @@ _CHAR_CLASSES = 32
 @dataclass(frozen=True)
 class _Rule:
     edits: int
-    min_chars: int
     min_near_chars: int
 
 
@@ -59,21 +58,23 @@ class _Keys(NamedTuple):
 def deduplicate_lines(
     documents: DataFrame,
     edits: int = 3,
-    min_chars: int = 10,
+    chance_chars: int = 10,
     min_near_chars: int = 30,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Remove every line for which an equal or nearly equal one comes earlier in the corpus.
 
     Lines end at line feeds, are ordered by ``doc_id`` and position, and are compared by code point
-    without the ASCII white space around them. The earlier line counts even if it goes too.
+    without the ASCII white space around them. The earlier line counts even if it goes too. Blank
+    lines stay.
 
     Args:
         documents: Has ``doc_id`` and ``text``. Null and empty texts stay as they are, and texts
             and lines of any length are taken whole. Rows without an id are left out, and of rows
             with one id, one with the first text by code point stays.
         edits: The most insertions, deletions and replacements between nearly equal lines.
-        min_chars: Shorter lines, such as blank ones or "Yes.", repeat by chance and always stay.
+        chance_chars: A shorter line, such as "Yes.", that the corpus holds just twice repeats by
+            chance. It stays, unless its document keeps no line of its own.
         min_near_chars: A shorter line matches only its exact copies.
         block_rows: More lines with one segment are dealt over several tasks.
 
@@ -84,23 +85,33 @@ def deduplicate_lines(
     """
     if not 0 <= edits <= MOST_EDITS or min_near_chars <= edits:
         raise ValueError(f"edits must be from 0 to {MOST_EDITS}, and below min_near_chars.")
-    rule = _Rule(edits, min_chars, min_near_chars)
+    rule = _Rule(edits, min_near_chars)
     texts = identified_texts(documents)
 
     def keys_of(chunk: pa.Table) -> np.ndarray:
-        return _keys(_lines(chunk, rule)["text"], rule).values
+        return _keys(_lines(chunk)["text"], rule).values
 
     with Scratch(documents.sparkSession, "line_dedup") as scratch:
         suspects = scratch.step(
             map_with_key_counts(texts, keys_of, partial(_lines_sharing_keys, rule), _LINES)
         )
-        earliest = F.min(F.struct(*_PLACE)).alias("place")
-        firsts = scratch.step(suspects.groupBy("text").agg(earliest).select("place.*", "text"))
-        near = _near_repeats(firsts, rule, block_rows, scratch)
-        losses = scratch.result(_losses(suspects, firsts, near))
+        firsts = scratch.step(_firsts(suspects))
+        near = _near_repeats(firsts.select(*_PLACE, "text"), rule, block_rows, scratch)
+        by_chance = firsts.where((F.col("copies") == 2) & (F.length("text") < chance_chars))
+        losses = scratch.result(_losses(suspects, firsts, by_chance.select("last.*"), near))
     return _without(one_row_per_id(documents), losses)
 
 
+def _firsts(lines: DataFrame) -> DataFrame:
+    """Each distinct line at its first place, with its ``copies`` counted and its ``last`` place."""
+    place = F.struct(*_PLACE)
+    return (
+        lines.groupBy("text")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("copies"))
+        .select("first.*", "text", "copies", "last")
+    )
+
+
 def _near_repeats(lines: DataFrame, rule: _Rule, block_rows: int, scratch: Scratch) -> DataFrame:
     """The places of those distinct ``lines`` that are near an earlier one, maybe several times."""
 
@@ -116,8 +127,10 @@ def _near_repeats(lines: DataFrame, rule: _Rule, block_rows: int, scratch: Scrat
     return map_cells(dealt, ["key"], partial(_later_of_near_pairs, rule), _PLACES)
 
 
-def _losses(suspects: DataFrame, firsts: DataFrame, near: DataFrame) -> DataFrame:
-    """By ``doc_id``, the numbers of its ``repeated`` and its ``near`` lines."""
+def _losses(
+    suspects: DataFrame, firsts: DataFrame, by_chance: DataFrame, near: DataFrame
+) -> DataFrame:
+    """By ``doc_id``, the numbers of its ``near`` and ``repeated`` lines, some by ``chance``."""
 
     def tagged(lines: DataFrame, tag: str) -> DataFrame:
         return lines.select(*_PLACE, F.lit(tag).alias("tag"))
@@ -127,7 +140,11 @@ def _losses(suspects: DataFrame, firsts: DataFrame, near: DataFrame) -> DataFram
 
     tags = tagged(suspects, "suspect").union(tagged(firsts, "first")).union(tagged(near, "near"))
     repeated = F.array_except(numbers("suspect"), numbers("first"))
-    losses = tags.groupBy("doc_id").agg(repeated.alias("repeated"), numbers("near").alias("near"))
+    losses = (
+        tags.union(tagged(by_chance, "chance"))
+        .groupBy("doc_id")
+        .agg(repeated.alias("repeated"), *[numbers(tag).alias(tag) for tag in ("near", "chance")])
+    )
     return losses.where(F.size("repeated") + F.size("near") > 0)
 
 
@@ -144,6 +161,8 @@ def _without(documents: DataFrame, losses: DataFrame) -> DataFrame:
         return F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
 
     shortened = bound(F.split(text, "\n"), remaining)
+    is_spared = (F.array_size("chance") > 0) & shortened.rlike(r"\S")
+    repeated = F.when(is_spared, F.array_except("repeated", "chance")).otherwise(F.col("repeated"))
     changed = (
         F.col("row")
         .withField("text", F.when(F.col("near").isNull(), text).otherwise(shortened))
@@ -153,24 +172,25 @@ def _without(documents: DataFrame, losses: DataFrame) -> DataFrame:
     return (
         documents.select("doc_id", F.struct("*").alias("row"))
         .join(losses, "doc_id", "left")
+        .withColumn("repeated", repeated)
         .select(changed.alias("row"))
         .select("row.*")
     )
 
 
-def _lines(chunk: pa.Table, rule: _Rule) -> pa.Table:
-    """The trimmed lines of a chunk of documents that are long enough to be removed."""
+def _lines(chunk: pa.Table) -> pa.Table:
+    """The trimmed lines of a chunk of documents, without the blank ones."""
     ids, texts = one_text_per_id(chunk)
     split = pc.split_pattern(texts, "\n")
     owners = pc.list_parent_indices(split).to_numpy()
     lines = pc.ascii_trim_whitespace(split.flatten())
     numbers = arrays.places_in_runs(owners).astype(np.int32)
     table = pa.table({"doc_id": ids[owners], "line_no": numbers, "text": lines})
-    return table.filter(pc.greater_equal(pc.utf8_length(lines), rule.min_chars))
+    return table.filter(pc.greater(pc.binary_length(lines), 0))
 
 
 def _lines_sharing_keys(rule: _Rule, chunk: pa.Table, levels_of: Levels) -> pa.Table:
-    lines = _lines(chunk, rule)
+    lines = _lines(chunk)
     keys = _keys(lines["text"], rule)
     return lines.take(arrays.sorted_distinct(keys.lines[levels_of(keys.values) > 0]))
 

@@ -1,5 +1,6 @@
 """Line deduplication removes what comparing each line with all earlier ones would."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -24,18 +25,24 @@ def _is_within(one: str, other: str, edits: int) -> bool:
 
 
 def _brute_force(texts: list[str | None], edits: int) -> list[tuple]:
+    copies = Counter(line.strip() for text in texts for line in (text or "").split("\n"))
     seen, rows = set(), []
     for doc_id, text in enumerate(texts):
-        kept, repeated, near = [], 0, 0
+        kept, own, repeated, near = [], [], 0, 0
         for line in (text or "").split("\n"):
             bare = line.strip(" \t\r\v\f")
-            if len(bare) >= 10 and bare in seen:
+            if 0 < len(bare) < 10 and bare in seen and copies[bare] == 2:
+                kept.append(line)
+            elif bare and bare in seen:
                 repeated += 1
             elif any(min(len(bare), len(s)) >= 30 and _is_within(bare, s, edits) for s in seen):
                 near += 1
             else:
                 kept.append(line)
+                own.append(line)
             seen.add(bare)
+        if not "".join(own).strip():
+            kept, repeated = own, repeated + len(kept) - len(own)
         rows.append((doc_id, text and "\n".join(kept), repeated, near))
     return rows
 
@@ -69,6 +76,17 @@ def test_each_line_with_an_earlier_match_goes(spark, edits, block_rows):
     assert rows_of(cleaned) == _brute_force(texts, edits)
 
 
+def test_a_short_line_goes_if_it_is_common_or_all_that_is_left_of_a_copy(spark):
+    original = "Menu\nThe first article.\n\nYes."
+    texts = [original, original, "Menu\nThe second one.\nNo.\n|", "|\nNo.\n\nA third.\n|"]
+    assert rows_of(deduplicate_lines(frame(spark, enumerate(texts)))) == [
+        (0, original, 0, 0),
+        (1, "", 3, 0),
+        (2, "The second one.\nNo.\n|", 1, 0),
+        (3, "No.\n\nA third.", 2, 0),
+    ]
+
+
 def test_long_lines_many_lines_odd_ids_and_clashing_columns(spark):
     long, refrain = prose(Random(1), 80_000), "the same line again"
     rows = [
