@@ -2,23 +2,29 @@
 
 The method is that of Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit
 distances" (2003): one word holds the differences between the cells of a band around the main
-diagonal, and moves down that diagonal by a few bit operations per character.
+diagonal, and moves down that diagonal by a few bit operations per character. Where the band is wider
+than a word, the diagonals are followed edit by edit, as in Ukkonen, "Algorithms for approximate
+string matching" (1985).
 """
 
 import numpy as np
 
-MOST_EDITS = 31
-
+_BAND_EDITS = 31
 _STRIP_COLUMNS = 32
 _COMPARED_CHARS = 1 << 20
 
 
 def within_edits(
-    offsets: np.ndarray, chars: np.ndarray, one: np.ndarray, other: np.ndarray, edits: int
+    offsets: np.ndarray,
+    chars: np.ndarray,
+    one: np.ndarray,
+    other: np.ndarray,
+    edits: np.ndarray | int,
 ) -> np.ndarray:
     """Whether the strings ``one[i]`` and ``other[i]`` are at most ``edits`` edits apart.
 
     The strings are given by ``offsets`` into ``chars``. An edit inserts, deletes or replaces one.
+    ``edits`` is one number for all pairs, or one for each.
     """
     lengths = np.diff(offsets)
     is_longer = lengths[one] >= lengths[other]
@@ -29,8 +35,45 @@ def within_edits(
     rest = lengths[short] - head
     rest -= _common_run(chars, offsets[long + 1] - 1, offsets[short + 1] - 1, rest, -1)
     surplus = lengths[long] - lengths[short]
-    starts = offsets[long] + head, offsets[short] + head
-    return _banded_distances(chars, *starts, rest, surplus, edits) <= edits
+    pairs = np.stack([offsets[long] + head, offsets[short] + head, rest, surplus])
+
+    edits = np.broadcast_to(edits, len(one))
+    is_within = rest + surplus <= edits
+    is_open = ~is_within & (surplus <= edits)
+    for band in (_BAND_EDITS // 8, _BAND_EDITS // 4, _BAND_EDITS // 2, _BAND_EDITS):
+        fits = is_open & (edits <= band)
+        is_within[fits] = _banded_distances(chars, *pairs[:, fits], band) <= edits[fits]
+        is_open &= ~fits
+    is_within[is_open] = _reaches_end(chars, np.vstack([pairs, edits])[:, is_open])
+    return is_within
+
+
+def _reaches_end(chars: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Whether each pair, given as for ``_banded_distances``, is within its own number of edits.
+
+    ``reach`` holds, by pair and diagonal, the last column that the edits ``spent`` lead to.
+    """
+    is_within = np.zeros(pairs.shape[1], bool)
+    active = np.arange(len(is_within))
+    reach = np.zeros((len(active), 1), np.int64)
+    spent, nowhere = 0, -2
+    while len(active):
+        long_starts, short_starts, columns, surplus, edits = pairs[:, active, None]
+        diagonals = np.arange(-spent, spent + 1)
+        last = columns + np.minimum(0, surplus - diagonals)
+        reach = np.minimum(reach, last)
+        is_inside = (reach >= 0) & (reach + diagonals >= 0)
+        here, there = long_starts + diagonals + reach, short_starts + reach
+        slides = is_inside & (chars.take(here, mode="clip") == chars.take(there, mode="clip"))
+        reach[slides] += _common_run(chars, here[slides], there[slides], (last - reach)[slides], 1)
+        reach[~is_inside] = nowhere
+
+        is_within[active] = ((reach == columns) & (diagonals == surplus)).any(axis=1)
+        goes_on = ~is_within[active] & (spent < edits[:, 0])
+        padded = np.pad(reach[goes_on], ((0, 0), (2, 2)), constant_values=nowhere)
+        reach = np.maximum(padded[:, :-2], np.maximum(padded[:, 1:-1], padded[:, 2:]) + 1)
+        active, spent = active[goes_on], spent + 1
+    return is_within
 
 
 def _common_run(

@@ -1,58 +1,26 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-The join is Pass-Join (Li et al., VLDB 2011). A line is cut into one more segment than there may
-be edits, so a similar line holds one of them unchanged and nearly in the same place. Segments are
-indexed by the line's length and their number. Each line probes that index, for the lengths that
-its partners may have, with the few substrings that could be such a segment.
-
-1. All segments and probes are counted. A line that shares none is left where it is.
-2. The other lines are grouped by their text, so that a common line goes on as one row.
-3. Lines that still share a key meet there and are verified.
+1. The hashes of all lines are counted.
+2. Lines that share theirs are grouped by their text, so that a common line goes on as one row.
+3. The distinct lines are joined by their edit distance, as ``near_lines`` describes.
 4. The documents get the numbers of the lines that they lose.
 """
 
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from kerbflow.llm.edit_distance import MOST_EDITS, within_edits
+from kerbflow.llm.near_lines import PLACE, PLACES, Nearness, near_repeats
 from kerbflow.llm.support import arrays
-from kerbflow.llm.support.cells import block_share, dealt_into_cells, map_cells
 from kerbflow.llm.support.columns import bound
 from kerbflow.llm.support.documents import identified_texts, one_row_per_id, one_text_per_id
 from kerbflow.llm.support.key_counts import Levels, map_with_key_counts
 from kerbflow.llm.support.scratch import Scratch
 
-_PLACE = ("doc_id", "line_no")
-_PLACES = "doc_id long, line_no int"
-_LINES = f"{_PLACES}, text string"
-_POSTINGS = f"{_LINES}, key long, is_segment boolean"
-
-_HASH_BASE = 0x9E3779B97F4A7C15
-_HASHED_BYTES = 256 << 10
-_BLOCK_BYTES = 1 << 20
-_PAIRS_AT_ONCE = 50_000
-_CHAR_CLASSES = 32
-
-
-@dataclass(frozen=True)
-class _Rule:
-    edits: int
-    min_near_chars: int
-
-
-class _Keys(NamedTuple):
-    """Hashed segments and probes, and the position of the line that each comes from."""
-
-    values: np.ndarray
-    lines: np.ndarray
-    is_segment: np.ndarray
+_LINES = f"{PLACES}, text string, is_suspect boolean"
 
 
 def deduplicate_lines(
@@ -61,6 +29,7 @@ def deduplicate_lines(
     chance_chars: int = 10,
     min_near_chars: int = 30,
     block_rows: int = 1024,
+    chars_per_edit: int = 20,
 ) -> DataFrame:
     """Remove every line for which an equal or nearly equal one comes earlier in the corpus.
 
@@ -72,31 +41,33 @@ def deduplicate_lines(
         documents: Has ``doc_id`` and ``text``. Null and empty texts stay as they are, and texts
             and lines of any length are taken whole. Rows without an id are left out, and of rows
             with one id, one with the first text by code point stays.
-        edits: The most insertions, deletions and replacements between nearly equal lines.
+        edits: So many insertions, deletions and replacements leave even short lines nearly equal.
         chance_chars: A shorter line, such as "Yes.", that the corpus holds just twice repeats by
             chance. It stays, unless its document keeps no line of its own.
         min_near_chars: A shorter line matches only its exact copies.
         block_rows: More lines with one segment are dealt over several tasks.
+        chars_per_edit: Long lines may differ by more than ``edits``: by one edit for so many
+            characters of the shorter line, without an upper bound.
 
     Returns:
         One row per document, so none for an empty table. ``text`` holds the remaining lines, and
         is empty if there are none. ``n_repeated_lines`` and ``n_near_lines`` count those that
         went, and replace input columns of these names. All other columns are kept.
     """
-    if not 0 <= edits <= MOST_EDITS or min_near_chars <= edits:
-        raise ValueError(f"edits must be from 0 to {MOST_EDITS}, and below min_near_chars.")
-    rule = _Rule(edits, min_near_chars)
+    if not 0 <= edits < min_near_chars or chars_per_edit < 2:
+        raise ValueError("edits must be from 0 to below min_near_chars, and chars_per_edit over 1.")
+    rule = Nearness(edits, chars_per_edit, min_near_chars)
     texts = identified_texts(documents)
 
     def keys_of(chunk: pa.Table) -> np.ndarray:
-        return _keys(_lines(chunk)["text"], rule).values
+        return _hashes(_lines(chunk))
 
     with Scratch(documents.sparkSession, "line_dedup") as scratch:
-        suspects = scratch.step(
-            map_with_key_counts(texts, keys_of, partial(_lines_sharing_keys, rule), _LINES)
-        )
+        lines = scratch.step(map_with_key_counts(texts, keys_of, _marked_lines, _LINES))
+        suspects, singles = lines.where("is_suspect"), lines.where(~F.col("is_suspect"))
         firsts = scratch.step(_firsts(suspects))
-        near = _near_repeats(firsts.select(*_PLACE, "text"), rule, block_rows, scratch)
+        distinct = singles.select(*PLACE, "text").union(firsts.select(*PLACE, "text"))
+        near = near_repeats(distinct, rule, block_rows, scratch)
         by_chance = firsts.where((F.col("copies") == 2) & (F.length("text") < chance_chars))
         losses = scratch.result(_losses(suspects, firsts, by_chance.select("last.*"), near))
     return _without(one_row_per_id(documents), losses)
@@ -104,7 +75,7 @@ def deduplicate_lines(
 
 def _firsts(lines: DataFrame) -> DataFrame:
     """Each distinct line at its first place, with its ``copies`` counted and its ``last`` place."""
-    place = F.struct(*_PLACE)
+    place = F.struct(*PLACE)
     return (
         lines.groupBy("text")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("copies"))
@@ -112,28 +83,13 @@ def _firsts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _near_repeats(lines: DataFrame, rule: _Rule, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The places of those distinct ``lines`` that are near an earlier one, maybe several times."""
-
-    def keys_of(chunk: pa.Table) -> np.ndarray:
-        return _keys(chunk["text"], rule).values
-
-    long_enough = lines.where(F.length("text") >= rule.min_near_chars)
-    postings = scratch.step(
-        map_with_key_counts(long_enough, keys_of, partial(_shared_postings, rule), _POSTINGS)
-    )
-    share = block_share(F.octet_length("text"), _BLOCK_BYTES, block_rows)
-    dealt = dealt_into_cells(postings, ["key"], _PLACE, share, scratch)
-    return map_cells(dealt, ["key"], partial(_later_of_near_pairs, rule), _PLACES)
-
-
 def _losses(
     suspects: DataFrame, firsts: DataFrame, by_chance: DataFrame, near: DataFrame
 ) -> DataFrame:
     """By ``doc_id``, the numbers of its ``near`` and ``repeated`` lines, some by ``chance``."""
 
     def tagged(lines: DataFrame, tag: str) -> DataFrame:
-        return lines.select(*_PLACE, F.lit(tag).alias("tag"))
+        return lines.select(*PLACE, F.lit(tag).alias("tag"))
 
     def numbers(tag: str) -> Column:
         return F.collect_set(F.when(F.col("tag") == tag, F.col("line_no")))
@@ -189,109 +145,12 @@ def _lines(chunk: pa.Table) -> pa.Table:
     return table.filter(pc.greater(pc.binary_length(lines), 0))
 
 
-def _lines_sharing_keys(rule: _Rule, chunk: pa.Table, levels_of: Levels) -> pa.Table:
-    lines = _lines(chunk)
-    keys = _keys(lines["text"], rule)
-    return lines.take(arrays.sorted_distinct(keys.lines[levels_of(keys.values) > 0]))
-
+def _hashes(lines: pa.Table) -> np.ndarray:
+    texts = lines["text"].cast(pa.large_binary()).to_numpy()
+    return np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(texts))
 
-def _shared_postings(rule: _Rule, lines: pa.Table, levels_of: Levels) -> pa.Table:
-    keys = _keys(lines["text"], rule)
-    is_shared = levels_of(keys.values) > 0
-    return (
-        lines.select([*_PLACE, "text"])
-        .take(keys.lines[is_shared])
-        .append_column("key", pa.array(keys.values[is_shared].view(np.int64)))
-        .append_column("is_segment", pa.array(keys.is_segment[is_shared]))
-    )
 
-
-def _probe_plan(edits: int) -> np.ndarray:
-    """By how much a partner is shorter, which of its segments is sought, and how far it has moved.
-
-    Some segment ``i`` is intact with at most ``i`` edits before it and ``edits - i`` after it.
-    """
-    return np.array(
-        [
-            (surplus, segment, shift)
-            for surplus in range(edits + 1)
-            for segment in range(edits + 1)
-            for shift in range(-segment, segment + 1)
-            if abs(surplus - shift) <= edits - segment
-        ]
-    )
-
-
-def _keys(lines: pa.ChunkedArray, rule: _Rule) -> _Keys:
-    """The probes of each line. Those for its own length, unmoved, are its segments."""
-    surplus, segment, shift = _probe_plan(rule.edits).T
-    is_segment = (surplus == 0) & (shift == 0)
-    segments = rule.edits + 1
-    parts = [_Keys(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
-    hasher = _SubstringHasher()
-    for slab in arrays.slabs(lines, _HASHED_BYTES):
-        offsets, chars = _code_points(lines[slab])
-        partner_lengths = np.diff(offsets)[:, None] - surplus
-        is_probed = (partner_lengths >= rule.min_near_chars) | is_segment
-        line, probe = is_probed.nonzero()
-        length, number = partner_lengths[is_probed], segment[probe]
-        origin = offsets[line] + shift[probe]
-        bounds = origin + length * number // segments, origin + length * (number + 1) // segments
-        values = hasher.hashes(chars, *bounds) ^ arrays.mixed(length * segments + number)
-        parts.append(_Keys(arrays.mixed(values), line + slab.start, is_segment[probe]))
-    return _Keys(*map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _code_points(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and the code points of some strings."""
-    _, data = arrays.byte_parts(lines)
-    chars = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
-    return arrays.offsets_of(pc.utf8_length(lines).to_numpy()), chars
-
-
-class _SubstringHasher:
-    """Polynomial hashes of substrings, from running sums. A collision only adds a candidate."""
-
-    def __init__(self) -> None:
-        self._powers = self._inverses = np.zeros(0, np.uint64)
-
-    def hashes(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(chars) >= len(self._powers):
-            self._powers, self._inverses = (
-                np.full(max(len(chars), _HASHED_BYTES) + 1, base, np.uint64).cumprod()
-                for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
-            )
-        sums = np.zeros(len(chars) + 1, np.uint64)
-        np.cumsum(chars * self._powers[: len(chars)], out=sums[1:])
-        return (sums[ends] - sums[starts]) * self._inverses[starts]
-
-
-def _later_of_near_pairs(rule: _Rule, postings: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
-    """Pair each segment with the probes in its cell, and give the later line of each near pair."""
-    offsets, chars = _code_points(postings["text"])
-    names = (*_PLACE, "is_segment", "on_left", "on_right")
-    doc_ids, numbers, is_segment, on_left, on_right = (postings[n].to_numpy() for n in names)
-    ages = np.lexsort([numbers, doc_ids]).argsort()
-
-    # An edit changes the counts of at most two characters by one, which rules most pairs out.
-    slots = arrays.owners_of(offsets) * _CHAR_CLASSES + chars % _CHAR_CLASSES
-    char_counts = np.bincount(slots, minlength=len(ages) * _CHAR_CLASSES)
-    char_counts = char_counts.astype(np.int32).reshape(-1, _CHAR_CLASSES)
-
-    indexed = np.flatnonzero(is_segment)
-    cells = arrays.owners_of(cell_offsets)[indexed]
-    cell_bounds = cell_offsets[cells], np.diff(cell_offsets)[cells]
-    goes = np.zeros(len(ages), bool)
-    for which, probing in arrays.ranges_in_portions(*cell_bounds, _PAIRS_AT_ONCE):
-        held = indexed[which]
-        later = np.where(ages[held] > ages[probing], held, probing)
-        earlier = held + probing - later
-        is_open = (on_left[held] & on_right[probing]) | (on_right[held] & on_left[probing])
-        is_open &= (ages[held] < ages[probing]) | ~is_segment[probing]
-        is_open &= (doc_ids[held] != doc_ids[probing]) | (numbers[held] != numbers[probing])
-        is_open &= ~goes[later]
-        earlier, later = earlier[is_open], later[is_open]
-        is_alike = np.abs(char_counts[earlier] - char_counts[later]).sum(axis=1) <= 2 * rule.edits
-        earlier, later = earlier[is_alike], later[is_alike]
-        goes[later[within_edits(offsets, chars, earlier, later, rule.edits)]] = True
-    return postings.select(list(_PLACE)).filter(goes)
+def _marked_lines(chunk: pa.Table, levels_of: Levels) -> pa.Table:
+    """The lines of a chunk. One that ``is_suspect`` may have a copy, and any other has none."""
+    lines = _lines(chunk)
+    return lines.append_column("is_suspect", pa.array(levels_of(_hashes(lines)) > 0))

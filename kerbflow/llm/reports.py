@@ -84,7 +84,7 @@ def packed_pieces(
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that came earlier, exactly or within three edits."""
+    """Each document without the lines that came earlier, exactly or nearly."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return deduplicate_lines(documents.select("doc_id", "text"))
 

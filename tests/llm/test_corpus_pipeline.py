@@ -27,6 +27,7 @@ OTHERS = {
     204: None,
     205: "",
     206: prose(_rng, 30_000),
+    207: CLEAN[4].replace(" ", "\t"),
 }
 KEPT = {
     **CLEAN,

@@ -5,7 +5,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kerbflow.llm import near_lines
 from kerbflow.llm.edit_distance import within_edits
 from kerbflow.llm.line_dedup import deduplicate_lines
 from kerbflow.llm.support.arrays import offsets_of
@@ -24,6 +26,11 @@ def _is_within(one: str, other: str, edits: int) -> bool:
     return row[-1] <= edits
 
 
+def _is_near(one: str, other: str, edits: int) -> bool:
+    shorter = min(len(one), len(other))
+    return shorter >= 30 and _is_within(one, other, max(edits, shorter // 20))
+
+
 def _brute_force(texts: list[str | None], edits: int) -> list[tuple]:
     copies = Counter(line.strip() for text in texts for line in (text or "").split("\n"))
     seen, rows = set(), []
@@ -35,7 +42,7 @@ def _brute_force(texts: list[str | None], edits: int) -> list[tuple]:
                 kept.append(line)
             elif bare and bare in seen:
                 repeated += 1
-            elif any(min(len(bare), len(s)) >= 30 and _is_within(bare, s, edits) for s in seen):
+            elif any(_is_near(bare, s, edits) for s in seen):
                 near += 1
             else:
                 kept.append(line)
@@ -47,7 +54,7 @@ def _brute_force(texts: list[str | None], edits: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("edits", [0, 1, 3, 7, 31])
+@pytest.mark.parametrize("edits", [0, 1, 3, 7, 31, 32])
 def test_the_banded_distance_agrees_with_the_full_table(edits):
     rng = Random(edits)
     strings = []
@@ -62,6 +69,20 @@ def test_the_banded_distance_agrees_with_the_full_table(edits):
     assert len(set(wanted)) == 2
 
 
+def test_each_pair_has_a_limit_of_its_own_however_wide(spark):
+    rng = Random(5)
+    ones = [rng.choices("ab", k=rng.choice([1, 40, 600])) for _ in range(200)]
+    pairs = [("".join(one), "".join(edited(rng, one, rng.randint(0, 200), "abc"))) for one in ones]
+    rows = frame(spark, pairs, "a string, b string").select("*", F.levenshtein("a", "b")).collect()
+    strings, distances = [text for row in rows for text in row[:2]], np.array([r[2] for r in rows])
+    offsets = offsets_of(np.array(list(map(len, strings))))
+    chars = np.frombuffer("".join(strings).encode(), np.uint8)
+    firsts = np.arange(0, len(strings), 2)
+    assert within_edits(offsets, chars, firsts, firsts + 1, distances).all()
+    assert not within_edits(offsets, chars, firsts, firsts + 1, distances - 1).any()
+    assert distances.max() > 100
+
+
 @pytest.mark.parametrize(("edits", "block_rows"), [(3, 1024), (2, 5)])
 def test_each_line_with_an_earlier_match_goes(spark, edits, block_rows):
     rng = Random(7)
@@ -87,6 +108,36 @@ def test_a_short_line_goes_if_it_is_common_or_all_that_is_left_of_a_copy(spark):
     ]
 
 
+def test_a_long_line_may_differ_by_a_word_or_by_a_twentieth(spark):
+    rng = Random(2)
+    words, long = prose(rng, 87).split(), prose(rng, 300)[:2000]
+    texts = [" ".join(words), " ".join([*words[:40], "otherwise", *words[41:]]), long]
+    # Corrupted for the test, in 100 and in 101 places.
+    texts.append("".join("#" if i % 20 == 5 else char for i, char in enumerate(long)))
+    texts.append("%" + texts[-1].replace("#", "%")[1:])
+    cleaned = deduplicate_lines(frame(spark, enumerate(texts)))
+    assert [near for *_, near in rows_of(cleaned)] == [0, 1, 0, 1, 0]
+
+
+def test_near_lines_of_all_lengths_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_lines, "_SMALLEST_WAVE_CHARS", 1)
+    rng = Random(3)
+    texts = set()
+    for length in (31, 41, 55, 74, 80, 99, 133, 178, 238, 318, 425, 567, 757):
+        line, edits = prose(rng, 200)[:length], max(3, length // 20)
+        for stock in ("aé😀", "k") * 7:
+            texts.add("".join(edited(rng, line, rng.randint(edits // 3, edits), stock)).strip())
+        texts |= {line.strip(), "#" * edits + line.strip(), line + "%" * edits}
+    documents = frame(spark, enumerate(rng.sample(sorted(texts), len(texts))))
+    shorter = F.least(F.length("text"), F.length("other"))
+    pairs = documents.join(documents.toDF("earlier", "other"), F.col("earlier") < F.col("doc_id"))
+    is_near = F.levenshtein("text", "other") <= F.greatest(F.lit(3), F.floor(shorter / 20))
+    wanted = rows_of(pairs.where((shorter >= 30) & is_near).select("doc_id").distinct())
+    cleaned = deduplicate_lines(documents)
+    assert rows_of(cleaned.where("n_near_lines > 0").select("doc_id")) == wanted
+    assert len(texts) / 4 < len(wanted) < len(texts) * 3 / 4
+
+
 def test_long_lines_many_lines_odd_ids_and_clashing_columns(spark):
     long, refrain = prose(Random(1), 80_000), "the same line again"
     rows = [
