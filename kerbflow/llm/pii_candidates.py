@@ -85,7 +85,7 @@ DOUBTFUL = (
         "email",
         rf"(?<!{_MAILBOX}){_MAILBOX}++(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT|@) )"
         rf"{_HOST}(?:(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.){_HOST})++",
-        (" dot ", " DOT ", "at]", "at)", "AT]", "AT)", " @ "),
+        (" at ", " AT ", " dot ", " DOT ", "at]", "at)", "AT]", "AT)", " @ "),
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", (":",)),
     Generator(

@@ -4,12 +4,15 @@ All addresses and numbers in this file are made up for the test.
 """
 
 import re
+from dataclasses import replace
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.llm.pii import fit_pii_model
+from kerbflow.llm.pii_candidates import CERTAIN, DOUBTFUL, proposals
 from kerbflow.llm.pii_examples import ANNOTATED, annotated_examples
 from tests.llm.support import frame, with_clashing_columns
 from tests.support.sessions import physical_plan
@@ -68,6 +71,20 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, found):
     assert len({span.kind for _, spans in rows for span in spans if span.certain}) == 4
 
 
+@pytest.mark.parametrize("generators", [CERTAIN, DOUBTFUL])
+def test_every_generator_proposes_the_same_spans_without_its_hints(spark, generators):
+    ats = ("@", " @ ", " at ", " AT ", "[at]", "(at)", " [AT] ", " (AT) ")
+    dots = (".", " dot ", " DOT ", "[dot]", "(dot)", " [DOT] ", " (DOT) ")
+    texts = [f"jane{at}example{dot}com" for at, dot in product(ats, dots)]
+    texts += ["10.0.0.1", "fe:ab::cd", "4111 1111 1111 1111", "+1 (202) 555-0143"]
+    texts += ["900-12-3456", "DE00 1234 5678 9012", "1984-03-12"]
+    unhinted = tuple(replace(one, hints=("",)) for one in generators)
+    both = [proposals(F.col("text"), some) for some in (generators, unhinted)]
+    rows = frame(spark, enumerate(texts)).select(*both).collect()
+    assert [hinted for hinted, _ in rows] == [spans for _, spans in rows]
+    assert {span.kind for _, spans in rows for span in spans} == {one.kind for one in generators}
+
+
 def test_long_runs_and_many_spans_take_no_stack_and_no_quadratic_time(spark, found):
     texts = ["a" * 300_000 + " @", "1" * 200_000, "1 " * 50_000, "a@b" + ".c" * 100_000]
     texts.append("é a@b.org " * 20_000)
