@@ -9,9 +9,13 @@ string matching" (1985).
 
 import numpy as np
 
-_BAND_EDITS = 31
+from kerbflow.llm.support import arrays
+
+_BAND_EDITS = (7, 15, 23, 31, 47, 62)
 _STRIP_COLUMNS = 32
 _COMPARED_CHARS = 1 << 20
+_COUNTED_CHARS = 1 << 15
+_GRAM_CHARS = 5
 
 
 def within_edits(
@@ -40,14 +44,45 @@ def within_edits(
     edits = np.broadcast_to(edits, len(one))
     is_within = rest + surplus <= edits
     is_open = ~is_within & (surplus <= edits)
-    for band in (_BAND_EDITS // 8, _BAND_EDITS // 4, _BAND_EDITS // 2, _BAND_EDITS):
+    limited = np.vstack([pairs, edits])
+    for band in _BAND_EDITS:
         fits = is_open & (edits <= band)
-        is_within[fits] = _banded_distances(chars, *pairs[:, fits], band) <= edits[fits]
+        is_within[fits] = _banded_distances(chars, *limited[:, fits], band + 1) <= edits[fits]
         is_open &= ~fits
-    is_within[is_open] = _reaches_end(chars, np.vstack([pairs, edits])[:, is_open])
+    wide = np.flatnonzero(is_open)
+    for part in arrays.portions((rest + surplus)[wide], _COUNTED_CHARS):
+        is_open[wide[part]] = _fewest_edits(chars, *pairs[:, wide[part]]) <= edits[wide[part]]
+    is_within[is_open] = _reaches_end(chars, limited[:, is_open])
     return is_within
 
 
+def _fewest_edits(
+    chars: np.ndarray,
+    long_starts: np.ndarray,
+    short_starts: np.ndarray,
+    columns: np.ndarray,
+    surplus: np.ndarray,
+) -> np.ndarray:
+    """A lower bound of each pair's distance, from the counts of its short substrings.
+
+    An edit changes at most ``_GRAM_CHARS`` of them on either side. Those that run over the end of
+    a string count as one more edit.
+    """
+    sizes = 2 * (columns + surplus)
+    bins = arrays.offsets_of(sizes)
+
+    def counts(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        text = np.pad(chars[arrays.ranges(starts, lengths)].astype(np.uint32), (0, _GRAM_CHARS))
+        hashes = np.zeros(lengths.sum(), np.uint32)
+        for shift in range(_GRAM_CHARS):
+            hashes = (hashes + text[shift : shift + len(hashes)]) * 0x9E3779B1
+        chosen = bins[:-1].repeat(lengths) + (hashes * sizes.repeat(lengths) >> 32)
+        return np.bincount(chosen, minlength=bins[-1])
+
+    gaps = abs(counts(long_starts, columns + surplus) - counts(short_starts, columns))
+    return np.add.reduceat(gaps, bins[:-1]) // (2 * _GRAM_CHARS) - 1
+
+
 def _reaches_end(chars: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Whether each pair, given as for ``_banded_distances``, is within its own number of edits.
 
@@ -101,24 +136,28 @@ def _banded_distances(
     short_starts: np.ndarray,
     columns: np.ndarray,
     surplus: np.ndarray,
-    edits: int,
+    edits: np.ndarray,
+    bits: int,
 ) -> np.ndarray:
-    """The distance of each pair, or some number above ``edits``.
+    """The distance of each pair, or some number above its ``edits``, which are below ``bits``.
 
-    The shorter string gives the ``columns``. Bit ``b`` of the band is the row that lies
-    ``b - edits`` below the main diagonal. The distance is followed along the diagonal that ends in
-    the last cell; it never falls there, so a pair is given up as soon as it has too many edits.
+    The shorter string gives the ``columns``. A path that leaves the diagonals between the first
+    and the last cell has to come back, so ``edits + 1`` of them are enough. Bit ``b`` of the band
+    is the row that lies ``b - above`` below the main diagonal. The distance is followed along the
+    diagonal that ends in the last cell; it never falls there, so a pair is given up as soon as it
+    has too many edits.
     """
-    band = np.uint64((1 << (2 * edits + 1)) - 1)
-    above_first_row = np.uint64((1 << edits) - 1)
+    band = np.uint64((1 << bits) - 1)
+    above = (edits - surplus) // 2
+    top_rows = long_starts - above
     distances = surplus.copy()
     active = np.flatnonzero((columns > 0) & (surplus <= edits))
-    falls = np.full(len(active), above_first_row)
-    rises = np.full(len(active), band ^ above_first_row)
+    falls = ((1 << above[active]) - 1).astype(np.uint64)
+    rises = band ^ falls
 
     done = 0
     while len(active):
-        equal = _equal_bits(chars, long_starts[active] + done, short_starts[active] + done, edits)
+        equal = _equal_bits(chars, top_rows[active] + done, short_starts[active] + done, bits)
         level = np.empty_like(equal)
         for column, matches in enumerate(equal):
             level[column] = flat = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
@@ -126,25 +165,29 @@ def _banded_distances(
             below = flat >> 1
             falls, rises = below & rises_across, (falls_across | ~(below | rises_across)) & band
 
-        costs = ~level >> (edits + surplus[active]).astype(np.uint64) & 1
+        costs = ~level >> (above[active] + surplus[active]).astype(np.uint64) & 1
         is_inside = done + np.arange(_STRIP_COLUMNS)[:, None] < columns[active]
         distances[active] += (costs * is_inside).sum(axis=0, dtype=np.int64)
         done += _STRIP_COLUMNS
-        goes_on = (distances[active] <= edits) & (columns[active] > done)
+        goes_on = (distances[active] <= edits[active]) & (columns[active] > done)
         active, rises, falls = active[goes_on], rises[goes_on], falls[goes_on]
     return distances
 
 
 def _equal_bits(
-    chars: np.ndarray, long_starts: np.ndarray, short_starts: np.ndarray, edits: int
+    chars: np.ndarray, top_rows: np.ndarray, short_starts: np.ndarray, bits: int
 ) -> np.ndarray:
     """By column of a strip and by pair, the rows of the band that hold the column's character.
 
     What lies outside the longer string may match by chance, but reaches no cell that counts.
     """
-    rows = chars.take(long_starts + np.arange(-edits, _STRIP_COLUMNS + edits)[:, None], mode="clip")
+    rows = chars.take(top_rows + np.arange(_STRIP_COLUMNS + bits - 1)[:, None], mode="clip")
     strip = chars.take(short_starts + np.arange(_STRIP_COLUMNS)[:, None], mode="clip")
-    equal = np.zeros(strip.shape, np.uint64)
-    for bit in range(2 * edits + 1):
-        equal |= (rows[bit : bit + _STRIP_COLUMNS] == strip).astype(np.uint64) << bit
-    return equal
+    equal = np.zeros((*strip.shape, 8), np.uint8)
+    for lowest in range(0, bits, 8):
+        byte = np.zeros(strip.shape, np.uint8)
+        for bit in reversed(range(lowest, min(lowest + 8, bits))):
+            byte += byte
+            byte += (rows[bit : bit + _STRIP_COLUMNS] == strip).view(np.uint8)
+        equal[..., lowest // 8] = byte
+    return equal.view("<u8")[..., 0]

@@ -20,7 +20,7 @@ from kerbflow.llm.support.documents import identified_texts, one_row_per_id, one
 from kerbflow.llm.support.key_counts import Levels, map_with_key_counts
 from kerbflow.llm.support.scratch import Scratch
 
-_LINES = f"{PLACES}, text string, is_suspect boolean"
+_LINES = f"{PLACES}, text string, length int, is_suspect boolean"
 
 
 def deduplicate_lines(
@@ -66,9 +66,9 @@ def deduplicate_lines(
         lines = scratch.step(map_with_key_counts(texts, keys_of, _marked_lines, _LINES))
         suspects, singles = lines.where("is_suspect"), lines.where(~F.col("is_suspect"))
         firsts = scratch.step(_firsts(suspects))
-        distinct = singles.select(*PLACE, "text").union(firsts.select(*PLACE, "text"))
+        distinct = singles.drop("is_suspect").unionByName(firsts.drop("copies", "last"))
         near = near_repeats(distinct, rule, block_rows, scratch)
-        by_chance = firsts.where((F.col("copies") == 2) & (F.length("text") < chance_chars))
+        by_chance = firsts.where((F.col("copies") == 2) & (F.col("length") < chance_chars))
         losses = scratch.result(_losses(suspects, firsts, by_chance.select("last.*"), near))
     return _without(one_row_per_id(documents), losses)
 
@@ -79,7 +79,7 @@ def _firsts(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("text")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("copies"))
-        .select("first.*", "text", "copies", "last")
+        .select("first.*", "text", F.length("text").alias("length"), "copies", "last")
     )
 
 
@@ -153,4 +153,5 @@ def _hashes(lines: pa.Table) -> np.ndarray:
 def _marked_lines(chunk: pa.Table, levels_of: Levels) -> pa.Table:
     """The lines of a chunk. One that ``is_suspect`` may have a copy, and any other has none."""
     lines = _lines(chunk)
+    lines = lines.append_column("length", pc.utf8_length(lines["text"]).cast(pa.int32()))
     return lines.append_column("is_suspect", pa.array(levels_of(_hashes(lines)) > 0))

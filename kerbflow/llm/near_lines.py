@@ -8,26 +8,30 @@ have, with the substrings that could be such a segment.
 
 1. All segments and probes are counted. Those that may meet a segment go on, without their text.
 2. Lines that share a key are paired there, if their lengths and characters allow a match.
-3. Each distinct pair gets its texts and is verified. A line is first tried with the earliest few
-   of each key, which settles most of a crowd, and if none of these is near it, with all others.
+3. A line is verified against its earliest few partners at each key. Mostly it has no more than
+   these, and in a crowd they settle most lines.
+4. The lines of a crowd that are still open gather with their other partners at a *home*, the most
+   common key that they have. A text goes there once, however many pairs it is part of.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 from math import ceil
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.edit_distance import within_edits
 from kerbflow.llm.support import arrays
-from kerbflow.llm.support.cells import dealt_into_cells, map_cells
-from kerbflow.llm.support.key_counts import Levels, map_with_key_counts
+from kerbflow.llm.support.cells import block_share, dealt_against_open, map_cells
+from kerbflow.llm.support.key_counts import MetKeys, map_with_met_keys
 from kerbflow.llm.support.scratch import Scratch
 from kerbflow.operators.lookup import lookup
 
@@ -35,23 +39,27 @@ PLACE = ("doc_id", "line_no")
 PLACES = "doc_id long, line_no int"
 
 _EARLIER = ("earlier_id", "earlier_no")
-_PAIRS = f"{PLACES}, earlier_id long, earlier_no int"
-_POSTINGS = f"{PLACES}, key long, is_segment boolean, length int, char_counts binary"
+_POSTINGS = f"{PLACES}, key long, outline binary, is_open boolean"
 
 _HASH_BASE = 0x9E3779B97F4A7C15
-_HASHED_BYTES = 256 << 10
+_HASHED_BYTES = 64 << 10
 _VERIFIED_BYTES = 2 << 20
-_PAIRS_AT_ONCE = 50_000
+_PAIRS_AT_ONCE = 20_000
 _CHAR_CLASSES = 32
 _FIRST_TRIES = 4
 
-# A segment counts as one less than this level needs, so any other key beside it reaches the level.
-_MET_LEVEL = 2
+# What a posting tells of its line in place of the text.
+_OUTLINE = np.dtype(
+    [("home", "<i8"), ("length", "<i4"), ("is_segment", "?"), ("char_counts", "u1", _CHAR_CLASSES)]
+)
 
 # The keys outweigh the text, so the classes are counted in waves that free their disk in turn.
 _WAVES = 4
 _SMALLEST_WAVE_CHARS = 32 << 20
 
+# Gives the positions of those pairs of a later and an earlier row that pass.
+_PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -74,44 +82,76 @@ class _Keys(NamedTuple):
     is_segment: np.ndarray
 
 
-def near_repeats(lines: DataFrame, rule: Nearness, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The places of those distinct ``lines`` that are near an earlier one."""
-    lines = lines.select(*PLACE, "text").where(F.length("text") >= rule.min_chars)
-    waves = _postings(lines, rule, scratch)
+class _Partners(NamedTuple):
+    """Each of the rows ``later`` is to be tried with a stretch of the rows ``earlier``."""
 
-    def pairs_of(members: DataFrame, tries: int | None) -> DataFrame:
-        dealt = dealt_into_cells(members, ["key"], PLACE, F.lit(1 / block_rows), scratch)
-        pairs = map_cells(dealt, ["key"], partial(_likely_pairs, rule, tries), _PAIRS)
-        return scratch.step(pairs.distinct())
+    later: np.ndarray
+    earlier: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
 
-    def found_among(tables: list[DataFrame], tries: int | None) -> DataFrame:
-        # A pair lies in the wave of its shorter line alone.
-        pairs = reduce(DataFrame.union, [pairs_of(members, tries) for members in tables])
-        return _verified(pairs, lines, rule, scratch)
 
-    found = found_among([wave.withColumn("is_open", F.lit(True)) for wave in waves], _FIRST_TRIES)
-    settled = found.withColumn("is_open", F.lit(False))
-    marked = [lookup(wave, settled, PLACE, "left").fillna({"is_open": True}) for wave in waves]
-    return found.union(found_among(marked, None))
+def near_repeats(lines: DataFrame, rule: Nearness, block_rows: int, scratch: Scratch) -> DataFrame:
+    """The places of those distinct ``lines``, with a ``length``, that are near an earlier one."""
+    lines = lines.select(*PLACE, "text", "length").where(F.col("length") >= rule.min_chars)
+
+    def first_tries(postings: DataFrame) -> DataFrame:
+        schema = f"{_POSTINGS}, earlier_id long, earlier_no int"
+        dealt = postings.withColumn("right_block", F.lit(0))
+        return scratch.step(map_cells(dealt, ["key"], partial(_first_tries, rule), schema))
+
+    tried = reduce(DataFrame.union, map(first_tries, _postings(lines, rule, block_rows)))
+    is_pair = F.col("earlier_id").isNotNull()
+    pairs = scratch.step(_distinct_tries(tried.where(is_pair)))
+    found = _verified(pairs, lines.drop("length"), rule, scratch)
+
+    settled = found.withColumn("is_settled", F.lit(True))
+    crowds = lookup(tried.where(~is_pair), settled, PLACE, "left").select(
+        *PLACE, "key", "outline", (F.col("is_open") & F.isnull("is_settled")).alias("is_open")
+    )
+    if crowds.where("is_open").isEmpty():
+        return found
+    return found.union(_found_in_crowds(crowds, lines, rule, block_rows, scratch))
 
 
-def _postings(lines: DataFrame, rule: Nearness, scratch: Scratch) -> list[DataFrame]:
+def _postings(lines: DataFrame, rule: Nearness, block_rows: int) -> list[DataFrame]:
     """By wave, a row for each line and key at which it may meet a partner."""
-    length = F.length("text")
+    length = F.col("length")
     longest, size = lines.agg(F.max(length), F.sum(length)).first()
     starts = [rule.min_chars]
     while starts[-1] <= (longest or rule.min_chars):
         starts.append(starts[-1] * 4 // 3 + 1)
     classes = [range(*bounds) for bounds in pairwise(starts)]
-    waves = min(_WAVES, len(classes), ceil((size or 1) / _SMALLEST_WAVE_CHARS))
+    count = min(_WAVES, len(classes), ceil((size or 1) / _SMALLEST_WAVE_CHARS))
+    waves = [classes[i::count] for i in range(count)]
 
-    def postings_of(wave: list[range]) -> DataFrame:
+    def is_member(wave: list[range]) -> Column:
         reaches = [length.between(one[0], one[-1] + int(rule.edits_for(one[-1]))) for one in wave]
-        members = lines.where(F.array_contains(F.array(*reaches), True))
-        keys_of, finish = partial(_weighted_keys, rule, wave), partial(_met_postings, rule, wave)
-        return scratch.step(map_with_key_counts(members, keys_of, finish, _POSTINGS))
-
-    return [postings_of(classes[i::waves]) for i in range(waves)]
+        return reduce(or_, reaches)
+
+    def postings_of(wave: list[range], chars: int | None) -> DataFrame:
+        return map_with_met_keys(
+            lines.where(is_member(wave)),
+            chars or 1,
+            lambda chunk: ((keys.values, keys.is_segment) for keys in _keys(chunk, rule, wave)),
+            partial(_met_postings, rule, wave, block_rows),
+            f"{_POSTINGS}, left_block int",
+        )
+
+    sizes = lines.agg(*[F.sum(F.when(is_member(wave), length)) for wave in waves]).first()
+    return list(map(postings_of, waves, sizes))
+
+
+def _distinct_tries(tries: DataFrame) -> DataFrame:
+    """The pairs to verify first. Those of open postings can wait, but for a line's earliest few."""
+    turn = F.row_number().over(Window.partitionBy(*PLACE).orderBy(*_EARLIER))
+    return (
+        tries.groupBy(*PLACE, *_EARLIER)
+        .agg(F.min("is_open").alias("can_wait"))
+        .withColumn("turn", turn)
+        .where(~F.col("can_wait") | (F.col("turn") <= _FIRST_TRIES))
+        .select(*PLACE, *_EARLIER)
+    )
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, rule: Nearness, scratch: Scratch) -> DataFrame:
@@ -127,6 +167,24 @@ def _verified(pairs: DataFrame, lines: DataFrame, rule: Nearness, scratch: Scrat
     return scratch.step(both.where(is_near("text", "earlier")).select(*PLACE).distinct())
 
 
+def _found_in_crowds(
+    crowds: DataFrame, lines: DataFrame, rule: Nearness, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """The distinct places of the open lines in some postings that are near an earlier line."""
+    by_key = dealt_against_open(crowds, ["key"], PLACE, F.lit(1 / block_rows), scratch)
+    schema = f"{PLACES}, home long, is_open boolean"
+    calls = map_cells(by_key, ["key"], partial(_calls_home, rule), schema)
+    called = scratch.step(calls.groupBy(*PLACE, "home").agg(F.max("is_open").alias("is_open")))
+    gathered = scratch.step(lookup(lines, called, PLACE))
+    share = block_share(F.col("length"), _VERIFIED_BYTES, block_rows)
+    by_home = dealt_against_open(gathered, ["home"], PLACE, share, scratch)
+
+    # These cells are much work for their bytes, so Spark must not merge their tasks by size.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = map_cells(by_home, ["home"], partial(_found_at_home, rule), PLACES, tasks)
+    return scratch.step(found.distinct())
+
+
 def _are_near(rule: Nearness, one: pa.Array, other: pa.Array) -> np.ndarray:
     is_near = np.zeros(len(one), bool)
     for slab in arrays.slabs(one, _VERIFIED_BYTES):
@@ -137,38 +195,49 @@ def _are_near(rule: Nearness, one: pa.Array, other: pa.Array) -> np.ndarray:
     return is_near
 
 
-def _weighted_keys(rule: Nearness, classes: list[range], lines: pa.Table) -> np.ndarray:
-    keys = _keys(lines["text"], rule, classes)
-    return np.concatenate([keys.values, keys.values[keys.is_segment].repeat(2**_MET_LEVEL - 2)])
-
-
 def _met_postings(
-    rule: Nearness, classes: list[range], lines: pa.Table, levels_of: Levels
+    rule: Nearness, classes: list[range], block_rows: int, lines: pa.Table, met: MetKeys
 ) -> pa.Table:
-    keys = _keys(lines["text"], rule, classes)
-    met = np.flatnonzero(levels_of(keys.values) >= _MET_LEVEL)
-    met = met[np.lexsort([~keys.is_segment[met], keys.values[met], keys.lines[met]])]
-    met = met[arrays.run_offsets(keys.lines[met], keys.values[met])[:-1]]
-    owners, slots = np.unique(keys.lines[met], return_inverse=True)
-
-    texts = lines["text"].take(owners)
-    counts = np.zeros((len(owners), _CHAR_CLASSES), np.uint8)
-    for slab in arrays.slabs(texts, _HASHED_BYTES):
-        offsets, chars = _code_points(texts[slab])
-        bins = arrays.owners_of(offsets) * _CHAR_CLASSES + chars % _CHAR_CLASSES
-        counts[slab] = np.bincount(bins, minlength=counts[slab].size).reshape(-1, _CHAR_CLASSES)
-    char_counts = arrays.as_binaries(np.arange(len(owners) + 1) * _CHAR_CLASSES, counts.ravel())
+    """The postings of a chunk. Those of a key that fills several blocks are open from the start."""
+    keys = _Keys(*map(np.concatenate, zip(*_keys(lines, rule, classes), strict=True)))
+    hits, slots = met.among(keys.values)
+    packed = np.sort(keys.lines[hits].astype(np.int64) << 32 | slots << 1 | keys.is_segment[hits])
+    packed = packed[arrays.run_offsets(packed >> 1)[1:] - 1]
+    rows, slots = packed >> 32, (packed & 0xFFFFFFFF) >> 1
+    values, counts = met.keys[slots].view(np.int64), met.counts[slots]
+
+    offsets = arrays.run_offsets(rows)
+    owners = lines.take(rows[offsets[:-1]])
+    outlines = np.zeros(len(owners), _OUTLINE)
+    outlines["home"] = np.maximum.reduceat(counts << 32 | values & 0xFFFFFFFF, offsets[:-1])
+    outlines["length"] = owners["length"].to_numpy()
+    for slab in arrays.slabs(owners["text"], _HASHED_BYTES):
+        outlines["char_counts"][slab] = _char_counts(*_code_points(owners["text"][slab]))
+    outlines = outlines.repeat(np.diff(offsets))
+    outlines["is_segment"] = packed & 1
+
+    doc_ids, numbers = (lines[name].to_numpy()[rows] for name in PLACE)
+    blocks = -(-counts // block_rows)
+    spread = arrays.mixed(arrays.mixed(doc_ids).view(np.int64) + numbers).view(np.int64)
     return pa.table(
         {
-            **{name: lines[name].take(keys.lines[met]) for name in PLACE},
-            "key": keys.values[met].view(np.int64),
-            "is_segment": keys.is_segment[met],
-            "length": pc.utf8_length(texts).cast(pa.int32()).take(slots),
-            "char_counts": char_counts.take(slots),
+            "doc_id": doc_ids,
+            "line_no": numbers,
+            "key": values,
+            "outline": arrays.as_binaries(np.arange(len(rows) + 1), outlines),
+            "is_open": blocks > 1,
+            "left_block": (spread % blocks).astype(np.int32),
         }
     )
 
 
+def _char_counts(offsets: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """For each line, how many characters of each class it has, modulo 256."""
+    size = (len(offsets) - 1) * _CHAR_CLASSES
+    bins = np.arange(0, size, _CHAR_CLASSES).repeat(np.diff(offsets)) + (chars & _CHAR_CLASSES - 1)
+    return np.bincount(bins, minlength=size).astype(np.uint8).reshape(-1, _CHAR_CLASSES)
+
+
 def _segment_width(rule: Nearness, lengths: range) -> int:
     """The greatest width at which every line of a class has room for its segments."""
     first_rise = (rule.edits_for(lengths[0]) + 1) * rule.chars_per_edit
@@ -190,86 +259,190 @@ def _probe_plan(segments: int, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return arrays.offsets_of(counts), arrays.ranges(nearest, counts), zones.repeat(counts)
 
 
-def _keys(lines: pa.ChunkedArray, rule: Nearness, classes: list[range]) -> _Keys:
+def _keys(lines: pa.Table, rule: Nearness, classes: list[range]) -> Iterator[_Keys]:
     """The probes of each line for ``classes``. The unmoved ones for its own are its segments."""
-    all_lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    parts = [_Keys(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, bool))]
-    hasher = _SubstringHasher()
+    all_lengths = lines["length"].to_numpy()
+    by_length = all_lengths.argsort().astype(np.int32)
     for lengths in classes:
         most, width = rule.edits_for(lengths[-1]), _segment_width(rule, lengths)
-        is_member = (all_lengths >= lengths[0]) & (all_lengths <= lengths[-1] + most)
-        members = np.flatnonzero(is_member).astype(np.int32)
+        reach = all_lengths.searchsorted([lengths[0], lengths[-1] + most + 1], sorter=by_length)
+        members = by_length[slice(*reach)]
         if not len(members):
             continue
         probe_offsets, distances, zones = _probe_plan(most + 1, width)
         salts = arrays.mixed(zones + (lengths[0] << 32))
-        is_from_end, is_unmoved = zones % 2 == 1, distances % width == 0
-        numbers = 2 * (distances // width) + is_from_end
-        texts = lines.take(members)
+        ends, is_unmoved = zones % 2, distances % width == 0
+        numbers, steps = 2 * (distances // width) + ends, np.where(ends, -distances, distances)
+        texts = lines["text"].take(members)
         for slab in arrays.slabs(texts, _HASHED_BYTES):
             offsets, chars = _code_points(texts[slab])
-            sizes = np.diff(offsets)
-            edits = rule.edits_for(sizes).clip(max=most)
-            counts = probe_offsets[edits + 1]
-            line = np.arange(len(sizes)).repeat(counts)
-            probe = arrays.ranges(np.zeros_like(counts), counts)
-            room = (sizes - width)[line]
-            distance = np.minimum(distances[probe], room)
-            starts = offsets[line] + np.where(is_from_end[probe], room - distance, distance)
-            values = arrays.mixed(hasher.hashes(chars, starts, starts + width) ^ salts[probe])
-            last_segment = np.where(sizes <= lengths[-1], edits, -1)
-            is_segment = is_unmoved[probe] & (numbers[probe] <= last_segment[line])
-            parts.append(_Keys(values, members[slab][line], is_segment))
-    return _Keys(*map(np.concatenate, zip(*parts, strict=True)))
+            hashes, sizes = _substring_hashes(chars, width), np.diff(offsets)
+            bounds = np.column_stack([offsets[:-1], offsets[1:] - width])
+            edits, is_own = np.minimum(rule.edits_for(sizes), most), sizes <= lengths[-1]
+
+            # Lines with equally many probes make one matrix.
+            for first, stop in pairwise(arrays.run_offsets(edits, is_own).tolist()):
+                probes, own = probe_offsets[edits[first] + 1], bounds[first:stop]
+                starts = own.take(ends[:probes], axis=1) + steps[:probes]
+                if distances[:probes].max() > sizes[first] - width:
+                    starts = starts.clip(own[:, :1], own[:, 1:])
+                is_segment = is_unmoved[:probes] & (numbers[:probes] <= edits[first])
+                yield _Keys(
+                    (hashes.take(starts) ^ salts[:probes]).ravel(),
+                    members[slab][first:stop].repeat(probes),
+                    np.tile(is_segment & is_own[first], stop - first),
+                )
 
 
 def _code_points(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the code points of some strings."""
     _, data = arrays.byte_parts(lines)
     chars = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
-    return arrays.offsets_of(pc.utf8_length(lines).to_numpy()), chars
-
-
-class _SubstringHasher:
-    """Polynomial hashes of substrings, from running sums. A collision only adds a candidate."""
-
-    def __init__(self) -> None:
-        self._powers = self._inverses = np.zeros(0, np.uint64)
-
-    def hashes(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(chars) >= len(self._powers):
-            self._powers, self._inverses = (
-                np.full(max(len(chars), _HASHED_BYTES) + 1, base, np.uint64).cumprod()
-                for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
-            )
-        sums = np.zeros(len(chars) + 1, np.uint64)
-        np.cumsum(chars * self._powers[: len(chars)], out=sums[1:])
-        return (sums[ends] - sums[starts]) * self._inverses[starts]
-
-
-def _likely_pairs(
-    rule: Nearness, tries: int | None, postings: pa.Table, cell_offsets: np.ndarray
-) -> pa.Table:
-    """Pair each open line with the first ``tries``, or else all, earlier lines of its cell."""
+    narrowest = np.min_scalar_type(chars.max(initial=0))
+    return arrays.offsets_of(pc.utf8_length(lines).to_numpy()), chars.astype(narrowest)
+
+
+def _substring_hashes(chars: np.ndarray, width: int) -> np.ndarray:
+    """Polynomial hashes of all substrings, from running sums. A collision only adds a candidate."""
+    powers, inverses = _usual_powers() if len(chars) <= _HASHED_BYTES else _powers(len(chars))
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.multiply(chars, powers[: len(chars)], out=sums[1:])
+    np.cumsum(sums, out=sums)
+    hashes = sums[width:] - sums[:-width]
+    hashes *= inverses[: len(hashes)]
+    return hashes
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base from the second on, and those of its inverse from the first."""
+    powers = np.full(count, _HASH_BASE, np.uint64).cumprod() * _HASH_BASE
+    return powers, np.full(count, pow(_HASH_BASE, -1, 2**64), np.uint64).cumprod()
+
+
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_HASHED_BYTES)
+
+
+def _first_tries(rule: Nearness, postings: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
+    """Each line's earliest few pairs, and the postings of the cells where some may have more."""
+    postings, cells = _in_order(postings.drop_columns(["left_block", "right_block"]), cell_offsets)
+    rows, is_open = np.arange(len(cells)), postings["is_open"].to_numpy()
+    counts = rows - cell_offsets[cells]
+    counts[is_open] = counts[is_open].clip(max=_FIRST_TRIES)
+    partners = _Partners(rows, rows, cell_offsets[cells], counts)
+    may_match = _may_match(rule, _outlines(postings))
+    pairs = np.hstack([*_passing(partners, may_match, _FIRST_TRIES + 1)])
+    later, earlier = pairs[:, pairs[0].argsort(kind="stable")]
+    is_tried = arrays.places_in_runs(later) < _FIRST_TRIES
+
+    is_open = is_open | np.isin(rows, later[~is_tried])
+    marked = postings.drop_columns("is_open").append_column("is_open", pa.array(is_open))
+    crowds = marked.filter(np.isin(cells, cells[is_open]))
+    columns = [postings[name].take(side[is_tried]) for side in (later, earlier) for name in PLACE]
+    tries = pa.table([*columns, is_open[later[is_tried]]], names=[*PLACE, *_EARLIER, "is_open"])
+    return pa.concat_tables([crowds, tries], promote_options="default")
+
+
+def _calls_home(rule: Nearness, postings: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
+    """The open lines that have partners, and these partners, each with the open line's home."""
+    postings, partners = _open_partners(postings, cell_offsets)
+    outlines = _outlines(postings)
+    homes, slots = np.unique(outlines["home"], return_inverse=True)
+    calls = [
+        arrays.sorted_distinct((slots[pairs[0]] << 32 | pairs).ravel())
+        for pairs in _passing(partners, _may_match(rule, outlines), len(postings))
+    ]
+    slots, rows = np.divmod(arrays.sorted_distinct(np.concatenate(calls)), 1 << 32)
+    called = postings.select([*PLACE, "is_open"]).take(rows)
+    return called.add_column(len(PLACE), "home", pa.array(homes[slots]))
+
+
+def _found_at_home(rule: Nearness, lines: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
+    """The places of the open lines that are near an earlier line of their cell."""
+    sizes = np.add.reduceat(lines["length"].to_numpy().astype(np.int64), cell_offsets[:-1])
+    found = []
+    for cells in arrays.portions(sizes, _VERIFIED_BYTES):
+        offsets = cell_offsets[cells.start : cells.stop + 1]
+        some, partners = _open_partners(lines[offsets[0] : offsets[-1]], offsets - offsets[0])
+        later, _ = np.hstack([*_passing(partners, _matches(rule, some["text"]), 1)])
+        found.append(some.select(PLACE).take(np.unique(later)))
+    return pa.concat_tables(found)
+
+
+def _in_order(rows: pa.Table, cell_offsets: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The rows of each cell by place, an open one before its copy, and the cell of each."""
     cells = arrays.owners_of(cell_offsets)
-    doc_ids, numbers = (postings[name].to_numpy() for name in PLACE)
-    postings = postings.take(np.lexsort([numbers, doc_ids, cells]))
-    names = ("length", "is_open", "is_segment", "on_left", "on_right")
-    lengths, is_open, is_segment, on_left, on_right = (postings[n].to_numpy() for n in names)
-    counts = arrays.byte_parts(postings["char_counts"])[1].reshape(-1, _CHAR_CLASSES)
-
-    partners = arrays.places_in_runs(cells).clip(0, tries) * is_open
-    parts = [np.zeros((2, 0), np.int64)]
-    for later, earlier in arrays.ranges_in_portions(cell_offsets[cells], partners, _PAIRS_AT_ONCE):
-        shorter = np.where(lengths[earlier] <= lengths[later], earlier, later)
-        edits, surplus = rule.edits_for(lengths[shorter]), abs(lengths[earlier] - lengths[later])
-        meets = (on_left[earlier] & on_right[later]) | (on_right[earlier] & on_left[later])
-        meets &= is_segment[shorter] & (surplus <= edits)
-        pairs = np.stack([later[meets], earlier[meets]])
+    doc_ids, numbers, is_open = (rows[name].to_numpy() for name in (*PLACE, "is_open"))
+    return rows.take(np.lexsort([~is_open, numbers, doc_ids, cells])), cells
+
+
+def _open_partners(rows: pa.Table, cell_offsets: np.ndarray) -> tuple[pa.Table, _Partners]:
+    """The rows in order, and for each open one the earlier copies in its cell."""
+    rows, cells = _in_order(rows, cell_offsets)
+    is_open = rows["is_open"].to_numpy()
+    later, before = np.flatnonzero(is_open), arrays.offsets_of(~is_open)
+    starts = before[cell_offsets[cells[later]]]
+    return rows, _Partners(later, np.flatnonzero(~is_open), starts, before[later] - starts)
+
+
+def _passing(partners: _Partners, test: _PairTest, enough: int) -> Iterator[np.ndarray]:
+    """The pairs that pass. A row is tried with ever more partners, until it has ``enough``."""
+    yield np.zeros((2, 0), np.int64)
+    passed = np.zeros(len(partners.later), np.int64)
+    active = np.flatnonzero(partners.counts)
+    done, step = 0, 2 * enough
+    while len(active):
+        starts, counts = partners.starts[active] + done, partners.counts[active] - done
+        due = np.minimum(counts, step)
+        for owners, picks in arrays.ranges_in_portions(starts, due, _PAIRS_AT_ONCE):
+            owners = active[owners]
+            later, earlier = partners.later[owners], partners.earlier[picks]
+            hits = test(later, earlier)
+            np.add.at(passed, owners[hits], 1)
+            yield np.stack([later[hits], earlier[hits]])
+        active = active[(counts > step) & (passed[active] < enough)]
+        done, step = done + step, 4 * step
+
+
+def _outlines(postings: pa.Table) -> np.ndarray:
+    return arrays.byte_parts(postings["outline"])[1].view(_OUTLINE)
+
+
+def _may_match(rule: Nearness, outlines: np.ndarray) -> _PairTest:
+    """Whether the key is a segment of the shorter line, and lengths and characters are close."""
+    names = ("length", "is_segment", "char_counts")
+    lengths, is_segment, counts = (np.ascontiguousarray(outlines[name]) for name in names)
+    limits = np.where(is_segment, rule.edits_for(lengths), -1)
+
+    def test(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        growth = lengths[later] - lengths[earlier]
+        edits, surplus = limits[np.where(growth >= 0, earlier, later)], abs(growth)
+        close = np.flatnonzero(surplus <= edits)
 
         # A replacement changes two character counts by one, and any other edit one. Counts wrap
         # around at 256, which can only make lines look more alike.
-        gaps = counts[pairs[0]] - counts[pairs[1]]
-        parts.append(pairs[:, np.minimum(gaps, -gaps).sum(axis=1) <= (2 * edits - surplus)[meets]])
-    columns = [postings[name].take(side) for side in np.hstack(parts) for name in PLACE]
-    return pa.table(columns, names=[*PLACE, *_EARLIER])
+        gaps = counts.take(later[close], axis=0) - counts.take(earlier[close], axis=0)
+        changes = np.einsum("ij->i", np.minimum(gaps, -gaps).astype(np.uint16))
+        return close[changes <= 2 * edits[close] - surplus[close]]
+
+    return test
+
+
+def _matches(rule: Nearness, texts: pa.ChunkedArray) -> _PairTest:
+    """Whether two of these lines are near."""
+    offsets, chars = _code_points(texts)
+    lengths, outlines = np.diff(offsets), np.ones(len(texts), _OUTLINE)
+    outlines["length"], outlines["char_counts"] = lengths, _char_counts(offsets, chars)
+    may_match = _may_match(rule, outlines)
+
+    def test(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        likely = may_match(later, earlier)
+        pairs = np.stack([later[likely], earlier[likely]])
+        shorter, is_near = lengths[pairs].min(axis=0), np.zeros(len(likely), bool)
+        for part in arrays.portions(shorter, _VERIFIED_BYTES):
+            edits = rule.edits_for(shorter[part])
+            is_near[part] = within_edits(offsets, chars, *pairs[:, part], edits)
+        return likely[is_near]
+
+    return test

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 # A task works on this much text at a time, which keeps its arrays near 100 MB.
 SLAB_BYTES = 8 << 20
 
+_CACHED_VALUES = 1 << 15
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of lists of these lengths."""
@@ -84,6 +86,21 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
+def found_in(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``hashes`` are among the sorted ``known`` ones, and where. Fast if few of them are."""
+    low_bits = (16 << len(known).bit_length()) - 1
+    is_taken = np.zeros(low_bits + 1, bool)
+    is_taken[known.astype(np.int64) & low_bits] = True
+    likely = np.zeros(len(hashes), bool)
+    for start in range(0, len(hashes), _CACHED_VALUES):
+        part = slice(start, start + _CACHED_VALUES)
+        likely[part] = is_taken.take(hashes[part].astype(np.int64) & low_bits)
+    positions = np.flatnonzero(likely)
+    slots = known.searchsorted(hashes[positions])
+    is_known = known.take(slots, mode="clip") == hashes[positions]
+    return positions[is_known], slots[is_known]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers: the last step of SplitMix64."""
     values = values.astype(np.uint64)

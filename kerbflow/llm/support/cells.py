@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.support.arrays import run_offsets
 from kerbflow.llm.support.scratch import Scratch
+from kerbflow.operators.hot_keys import SALTS, salted
 from kerbflow.operators.lookup import lookup
 
 
@@ -48,11 +49,32 @@ def dealt_into_cells(
     )
 
 
+def dealt_against_open(
+    members: DataFrame,
+    group: Sequence[str],
+    identity: Sequence[str],
+    share: Column,
+    scratch: Scratch,
+) -> DataFrame:
+    """Cells in which each member that ``is_open`` meets a copy of every member once.
+
+    The copies aren't open. A member has one for each block of open ones, so mostly just one.
+    """
+    shares = {"left_slices": F.when(F.col("is_open"), share), "right_slices": share}
+    sizes = members.groupBy(*group).agg(*[F.ceil(F.sum(s)).alias(n) for n, s in shares.items()])
+    crowded = scratch.step(sizes.where(F.col("right_slices") > 1))
+    left = salted(members.where("is_open"), "left", crowded, group, identity)
+    right = salted(members.withColumn("is_open", F.lit(False)), "right", crowded, group, identity)
+    blocks = dict(zip(SALTS, ("left_block", "right_block"), strict=True))
+    return left.unionByName(right).withColumnsRenamed(blocks)
+
+
 def map_cells(
     dealt: DataFrame,
     group: Sequence[str],
     compare: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``compare`` on tables of whole cells, with the offsets of the cells in them."""
     cell = [*group, "left_block", "right_block"]
@@ -69,5 +91,6 @@ def map_cells(
             rows = pa.Table.from_batches(unfinished)
             yield from compare(rows, np.array([0, len(rows)])).to_batches()
 
-    ordered = dealt.repartition(*cell).sortWithinPartitions(*cell)
+    spread = dealt.repartition(tasks, *cell) if tasks else dealt.repartition(*cell)
+    ordered = spread.sortWithinPartitions(*cell)
     return ordered.mapInArrow(compare_whole_cells, schema)

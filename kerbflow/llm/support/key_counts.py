@@ -4,10 +4,12 @@ A text has hundreds of keys and most of them occur once, so a row for each would
 many times the size of the corpus. Instead the texts are dealt into *chunks* of a few megabytes.
 A chunk adds up its own keys and sends them, packed, to the *buckets* that own their ranges; a hot
 key costs one entry per chunk. Each bucket answers with one byte per key, in the order received.
+Where only a few keys matter, ``map_with_met_keys`` has it answer with just those.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,10 @@ from kerbflow.llm.support.arrays import (
     SLAB_BYTES,
     as_binaries,
     byte_parts,
+    found_in,
     release_memory,
     run_offsets,
+    sorted_distinct,
 )
 
 # Gives, for the keys of a chunk, the whole part of the binary logarithm of their counts.
@@ -27,10 +31,23 @@ Levels = Callable[[np.ndarray], np.ndarray]
 
 _HIGHEST_LEVEL = 31
 _ADDRESS = "bucket int, sender int"
+_TALLIES = f"{_ADDRESS}, keys binary, counts binary"
 _ROW_BYTES = 64
 _SMALLEST_CHUNK_BYTES = 256 << 10
 
 
+class MetKeys(NamedTuple):
+    """The sorted keys of a chunk that meet another, without their ``unused_bits``, and counted."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    unused_bits: int
+
+    def among(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the met ones in some whole ``keys``, and their positions here."""
+        return found_in(self.keys, keys >> self.unused_bits)
+
+
 def map_with_key_counts(
     texts: DataFrame,
     keys_of: Callable[[pa.Table], np.ndarray],
@@ -44,15 +61,8 @@ def map_with_key_counts(
     ``keys_of`` gave. Level 0 proves that a key occurs once. Only 32 bits of a key are told apart
     in its bucket, so about one level in a thousand is too high, but alike in every chunk.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = _chunk_count(texts, tasks)
-    unused_bits = 32 - (chunks // 2).bit_length()
-    identity = [name for name in texts.columns if name != "text"]
-    numbered = texts.withColumn("chunk", F.pmod(F.xxhash64(*identity), F.lit(chunks)).cast("int"))
-
-    def dealt_by(rows: DataFrame, number: str) -> GroupedData:
-        # Hashing so few and so large groups would give some tasks several times their share.
-        return rows.repartitionById(tasks, number).groupBy(number)
+    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    chunked, unused_bits = _in_chunks(texts, size)
 
     def tally(chunk: pa.Table) -> pa.Table:
         keys, counts = np.unique(keys_of(chunk) >> unused_bits, return_counts=True)
@@ -75,16 +85,93 @@ def map_with_key_counts(
         release_memory()
         return finished
 
-    chunked = dealt_by(numbered, "chunk")
-    tallies = chunked.applyInArrow(tally, f"{_ADDRESS}, keys binary, counts binary")
-    answers = dealt_by(tallies, "bucket").applyInArrow(_answer, f"{_ADDRESS}, levels binary")
-    return chunked.cogroup(dealt_by(answers, "sender")).applyInArrow(finish_chunk, schema)
+    tallies = chunked.applyInArrow(tally, _TALLIES)
+    answers = _dealt_by(tallies, "bucket").applyInArrow(_answer, f"{_ADDRESS}, levels binary")
+    return chunked.cogroup(_dealt_by(answers, "sender")).applyInArrow(finish_chunk, schema)
 
 
-def _chunk_count(texts: DataFrame, tasks: int) -> int:
-    """Enough chunks to keep each within a slab, and equally many for every task."""
-    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    return min(tasks * ceil(size / (tasks * SLAB_BYTES)), ceil(size / _SMALLEST_CHUNK_BYTES))
+def map_with_met_keys(
+    texts: DataFrame,
+    size: int,
+    keys_of: Callable[[pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]],
+    finish: Callable[[pa.Table, MetKeys], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """As ``map_with_key_counts``, for ``texts`` of about ``size`` bytes whose keys rarely meet.
+
+    ``keys_of`` gives parts of a chunk's keys, with whether each is *sought*. A key is met if it
+    occurs more than once and is sought somewhere. Keys that differ only in unused bits are one.
+    """
+    chunked, unused_bits = _in_chunks(texts, size)
+
+    def tally(chunk: pa.Table) -> pa.Table:
+        flagged = np.concatenate([k >> unused_bits << 1 | sought for k, sought in keys_of(chunk)])
+        flagged.sort()
+        buckets = np.arange(1 << (32 - unused_bits), dtype=np.uint64)
+        parts = np.split(flagged, flagged.searchsorted(buckets[1:] << 33))
+        keys, counts = zip(*map(_flagged_counts, parts), strict=True)
+        return pa.table(
+            {
+                "bucket": buckets.astype(np.int32),
+                "sender": np.full(len(buckets), chunk["chunk"][0].as_py(), np.int32),
+                "keys": keys,
+                "counts": counts,
+            }
+        )
+
+    def finish_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        byte_offsets, keys = byte_parts(answers["keys"])
+        buckets = answers["bucket"].to_numpy().astype(np.uint64).repeat(np.diff(byte_offsets) // 4)
+        counts = byte_parts(answers["counts"])[1].view(np.int64)
+        finished = finish(chunk, MetKeys(buckets << 32 | keys.view(np.uint32), counts, unused_bits))
+        release_memory()
+        return finished
+
+    tallies = chunked.applyInArrow(tally, _TALLIES)
+    answers = _dealt_by(tallies, "bucket").applyInArrow(_met_answer, _TALLIES)
+    return chunked.cogroup(_dealt_by(answers, "sender")).applyInArrow(finish_chunk, schema)
+
+
+def _in_chunks(texts: DataFrame, size: int) -> tuple[GroupedData, int]:
+    """The chunks, each within a slab and equally many for every task, and a key's unused bits."""
+    tasks = _task_count(texts)
+    chunks = min(tasks * ceil(size / (tasks * SLAB_BYTES)), ceil(size / _SMALLEST_CHUNK_BYTES))
+    identity = [name for name in texts.columns if name != "text"]
+    numbered = texts.withColumn("chunk", F.pmod(F.xxhash64(*identity), F.lit(chunks)).cast("int"))
+    return _dealt_by(numbered, "chunk"), 32 - (chunks // 2).bit_length()
+
+
+def _dealt_by(rows: DataFrame, number: str) -> GroupedData:
+    # Hashing so few and so large groups would give some tasks several times their share.
+    return rows.repartitionById(_task_count(rows), number).groupBy(number)
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _flagged_counts(flagged: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct keys of a bucket, and twice their counts, plus one if they are sought."""
+    keys = (flagged >> 1).astype(np.uint32)
+    offsets = run_offsets(keys)
+    lasts = offsets[1:] - 1
+    counts = np.minimum(np.diff(offsets), 0x7FFF).astype(np.uint16)
+    return keys[lasts].tobytes(), (counts * 2 + (flagged[lasts].astype(np.uint16) & 1)).tobytes()
+
+
+def _met_answer(tallies: pa.Table) -> pa.Table:
+    byte_offsets, keys = byte_parts(tallies["keys"])
+    keys, counts = keys.view(np.uint32), byte_parts(tallies["counts"])[1].view(np.uint16)
+    met, slots = found_in(sorted_distinct(keys[counts & 1 == 1]), keys)
+    totals = np.bincount(slots, counts[met] >> 1).astype(np.int64)[slots]
+    met, totals = met[totals > 1], totals[totals > 1]
+    offsets = met.searchsorted(byte_offsets // 4)
+    return (
+        tallies.select(["bucket", "sender"])
+        .append_column("keys", as_binaries(offsets, keys[met]))
+        .append_column("counts", as_binaries(offsets, totals))
+    )
 
 
 def _answer(tallies: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.llm import near_lines
+from kerbflow.llm import edit_distance, near_lines
 from kerbflow.llm.edit_distance import within_edits
 from kerbflow.llm.line_dedup import deduplicate_lines
 from kerbflow.llm.support.arrays import offsets_of
@@ -138,6 +138,44 @@ def test_near_lines_of_all_lengths_are_those_of_all_pairs(spark, monkeypatch):
     assert len(texts) / 4 < len(wanted) < len(texts) * 3 / 4
 
 
+@pytest.mark.parametrize("block_rows", [1024, 32])
+def test_a_crowd_is_searched_whole_without_a_row_for_each_pair(spark, monkeypatch, block_rows):
+    pair_rows, verified = [], near_lines._verified
+
+    def counted(pairs, *others):
+        pair_rows.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_lines, "_verified", counted)
+    rng = Random(4)
+    # Made up for the test: one start and the same letters in many orders, then some near copies.
+    start, letters = prose(rng, 30)[:60], "abcdefghijklmnopqrstuvwxyz" * 2
+    texts = [start + "".join(rng.sample(letters, len(letters))) for _ in range(150)]
+    texts += [f"{text[:70]}#{text[71:85]}#{text[86:100]}#{text[101:]}" for text in texts[100:120]]
+    cleaned = deduplicate_lines(frame(spark, enumerate(texts)), block_rows=block_rows)
+    assert [near for *_, near in rows_of(cleaned)] == [0] * 150 + [1] * 20
+    assert sum(pair_rows) < 5 * len(texts)
+
+
+def test_long_strings_are_mostly_decided_without_following_diagonals(monkeypatch):
+    followed, reaches_end = [], edit_distance._reaches_end
+
+    def counted(chars, pairs):
+        followed.append(pairs.shape[1])
+        return reaches_end(chars, pairs)
+
+    monkeypatch.setattr(edit_distance, "_reaches_end", counted)
+    rng = Random(6)
+    one, unrelated = prose(rng, 900)[:3000], prose(rng, 900)[:3000]
+    # Corrupted for the test: moved by 31 places, which takes 62 edits.
+    strings = [one + "%" * 31, "#" * 31 + one, unrelated]
+    offsets = offsets_of(np.array(list(map(len, strings))))
+    chars = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    pairs, edits = np.array([[0, 0, 0], [1, 1, 2]]), np.array([62, 61, 150])
+    assert within_edits(offsets, chars, *pairs, edits).tolist() == [True, False, False]
+    assert sum(followed) == 0
+
+
 def test_long_lines_many_lines_odd_ids_and_clashing_columns(spark):
     long, refrain = prose(Random(1), 80_000), "the same line again"
     rows = [
