@@ -6,17 +6,21 @@ probe only decides where work is divided: every row is kept, and any probe gives
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.lookup import lookup
 
 ROWS_PER_SLICE = "spark.kerbflow.rowsPerSlice"
+ROWS_PER_TASK = "spark.kerbflow.rowsPerTask"
 PROBES_PER_SLICE = 32
 SIDES = ("left", "right")
 SALTS = tuple(f"{side}_salt" for side in SIDES)
 
+# A sort and an aggregation of so many readings take a task a few hundred megabytes.
+_DEFAULT_ROWS_PER_TASK = 400_000
 # Well below a task's share, so that slices which hash to the same partition do no harm.
 _DEFAULT_ROWS_PER_SLICE = 100_000
 # An input that would fill no more slices than this is small enough for one task.
@@ -25,12 +29,13 @@ _FEWEST_SLICES = 8
 _MOST_SLICES = 200_000
 
 
-def thin_probes(sources: Sequence[DataFrame]) -> list[DataFrame]:
+def thin_probes(sources: Sequence[DataFrame], total: int | None = None) -> list[DataFrame]:
     """A probe of each source, in which ``PROBES_PER_SLICE`` rows stand for one slice of a key.
 
-    There are none if the sources are too small for any key to be hot.
+    There are none if the sources, of ``total`` rows, are too small for any key to be hot.
     """
-    total = sum(source.count() for source in sources)
+    if total is None:
+        total = sum(source.count() for source in sources)
     wanted = int(sources[0].sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
     slice_rows = max(wanted, total // _MOST_SLICES, PROBES_PER_SLICE)
     if total <= _FEWEST_SLICES * slice_rows:
@@ -38,6 +43,12 @@ def thin_probes(sources: Sequence[DataFrame]) -> list[DataFrame]:
     return [source.sample(fraction=PROBES_PER_SLICE / slice_rows, seed=1) for source in sources]
 
 
+def sorting_tasks(spark: SparkSession, total: int) -> int | None:
+    """The tasks that ``total`` rows need at ``rowsPerTask`` each. None if one could hold all."""
+    needed = ceil(total / int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def hot_join_keys(
     left: DataFrame, right: DataFrame, key: Sequence[str], per_slice: int = PROBES_PER_SLICE
 ) -> DataFrame:

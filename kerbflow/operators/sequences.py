@@ -14,10 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbflow.operators.hot_keys import PROBES_PER_SLICE, thin_probes
+from kerbflow.operators.hot_keys import PROBES_PER_SLICE, sorting_tasks, thin_probes
 
 SLICE = "slice_no"
 
+_STAYS_IN = "stays_in_slice"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -48,6 +50,7 @@ class Sequences:
 
     If ``sliced``, they also have the column ``slice_no``, which comes before ``order``.
     Where hot keys were cut, ``later_slices`` lists the key and number of all but their first.
+    With ``tasks``, each window deals the rows over so many, whatever the session would choose.
     """
 
     rows: DataFrame
@@ -55,6 +58,7 @@ class Sequences:
     order: tuple[str, ...]
     sliced: bool = False
     later_slices: DataFrame | None = None
+    tasks: int | None = None
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Filter the rows or add columns to them."""
@@ -72,20 +76,21 @@ class Sequences:
     def per_slice(self) -> Sequences:
         """Each slice as a sequence of its own. A key that is in one piece is its slice 0."""
         rows = self.rows if self.sliced else self.rows.withColumn(SLICE, F.lit(0))
-        return Sequences(rows, (*self.keys, SLICE), self.order)
+        return Sequences(rows, (*self.keys, SLICE), self.order, tasks=self.tasks)
 
     def with_neighbours(self, *columns: str) -> Sequences:
         """Add ``previous`` and ``next``: structs of ``columns``, null at the ends of a key."""
         values = F.struct(*columns)
         looks = {"previous": F.lag(values), "next": F.lead(values)}
-        rows = self.rows.withColumns(
+        rows = self._by_slice(self.rows).withColumns(
             {name: look.over(self._within_slice()) for name, look in looks.items()}
         )
         if self.sliced:
-            ends = self._across_slices(F.col("previous").isNull() | F.col("next").isNull())
+            is_end = F.col("previous").isNull() | F.col("next").isNull()
+            rows, ends = self._across_slices(rows, is_end)
             rows = rows.withColumns(
                 {name: F.coalesce(name, look.over(ends)) for name, look in looks.items()}
-            )
+            ).drop(_STAYS_IN)
         return replace(self, rows=rows)
 
     def with_running(self, aggregates: Mapping[str, Running]) -> Sequences:
@@ -93,11 +98,14 @@ class Sequences:
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = {name: each.fold(each.value).over(so_far) for name, each in aggregates.items()}
         if not self.sliced:
-            return replace(self, rows=self.rows.withColumns(local))
+            return replace(self, rows=self._by_slice(self.rows).withColumns(local))
 
         # The closing row of a slice fetches what earlier slices add up to, and hands it around.
         closes = F.col("closes_slice")
-        earlier = self._across_slices(closes).rowsBetween(Window.unboundedPreceding, -1)
+        is_last = F.lead(SLICE).over(self._within_slice()).isNull()
+        rows = self._by_slice(self.rows).withColumns({**local, "closes_slice": is_last})
+        rows, across = self._across_slices(rows, closes)
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         whole_slice = Window.partitionBy(*self.keys, SLICE)
         fetched = {
             f"{name}_earlier": F.when(closes, each.fold(F.col(name)).over(earlier))
@@ -107,10 +115,8 @@ class Sequences:
             name: each.join(F.max(f"{name}_earlier").over(whole_slice), F.col(name))
             for name, each in aggregates.items()
         }
-        is_last = F.lead(SLICE).over(self._within_slice()).isNull()
-        rows = self.rows.withColumns({**local, "closes_slice": is_last})
-        rows = rows.withColumns(fetched).withColumns(joined).drop("closes_slice", *fetched)
-        return replace(self, rows=rows)
+        rows = self._by_slice(rows.withColumns(fetched)).withColumns(joined)
+        return replace(self, rows=rows.drop("closes_slice", _STAYS_IN, *fetched))
 
     def filled_forward(self, column: str) -> Sequences:
         """The result of ``per_slice``, with each null in ``column`` replaced by the value before.
@@ -123,8 +129,8 @@ class Sequences:
             return self.with_running(latest).per_slice()
         is_seed = F.col(self.order[0]).isNull()
         known = self.rows.where(F.col(column).isNotNull())
-        sparse = replace(self, rows=known.unionByName(self.later_slices, allowMissingColumns=True))
-        seeds = sparse.with_running(latest).rows.where(is_seed)
+        sparse = known.unionByName(self.later_slices, allowMissingColumns=True)
+        seeds = replace(self, rows=sparse, tasks=None).with_running(latest).rows.where(is_seed)
         filled = self.transform(seeds.unionByName).per_slice().with_running(latest)
         return filled.transform(lambda rows: rows.where(~is_seed))
 
@@ -142,14 +148,26 @@ class Sequences:
         remainder = step(self.per_slice())
         return Sequences(step(Sequences(remainder, self.keys, order, True)), self.keys, order, True)
 
+    def _slice_key(self) -> tuple[str, ...]:
+        return (*self.keys, SLICE) if self.sliced else self.keys
+
+    def _dealt(self, rows: DataFrame, *groups: str) -> DataFrame:
+        return rows.repartition(self.tasks, *groups) if self.tasks else rows
+
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        return self._dealt(rows, *self._slice_key())
+
     def _within_slice(self) -> WindowSpec:
-        groups = (*self.keys, SLICE) if self.sliced else self.keys
-        return Window.partitionBy(*groups).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_key()).orderBy(*self.order)
 
-    def _across_slices(self, takes_part: Column) -> WindowSpec:
-        """A window in which the chosen rows of a key meet, while the rest stay in their slices."""
-        stays_in = F.when(~takes_part, F.col(SLICE))
-        return Window.partitionBy(*self.keys, stays_in).orderBy(SLICE, *self.order)
+    def _across_slices(self, rows: DataFrame, takes_part: Column) -> tuple[DataFrame, WindowSpec]:
+        """The rows for a window in which the chosen ones of a key meet, and that window.
+
+        The rest stay in their slices.
+        """
+        rows = rows.withColumn(_STAYS_IN, F.when(~takes_part, F.col(SLICE)))
+        groups = (*self.keys, _STAYS_IN)
+        return self._dealt(rows, *groups), Window.partitionBy(*groups).orderBy(SLICE, *self.order)
 
 
 def sliced_by(
@@ -168,11 +186,13 @@ def sliced_where_hot(
     """All rows of ``prepare(*sources)``, with each key cut about every ``rowsPerSlice`` rows.
 
     The places to cut come from a probe of the sources, which bounds their number. It is drawn
-    before ``prepare``, so hardly any message is parsed twice.
+    before ``prepare``, so hardly any message is parsed twice. The number of tasks grows with the
+    sources, so what one of them sorts does not.
     """
     rows = prepare(*sources)
-    whole = Sequences(rows, (key,), tuple(order))
-    probes = thin_probes(sources)
+    total = sum(source.count() for source in sources)
+    whole = Sequences(rows, (key,), tuple(order), tasks=sorting_tasks(rows.sparkSession, total))
+    probes = thin_probes(sources, total)
     if not probes:
         return whole
 
