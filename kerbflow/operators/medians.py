@@ -8,13 +8,20 @@ from kerbflow.functions.times import floor_div
 _BAND_WIDTH = 1_000_000
 
 
-def exact_medians(tallies: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+def exact_medians(
+    tallies: DataFrame, key: str, value: str, weight: str, tasks: int | None = None
+) -> DataFrame:
     """Each key's ``median``, from rows that each count ``weight`` copies of an integer ``value``.
 
     Spark's own median gathers all of a group's values in one task. Here the values are first
     counted in bands, and only the distinct values of the one or two bands that hold the middle
-    are sorted. ``tallies`` is read twice. A null key is a key like any other.
+    are sorted, in so many ``tasks`` if given. ``tallies`` is read twice. A null key is a key like
+    any other.
     """
+
+    def dealt(rows: DataFrame, *groups: str) -> DataFrame:
+        return rows.repartition(tasks, *groups) if tasks else rows
+
     banded = tallies.select(
         F.struct(key).alias("group"),
         floor_div(F.col(value), _BAND_WIDTH).alias("band"),
@@ -29,10 +36,11 @@ def exact_medians(tallies: DataFrame, key: str, value: str, weight: str) -> Data
     )
     candidates = (
         banded.join(_middle(bands, ["group"], "band").drop("weight"), ["group", "band"])
+        .transform(dealt, "group", "value")
         .groupBy("group", "band", "total", "before", "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    middle_values = _middle(candidates, ["group", "band"], "value")
+    middle_values = _middle(dealt(candidates, "group", "band"), ["group", "band"], "value")
     medians = middle_values.groupBy("group").agg(F.avg("value").alias("median"))
     return medians.select("group.*", "median")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MINUTE, SECOND, micros, micros_between, span_start
+from kerbflow.operators.hot_keys import sorting_tasks
 from kerbflow.operators.medians import exact_medians
 from kerbflow.operators.readings import timed_readings
 from kerbflow.operators.sequences import SLICE, sliced_where_hot
@@ -31,7 +32,9 @@ def clock_profiles(records: DataFrame) -> DataFrame:
         .groupBy("gateway")
         .agg(*sums)
     )
-    medians = exact_medians(tallies, "gateway", "delay", "reading_count").toDF("sender", "median")
+    tasks = sorting_tasks(records.sparkSession, tallies.count())
+    medians = exact_medians(tallies, "gateway", "delay", "reading_count", tasks)
+    medians = medians.toDF("sender", "median")
     return counts.join(medians, F.col("gateway").eqNullSafe(F.col("sender"))).select(
         "gateway",
         "reading_count",

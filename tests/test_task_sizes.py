@@ -37,3 +37,12 @@ def test_a_longer_lane_is_sorted_in_more_tasks(spark, tmp_path, job, count):
     result = JOBS[job](session, data_dir)
     assert count // 50 in _tasks_by(physical_plan(result), "node_id", "slice_no")
     assert_same(result, expected(data_dir, job))
+
+
+@pytest.mark.parametrize("count", [600, 900])
+def test_more_distinct_delays_are_ranked_in_more_tasks(spark, tmp_path, count):
+    session = session_with(spark, {ROWS_PER_SLICE: "64", ROWS_PER_TASK: "50"})
+    data_dir = write_tables(tmp_path, lane1_records=_lane(count))
+    report = JOBS["gateway_clock_report"](session, data_dir)
+    assert count // 50 in _tasks_by(physical_plan(report), "group", "band")
+    assert_same(report, expected(data_dir, "gateway_clock_report"))
