@@ -25,7 +25,11 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+STREAM_SPLIT_BYTES = "spark.kerbflow.streamSplitBytes"
+
 _SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
+_LARGEST_SPLIT = "spark.sql.files.maxPartitionBytes"
+_DEFAULT_STREAM_SPLIT = "16m"
 
 _override_lock = threading.RLock()
 
@@ -60,6 +64,18 @@ def allow_small_splits(spark: SparkSession) -> None:
         spark.conf.set(_SMALLEST_SPLIT, "256k")
 
 
+def limit_splits(spark: SparkSession) -> None:
+    """Lower the session's largest split of a file to ``spark.kerbflow.streamSplitBytes``.
+
+    Spark's 128 MB hold some ten million messages, which one task of a stream would cache or sort
+    at once. A file stream looks this up for every batch, in the session that defined it.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limit = spark.conf.get(STREAM_SPLIT_BYTES, _DEFAULT_STREAM_SPLIT)
+    if in_bytes(spark.conf.get(_LARGEST_SPLIT)) > in_bytes(limit):
+        spark.conf.set(_LARGEST_SPLIT, limit)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a ``with`` block."""

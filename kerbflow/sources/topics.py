@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbflow import files
 from kerbflow.operators.lookup import lookup
 from kerbflow.schemas import BROKER_RECORD
-from kerbflow.session import allow_small_splits
+from kerbflow.session import allow_small_splits, limit_splits
 from kerbflow.sinks.batches import Snapshots
 
 KAFKA_PREFIX = "kafka://"
@@ -110,6 +110,7 @@ class FolderSource:
     def stream(self, spark: SparkSession, checkpoint: str | None = None) -> DataFrame:
         """The folder's records. Starting at the newest needs the query's ``checkpoint``."""
         allow_small_splits(spark)
+        limit_splits(spark)
         reader = spark.readStream.schema(BROKER_RECORD)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

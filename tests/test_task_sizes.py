@@ -1,14 +1,20 @@
 """More input makes more tasks, not larger ones."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from kerbflow.jobs import JOBS
 from kerbflow.operators.hot_keys import ROWS_PER_SLICE, ROWS_PER_TASK
+from kerbflow.schemas import BROKER_RECORD
+from kerbflow.session import STREAM_SPLIT_BYTES
+from kerbflow.streaming.deployment import Deployment
 from tests.support.comparing import assert_same, expected
 from tests.support.sessions import physical_plan, session_with
-from tests.support.tables import at, reading, write_tables
+from tests.support.tables import arrow_table, at, reading, write_tables
 
 
 def _lane(count: int) -> list:
@@ -46,3 +52,20 @@ def test_more_distinct_delays_are_ranked_in_more_tasks(spark, tmp_path, count):
     report = JOBS["gateway_clock_report"](session, data_dir)
     assert count // 50 in _tasks_by(physical_plan(report), "group", "band")
     assert_same(report, expected(data_dir, "gateway_clock_report"))
+
+
+def _rows_per_file(spark: SparkSession, folder: Path, job: str, table: str) -> list[int]:
+    """What each task of a job stores from a backlog that Spark would give to one task."""
+    settings = {STREAM_SPLIT_BYTES: "16k", "spark.sql.files.minPartitionNum": "1"}
+    data_dir = write_tables(folder / "data")
+    backlog = arrow_table(_lane(2000), BROKER_RECORD)
+    pq.write_table(backlog, f"{data_dir}/lane1_records.parquet/all.parquet", row_group_size=100)
+    result = JOBS[job](session_with(spark, settings), data_dir, Deployment(f"{folder}/job"))
+    assert_same(result, expected(data_dir, job))
+    return [pq.read_metadata(file).num_rows for file in (folder / "job" / table).rglob("*.parquet")]
+
+
+def test_the_quarantine_takes_a_backlog_in_small_parts(spark, tmp_path):
+    sizes = _rows_per_file(spark, tmp_path, "message_quarantine", "accepted")
+    assert sum(sizes) == 2000
+    assert max(sizes) <= 600
