@@ -69,3 +69,9 @@ def test_the_quarantine_takes_a_backlog_in_small_parts(spark, tmp_path):
     sizes = _rows_per_file(spark, tmp_path, "message_quarantine", "accepted")
     assert sum(sizes) == 2000
     assert max(sizes) <= 600
+
+
+def test_the_archive_sorts_a_backlog_in_small_parts(spark, tmp_path):
+    sizes = _rows_per_file(spark, tmp_path, "readings_archive", "output")
+    assert sum(sizes) == 2000
+    assert max(sizes) <= 600
