@@ -6,12 +6,14 @@ edits, laid in turn from its start and from its end. A similar line then holds,
 class* have segments of one width. Each line probes, for the classes that its shorter partners may
 have, with the substrings that could be such a segment.
 
-1. All segments and probes are counted. Those that may meet a segment go on, without their text.
+1. All segments and probes are counted. Those that may meet a segment go on, without their text, to
+   their *anchor*, the first line that has them. A line has one row for all its keys of an anchor.
 2. Lines that share a key are paired there, if their lengths and characters allow a match.
-3. A line is verified against its earliest few partners at each key. Mostly it has no more than
+3. A line is verified against its earliest few partners at each anchor. Mostly it has no more than
    these, and in a crowd they settle most lines.
-4. The lines of a crowd that are still open gather with their other partners at a *home*, the most
-   common key that they have. A text goes there once, however many pairs it is part of.
+4. The lines of a crowd that are still open gather with their other partners at one *home*, the
+   anchor that most of them have their most common key at. A line is called there by one row from
+   each of its cells, and its text goes there once, however many pairs it is part of.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.edit_distance import within_edits
 from kerbflow.llm.support import arrays
 from kerbflow.llm.support.cells import block_share, dealt_against_open, map_cells
-from kerbflow.llm.support.key_counts import MetKeys, map_with_met_keys
+from kerbflow.llm.support.met_keys import MOST_HOLDERS, Keys, MetKeys, map_met_keys
 from kerbflow.llm.support.scratch import Scratch
 from kerbflow.operators.lookup import lookup
 
@@ -39,19 +41,22 @@ PLACE = ("doc_id", "line_no")
 PLACES = "doc_id long, line_no int"
 
 _EARLIER = ("earlier_id", "earlier_no")
-_POSTINGS = f"{PLACES}, key long, outline binary, is_open boolean"
+_POSTINGS = f"{PLACES}, anchor long, keys binary, outline binary, is_open boolean"
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _HASHED_BYTES = 64 << 10
 _VERIFIED_BYTES = 2 << 20
+_PAIRED_KEY_BYTES = 2 << 20
 _PAIRS_AT_ONCE = 20_000
 _CHAR_CLASSES = 32
 _FIRST_TRIES = 4
 
+# A longer line shares its keys out among several anchors, which bounds the size of their cells.
+_CHARS_PER_ANCHOR = 2048
+
 # What a posting tells of its line in place of the text.
-_OUTLINE = np.dtype(
-    [("home", "<i8"), ("length", "<i4"), ("is_segment", "?"), ("char_counts", "u1", _CHAR_CLASSES)]
-)
+_OUTLINE = np.dtype([("home", "<u4"), ("length", "<i4"), ("char_counts", "u1", _CHAR_CLASSES)])
+_NOTE = np.dtype([("doc_id", "<i8"), ("line_no", "<i4"), ("outline", _OUTLINE)])
 
 # The keys outweigh the text, so the classes are counted in waves that free their disk in turn.
 _WAVES = 4
@@ -74,11 +79,11 @@ class Nearness:
         return np.maximum(self.edits, lengths // self.chars_per_edit)
 
 
-class _Keys(NamedTuple):
-    """Hashed segments and probes, and the position of the line that each comes from."""
+class _Holdings(NamedTuple):
+    """For each key of each cell, from ``offsets`` on, the ``rows`` that have it, in order."""
 
-    values: np.ndarray
-    lines: np.ndarray
+    offsets: np.ndarray
+    rows: np.ndarray
     is_segment: np.ndarray
 
 
@@ -92,30 +97,34 @@ class _Partners(NamedTuple):
 
 
 def near_repeats(lines: DataFrame, rule: Nearness, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The places of those distinct ``lines``, with a ``length``, that are near an earlier one."""
+    """The places of those stored, distinct ``lines`` with a ``length`` that are near an earlier."""
     lines = lines.select(*PLACE, "text", "length").where(F.col("length") >= rule.min_chars)
 
     def first_tries(postings: DataFrame) -> DataFrame:
         schema = f"{_POSTINGS}, earlier_id long, earlier_no int"
         dealt = postings.withColumn("right_block", F.lit(0))
-        return scratch.step(map_cells(dealt, ["key"], partial(_first_tries, rule), schema))
+        compare = partial(_in_portions, partial(_first_tries, rule), "keys", _PAIRED_KEY_BYTES)
+        return scratch.step(map_cells(dealt, ["anchor"], compare, schema))
 
     tried = reduce(DataFrame.union, map(first_tries, _postings(lines, rule, block_rows)))
     is_pair = F.col("earlier_id").isNotNull()
     pairs = scratch.step(_distinct_tries(tried.where(is_pair)))
+    crowds = tried.where(~is_pair).drop(*_EARLIER)
+    places = pairs.select(*PLACE).union(pairs.select(*_EARLIER)).union(crowds.select(*PLACE))
+    lines = scratch.step(lookup(lines, scratch.step(places.distinct()), PLACE, "left_semi"))
     found = _verified(pairs, lines.drop("length"), rule, scratch)
 
     settled = found.withColumn("is_settled", F.lit(True))
-    crowds = lookup(tried.where(~is_pair), settled, PLACE, "left").select(
-        *PLACE, "key", "outline", (F.col("is_open") & F.isnull("is_settled")).alias("is_open")
-    )
+    is_open = F.col("is_open") & F.isnull("is_settled")
+    crowds = lookup(crowds, settled, PLACE, "left").withColumn("is_open", is_open)
     if crowds.where("is_open").isEmpty():
         return found
-    return found.union(_found_in_crowds(crowds, lines, rule, block_rows, scratch))
+    more = _found_in_crowds(crowds.drop("is_settled"), lines, rule, block_rows, scratch)
+    return found.union(more)
 
 
 def _postings(lines: DataFrame, rule: Nearness, block_rows: int) -> list[DataFrame]:
-    """By wave, a row for each line and key at which it may meet a partner."""
+    """By wave, a row for each line and anchor, with the keys at which it may meet a partner."""
     length = F.col("length")
     longest, size = lines.agg(F.max(length), F.sum(length)).first()
     starts = [rule.min_chars]
@@ -130,11 +139,11 @@ def _postings(lines: DataFrame, rule: Nearness, block_rows: int) -> list[DataFra
         return reduce(or_, reaches)
 
     def postings_of(wave: list[range], chars: int | None) -> DataFrame:
-        return map_with_met_keys(
+        return map_met_keys(
             lines.where(is_member(wave)),
             chars or 1,
-            lambda chunk: ((keys.values, keys.is_segment) for keys in _keys(chunk, rule, wave)),
-            partial(_met_postings, rule, wave, block_rows),
+            lambda chunk: (_notes(chunk), _keys(chunk, rule, wave)),
+            partial(_met_postings, wave[0][0], block_rows),
             f"{_POSTINGS}, left_block int",
         )
 
@@ -154,26 +163,23 @@ def _distinct_tries(tries: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, rule: Nearness, scratch: Scratch) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, rule: Nearness, scratch: Scratch) -> DataFrame:
     """The distinct places of the later lines of those ``pairs`` that are near."""
 
-    @F.arrow_udf("boolean")
-    def is_near(one: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array(_are_near(rule, one, other))
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(partial(_near_pairs, rule), batches)
 
-    places = scratch.step(pairs.select(*PLACE).union(pairs.select(*_EARLIER)).distinct())
-    texts = scratch.step(lookup(lines, places, PLACE, "left_semi"))
-    both = pairs.join(texts, list(PLACE)).join(texts.toDF(*_EARLIER, "earlier"), list(_EARLIER))
-    return scratch.step(both.where(is_near("text", "earlier")).select(*PLACE).distinct())
+    both = pairs.join(texts.toDF(*_EARLIER, "earlier"), list(_EARLIER)).join(texts, list(PLACE))
+    return scratch.step(both.drop(*_EARLIER).mapInArrow(verify, PLACES).distinct())
 
 
 def _found_in_crowds(
     crowds: DataFrame, lines: DataFrame, rule: Nearness, block_rows: int, scratch: Scratch
 ) -> DataFrame:
     """The distinct places of the open lines in some postings that are near an earlier line."""
-    by_key = dealt_against_open(crowds, ["key"], PLACE, F.lit(1 / block_rows), scratch)
-    schema = f"{PLACES}, home long, is_open boolean"
-    calls = map_cells(by_key, ["key"], partial(_calls_home, rule), schema)
+    by_anchor = dealt_against_open(crowds, ["anchor"], PLACE, F.lit(1 / block_rows), scratch)
+    call = partial(_in_portions, partial(_calls_home, rule), "keys", _PAIRED_KEY_BYTES)
+    calls = map_cells(by_anchor, ["anchor"], call, f"{PLACES}, home long, is_open boolean")
     called = scratch.step(calls.groupBy(*PLACE, "home").agg(F.max("is_open").alias("is_open")))
     gathered = scratch.step(lookup(lines, called, PLACE))
     share = block_share(F.col("length"), _VERIFIED_BYTES, block_rows)
@@ -181,8 +187,20 @@ def _found_in_crowds(
 
     # These cells are much work for their bytes, so Spark must not merge their tasks by size.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = map_cells(by_home, ["home"], partial(_found_at_home, rule), PLACES, tasks)
-    return scratch.step(found.distinct())
+    compare = partial(_in_portions, partial(_found_at_home, rule), "text", _VERIFIED_BYTES)
+    return scratch.step(map_cells(by_home, ["home"], compare, PLACES, tasks).distinct())
+
+
+def _near_pairs(rule: Nearness, pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """The later places of near pairs. If the first of a line's run is near, the rest are spared."""
+
+    def near_ones(rows: np.ndarray) -> np.ndarray:
+        return rows[_are_near(rule, pairs["text"].take(rows), pairs["earlier"].take(rows))]
+
+    turns = arrays.places_in_runs(*[pairs[name].to_numpy() for name in PLACE])
+    found, others = near_ones(np.flatnonzero(turns == 0)), np.flatnonzero(turns)
+    found_later = near_ones(others[~np.isin(others - turns[others], found)])
+    return pairs.select(PLACE).take(np.concatenate([found, found_later]))
 
 
 def _are_near(rule: Nearness, one: pa.Array, other: pa.Array) -> np.ndarray:
@@ -195,38 +213,48 @@ def _are_near(rule: Nearness, one: pa.Array, other: pa.Array) -> np.ndarray:
     return is_near
 
 
-def _met_postings(
-    rule: Nearness, classes: list[range], block_rows: int, lines: pa.Table, met: MetKeys
-) -> pa.Table:
-    """The postings of a chunk. Those of a key that fills several blocks are open from the start."""
-    keys = _Keys(*map(np.concatenate, zip(*_keys(lines, rule, classes), strict=True)))
-    hits, slots = met.among(keys.values)
-    packed = np.sort(keys.lines[hits].astype(np.int64) << 32 | slots << 1 | keys.is_segment[hits])
-    packed = packed[arrays.run_offsets(packed >> 1)[1:] - 1]
-    rows, slots = packed >> 32, (packed & 0xFFFFFFFF) >> 1
-    values, counts = met.keys[slots].view(np.int64), met.counts[slots]
-
-    offsets = arrays.run_offsets(rows)
-    owners = lines.take(rows[offsets[:-1]])
-    outlines = np.zeros(len(owners), _OUTLINE)
-    outlines["home"] = np.maximum.reduceat(counts << 32 | values & 0xFFFFFFFF, offsets[:-1])
-    outlines["length"] = owners["length"].to_numpy()
-    for slab in arrays.slabs(owners["text"], _HASHED_BYTES):
-        outlines["char_counts"][slab] = _char_counts(*_code_points(owners["text"][slab]))
-    outlines = outlines.repeat(np.diff(offsets))
-    outlines["is_segment"] = packed & 1
-
-    doc_ids, numbers = (lines[name].to_numpy()[rows] for name in PLACE)
-    blocks = -(-counts // block_rows)
-    spread = arrays.mixed(arrays.mixed(doc_ids).view(np.int64) + numbers).view(np.int64)
+def _notes(lines: pa.Table) -> bytes:
+    """The place and the outline of each line, as yet without a home."""
+    notes = np.zeros(len(lines), _NOTE)
+    outlines = notes["outline"]
+    notes["doc_id"], notes["line_no"] = (lines[name].to_numpy() for name in PLACE)
+    outlines["length"] = lines["length"].to_numpy()
+    for slab in arrays.portions(outlines["length"], _HASHED_BYTES):
+        outlines["char_counts"][slab] = _char_counts(*_code_points(lines["text"][slab]))
+    return notes.tobytes()
+
+
+def _holder_counts(lengths: np.ndarray) -> np.ndarray:
+    """Among how many holders, each of which may become an anchor, lines share out their keys."""
+    return (-(-lengths // _CHARS_PER_ANCHOR)).clip(max=MOST_HOLDERS)
+
+
+def _met_postings(salt: int, block_rows: int, notes: bytes, met: MetKeys) -> pa.Table:
+    """The postings of a chunk. Keys that fill several blocks leave block 0, and are open."""
+    lines = np.frombuffer(notes, _NOTE).copy()
+    owners = np.arange(len(lines)).repeat(_holder_counts(lines["outline"]["length"]))[met.holders]
+    anchors = arrays.mixed(met.anchors).view(np.int64) ^ salt
+    commonest = np.zeros(len(lines), np.int64)
+    np.maximum.at(commonest, owners, met.counts << 32 | anchors & 0xFFFFFFFF)
+    lines["outline"]["home"] = commonest
+
+    # With powers of two, keys that are about equally common put a line in the same block.
+    masks = (1 << np.ceil(np.log2(-(-met.counts // block_rows))).astype(np.int64)) - 1
+    spread = arrays.mixed(arrays.mixed(lines["doc_id"]).view(np.int64) + lines["line_no"])
+    blocks = masks + (spread.view(np.int64)[owners] & masks)
+    order = np.lexsort([anchors, blocks * len(lines) + owners])
+    offsets = arrays.run_offsets(anchors[order], blocks[order], owners[order])
+    firsts = order[offsets[:-1]]
+    posted = lines[owners[firsts]]
     return pa.table(
         {
-            "doc_id": doc_ids,
-            "line_no": numbers,
-            "key": values,
-            "outline": arrays.as_binaries(np.arange(len(rows) + 1), outlines),
-            "is_open": blocks > 1,
-            "left_block": (spread % blocks).astype(np.int32),
+            "doc_id": posted["doc_id"].copy(),
+            "line_no": posted["line_no"].copy(),
+            "anchor": anchors[firsts],
+            "keys": arrays.as_binaries(offsets, (met.values << 1 | met.is_sought)[order]),
+            "outline": arrays.as_binaries(np.arange(len(offsets)), posted["outline"]),
+            "is_open": blocks[firsts] > 0,
+            "left_block": blocks[firsts].astype(np.int32),
         }
     )
 
@@ -259,10 +287,12 @@ def _probe_plan(segments: int, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return arrays.offsets_of(counts), arrays.ranges(nearest, counts), zones.repeat(counts)
 
 
-def _keys(lines: pa.Table, rule: Nearness, classes: list[range]) -> Iterator[_Keys]:
+def _keys(lines: pa.Table, rule: Nearness, classes: list[range]) -> Iterator[Keys]:
     """The probes of each line for ``classes``. The unmoved ones for its own are its segments."""
     all_lengths = lines["length"].to_numpy()
     by_length = all_lengths.argsort().astype(np.int32)
+    first_holders = arrays.offsets_of(_holder_counts(all_lengths))
+    all_texts = lines["text"].combine_chunks()
     for lengths in classes:
         most, width = rule.edits_for(lengths[-1]), _segment_width(rule, lengths)
         reach = all_lengths.searchsorted([lengths[0], lengths[-1] + most + 1], sorter=by_length)
@@ -273,8 +303,8 @@ def _keys(lines: pa.Table, rule: Nearness, classes: list[range]) -> Iterator[_Ke
         salts = arrays.mixed(zones + (lengths[0] << 32))
         ends, is_unmoved = zones % 2, distances % width == 0
         numbers, steps = 2 * (distances // width) + ends, np.where(ends, -distances, distances)
-        texts = lines["text"].take(members)
-        for slab in arrays.slabs(texts, _HASHED_BYTES):
+        texts = all_texts.take(members)
+        for slab in arrays.portions(all_lengths[members], _HASHED_BYTES):
             offsets, chars = _code_points(texts[slab])
             hashes, sizes = _substring_hashes(chars, width), np.diff(offsets)
             bounds = np.column_stack([offsets[:-1], offsets[1:] - width])
@@ -287,11 +317,12 @@ def _keys(lines: pa.Table, rule: Nearness, classes: list[range]) -> Iterator[_Ke
                 if distances[:probes].max() > sizes[first] - width:
                     starts = starts.clip(own[:, :1], own[:, 1:])
                 is_segment = is_unmoved[:probes] & (numbers[:probes] <= edits[first])
-                yield _Keys(
-                    (hashes.take(starts) ^ salts[:probes]).ravel(),
-                    members[slab][first:stop].repeat(probes),
-                    np.tile(is_segment & is_own[first], stop - first),
-                )
+                values = hashes.take(starts) ^ salts[:probes]
+                holders = first_holders[members[slab][first:stop], None]
+                if sizes[stop - 1] > _CHARS_PER_ANCHOR:
+                    counts = _holder_counts(sizes[first:stop, None])
+                    holders = holders + ((values >> 32).view(np.int64) * counts >> 32)
+                yield Keys(values, holders, is_segment & is_own[first])
 
 
 def _code_points(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -324,19 +355,38 @@ def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
     return _powers(_HASHED_BYTES)
 
 
+def _in_portions(
+    compare: Callable[[pa.Table, np.ndarray], pa.Table],
+    column: str,
+    limit: int,
+    rows: pa.Table,
+    cell_offsets: np.ndarray,
+) -> pa.Table:
+    """Call ``compare`` on whole cells in order, with about ``limit`` bytes of a column at once."""
+    sizes = pc.binary_length(rows[column]).to_numpy().astype(np.int64)
+    results = []
+    for cells in arrays.portions(np.add.reduceat(sizes, cell_offsets[:-1]), limit):
+        first, stop = cell_offsets[[cells.start, cells.stop]]
+        offsets = cell_offsets[cells.start : cells.stop + 1] - first
+        results.append(compare(_in_order(rows[first:stop], offsets), offsets))
+    return pa.concat_tables(results)
+
+
 def _first_tries(rule: Nearness, postings: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
     """Each line's earliest few pairs, and the postings of the cells where some may have more."""
-    postings, cells = _in_order(postings.drop_columns(["left_block", "right_block"]), cell_offsets)
-    rows, is_open = np.arange(len(cells)), postings["is_open"].to_numpy()
-    counts = rows - cell_offsets[cells]
-    counts[is_open] = counts[is_open].clip(max=_FIRST_TRIES)
-    partners = _Partners(rows, rows, cell_offsets[cells], counts)
-    may_match = _may_match(rule, _outlines(postings))
-    pairs = np.hstack([*_passing(partners, may_match, _FIRST_TRIES + 1)])
-    later, earlier = pairs[:, pairs[0].argsort(kind="stable")]
+    postings = postings.drop_columns(["left_block", "right_block"])
+    held, is_open = _holdings(postings, cell_offsets), postings["is_open"].to_numpy()
+    places, starts = np.arange(len(held.rows)), held.offsets[:-1].repeat(np.diff(held.offsets))
+    counts = places - starts
+    counts = np.where(is_open[held.rows], counts.clip(max=_FIRST_TRIES), counts)
+    may_match = _may_match(rule, _outlines(postings), held.rows, held.is_segment)
+    passing = _passing(_Partners(places, places, starts, counts), may_match, _FIRST_TRIES + 1)
+    pairs = [arrays.sorted_distinct(held.rows[a] << 32 | held.rows[b]) for a, b in passing]
+    later, earlier = np.divmod(arrays.sorted_distinct(np.concatenate(pairs)), 1 << 32)
     is_tried = arrays.places_in_runs(later) < _FIRST_TRIES
 
-    is_open = is_open | np.isin(rows, later[~is_tried])
+    cells = arrays.owners_of(cell_offsets)
+    is_open = is_open | np.isin(np.arange(len(cells)), later[~is_tried])
     marked = postings.drop_columns("is_open").append_column("is_open", pa.array(is_open))
     crowds = marked.filter(np.isin(cells, cells[is_open]))
     columns = [postings[name].take(side[is_tried]) for side in (later, earlier) for name in PLACE]
@@ -345,45 +395,53 @@ def _first_tries(rule: Nearness, postings: pa.Table, cell_offsets: np.ndarray) -
 
 
 def _calls_home(rule: Nearness, postings: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
-    """The open lines that have partners, and these partners, each with the open line's home."""
-    postings, partners = _open_partners(postings, cell_offsets)
-    outlines = _outlines(postings)
-    homes, slots = np.unique(outlines["home"], return_inverse=True)
-    calls = [
-        arrays.sorted_distinct((slots[pairs[0]] << 32 | pairs).ravel())
-        for pairs in _passing(partners, _may_match(rule, outlines), len(postings))
-    ]
-    slots, rows = np.divmod(arrays.sorted_distinct(np.concatenate(calls)), 1 << 32)
-    called = postings.select([*PLACE, "is_open"]).take(rows)
-    return called.add_column(len(PLACE), "home", pa.array(homes[slots]))
+    """The open lines that have partners, and these partners, each once with its cell's home."""
+    held, outlines = _holdings(postings, cell_offsets), _outlines(postings)
+    partners = _open_partners(postings["is_open"].to_numpy()[held.rows], held.offsets)
+    may_match = _may_match(rule, outlines, held.rows, held.is_segment)
+    is_called = np.zeros(len(postings), bool)
+    for pairs in _passing(partners, may_match, len(postings)):
+        is_called[held.rows[pairs]] = True
+    homes = _most_common(outlines["home"][is_called], arrays.owners_of(cell_offsets)[is_called])
+    called = postings.select([*PLACE, "is_open"]).filter(is_called)
+    return called.add_column(len(PLACE), "home", pa.array(homes))
+
+
+def _most_common(homes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each row, the home that is most common in its cell."""
+    choices, votes = np.unique(cells << 32 | homes, return_counts=True)
+    winners = np.zeros(cells.max(initial=0) + 1, np.int64)
+    np.maximum.at(winners, choices >> 32, votes << 32 | choices & 0xFFFFFFFF)
+    return winners[cells] & 0xFFFFFFFF
 
 
 def _found_at_home(rule: Nearness, lines: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
     """The places of the open lines that are near an earlier line of their cell."""
-    sizes = np.add.reduceat(lines["length"].to_numpy().astype(np.int64), cell_offsets[:-1])
-    found = []
-    for cells in arrays.portions(sizes, _VERIFIED_BYTES):
-        offsets = cell_offsets[cells.start : cells.stop + 1]
-        some, partners = _open_partners(lines[offsets[0] : offsets[-1]], offsets - offsets[0])
-        later, _ = np.hstack([*_passing(partners, _matches(rule, some["text"]), 1)])
-        found.append(some.select(PLACE).take(np.unique(later)))
-    return pa.concat_tables(found)
-
-
-def _in_order(rows: pa.Table, cell_offsets: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-    """The rows of each cell by place, an open one before its copy, and the cell of each."""
-    cells = arrays.owners_of(cell_offsets)
+    partners = _open_partners(lines["is_open"].to_numpy(), cell_offsets)
+    later, _ = np.hstack([*_passing(partners, _matches(rule, lines["text"]), 1)])
+    return lines.select(PLACE).take(np.unique(later))
+
+
+def _in_order(rows: pa.Table, cell_offsets: np.ndarray) -> pa.Table:
+    """The rows of each cell by place, an open one before its copy."""
     doc_ids, numbers, is_open = (rows[name].to_numpy() for name in (*PLACE, "is_open"))
-    return rows.take(np.lexsort([~is_open, numbers, doc_ids, cells])), cells
+    return rows.take(np.lexsort([~is_open, numbers, doc_ids, arrays.owners_of(cell_offsets)]))
+
+
+def _holdings(postings: pa.Table, cell_offsets: np.ndarray) -> _Holdings:
+    byte_offsets, keys = arrays.byte_parts(postings["keys"])
+    keys = keys.view(np.int64)
+    order = (keys >> 1).argsort(kind="stable")
+    keys, rows = keys[order], arrays.owners_of(byte_offsets // 8)[order]
+    offsets = arrays.run_offsets(keys >> 1, arrays.owners_of(cell_offsets)[rows])
+    return _Holdings(offsets, rows, keys & 1 == 1)
 
 
-def _open_partners(rows: pa.Table, cell_offsets: np.ndarray) -> tuple[pa.Table, _Partners]:
-    """The rows in order, and for each open one the earlier copies in its cell."""
-    rows, cells = _in_order(rows, cell_offsets)
-    is_open = rows["is_open"].to_numpy()
+def _open_partners(is_open: np.ndarray, offsets: np.ndarray) -> _Partners:
+    """For each open member of some ordered groups, the earlier copies in its group."""
     later, before = np.flatnonzero(is_open), arrays.offsets_of(~is_open)
-    starts = before[cell_offsets[cells[later]]]
-    return rows, _Partners(later, np.flatnonzero(~is_open), starts, before[later] - starts)
+    starts = before[offsets[arrays.owners_of(offsets)[later]]]
+    return _Partners(later, np.flatnonzero(~is_open), starts, before[later] - starts)
 
 
 def _passing(partners: _Partners, test: _PairTest, enough: int) -> Iterator[np.ndarray]:
@@ -409,10 +467,11 @@ def _outlines(postings: pa.Table) -> np.ndarray:
     return arrays.byte_parts(postings["outline"])[1].view(_OUTLINE)
 
 
-def _may_match(rule: Nearness, outlines: np.ndarray) -> _PairTest:
-    """Whether the key is a segment of the shorter line, and lengths and characters are close."""
-    names = ("length", "is_segment", "char_counts")
-    lengths, is_segment, counts = (np.ascontiguousarray(outlines[name]) for name in names)
+def _may_match(
+    rule: Nearness, outlines: np.ndarray, rows: np.ndarray, is_segment: np.ndarray | bool
+) -> _PairTest:
+    """Whether the key is a segment of the shorter of two ``rows``, and their outlines are close."""
+    lengths, counts = outlines["length"][rows], outlines["char_counts"].take(rows, axis=0)
     limits = np.where(is_segment, rule.edits_for(lengths), -1)
 
     def test(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -432,9 +491,9 @@ def _may_match(rule: Nearness, outlines: np.ndarray) -> _PairTest:
 def _matches(rule: Nearness, texts: pa.ChunkedArray) -> _PairTest:
     """Whether two of these lines are near."""
     offsets, chars = _code_points(texts)
-    lengths, outlines = np.diff(offsets), np.ones(len(texts), _OUTLINE)
+    lengths, outlines = np.diff(offsets), np.zeros(len(texts), _OUTLINE)
     outlines["length"], outlines["char_counts"] = lengths, _char_counts(offsets, chars)
-    may_match = _may_match(rule, outlines)
+    may_match = _may_match(rule, outlines, np.arange(len(texts)), True)
 
     def test(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         likely = may_match(later, earlier)

@@ -157,6 +157,30 @@ def test_a_crowd_is_searched_whole_without_a_row_for_each_pair(spark, monkeypatc
     assert sum(pair_rows) < 5 * len(texts)
 
 
+def test_a_crowd_of_near_copies_takes_a_few_rows_for_each_line(spark, monkeypatch):
+    calls, map_cells = [], near_lines.map_cells
+
+    def counted(*arguments):
+        rows = map_cells(*arguments)
+        if "home" in rows.columns:
+            calls.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_lines, "map_cells", counted)
+    rng, count = Random(8), 240
+    # Corrupted for the test: copies of one line, any two about as far apart as is allowed.
+    line = prose(rng, 120)[:400]
+    texts = ["".join(edited(rng, line, rng.randint(9, 16), "aeiou")).strip() for _ in range(count)]
+    lengths, (later, earlier) = np.array(list(map(len, texts))), np.tril_indices(count, -1)
+    chars = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    edits = np.minimum(lengths[later], lengths[earlier]) // 20
+    wanted = set(later[within_edits(offsets_of(lengths), chars, later, earlier, edits)])
+    cleaned = deduplicate_lines(frame(spark, enumerate(texts)))
+    assert {doc_id for doc_id, *_, near in rows_of(cleaned) if near} == wanted
+    assert 0 < len(wanted) < count - 1
+    assert 0 < sum(calls) < 10 * count
+
+
 def test_long_strings_are_mostly_decided_without_following_diagonals(monkeypatch):
     followed, reaches_end = [], edit_distance._reaches_end
 
