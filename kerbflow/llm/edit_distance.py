@@ -86,15 +86,17 @@ def _fewest_edits(
 def _reaches_end(chars: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Whether each pair, given as for ``_banded_distances``, is within its own number of edits.
 
-    ``reach`` holds, by pair and diagonal, the last column that the edits ``spent`` lead to.
+    ``reach`` holds, by pair and diagonal, the last column that the edits ``spent`` lead to. A pair
+    is within as soon as its ``spare`` edits could replace all the rest. Diagonals from which they
+    can't lead to the last cell are given up.
     """
     is_within = np.zeros(pairs.shape[1], bool)
     active = np.arange(len(is_within))
     reach = np.zeros((len(active), 1), np.int64)
-    spent, nowhere = 0, -2
+    spent, lowest, nowhere = 0, 0, -2
     while len(active):
         long_starts, short_starts, columns, surplus, edits = pairs[:, active, None]
-        diagonals = np.arange(-spent, spent + 1)
+        diagonals, spare = lowest + np.arange(reach.shape[1]), edits - spent
         last = columns + np.minimum(0, surplus - diagonals)
         reach = np.minimum(reach, last)
         is_inside = (reach >= 0) & (reach + diagonals >= 0)
@@ -103,11 +105,17 @@ def _reaches_end(chars: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         reach[slides] += _common_run(chars, here[slides], there[slides], (last - reach)[slides], 1)
         reach[~is_inside] = nowhere
 
-        is_within[active] = ((reach == columns) & (diagonals == surplus)).any(axis=1)
-        goes_on = ~is_within[active] & (spent < edits[:, 0])
-        padded = np.pad(reach[goes_on], ((0, 0), (2, 2)), constant_values=nowhere)
+        rest = columns - reach + np.maximum(0, surplus - diagonals)
+        is_within[active] = (is_inside & (rest <= spare)).any(axis=1)
+        is_hopeful = is_inside & (abs(surplus - diagonals) <= spare)
+        goes_on = ~is_within[active] & (spare[:, 0] > 0) & is_hopeful.any(axis=1)
+        if not goes_on.any():
+            break
+        first, final = np.flatnonzero(is_hopeful[goes_on].any(axis=0))[[0, -1]]
+        padded = np.full((goes_on.sum(), final - first + 5), nowhere)
+        padded[:, 2:-2] = reach[goes_on, first : final + 1]
         reach = np.maximum(padded[:, :-2], np.maximum(padded[:, 1:-1], padded[:, 2:]) + 1)
-        active, spent = active[goes_on], spent + 1
+        active, spent, lowest = active[goes_on], spent + 1, lowest + first - 1
     return is_within
 
 

@@ -1,26 +1,27 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-1. The hashes of all lines are counted.
-2. Lines that share theirs are grouped by their text, so that a common line goes on as one row.
-3. The distinct lines are joined by their edit distance, as ``near_lines`` describes.
-4. The documents get the numbers of the lines that they lose.
+1. Equal lines are ranked by their place. Each task passes on only its first few of a common line.
+2. The distinct lines are joined by their edit distance, as ``near_lines`` describes.
+3. The documents get the numbers of the lines that they are first to have, and of the near ones.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from kerbflow.llm.near_lines import PLACE, PLACES, Nearness, near_repeats
-from kerbflow.llm.support import arrays
+from kerbflow.llm.near_lines import PLACE, Nearness, near_repeats
 from kerbflow.llm.support.columns import bound
-from kerbflow.llm.support.documents import identified_texts, one_row_per_id, one_text_per_id
-from kerbflow.llm.support.key_counts import Levels, map_with_key_counts
+from kerbflow.llm.support.documents import with_unique_ids
 from kerbflow.llm.support.scratch import Scratch
+from kerbflow.session import overridden
+
+_WHITE_SPACE = " \t\v\f\r"
+_TAGS = ("first", "near", "chance")
 
-_LINES = f"{PLACES}, text string, length int, is_suspect boolean"
+# Lines are stored by length. With small pages, a reader of some lengths skips the others.
+_LINE_STORAGE = {"parquet.page.row.count.limit": "500", "parquet.compression.codec.zstd.level": "1"}
 
 
 def deduplicate_lines(
@@ -57,101 +58,95 @@ def deduplicate_lines(
     if not 0 <= edits < min_near_chars or chars_per_edit < 2:
         raise ValueError("edits must be from 0 to below min_near_chars, and chars_per_edit over 1.")
     rule = Nearness(edits, chars_per_edit, min_near_chars)
-    texts = identified_texts(documents)
-
-    def keys_of(chunk: pa.Table) -> np.ndarray:
-        return _hashes(_lines(chunk))
-
-    with Scratch(documents.sparkSession, "line_dedup") as scratch:
-        lines = scratch.step(map_with_key_counts(texts, keys_of, _marked_lines, _LINES))
-        suspects, singles = lines.where("is_suspect"), lines.where(~F.col("is_suspect"))
-        firsts = scratch.step(_firsts(suspects))
-        distinct = singles.drop("is_suspect").unionByName(firsts.drop("copies", "last"))
-        near = near_repeats(distinct, rule, block_rows, scratch)
-        by_chance = firsts.where((F.col("copies") == 2) & (F.col("length") < chance_chars))
-        losses = scratch.result(_losses(suspects, firsts, by_chance.select("last.*"), near))
-    return _without(one_row_per_id(documents), losses)
-
-
-def _firsts(lines: DataFrame) -> DataFrame:
-    """Each distinct line at its first place, with its ``copies`` counted and its ``last`` place."""
-    place = F.struct(*PLACE)
+    spark, documents = documents.sparkSession, with_unique_ids(documents)
+    with Scratch(spark, "line_dedup") as scratch:
+        with overridden(spark, _LINE_STORAGE):
+            lines = scratch.step(_earliest_copies(_lines(documents), chance_chars))
+        firsts = lines.where(F.col("copy_no") == 1)
+        near = near_repeats(firsts, rule, block_rows, scratch)
+        by_chance = _only_repeats(lines.where(F.col("length") < chance_chars))
+        numbers = scratch.result(_line_numbers(firsts, near, by_chance))
+    return _cleaned(documents, numbers)
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """The trimmed lines of some documents, without the blank ones."""
+    line, white_space = F.col("line"), F.lit(_WHITE_SPACE)
+
+    # To trim the end of a line Spark walks through all of it, which few lines need.
+    ends_blank = reduce(or_, map(line.endswith, _WHITE_SPACE))
+    trimmed = F.when(ends_blank, F.trim(line, white_space)).otherwise(F.ltrim(line, white_space))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     return (
-        lines.groupBy("text")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("copies"))
-        .select("first.*", "text", F.length("text").alias("length"), "copies", "last")
+        documents.select(F.col("doc_id").cast("long"), numbered)
+        .where(~_is_blank(line))
+        .select(*PLACE, trimmed.alias("text"))
+        .withColumn("length", F.length("text"))
     )
 
 
-def _losses(
-    suspects: DataFrame, firsts: DataFrame, by_chance: DataFrame, near: DataFrame
-) -> DataFrame:
-    """By ``doc_id``, the numbers of its ``near`` and ``repeated`` lines, some by ``chance``."""
-
-    def tagged(lines: DataFrame, tag: str) -> DataFrame:
-        return lines.select(*PLACE, F.lit(tag).alias("tag"))
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
 
-    def numbers(tag: str) -> Column:
-        return F.collect_set(F.when(F.col("tag") == tag, F.col("line_no")))
 
-    tags = tagged(suspects, "suspect").union(tagged(firsts, "first")).union(tagged(near, "near"))
-    repeated = F.array_except(numbers("suspect"), numbers("first"))
-    losses = (
-        tags.union(tagged(by_chance, "chance"))
-        .groupBy("doc_id")
-        .agg(repeated.alias("repeated"), *[numbers(tag).alias(tag) for tag in ("near", "chance")])
+def _earliest_copies(lines: DataFrame, chance_chars: int) -> DataFrame:
+    """Each line at its first place and a short one at its next two, numbered by ``copy_no``."""
+    # One number decides nearly every comparison of the sort, and puts the lines in order of length.
+    sort_key = F.shiftleft(F.col("length").cast("long"), 32) + F.crc32(F.col("text").cast("binary"))
+    copies, copy_no = Window.partitionBy("sort_key", "text").orderBy(*PLACE), F.col("copy_no")
+    return (
+        lines.withColumn("sort_key", sort_key)
+        .withColumn("copy_no", F.row_number().over(copies))
+        .where(copy_no <= 3)
+        .where((copy_no == 1) | (F.col("length") < chance_chars))
+        .drop("sort_key")
     )
-    return losses.where(F.size("repeated") + F.size("near") > 0)
-
 
-def _without(documents: DataFrame, losses: DataFrame) -> DataFrame:
-    """The documents, with their lost lines taken out and counted."""
-    text = F.col("row.text")
 
-    def remaining(lines: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        kept = F.array_except(numbers, F.concat("repeated", "near"))
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    def count(numbers: str) -> Column:
-        return F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
-
-    shortened = bound(F.split(text, "\n"), remaining)
-    is_spared = (F.array_size("chance") > 0) & shortened.rlike(r"\S")
-    repeated = F.when(is_spared, F.array_except("repeated", "chance")).otherwise(F.col("repeated"))
-    changed = (
-        F.col("row")
-        .withField("text", F.when(F.col("near").isNull(), text).otherwise(shortened))
-        .withField("n_repeated_lines", count("repeated"))
-        .withField("n_near_lines", count("near"))
-    )
+def _only_repeats(copies: DataFrame) -> DataFrame:
+    """The second place of each line that has no third."""
     return (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(losses, "doc_id", "left")
-        .withColumn("repeated", repeated)
-        .select(changed.alias("row"))
-        .select("row.*")
+        copies.groupBy("text")
+        .agg(F.max(F.struct("copy_no", *PLACE)).alias("last"))
+        .select("last.*")
+        .where(F.col("copy_no") == 2)
     )
 
 
-def _lines(chunk: pa.Table) -> pa.Table:
-    """The trimmed lines of a chunk of documents, without the blank ones."""
-    ids, texts = one_text_per_id(chunk)
-    split = pc.split_pattern(texts, "\n")
-    owners = pc.list_parent_indices(split).to_numpy()
-    lines = pc.ascii_trim_whitespace(split.flatten())
-    numbers = arrays.places_in_runs(owners).astype(np.int32)
-    table = pa.table({"doc_id": ids[owners], "line_no": numbers, "text": lines})
-    return table.filter(pc.greater(pc.binary_length(lines), 0))
-
-
-def _hashes(lines: pa.Table) -> np.ndarray:
-    texts = lines["text"].cast(pa.large_binary()).to_numpy()
-    return np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(texts))
-
-
-def _marked_lines(chunk: pa.Table, levels_of: Levels) -> pa.Table:
-    """The lines of a chunk. One that ``is_suspect`` may have a copy, and any other has none."""
-    lines = _lines(chunk)
-    lines = lines.append_column("length", pc.utf8_length(lines["text"]).cast(pa.int32()))
-    return lines.append_column("is_suspect", pa.array(levels_of(_hashes(lines)) > 0))
+def _line_numbers(*places: DataFrame) -> DataFrame:
+    """By ``doc_id``, the numbers of its lines in the tables for each of ``_TAGS``."""
+    tagged = [rows.select(*PLACE, F.lit(i).alias("tag")) for i, rows in enumerate(places)]
+    numbers = [
+        F.collect_list(F.when(F.col("tag") == i, F.col("line_no"))).alias(tag)
+        for i, tag in enumerate(_TAGS)
+    ]
+    # A task seldom reads two lines of a document, so lists are begun only after the shuffle.
+    return reduce(DataFrame.union, tagged).repartition("doc_id").groupBy("doc_id").agg(*numbers)
+
+
+def _cleaned(documents: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents, with their repeated and near lines taken out and counted."""
+    first, near, chance = (F.coalesce(tag, F.array()) for tag in _TAGS)
+    unrepeated = F.when(F.size(first) > F.size(near), F.concat(first, chance)).otherwise(first)
+
+    def cleaned(lines: Column) -> Column:
+        def keeping(kept: Column) -> Column:
+            lost = F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0))
+            shortened = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+            return (
+                F.col("row")
+                .withField("text", F.when(lost > 0, shortened).otherwise(F.col("row.text")))
+                .withField("n_repeated_lines", (lost - F.size(near)).cast("long"))
+                .withField("n_near_lines", F.size(near).cast("long"))
+            )
+
+        blank = F.array_compact(F.transform(lines, lambda line, i: F.when(_is_blank(line), i)))
+        return bound(F.sort_array(F.concat(blank, F.array_except(unrepeated, near))), keeping)
+
+    rows = (
+        documents.select("doc_id", F.struct("*").alias("row"))
+        .join(numbers.hint("shuffle_hash"), "doc_id", "left")
+        .select(bound(F.split("row.text", "\n"), cleaned).alias("row"))
+    )
+    # A filter isn't pushed below a generator, where it would clean each text once more.
+    return rows.select(F.inline(F.array("row")))

@@ -47,3 +47,10 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         version, F.row_number().over(by_text)
     )
     return numbered.where(F.col(version) == 1).drop(version)
+
+
+def with_unique_ids(documents: DataFrame) -> DataFrame:
+    """As ``one_row_per_id``, but the ids are counted now, and only a repeat leads to a sort."""
+    identified = documents.where(F.col("doc_id").isNotNull())
+    repeated = identified.groupBy("doc_id").count().where(F.col("count") > 1)
+    return one_row_per_id(documents) if repeated.count() else identified

@@ -13,6 +13,7 @@ from kerbflow.llm.line_dedup import deduplicate_lines
 from kerbflow.llm.support.arrays import offsets_of
 from tests.llm.support import edited, frame, prose, with_clashing_columns
 from tests.support.comparing import rows_of
+from tests.support.sessions import physical_plan
 
 
 def _is_within(one: str, other: str, edits: int) -> bool:
@@ -200,6 +201,30 @@ def test_long_strings_are_mostly_decided_without_following_diagonals(monkeypatch
     assert sum(followed) == 0
 
 
+def test_diagonals_are_left_once_the_spare_edits_cover_the_rest(monkeypatch):
+    slides, common_run = [], edit_distance._common_run
+
+    def counted(*arguments):
+        slides.append(1)
+        return common_run(*arguments)
+
+    monkeypatch.setattr(edit_distance, "_common_run", counted)
+    # Made up for the test: one word over and over, between ends that differ.
+    strings = ["A" + " the" * 5000 + ".", "I" + " the" * 5200 + "!"]
+    offsets = offsets_of(np.array(list(map(len, strings))))
+    chars = np.frombuffer("".join(strings).encode(), np.uint8)
+    assert within_edits(offsets, chars, np.array([0]), np.array([1]), 802).all()
+    assert len(slides) < 10
+    assert not within_edits(offsets, chars, np.array([0]), np.array([1]), 801).any()
+
+
+def test_documents_with_ids_of_their_own_are_not_sorted_for_the_result(spark):
+    texts = ["\t\v Page heading\f\r\n \v\nOwn.", "Page heading\n\f\n\xa0Page heading"]
+    cleaned = deduplicate_lines(frame(spark, enumerate(texts)))
+    assert rows_of(cleaned) == [(0, texts[0], 0, 0), (1, "\f\n\xa0Page heading", 1, 0)]
+    assert "Sort " not in physical_plan(cleaned)
+
+
 def test_long_lines_many_lines_odd_ids_and_clashing_columns(spark):
     long, refrain = prose(Random(1), 80_000), "the same line again"
     rows = [
