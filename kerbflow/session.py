@@ -30,6 +30,7 @@ STREAM_SPLIT_BYTES = "spark.kerbflow.streamSplitBytes"
 _SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
 _LARGEST_SPLIT = "spark.sql.files.maxPartitionBytes"
 _DEFAULT_STREAM_SPLIT = "16m"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 _override_lock = threading.RLock()
 
@@ -76,6 +77,16 @@ def limit_splits(spark: SparkSession) -> None:
         spark.conf.set(_LARGEST_SPLIT, limit)
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task write to a few folders of a table at once, unless the user chose otherwise.
+
+    Spark would hold all the task's rows, to sort them by folder. It now does so only with those
+    that come after the eighth folder. A stream looks this up in the session that defined it.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, "8")
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a ``with`` block."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbflow import files
+from kerbflow.session import allow_unsorted_writes
 from kerbflow.sinks.batches import LatestRows, no_rows
 from kerbflow.sources.topics import KAFKA_PREFIX, Topic
 
@@ -68,6 +69,8 @@ class AppendTable:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer of ``rows`` to the table."""
+        if self.partition_by:
+            allow_unsorted_writes(rows.sparkSession)
         writer = rows.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 

@@ -75,3 +75,18 @@ def test_the_archive_sorts_a_backlog_in_small_parts(spark, tmp_path):
     sizes = _rows_per_file(spark, tmp_path, "readings_archive", "output")
     assert sum(sizes) == 2000
     assert max(sizes) <= 600
+
+
+@pytest.mark.parametrize("days", [3, 12])
+def test_the_archive_writes_a_few_dates_without_sorting_them(spark, tmp_path, days):
+    arrivals = [at(days=-(n % days), seconds=n) for n in range(60)]
+    data_dir = write_tables(tmp_path / "data")
+    backlog = arrow_table([reading("s1", 1, arrival) for arrival in arrivals], BROKER_RECORD)
+    pq.write_table(backlog, f"{data_dir}/lane1_records.parquet/all.parquet")
+    result = JOBS["readings_archive"](spark.newSession(), data_dir, Deployment(f"{tmp_path}/job"))
+    assert_same(result, expected(data_dir, "readings_archive"))
+
+    # The table's log names a task's files in the order in which it began them.
+    log = (tmp_path / "job" / "output" / "_spark_metadata" / "0").read_text()
+    begun = re.findall(r"arrival_date=([\d-]+)", log)
+    assert begun[:3] == [str(arrival.date()) for arrival in arrivals[:3]]
