@@ -30,15 +30,24 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 
 
 def lookup_tallies(
-    tallies: DataFrame, table: DataFrame, key: str, sums: Sequence[str], how: str = "inner"
+    tallies: DataFrame,
+    table: DataFrame,
+    key: str,
+    sums: Sequence[str],
+    how: str = "inner",
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join rows to ``table`` on the way to an aggregation that adds up the columns ``sums``.
 
     Where the table is too large to broadcast, the rows are added up first, so that a hot key
     reaches the join as a few rows. A stream can't aggregate twice in update mode, and salting
     would copy the whole table many times in every batch, so there each task adds up its own rows.
+
+    The table is measured here, unless the caller has done so and says whether to ``broadcast`` it.
     """
-    if fits_broadcast(table):
+    if broadcast is None:
+        broadcast = fits_broadcast(table)
+    if broadcast:
         return tallies.join(F.broadcast(table), key, how)
     groups = [name for name in tallies.columns if name not in sums]
     if tallies.isStreaming:

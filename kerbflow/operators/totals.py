@@ -79,7 +79,9 @@ def entry_weights(entries: DataFrame) -> DataFrame:
     return entries.groupBy("node_id", "zone_id").agg(F.count("*").alias("copies"))
 
 
-def zone_tallies(readings: DataFrame, entries: DataFrame, time_column: str) -> DataFrame:
+def zone_tallies(
+    readings: DataFrame, entries: DataFrame, time_column: str, broadcast: bool | None = None
+) -> DataFrame:
     """Readings paired with the map's entries, as ``pair_count`` and ``occupied`` to be added up.
 
     Unmapped sensors drop out. A repeated entry counts each time, but as a factor and not as a
@@ -93,7 +95,7 @@ def zone_tallies(readings: DataFrame, entries: DataFrame, time_column: str) -> D
     )
     sums = ("pair_count", "occupied")
     weighted = [(F.col(name) * F.col("copies")).alias(name) for name in sums]
-    paired = lookup_tallies(tallies, entry_weights(entries), "node_id", sums)
+    paired = lookup_tallies(tallies, entry_weights(entries), "node_id", sums, broadcast=broadcast)
     return paired.select(time_column, "zone_id", *weighted)
 
 
@@ -102,13 +104,15 @@ def zone_totals(
     entries: DataFrame,
     time_column: str,
     lateness: timedelta = DEFAULT_LATENESS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """``pair_count`` and ``zone_occupancy`` per zone and exact value of ``time_column``.
 
     Entries without a zone form one group. Only mapped sensors move the watermark.
+    A caller that has already measured the map says whether to ``broadcast`` it.
     """
     return (
-        watermarked(zone_tallies(readings, entries, time_column), time_column, lateness)
+        watermarked(zone_tallies(readings, entries, time_column, broadcast), time_column, lateness)
         .groupBy(WATERMARK_TIME, time_column, "zone_id")
         .agg(F.sum("pair_count").alias("pair_count"), F.sum("occupied").alias("zone_occupancy"))
         .drop(WATERMARK_TIME)

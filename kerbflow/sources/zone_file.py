@@ -49,7 +49,8 @@ class WatchedZoneFile:
 
     A stream reads its static side anew in each batch, but from a file list and by a kind of join
     that were both chosen when it started. ``map_side`` gives the table that such a stream makes of
-    the entries and broadcasts if it fits. A job that plans each batch anew has none.
+    the entries and broadcasts if it fits, which ``is_broadcast`` tells. A job that plans each batch
+    anew has none.
     """
 
     def __init__(self, spark: SparkSession, path: str, map_side: MapSide | None = None) -> None:
@@ -58,7 +59,7 @@ class WatchedZoneFile:
         self._map_side = map_side
         self._fingerprint = files.fingerprint(spark, path)
         self.entries = read_zone_file(spark, path)
-        self._is_broadcast = self._fits(self.entries)
+        self.is_broadcast = self._fits(self.entries)
 
     def keep_up(
         self, query: StreamingQuery, start_again: Callable[[], StreamingQuery] | None = None
@@ -72,9 +73,9 @@ class WatchedZoneFile:
         if not query.isActive or not fingerprint or fingerprint == self._fingerprint:
             return query
         self._fingerprint = fingerprint
-        is_outgrown = self._is_broadcast and not self._fits(read_zone_file(self.spark, self.path))
+        is_outgrown = self.is_broadcast and not self._fits(read_zone_file(self.spark, self.path))
         if is_outgrown:
-            self._is_broadcast = False
+            self.is_broadcast = False
             _log.info("The new zone map is too large to broadcast. Resuming with a shuffle join.")
             query.stop()
         self._list_files_again()

@@ -1,7 +1,7 @@
 """The application: three lanes and the zone file in, five feeds out at the same time."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +48,18 @@ class OccupancyApp:
         """The zone map. It is opened only once the zone feed needs it."""
         return WatchedZoneFile(self.spark, self.config.zone_file, entry_weights)
 
+    def cap_batches(self, batch_cap: int | None) -> None:
+        """Set the batch cap of the feeds that are started or resumed from now on."""
+        self.config = replace(self.config, batch_cap=batch_cap)
+
     def feeds(self, lanes: Sequence[int] = LANES) -> list[Feed]:
         """Displays get each total as it changes; the long-term store gets it once, when final."""
         config = self.config
         timing = {"clock": config.clock, "lateness": config.lateness}
 
         def zones(records: DataFrame) -> views.View:
-            return views.zone_view(records, self.zone_file.entries, **timing)
+            entries, broadcast = self.zone_file.entries, self.zone_file.is_broadcast
+            return views.zone_view(records, entries, broadcast=broadcast, **timing)
 
         board = partial(views.board_view, board_id=config.board_id, **timing)
         minutes = partial(views.minute_total_view, carpark_id=config.carpark_id, **timing)

@@ -34,7 +34,6 @@ from kerbflow.sources.zone_file import (
     unpack_zone_file,
 )
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
-from kerbflow.streaming.feeds.app import OccupancyApp
 from kerbflow.streaming.feeds.deliveries import by_arrival, deliver, deliver_at_once, deliver_capped
 from kerbflow.streaming.feeds.replays import configured_app
 from kerbflow.streaming.feeds.views import published_total
@@ -141,7 +140,8 @@ class CappedFeeds:
     """The application's three feeds of lane 1, handed one delivery after another under a cap.
 
     They run by the wall clock, so a delivery may be as old as it likes, as that of a lagging
-    partition is. By default a batch takes at most half of a delivery.
+    partition is. By default a batch takes at most half of a delivery. One application serves all
+    deliveries, so the zone map is measured only once.
     """
 
     def __init__(
@@ -154,17 +154,20 @@ class CappedFeeds:
         self._lane = f"{self._folder}/lane"
         self._zone_file = unpack_zone_file(spark, data_dir)
         self._worked_off_at: list[float] = []
+        deployment = Deployment(self._folder, addresses={"lane1_records": self._lane})
+        run = StreamRun(spark, data_dir, "capped_feeds", deployment)
+        self._app = configured_app(run, zone_file=self._zone_file)
 
     def work_off(self, records: DataFrame) -> None:
         """Deliver records, and resume the feeds from their checkpoints until they have all."""
         cap = self.records_per_batch or max(1, ceil(records.count() / 2))
-        app = self._app(deliver_capped(records, self._lane, cap))
-        app.run(app.feeds([1]))
+        self._app.cap_batches(deliver_capped(records, self._lane, cap))
+        self._app.run(self._app.feeds([1]))
         self._worked_off_at.append(time.time())
 
     def published_sums(self) -> DataFrame:
         """By ``feed``, ``delivery`` and ``key``: the sum and number of the published totals."""
-        app = self._app()
+        app = self._app
         published = [app.published(f).withColumn("feed", F.lit(f.name)) for f in app.feeds([1])]
         seconds = F.col("total_time").cast("double")
         delivery = sum(((seconds > end).cast("int") for end in self._worked_off_at), F.lit(1))
@@ -174,12 +177,6 @@ class CappedFeeds:
             .agg(F.sum(published_total()).alias("occupancy_sum"), F.count("*").alias("batch_count"))
         )
 
-    def _app(self, files_per_batch: int | None = None) -> OccupancyApp:
-        lanes = {"lane1_records": self._lane}
-        deployment = Deployment(self._folder, addresses=lanes, batch_cap=files_per_batch)
-        run = StreamRun(self.spark, self.data_dir, "capped_feeds", deployment)
-        return configured_app(run, zone_file=self._zone_file)
-
 
 def _instant_totals(records: DataFrame) -> DataFrame:
     totals = carpark_totals(timed_readings(records), "event_time")

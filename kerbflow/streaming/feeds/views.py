@@ -60,9 +60,11 @@ def zone_view(
     entries: DataFrame,
     clock: Clock = Clock.ARRIVAL,
     lateness: timedelta = DEFAULT_LATENESS,
+    broadcast: bool | None = None,
 ) -> View:
     """Each zone's total per processing time, for the zone displays."""
-    totals = zone_totals(clocked_readings(records, clock), entries, "processing_time", lateness)
+    readings = clocked_readings(records, clock)
+    totals = zone_totals(readings, entries, "processing_time", lateness, broadcast)
     fields = {
         "processing-time": F.col("processing_time"),
         "zoneID": F.col("zone_id"),

@@ -4,22 +4,25 @@ import os
 import time
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.jobs import JOBS
+from kerbflow.operators import lookup
 from kerbflow.operators.totals import Clock
 from kerbflow.schemas import PRODUCER_TIME, ZONE_ENTRY
 from kerbflow.sinks.outputs import ConsoleOutput, Mode
-from kerbflow.sources import topics
+from kerbflow.sources import topics, zone_file
 from kerbflow.sources.topics import FolderSource, Start
 from kerbflow.sources.zone_file import stored_entries
 from kerbflow.streaming.deployment import Deployment
+from kerbflow.streaming.feeds.rehearsals import CappedFeeds
 from kerbflow.streaming.feeds.views import FINAL_TOTAL_LATENESS, published_total, zone_view
 from kerbflow.streaming.runner import publish, supervise
 from tests.support.comparing import assert_same, expected, rows_of
-from tests.support.sessions import side_by_side
+from tests.support.sessions import AS_IF_HUGE, session_with, side_by_side
 from tests.support.tables import at, deliver, frame, reading, record, write_tables
 
 # Each job, and how many of the feeds of lane 1 it runs.
@@ -68,6 +71,30 @@ def test_capped_feeds_account_for_every_record(request, capped_sums, job):
     assert capped_sums[request.node.name].result() == 30 * FEEDS[job]
 
 
+@pytest.mark.parametrize("map_fits", [True, False])
+def test_the_zone_map_is_measured_once_for_all_deliveries(spark, tmp_path, monkeypatch, map_fits):
+    measure, combine = Mock(wraps=lookup.fits_broadcast), Mock(wraps=lookup.combined_in_tasks)
+    monkeypatch.setattr(lookup, "fits_broadcast", measure)
+    monkeypatch.setattr(zone_file, "fits_broadcast", measure)
+    monkeypatch.setattr(lookup, "combined_in_tasks", combine)
+
+    session = session_with(spark, {} if map_fits else AS_IF_HUGE)
+    data_dir = write_tables(tmp_path, zone_map_lines=[("a,7",), ("a,7",), ("b,",), (",8",), ("",)])
+    repeated = reading("a", 1, at())
+    odd = [reading("b", 5, at()), reading("a", None, at()), reading(None, 1, at()), record(None)]
+    feeds = CappedFeeds(session, data_dir)
+    for delivery in ([repeated, repeated], [], odd):
+        feeds.work_off(frame(session, delivery).coalesce(1))
+
+    sums = feeds.published_sums()
+    zones = sums.where("feed = 'zone_display'").select("delivery", "key", "occupancy_sum")
+    assert set(rows_of(zones)) == {(1, "7", 4), (3, "7", None), (3, None, 5)}
+    board = sums.where("feed = 'led_display'").select("delivery", "occupancy_sum", "batch_count")
+    assert rows_of(board) == [(1, 2, 2), (3, 6, 2)]
+    assert combine.called != map_fits
+    assert measure.call_count == 1
+
+
 def test_capped_windows_take_in_stragglers(spark, tmp_path):
     data_dir, capped = _one_file_per_partition(tmp_path), Deployment(batch_cap=1)
     sessions = JOBS["gateway_sessions_stream"](spark, data_dir, capped)
