archive_retention: take dates and counts from the archive's metadata

Symptom: Every batch was cached whole only to find its newest date, and expired readings were scanned again to see whether there were any and to count them.
Evidence: For 8.2 million records the job read 22,855,495 rows, 6.2 million of them for the count alone, and kept 608 MB in the cache.
Fix: Dates now come from the names of the partition folders and the counts per lane and date from Parquet footers, so the batch is written without a cache; summaries must still match those counts before anything is removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1208 -> 1084 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 2.12 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6330 -> 5507 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 46.32 -> 12.69 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1344 -> 1106 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 2.12 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -15,6 +15,12 @@ from kerbflow.operators.ranking import last_per_key
 # For how many more batches a replaced folder is kept.
 DEFAULT_GRACE = 10
 
+# Lets Spark answer a count from the footers of Parquet files, which only its newer reader can do.
+COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 _BATCH_ID = "batch_id"
 _WRITTEN_IN = "written_in"
 _MARKER = "_SUCCESS"
@@ -116,12 +122,30 @@ class BatchLog(_BatchFolders):
         earlier = self._read(folder for number, folder in batches if number <= batch_id)
         return earlier, self._read(folder for number, folder in batches if number > batch_id)
 
+    def partitions(self, batch_id: int | str = "*") -> list[str]:
+        """The partition folders of all complete batches, or of one. Each of them has rows."""
+        attempts = self.committed(batch_id).values()
+        return [folder for attempt in attempts for folder in self._partitions_of(attempt)]
+
+    def rows_in(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows in these partition folders."""
+        return self._read(partitions)
+
+    def row_counts(self, partitions: Sequence[str], session: SparkSession) -> DataFrame:
+        """The partition columns of each of these folders, and the ``count`` of its rows.
+
+        No row is scanned for this in a ``session`` that has the settings ``COUNT_FROM_FOOTERS``.
+        """
+        rows = session.read.schema(self.schema).option("basePath", self.path).parquet(*partitions)
+        # Spark turns to the footers only for a count that is grouped by every level of folders.
+        counts = rows.groupBy(_BATCH_ID, "attempt", *self.partition_by).count()
+        return counts.select(*self.partition_by, "count")
+
     def drop_partitions(self, is_due: Callable[[str], bool], batch_id: int | str) -> list[str]:
         """Remove the due partition folders that this object wrote, and name those it didn't."""
-        levels = "/".join(f"{name}=*" for name in self.partition_by)
         foreign = []
         for number, attempt in self.committed(batch_id).items():
-            partitions = files.matching(self.spark, f"{attempt}/{levels}")
+            partitions = self._partitions_of(attempt)
             due = list(filter(is_due, partitions))
             if number not in self._own:
                 foreign += due
@@ -130,6 +154,10 @@ class BatchLog(_BatchFolders):
                 files.remove_folder(self.spark, folder)
         return foreign
 
+    def _partitions_of(self, attempt: str) -> list[str]:
+        levels = "/".join(f"{name}=*" for name in self.partition_by)
+        return files.matching(self.spark, f"{attempt}/{levels}")
+
 
 class Snapshots(_BatchFolders):
     """A table that each batch replaces as a whole."""

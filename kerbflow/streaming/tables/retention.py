@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import HOUR, span_start, utc_date
 from kerbflow.schemas import ARRIVAL_ORDER
+from kerbflow.session import overridden
+from kerbflow.sinks.batches import COUNT_FROM_FOOTERS
 from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
 from kerbflow.streaming.tables.archive import ARCHIVE_PARTITIONS, ARCHIVE_ROW, archive_rows
@@ -64,21 +66,22 @@ class RetainedArchive(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.write(batch, batch_id)
         _, previous = self._noted(before=batch_id)
-        newest = batch.agg(F.max("arrival_date")).first()[0]
+        written = self.readings.partitions(batch_id)
+        newest = max(map(_date_of, written), default=None)
         through = max(previous, newest - self.keep) if newest else previous
         concerned = "*" if through > previous else batch_id
 
         if not self.cutoff.committed(batch_id):
-            due = self.readings.rows(batch_id).where(_is_expired("arrival_date", previous))
+            due = [folder for folder in written if _date_of(folder) <= previous]
             if through > previous:
-                kept_so_far = self.readings.rows().where(~_is_expired("arrival_date", previous))
-                due = due.union(kept_so_far.where(_is_expired("arrival_date", through)))
-            self._replace_by_summaries(due, batch_id)
+                stored = self.readings.partitions()
+                due += [folder for folder in stored if previous < _date_of(folder) <= through]
+            self._replace_by_summaries(due, batch_id, batch.sparkSession)
             note = self.run.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("noted_in")
             self.cutoff.write(note.withColumn("expired_through", _literal(through)), batch_id)
 
         def is_due(partition: str) -> bool:
-            return date.fromisoformat(partition.rpartition("=")[2]) <= through
+            return _date_of(partition) <= through
 
         if left_over := self.readings.drop_partitions(is_due, concerned):
             _log.warning("Expired, but left by an earlier run: %s", ", ".join(left_over))
@@ -100,28 +103,40 @@ class RetainedArchive(BatchwiseJob):
             )
         )
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch without caching it, since nothing but its one write reads it."""
+        self.apply(self.summarise(batch, batch_id), batch_id)
+
     def _noted(self, before: int | None = None) -> tuple[int, date]:
         """The last batch that was settled, and the newest date that had expired by then."""
         return self.cutoff.newest(before).first() or (-1, date.min)
 
-    def _replace_by_summaries(self, due: DataFrame, batch_id: int) -> None:
-        """Store summaries of the ``due`` readings, and fail unless they count each of them."""
-        if due.isEmpty():
+    def _replace_by_summaries(self, due: list[str], batch_id: int, session: SparkSession) -> None:
+        """Store summaries of the ``due`` folders, and fail unless they count each reading in them.
+
+        The ``session`` is the stream's own, so its settings reach no other query.
+        """
+        if not due:
             return
-        self.summaries.write(hourly_summaries(due), batch_id)
+        self.summaries.write(hourly_summaries(self.readings.rows_in(due)), batch_id)
         stored = self.summaries.rows(batch_id)
-        unaccounted = (
-            due.select(*ARCHIVE_PARTITIONS, F.lit(1).alias("readings"))
-            .union(stored.select("lane", utc_date("hour_start"), -F.col("reading_count")))
-            .groupBy(*ARCHIVE_PARTITIONS)
-            .agg(F.sum("readings").alias("readings"))
-            .where(F.col("readings") != 0)
-            .first()
-        )
+        with overridden(session, COUNT_FROM_FOOTERS):
+            unaccounted = (
+                self.readings.row_counts(due, session)
+                .union(stored.select("lane", utc_date("hour_start"), -F.col("reading_count")))
+                .groupBy(*ARCHIVE_PARTITIONS)
+                .agg(F.sum("count").alias("readings"))
+                .where(F.col("readings") != 0)
+                .first()
+            )
         if unaccounted:
             raise RuntimeError(f"The summaries miss {unaccounted}, so no reading was removed.")
 
 
+def _date_of(partition: str) -> date:
+    return date.fromisoformat(partition.rpartition("=")[2])
+
+
 def _literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 

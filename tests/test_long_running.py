@@ -17,6 +17,7 @@ from kerbflow.streaming.tables import retention
 from kerbflow.streaming.tables.feed_history import FeedHistory
 from kerbflow.streaming.tables.quarantine import MessageQuarantine
 from tests.support.comparing import assert_same, expected, rows_of
+from tests.support.sessions import physical_plan
 from tests.support.tables import at, frame, reading, record, report, write_tables
 from tests.support.waiting import wait_until
 
@@ -123,3 +124,44 @@ def test_nothing_is_removed_if_the_summaries_miss_a_reading(spark, tmp_path, mon
         archive.consume(run.lanes())
     assert _archived_dates(tmp_path / "run") == ["14", "15"]
     assert rows_of(archive.result().select("reading_count")) == [(1,)] * 3
+
+
+def test_nothing_is_removed_if_a_summary_is_in_the_wrong_lane(spark, tmp_path, monkeypatch):
+    records = [reading("a", 1, at()), reading("a", 1, MIDNIGHT)]
+    data_dir = write_tables(tmp_path / "data", lane1_records=records)
+    summaries = retention.hourly_summaries
+    monkeypatch.setattr(
+        retention, "hourly_summaries", lambda rows: summaries(rows).withColumn("lane", F.lit(2))
+    )
+    with pytest.raises(StreamingQueryException, match="miss"):
+        retention.archive_retention(spark, data_dir, Deployment(f"{tmp_path}/run"))
+    assert _archived_dates(tmp_path / "run") == ["14", "15"]
+
+
+def test_expiry_needs_no_cached_batch_and_counts_from_footers(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    first, plans = frame_type.first, []
+
+    def first_with_plan_noted(rows):
+        plans.append(physical_plan(rows))
+        return first(rows)
+
+    monkeypatch.setattr(frame_type, "first", first_with_plan_noted)
+    records = [reading("a", 1, at()), reading("a", 1, MIDNIGHT)]
+    retention.archive_retention(spark, write_tables(tmp_path, lane1_records=records))
+    assert not any("InMemoryTableScan" in plan for plan in plans)
+    assert any("PushedAggregation: [COUNT(*)]" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(("keep_days", "newest_as"), [(0, "summary"), (1, "readings")])
+def test_unreadable_and_repeated_readings_expire_like_others(spark, tmp_path, keep_days, newest_as):
+    repeated, before_1970 = reading("a", 1, at()), at(days=-20_000)
+    write_tables(tmp_path, lane1_records=[repeated, record(None)])
+    lane2 = [reading(None, 0, before_1970), reading("a", None, MIDNIGHT)]
+    data_dir = write_tables(tmp_path, lane1_records=[repeated], lane2_records=lane2)
+    assert rows_of(retention.archive_retention(spark, data_dir, keep_days=keep_days)) == [
+        (1, "a", at(), "summary", 2, 2, 0, 1),
+        (1, None, at(), "summary", 1, 0, 0, None),
+        (2, "a", MIDNIGHT, newest_as, 1, 0, 0, None),
+        (2, None, before_1970, "summary", 1, 0, 1, 0),
+    ]
