@@ -78,6 +78,11 @@ class Sequences:
         rows = self.rows if self.sliced else self.rows.withColumn(SLICE, F.lit(0))
         return Sequences(rows, (*self.keys, SLICE), self.order, tasks=self.tasks)
 
+    def meeting(self, takes_part: Column) -> Sequences:
+        """The few chosen rows of a key's slices as one sequence, and each slice's rest apart."""
+        rows = self.rows.withColumn(_STAYS_IN, F.when(~takes_part, F.col(SLICE)))
+        return Sequences(rows, (*self.keys, _STAYS_IN), (SLICE, *self.order), tasks=self.tasks)
+
     def with_neighbours(self, *columns: str) -> Sequences:
         """Add ``previous`` and ``next``: structs of ``columns``, null at the ends of a key."""
         values = F.struct(*columns)

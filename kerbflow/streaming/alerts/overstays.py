@@ -1,14 +1,15 @@
 """Alerts for wardens about cars that have stayed too long."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import shifted
 from kerbflow.operators.readings import valid_readings
 from kerbflow.operators.runs import sensor_sequences
-from kerbflow.operators.sequences import Sequences, running_latest
+from kerbflow.operators.sequences import SLICE, Sequences, running_latest
 from kerbflow.schemas import ARRIVAL_ORDER
 from kerbflow.streaming.batchwise import BatchwiseJob
 from kerbflow.streaming.deployment import TRIAL, Deployment, StreamRun
@@ -42,7 +43,7 @@ class OverstayAlerts(BatchwiseJob):
         readings = sensor_sequences(batch, decode=None).preceded_by(state)
         with cached(readings.condense(self._telling_readings).rows) as telling:
             alerts = telling.where("raises_alert").withColumnRenamed("broker_time", "alerted_at")
-            last = telling.where(F.col("next").isNull())
+            last = telling.where("is_last")
             self.alerts.write(alerts, batch_id)
             self.state.write(last.withColumn("carried_start", last.started_at), batch_id)
 
@@ -50,28 +51,65 @@ class OverstayAlerts(BatchwiseJob):
         return self.alerts.read()
 
     def _telling_readings(self, readings: Sequences) -> DataFrame:
-        """The readings that begin a run, raise an alert or come last, with ``started_at``.
+        """The readings that raise an alert or come last, with ``started_at``.
 
-        A stay that is under way at the first reading may have begun in an earlier slice and be
-        due sooner than it looks, so its readings are kept up to the time when it is surely due.
+        A run whose start is in doubt also keeps its first reading. If it is a stay, it may be due
+        sooner than it looks, so its readings are kept up to the time when it is surely due.
         """
+        marked = _settled_across_slices(readings) if readings.sliced else _with_starts(readings)
         time = F.col("broker_time")
-        changes = F.col("occupied") != F.col("previous.occupied")
-        begins_run = F.col("previous").isNull() | changes
-        marked = readings.with_neighbours("occupied", "broker_time").with_running(
-            {
-                "started_at": running_latest(F.when(begins_run, F.coalesce("carried_start", time))),
-                "start_seen": running_latest(F.when(changes, True)),
-            }
-        )
         due = shifted("started_at", self.longest_stay)
-        is_pending = (F.col("occupied") == 1) & (F.coalesce("previous.broker_time", time) < due)
-        may_be_due = is_pending & F.col("start_seen").isNull()
-        return marked.rows.withColumn("raises_alert", is_pending & (time >= due)).where(
-            begins_run | F.col("raises_alert") | may_be_due | F.col("next").isNull()
+        is_pending = (F.col("occupied") == 1) & (F.coalesce("previous_at", time) < due)
+        is_undecided = F.col("in_doubt") & (F.col("previous_at").isNull() | is_pending)
+        return marked.withColumn("raises_alert", is_pending & (time >= due)).where(
+            F.col("raises_alert") | F.col("is_last") | is_undecided
         )
 
 
+def _begins_run() -> Column:
+    return ~F.col("occupied").eqNullSafe(F.col("previous.occupied"))
+
+
+def _with_starts(readings: Sequences) -> DataFrame:
+    """Each reading with ``previous_at``, ``is_last`` and the time that its run ``started_at``.
+
+    That time is ``in_doubt`` for the run after a cut, which may have begun in an earlier slice.
+    """
+    start = F.when(_begins_run(), F.coalesce("carried_start", "broker_time"))
+    changes = F.col("occupied") != F.col("previous.occupied")
+    marked = readings.with_neighbours("occupied", "broker_time").with_running(
+        {"started_at": running_latest(start), "start_seen": running_latest(F.when(changes, True))}
+    )
+    follows_cut = F.col(SLICE) > 0 if SLICE in readings.keys else F.lit(False)
+    marks = {
+        "previous_at": F.col("previous.broker_time"),
+        "is_last": F.col("next").isNull(),
+        "in_doubt": follows_cut & F.col("start_seen").isNull(),
+    }
+    return marked.rows.withColumns(marks).drop("previous", "next", "carried_start", "start_seen")
+
+
+def _settled_across_slices(readings: Sequences) -> DataFrame:
+    """Make what ``_with_starts`` found slice by slice true of the whole sensor.
+
+    The ends of the slices meet to settle their starts, and hand them on within their own slices.
+    """
+    is_end = F.col("previous_at").isNull() | F.col("is_last")
+    sure_start = F.when(~F.col("in_doubt") | (is_end & _begins_run()), F.col("started_at"))
+    met = (
+        readings.meeting(is_end)
+        .with_neighbours("occupied", "broker_time")
+        .with_running({"started_at": running_latest(sure_start)})
+    )
+    marks = {
+        "previous_at": F.coalesce("previous_at", "previous.broker_time"),
+        "is_last": F.col("is_last") & F.col("next").isNull(),
+        "in_doubt": F.lit(False),
+    }
+    linked = replace(readings, rows=met.rows.withColumns(marks).select(readings.rows.columns))
+    return linked.per_slice().with_running({"started_at": running_latest(F.col("started_at"))}).rows
+
+
 def overstay_alerts_stream(
     spark: SparkSession, data_dir: str, deployment: Deployment = TRIAL
 ) -> DataFrame:
